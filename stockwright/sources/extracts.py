@@ -6,7 +6,13 @@ from pyspark.sql.types import DateType, LongType, StructType, TimestampNTZType
 
 from stockwright.sources.csv_files import read_csv
 from stockwright.sources.files import Location
-from stockwright.sources.schemas import SCHEMAS, MissingInputError, empty_frame, require_columns
+from stockwright.sources.schemas import (
+    SCHEMAS,
+    MissingInputError,
+    declared_columns,
+    empty_frame,
+    require_columns,
+)
 
 # The service policy that applies unless the folder brings its own: per ABC class, the target
 # service level and the penalty in USD for each unit short.
@@ -82,11 +88,8 @@ def read_policy(
 
 def default_service_levels(spark: SparkSession) -> DataFrame:
     """The built-in service policy as a table."""
-    rows = ", ".join("(?, ?, ?)" for _ in DEFAULT_SERVICE_LEVELS)
-    return spark.sql(
-        f"VALUES {rows} AS policy(abc_class, target_service_level, stockout_penalty_per_unit)",
-        args=[value for row in DEFAULT_SERVICE_LEVELS for value in row],
-    )
+    rows = (f"({name!r}, {level}D, {penalty}D)" for name, level, penalty in DEFAULT_SERVICE_LEVELS)
+    return spark.sql(f"VALUES {', '.join(rows)}").toDF(*declared_columns("service_level_targets"))
 
 
 def stream_source(
