@@ -1,9 +1,9 @@
-"""The regression that is fitted to one daily demand series.
+"""The regression that is fitted to each daily demand series.
 
 Demand is a piecewise-linear trend combined with weekly, yearly and holiday effects, after Taylor
 and Letham, "Forecasting at Scale" (2018). The posterior mode is found by a fixed number of
-reweighted least-squares steps and the band is computed in closed form, so a series gets the same
-forecast on every attempt, whichever other series share its task.
+reweighted least-squares steps and the band is computed in closed form, so a retried task gives the
+same forecast. Series are the rows of a matrix; they share the regressors and nothing else.
 """
 
 from dataclasses import dataclass
@@ -58,19 +58,14 @@ class Effects:
     prior: np.ndarray
     name: np.ndarray
 
-    def part(self, days: slice, yearly: bool) -> "Effects":
-        """The regressors of one series: its own days, with or without the yearly terms."""
-        used = yearly | (self.name != "yearly")
-        return Effects(self.values[used, days], self.prior[used], self.name[used])
 
-
-def calendar_effects(days: np.ndarray, holidays: list[list[int]]) -> Effects:
+def calendar_effects(days: np.ndarray, holidays: list[list[int]], yearly: bool) -> Effects:
     """Fourier terms and one indicator per holiday, for days counted from 1970-01-01."""
     rows = [(np.isin(days, dates), EFFECT_PRIOR, "holiday") for dates in holidays]
     for wave in (np.sin, np.cos):
         for k in range(1, WEEKLY_HARMONICS + 1):
             rows.append((wave(2 * np.pi * k * days / 7), EFFECT_PRIOR, "weekly"))
-        for k in range(1, YEARLY_HARMONICS + 1):
+        for k in range(1, YEARLY_HARMONICS + 1) if yearly else ():
             rows.append((wave(2 * np.pi * k * days / 365.25), EFFECT_PRIOR / k**2, "yearly"))
     return Effects(*map(np.array, zip(*rows)))
 
@@ -78,27 +73,31 @@ def calendar_effects(days: np.ndarray, holidays: list[list[int]]) -> Effects:
 def fit_series(
     history: np.ndarray, effects: Effects, multiplicative: bool, settings: ModelSettings
 ) -> dict[str, np.ndarray]:
-    """Fit ``history`` and give the model's daily values for every day that ``effects`` covers.
+    """Fit each row of ``history`` and give its model's values for every day of ``effects``.
 
-    ``trend``, ``weekly``, ``yearly`` and ``holiday`` are in units and add up to ``yhat``.
-    ``slope_change`` is how much the trend's daily growth changes on a day.
+    A series that starts later than others begins with NaN. ``trend``, ``weekly``, ``yearly`` and
+    ``holiday`` are in units and add up to ``yhat``. ``slope_change`` is how much the trend's daily
+    growth changes on a day.
     """
-    known, peak = len(history), np.abs(history).max()
+    known = history.shape[1]
     day, span = np.arange(effects.values.shape[1]), max(known, MIN_TREND_DAYS)
-    knots = (np.arange(CHANGEPOINTS + 1) * (CHANGEPOINT_RANGE * known / CHANGEPOINTS)).astype(int)
-    ramps = np.vstack([np.ones(len(day)), np.maximum(day / span - knots[:, None] / span, 0)])
-
-    line, weights = _posterior_mode(
-        history / (peak or 1), ramps[:, :known], effects, multiplicative, settings
-    )
-    trend, bends = peak * (line @ ramps), line[2:] * peak / span
-    level = trend if multiplicative else np.abs(history).mean()
-    parts = {n: level * ((weights * (effects.name == n)) @ effects.values) for n in EFFECT_NAMES}
+    knots = np.linspace(0, CHANGEPOINT_RANGE * known, CHANGEPOINTS + 1).astype(int)[:, None]
+    ramps = np.vstack([np.ones(len(day)), np.maximum(day - knots, 0) / span])
+    mean = np.nanmean(np.abs(history), axis=1, keepdims=True)
+
+    scaled = history / np.where(mean > 0, mean, 1)
+    line, weights = _posterior_mode(scaled, ramps[:, :known], effects, multiplicative, settings)
+    trend, bends = mean * line @ ramps, mean * line[:, 2:] / span
+    level = trend if multiplicative else mean
+    parts = {
+        name: level * (weights[:, effects.name == name] @ effects.values[effects.name == name])
+        for name in EFFECT_NAMES
+    }
     yhat = trend + sum(parts.values())
-    below, above = _band(history, yhat, bends, settings.interval_width)
+    below, above = _band(history, yhat, mean, bends, settings.interval_width)
     return parts | {
         "trend": trend,
-        "slope_change": np.bincount(knots[1:], bends, minlength=len(day)),
+        "slope_change": bends @ (day == knots[1:]),
         "yhat": yhat,
         "yhat_lower": yhat - below,
         "yhat_upper": yhat + above,
@@ -106,58 +105,80 @@ def fit_series(
 
 
 def _posterior_mode(
-    y: np.ndarray,
+    history: np.ndarray,
     ramps: np.ndarray,
     effects: Effects,
     multiplicative: bool,
     settings: ModelSettings,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The trend's coefficients (offset, slope, then slope changes) and the effects' weights.
+    """Each trend's coefficients (offset, slope, then slope changes) and the effects' weights.
 
     Each step replaces the Laplace prior on a slope change by the normal prior that touches it at
     the current value, which drives the changes that the data does not support towards zero. The
     product ``trend * (1 + effects)`` starts from the additive fit and is refined by Gauss-Newton.
+    Either way the fit is ``trend * trend_gain + effects * effect_gain``, linear within a step.
     """
-    calendar, split = effects.values[:, : len(y)], len(ramps)
+    seen, y = np.isfinite(history).astype(float), np.nan_to_num(history)
+    calendar, split = effects.values[:, : y.shape[1]], len(ramps)
+    count, peak = seen.sum(axis=1, keepdims=True), np.abs(y).max(axis=1, keepdims=True, initial=1)
     scale = settings.changepoint_prior_scale
-    prior = np.concatenate([[OFFSET_PRIOR, SLOPE_PRIOR], [scale] * CHANGEPOINTS, effects.prior])
-    variance = prior**2
-    design = np.vstack([ramps, np.abs(y).mean() * calendar])
-    gram, solution = design @ design.T, np.zeros(len(prior))
-    target, errors, noise = y, y, 0.01 * y.var()
-    for step in range(STEPS):
-        if multiplicative and step in LINEARISE_BEFORE:
-            trend, swing = solution[:split] @ ramps, solution[split:] @ calendar
-            design = np.vstack([ramps * (1 + swing), calendar * trend])
-            gram, target = design @ design.T, y + trend * swing
-            errors = _damped(target - solution @ design)
-        penalty = np.diag(max(noise, 1e-8) / variance)
-        solution = np.linalg.solve(gram + penalty, gram @ solution + design @ errors)
-        errors = _damped(target - solution @ design)
-        noise = errors @ errors / len(y)
-        variance[2:split] = scale * (np.abs(solution[2:split]) + 1e-9)
-    return solution[:split], solution[split:]
+    trend_prior = peak * [OFFSET_PRIOR, SLOPE_PRIOR, *[scale] * CHANGEPOINTS]
+    variance = np.hstack([trend_prior, np.ones_like(peak) * effects.prior]) ** 2
 
+    def mean(values: np.ndarray) -> np.ndarray:
+        return values.sum(axis=1, keepdims=True) / count
 
-def _damped(errors: np.ndarray) -> np.ndarray:
-    limit = OUTLIER_LIMIT * np.abs(errors).sum() / len(errors)
-    return errors.clip(-limit, limit)
+    def damped(errors: np.ndarray) -> np.ndarray:
+        limit = OUTLIER_LIMIT * mean(np.abs(errors))
+        return errors.clip(-limit, limit)
+
+    def products(trend_gain: np.ndarray, effect_gain: np.ndarray) -> np.ndarray:
+        designs = (np.vstack([ramps * a, calendar * b]) for a, b in zip(trend_gain, effect_gain))
+        return np.array([design @ design.T for design in designs])
+
+    _, distinct, same_start = np.unique(count[:, 0], return_index=True, return_inverse=True)
+    gram, trend_gain, effect_gain = products(seen[distinct], seen[distinct])[same_start], seen, seen
+    solution, trend, swing = np.zeros_like(variance), 0.0, 0.0
+    target, errors, noise = y, y, 0.01 * mean(seen * (y - mean(y)) ** 2)
+    for step in range(STEPS):
+        if multiplicative and step in LINEARISE_BEFORE:
+            trend_gain, effect_gain = seen * (1 + swing), seen * trend
+            gram, target = products(trend_gain, effect_gain), y + effect_gain * swing
+            errors = damped(y - trend * trend_gain)
+        pull = np.hstack([(errors * trend_gain) @ ramps.T, (errors * effect_gain) @ calendar.T])
+        solution = _ridge_step(gram, np.maximum(noise, 1e-8) / variance, solution, pull)
+        trend, swing = solution[:, :split] @ ramps, solution[:, split:] @ calendar
+        errors = damped(target - trend * trend_gain - swing * effect_gain)
+        noise = mean(errors * errors)
+        variance[:, 2:split] = scale * peak * (np.abs(solution[:, 2:split]) + 1e-9)
+    return solution[:, :split], solution[:, split:]
+
+
+def _ridge_step(
+    gram: np.ndarray, penalty: np.ndarray, solution: np.ndarray, pull: np.ndarray
+) -> np.ndarray:
+    """Move each solution to where the ``pull`` of its errors and its ``penalty`` balance."""
+    system, diagonal = gram.copy(), np.arange(gram.shape[1])
+    system[:, diagonal, diagonal] += penalty
+    return solution + np.linalg.solve(system, (pull - penalty * solution)[..., None])[..., 0]
 
 
 def _band(
-    history: np.ndarray, yhat: np.ndarray, bends: np.ndarray, width: float
+    history: np.ndarray, yhat: np.ndarray, mean: np.ndarray, bends: np.ndarray, width: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """How far the band reaches below and above ``yhat``.
 
     Noise is taken from the quantiles of recent errors, scaled to the day's level, since demand is
     skewed and busy days vary more. Beyond the history, the trend may go on bending as it has.
     """
-    known = len(history)
-    size = np.abs(yhat) + 0.5 * np.abs(history).mean() + 1e-12
-    errors = np.sort(((history - yhat[:known]) / size[:known])[-CALIBRATION_DAYS:])
-    outside = max(int((len(errors) + 1) * (1 - width) / 2), 1)
-    low, high = min(errors[outside - 1], 0), max(errors[-outside], 0)
-    ahead = np.maximum(np.arange(len(yhat)) - (known - 1.0), 0)
-    drift_rate = NormalDist().inv_cdf((1 + width) / 2) ** 2 * (bends @ bends) / (3 * known)
-    drift = drift_rate * ahead * ahead * ahead
+    known = history.shape[1]
+    size = np.abs(yhat) + (0.5 * mean + 1e-12)
+    errors = np.sort(((history - yhat[:, :known]) / size[:, :known])[:, -CALIBRATION_DAYS:])
+    count = np.isfinite(errors).sum(axis=1, keepdims=True)
+    outside = np.maximum(((count + 1) * (1 - width) / 2).astype(int), 1)
+    low = np.minimum(np.take_along_axis(errors, outside - 1, axis=1), 0)
+    high = np.maximum(np.take_along_axis(errors, count - outside, axis=1), 0)
+    ahead = np.maximum(np.arange(yhat.shape[1]) - (known - 1.0), 0)
+    bending = (bends * bends).sum(axis=1, keepdims=True) / (3 * known)
+    drift = NormalDist().inv_cdf((1 + width) / 2) ** 2 * bending * ahead**3
     return np.sqrt((low * size) ** 2 + drift), np.sqrt((high * size) ** 2 + drift)

@@ -64,6 +64,9 @@ _AREA_FAR_TAIL = (
 
 _PEAK_DENSITY = 1 / math.sqrt(2 * math.pi)
 
+# Beyond this, density and tail are too small for a double, so they need not be computed.
+_VANISHING = 39.0
+
 
 def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
     value = F.lit(coefficients[0])
@@ -98,7 +101,7 @@ def normal_upper_tail(z: ColumnOrName) -> Column:
 def normal_loss(z: ColumnOrName) -> Column:
     """The expected amount by which a standard normal variable exceeds ``z``."""
     z = column(z)
-    return normal_density(z) - z * normal_upper_tail(z)
+    return F.when(z > _VANISHING, 0.0).otherwise(normal_density(z) - z * normal_upper_tail(z))
 
 
 def normal_quantile(probability: ColumnOrName) -> Column:

@@ -27,10 +27,11 @@ _ACTUAL, _FORECAST = "actual_units", "forecast_units"
 def forecast_errors(forecast: DataFrame, demand: DataFrame) -> DataFrame:
     """One row per *observation*: a forecast day of any run whose demand is known.
 
-    Only the demand of the forecast period is scanned, and it is summed per day before the join.
+    Demand from before the first forecast day is not scanned, and the rest is summed per day
+    before the join.
     """
-    period = [forecast.agg(bound("forecast_date")).scalar() for bound in (F.min, F.max)]
-    known = F.col("demand_date").between(*period) & F.col("units_demanded").isNotNull()
+    first_day = forecast.agg(F.min("forecast_date")).scalar()
+    known = (F.col("demand_date") >= first_day) & F.col("units_demanded").isNotNull()
     actuals = daily_demand(demand.where(known)).toDF(*PAIR, "forecast_date", _ACTUAL)
     error = F.col(_FORECAST) - F.col(_ACTUAL)
     return forecast.join(actuals, [*PAIR, "forecast_date"]).select(

@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import holds
 from stockwright.operators.relational import labelled, stack
 from stockwright.sources.schemas import missing_columns
+from stockwright.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -93,34 +94,53 @@ def split_by_rules(rows: DataFrame, rules: Sequence[Check]) -> tuple[DataFrame,
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with several rows. ``distinct_rows`` is 1 where those are exact copies."""
-    values: Column = F.struct(*[name for name in rows.columns if name not in key])
-    return (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("row_count"), F.count_distinct(values).alias("distinct_rows"))
+    """The non-null keys with several rows. ``distinct_rows`` is 1 where those are exact copies.
+
+    A distinct count would shuffle the table twice. One pass settles every key that has two rows or
+    only copies, so just the rows of the few remaining keys are fetched and told apart.
+    """
+    values = [name for name in rows.columns if name not in key]
+    differs = [f"min({v}) != max({v}) OR count({v}) NOT IN (0, count(*))" for v in values]
+    repeated = materialize(
+        rows.dropna(subset=list(key))
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.expr(f"if({' OR '.join(differs) or 'false'}, 2L, 1L)").alias("distinct_rows"),
+        )
         .where(F.col("row_count") > 1)
     )
+    settled = (F.col("row_count") == 2) | (F.col("distinct_rows") == 1)
+    unsettled = repeated.where(~settled).select(*key)
+    if unsettled.isEmpty():
+        return repeated
+    recounted = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("row_count"))
+        .join(materialize(unsettled), list(key), "left_semi")
+        .groupBy(*key)
+        .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("distinct_rows"))
+    )
+    return repeated.where(settled).unionByName(recounted)
 
 
 def orphan_ids(facts: Mapping[str, DataFrame], masters: Mapping[str, DataFrame]) -> DataFrame:
     """The ids, null among them, that fact tables use but the master of that column lacks.
 
-    ``masters`` is keyed by id column. Each fact table is scanned once and reduced to its distinct
-    ids before any of them is looked up.
+    ``masters`` is keyed by id column. Facts are counted per id before the lookup, so no id is a
+    hot join key. Where a master proves small enough, Spark drops its ids during the scan instead.
     """
-    key = ["column_name", "missing_id"]
-    used = stack(
-        labelled(rows, table_name=name).unpivot(
-            "table_name", [column for column in masters if column in rows.columns], *key
-        )
-        for name, rows in facts.items()
-    )
-    listed = stack(master.unpivot([], column, *key) for column, master in masters.items())
-    return (
-        used.groupBy("table_name", *key)
-        .agg(F.count("*").alias("row_count"))
-        .join(listed, key, "left_anti")
-        .select("table_name", *key, "row_count")
+
+    def unlisted(table: str, column: str) -> DataFrame:
+        used = facts[table].groupBy(column).count()
+        missing = used.join(masters[column], column, "left_anti").toDF("missing_id", "row_count")
+        return labelled(missing, table_name=table, column_name=column)
+
+    return stack(
+        unlisted(table, column)
+        for table, rows in facts.items()
+        for column in masters
+        if column in rows.columns
     )
 
 

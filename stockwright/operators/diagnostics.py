@@ -18,7 +18,7 @@ PLAUSIBLE = {
     "demand_span_days": "measured >= 700",
 }
 
-# Sketches of 2^14 registers estimate a distinct count with a standard error of 0.8%.
+# Sketches of 2^14 hashes estimate a distinct count with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
@@ -99,20 +99,21 @@ def approx_active_skus(demand: DataFrame) -> DataFrame:
     """Units sold, and about how many SKUs sold, per month and warehouse.
 
     The row with a null warehouse is the whole network. It is merged from the warehouses' sketches,
-    so the postings are read once and only sketches are shuffled.
+    so the postings are read once and only sketches are shuffled. They are theta sketches, whose
+    merged estimate depends on the set of SKUs alone, not on the order or number of postings.
     """
     month, warehouse = F.col("demand_month"), F.col("warehouse_id")
     return (
         demand.where(F.col("units_demanded") > 0)
-        .groupBy(F.trunc("demand_date", "month").alias("demand_month"), warehouse)
+        .groupBy(warehouse, F.trunc("demand_date", "month").alias("demand_month"))
         .agg(
             F.sum("units_demanded").alias("units"),
             # Hashed first, because the sketch would ignore an empty id.
-            F.hll_sketch_agg(F.xxhash64("sku_id"), _SKETCH_BITS).alias("skus"),
+            F.theta_sketch_agg(F.xxhash64("sku_id"), _SKETCH_BITS).alias("skus"),
         )
         .groupingSets([[month, warehouse], [month]], month, warehouse)
         .agg(
             F.sum("units").alias("units"),
-            F.hll_sketch_estimate(F.hll_union_agg("skus")).alias("active_skus"),
+            F.theta_sketch_estimate(F.theta_union_agg("skus", _SKETCH_BITS)).alias("active_skus"),
         )
     )

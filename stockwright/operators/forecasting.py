@@ -5,10 +5,10 @@ in Arrow batches; and Spark unpacks and scores the predictions. No task holds mo
 and the calendar bounds every series.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,6 @@ from stockwright.functions.calendar import (
 )
 from stockwright.functions.demand_model import (
     EFFECT_NAMES,
-    Effects,
     ModelSettings,
     calendar_effects,
     fit_series,
@@ -42,6 +41,7 @@ from stockwright.operators.demand import (
     top_series,
 )
 from stockwright.sources.schemas import PAIR
+from stockwright.sources.scratch import materialize
 
 # The fitting code travels with its tasks, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(stockwright)
@@ -59,7 +59,11 @@ YEARLY_TRAINING_DAYS = 365
 # A bend is reported as a changepoint if, kept up for a year, it shifts demand by this share.
 CHANGEPOINT_SHARE = 0.1
 
-_SERIES_PER_BATCH = 500
+# Series that agree in these columns have the same regressors and are fitted as one matrix. Their
+# training days are padded to a multiple of four weeks, so that few layouts occur.
+_LAYOUT = ("last_day", "padded_days", "is_seasonal", "yearly_seasonality")
+_PADDING = 28
+_SERIES_PER_FIT = 64
 
 
 @dataclass(frozen=True)
@@ -86,7 +90,7 @@ def _with_product(series: DataFrame, skus: DataFrame) -> DataFrame:
 
 def active_series(demand: DataFrame, skus: DataFrame, top_n: int | None) -> DataFrame:
     """The series to forecast: all with recent postings, or the ``top_n`` largest of them."""
-    chosen = None if top_n is None else top_series(demand, top_n)
+    chosen = None if top_n is None else materialize(top_series(demand, top_n))
     series = daily_series(demand, chosen).where(F.col("idle_days") <= ACTIVE_DAYS)
     return _with_product(series, skus)
 
@@ -96,55 +100,71 @@ def has_yearly_terms(settings: ForecastSettings) -> Column:
     return F.col("is_seasonal") & (F.col("days") >= settings.holdout_days + YEARLY_TRAINING_DAYS)
 
 
-def _try_fit(
-    history: np.ndarray, effects: Effects, multiplicative: bool, model: ModelSettings
-) -> dict[str, np.ndarray] | None:
-    """The fitted model's daily values, or None for a series that must not stop the others."""
-    if len(history) < MIN_TRAINING_DAYS:
-        return None
-    try:
-        values = fit_series(history, effects, multiplicative, model)
-    except np.linalg.LinAlgError:
-        return None
-    return values if all(np.isfinite(values[name]).all() for name in PREDICTIONS) else None
+def _right_aligned(units: pa.ListArray, width: int) -> np.ndarray:
+    """A matrix with one series per row, ending in the last column and preceded by NaN."""
+    matrix = np.full((len(units), width), np.nan)
+    first = width - units.value_lengths().to_numpy()
+    matrix[np.arange(width) >= first[:, None]] = units.flatten().to_numpy()
+    return matrix
 
 
-def _fit_batch(
-    batch: pa.RecordBatch, settings: ForecastSettings, outputs: Sequence[str], kept: slice
-) -> pa.RecordBatch:
-    starts = batch["first_date"].cast(pa.int32()).to_numpy()
-    stops = starts + batch["days"].to_numpy() + settings.horizon_days
-    first, stop = int(starts.min()), int(stops.max())
-    effects = calendar_effects(np.arange(first, stop), holiday_days(settings.holidays, first, stop))
-    fits = []
-    for row, units in enumerate(batch["units"]):
-        units = np.asarray(units.values, dtype=float)
-        history = units[: max(len(units) - settings.holdout_days, 0)]
-        days = slice(starts[row] - first, stops[row] - first)
-        own_effects = effects.part(days, batch["yearly_seasonality"][row].as_py())
-        fits.append(_try_fit(history, own_effects, batch["is_seasonal"][row].as_py(), settings.model))
-    for name in outputs:
-        values = [fit and fit[name][kept] for fit in fits]
-        batch = batch.append_column(name, pa.array(values, pa.list_(pa.float64())))
-    return batch
+def _fit_alike(series: pa.RecordBatch, settings: ForecastSettings) -> dict[str, np.ndarray]:
+    """The models' daily values for series that agree in the :data:`_LAYOUT` columns."""
+    last_day, known, multiplicative, yearly = (series[name][0].as_py() for name in _LAYOUT)
+    width = known + settings.holdout_days
+    first, stop = last_day - width + 1, last_day + settings.horizon_days + 1
+    holidays = holiday_days(settings.holidays, first, stop)
+    effects = calendar_effects(np.arange(first, stop), holidays, yearly)
+    history = _right_aligned(series["units"], width)[:, :known]
+    return fit_series(history, effects, multiplicative, settings.model)
 
 
-def _fit_batches(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for offset in range(0, batch.num_rows, _SERIES_PER_BATCH):
-            yield _fit_batch(batch.slice(offset, _SERIES_PER_BATCH), **options)
+def _with_fits(
+    series: pa.RecordBatch, settings: ForecastSettings, outputs: Sequence[str]
+) -> pa.RecordBatch:
+    """Append an array per output, which is empty for a series that is too short or fails."""
+    kept = series["kept_days"].to_numpy()
+    values = dict.fromkeys([*outputs, "yhat"], np.empty((len(series), 0)))
+    try:
+        values = _fit_alike(series, settings) if kept.any() else values
+    except np.linalg.LinAlgError:
+        if len(series) > 1:
+            alone = (series.slice(row, 1) for row in range(len(series)))
+            return pa.concat_batches([_with_fits(one, settings, outputs) for one in alone])
+    kept = kept * np.isfinite(sum(values[name] for name in outputs)).all(axis=1)
+    wanted = np.arange(values["yhat"].shape[1], 0, -1) <= kept[:, None]
+    offsets = pa.array(np.r_[0, kept.cumsum()], pa.int32())
+    for name in outputs:
+        series = series.append_column(name, pa.ListArray.from_arrays(offsets, values[name][wanted]))
+    return series
 
 
 def _with_model_values(
-    series: DataFrame, settings: ForecastSettings, outputs: Sequence[str], kept: slice
+    series: DataFrame, settings: ForecastSettings, outputs: Sequence[str], past_days: Column
 ) -> DataFrame:
-    """Add an array per output, holding the ``kept`` days of history and horizon; null if unfit."""
-    series = series.withColumn("yearly_seasonality", has_yearly_terms(settings))
-    added = [StructField(name, ArrayType(DoubleType())) for name in outputs]
-    return series.mapInArrow(
-        partial(_fit_batches, settings=settings, outputs=outputs, kept=kept),
-        StructType([*series.schema, *added]),
+    """Add an array per output, for the last ``past_days`` and the horizon; empty if not fitted."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = defaultdict(list)
+            for row, layout in enumerate(zip(*[batch[name].to_pylist() for name in _LAYOUT])):
+                alike[layout].append(row)
+            for rows in alike.values():
+                for at in range(0, len(rows), _SERIES_PER_FIT):
+                    yield _with_fits(batch.take(rows[at : at + _SERIES_PER_FIT]), settings, outputs)
+
+    training_days = F.col("days") - settings.holdout_days
+    long_enough = training_days >= MIN_TRAINING_DAYS
+    prepared = series.withColumns(
+        {
+            "yearly_seasonality": has_yearly_terms(settings),
+            "last_day": F.unix_date("first_date") + F.col("days") - 1,
+            "padded_days": F.when(long_enough, F.ceil(training_days / _PADDING) * _PADDING),
+            "kept_days": F.when(long_enough, past_days + settings.horizon_days).otherwise(0),
+        }
     )
+    added = [StructField(name, ArrayType(DoubleType())) for name in outputs]
+    return prepared.mapInArrow(fit, StructType([*prepared.schema, *added]))
 
 
 def fit_models(series: DataFrame, settings: ForecastSettings) -> DataFrame:
@@ -155,21 +175,21 @@ def fit_models(series: DataFrame, settings: ForecastSettings) -> DataFrame:
     ``actual_units``, and predictions from ``holdout_start`` to the end of the horizon as arrays.
     """
     holdout = settings.holdout_days
-    predicted = slice(-(holdout + settings.horizon_days), None)
     status = (
-        F.when(F.col("yhat").isNotNull(), "fitted")
+        F.when(F.size("yhat") > 0, "fitted")
         .when(F.col("days") < holdout + MIN_TRAINING_DAYS, "skipped")
         .otherwise("failed")
     )
+    measured_days = F.least(F.size("yhat"), F.lit(holdout))
     mode = F.when(F.col("is_seasonal"), "multiplicative").otherwise("additive")
-    return _with_model_values(series, settings, PREDICTIONS, predicted).select(
+    return _with_model_values(series, settings, PREDICTIONS, F.lit(holdout)).select(
         *PAIR,
         status.alias("status"),
         "abc_class",
         mode.alias("seasonality_mode"),
         "yearly_seasonality",
         F.date_add("first_date", F.col("days") - holdout).alias("holdout_start"),
-        F.slice("units", -max(holdout, 1), holdout).alias("actual_units"),
+        F.slice("units", -max(holdout, 1), measured_days).alias("actual_units"),
         *PREDICTIONS,
     )
 
@@ -245,8 +265,7 @@ def decompose_demand(demand: DataFrame, skus: DataFrame, settings: ForecastSetti
     or ``forecast``; a series that is ``too_short`` for a model gets its mean as a flat trend.
     """
     series = _with_product(daily_series(demand), skus)
-    modelled = _with_model_values(series, settings, COMPONENTS, slice(None))
-    arrays = [F.coalesce(name, F.array()).alias(name) for name in COMPONENTS]
+    modelled = _with_model_values(series, settings, COMPONENTS, F.col("days"))
     offset, days = F.col("offset"), F.col("days")
     segment = (
         F.when(~F.col("has_model"), "too_short")
@@ -261,9 +280,9 @@ def decompose_demand(demand: DataFrame, skus: DataFrame, settings: ForecastSetti
             *PAIR,
             "first_date",
             "days",
-            F.col("trend").isNotNull().alias("has_model"),
+            (F.size("trend") > 0).alias("has_model"),
             (F.aggregate("units", F.lit(0.0), lambda sum_, day: sum_ + day) / days).alias("mean"),
-            F.arrays_zip(F.col("units").alias("y"), *arrays).alias("by_day"),
+            F.arrays_zip(F.col("units").alias("y"), *COMPONENTS).alias("by_day"),
         )
         .select("*", F.posexplode_outer("by_day").alias("offset", "day"))
         .select(

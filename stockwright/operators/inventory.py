@@ -124,20 +124,17 @@ def health_at_each_count(inventory: DataFrame, demand: DataFrame) -> DataFrame:
     A pair's counts and daily demand meet as two arrays in one row, both bounded by the calendar,
     instead of in a range join of counts with postings.
     """
-
-    def with_trailing_units(count: Column) -> Column:
-        through = F.datediff(count["snapshot_date"], "first_date") + 1
-        first = F.greatest(through - 29, F.lit(1))
-        window = F.slice("units", first, F.greatest(through - first + 1, F.lit(0)))
-        units = F.aggregate(window, F.lit(0).cast("bigint"), lambda so_far, day: so_far + day)
-        return count.withField("units_30d", or_else(units, 0))
-
+    last = F.datediff("snapshot_date", "first_date") + 1
+    first = F.greatest(last - 29, F.lit(1))
+    # Spelled out because Spark compiles a plain sum, but interprets a lambda.
+    units = F.expr(" + ".join(f"coalesce(get(recent, {day}), 0)" for day in range(30)))
     return (
         inventory.groupBy(PAIR)
         .agg(F.collect_set(F.struct("snapshot_date", "on_hand_units")).alias("counts"))
         .join(daily_series(demand), PAIR, "left")
-        .select(*PAIR, F.inline(F.transform("counts", with_trailing_units)))
-        .select("snapshot_date", *PAIR, "on_hand_units", "units_30d")
+        .select(*PAIR, "first_date", "units", F.inline_outer("counts"))
+        .withColumn("recent", F.slice("units", first, F.greatest(last - first + 1, F.lit(0))))
+        .select("snapshot_date", *PAIR, "on_hand_units", units.alias("units_30d"))
         .withColumns(_supply_and_risk())
     )
 

@@ -14,6 +14,7 @@ from stockwright.operators.fulfilment import (
     shipment_otif_lines,
     warehouse_performance,
 )
+from stockwright.operators.history import SKU_PRICES, VENDOR_TERMS, build_history
 from stockwright.operators.inventory import (
     inventory_health,
     latest_stock,
@@ -153,6 +154,16 @@ class Network:
         """Each pair's health and reorder signal, from one pass instead of a join of two marts."""
         return with_reorder_signal(with_cover(self.position, self.demand_rates, self.products))
 
+    @cached_property
+    def price_history(self) -> DataFrame:
+        """The versions of each SKU's cost and price; stored, as an as-of join reads them twice."""
+        return materialize(build_history(self.sku_extracts, SKU_PRICES))
+
+    @cached_property
+    def contract_history(self) -> DataFrame:
+        """The same for each vendor's terms."""
+        return materialize(build_history(self.vendor_extracts, VENDOR_TERMS))
+
     @cached_property
     def otif_lines(self) -> DataFrame:
         return shipment_otif_lines(self.shipments, self.orders)

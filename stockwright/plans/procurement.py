@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators import point_in_time, reports, vendors
-from stockwright.operators.history import VENDOR_TERMS, build_history
 from stockwright.plans.network import Network
 from stockwright.sources.scratch import materialize
 
@@ -58,8 +57,7 @@ def approx_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 def po_contract_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase order with the contract terms in force when it was placed."""
     network = Network(spark, data_dir)
-    terms = build_history(network.vendor_extracts, VENDOR_TERMS)
-    return point_in_time.po_contract_as_of(network.purchase_orders, terms)
+    return point_in_time.po_contract_as_of(network.purchase_orders, network.contract_history)
 
 
 def lead_time_shift_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

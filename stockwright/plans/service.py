@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators import fulfilment, point_in_time, reports
-from stockwright.operators.history import SKU_PRICES, build_history
 from stockwright.plans.network import Network
 from stockwright.sources.schemas import PAIR
 
@@ -71,5 +70,4 @@ def warehouse_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_margin_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, cost and margin by category, at the prices of each order's moment."""
     network = Network(spark, data_dir)
-    prices = build_history(network.sku_extracts, SKU_PRICES)
-    return point_in_time.order_margin_as_of(network.orders, prices)
+    return point_in_time.order_margin_as_of(network.orders, network.price_history)

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators import inventory, point_in_time, reports
-from stockwright.operators.history import SKU_PRICES, build_history
 from stockwright.operators.reports import Choice
 from stockwright.plans.network import DEFAULT_AS_OF, Network
 
@@ -41,8 +40,7 @@ def inventory_health_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_value_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock count valued at the cost and price of its own date."""
     network = Network(spark, data_dir)
-    prices = build_history(network.sku_extracts, SKU_PRICES)
-    return point_in_time.inventory_value_as_of(network.inventory, prices)
+    return point_in_time.inventory_value_as_of(network.inventory, network.price_history)
 
 
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

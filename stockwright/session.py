@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from stockwright.sources.extracts import VERIFY_SETTING
+
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -17,8 +19,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Extracts written by pandas hold nanosecond timestamps, which Spark otherwise refuses.
+    # Sketches per warehouse and month are a few hundred groups; beyond this Spark sorts instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
+    # Extracts written by pandas hold dates as nanosecond timestamps, which need converting.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    VERIFY_SETTING: "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every Column slows the building of long expressions severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

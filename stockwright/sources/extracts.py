@@ -20,6 +20,8 @@ DEFAULT_SERVICE_LEVELS = (("A", 0.98, 12.5), ("B", 0.95, 5.0), ("C", 0.90, 2.0))
 
 POLICY_TABLES = ("service_level_targets", "stockout_cost_overrides")
 
+VERIFY_SETTING = "spark.stockwright.verifyInputs"
+
 
 def source_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -32,9 +34,9 @@ def read_source(
 
     Spark reads a column that the files lack as null. Jobs therefore pass ``verify``, which first
     looks at the stored schema, stops at a missing table or column, and converts other physical
-    types, such as dates kept as timestamps.
+    types, such as dates kept as timestamps. :data:`VERIFY_SETTING` turns that on for all reads.
     """
-    if not verify:
+    if not verify and spark.conf.get(VERIFY_SETTING, "false") != "true":
         return spark.read.schema(SCHEMAS[table]).parquet(source_path(data_dir, table))
     declared = StructType.fromDDL(SCHEMAS[table])
     stored = read_as_stored(spark, data_dir, table)

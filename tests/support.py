@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.session import build_session
+from stockwright.sources.extracts import VERIFY_SETTING
 from stockwright.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
@@ -24,6 +26,20 @@ ARROW_TYPES = {
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def start_session() -> SparkSession:
+    """A local session whose time zone is far from UTC, which must not change any result."""
+    own = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        VERIFY_SETTING: "false",
+    }
+    session = build_session("tests", "local[*]", own)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows as tuples, or as dicts whose missing columns are null. ``schema`` may name a table."""
     fields = [field.split() for field in SCHEMAS.get(schema, schema).split(",")]
