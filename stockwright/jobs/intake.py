@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from stockwright.jobs.runs import open_job
 from stockwright.operators.check_suites import ROW_RULES, SOURCE_CHECKS
 from stockwright.operators.checks import run_checks, split_by_rules
-from stockwright.operators.dimensions import with_policy
+from stockwright.operators.dimensions import strictest, with_policy
 from stockwright.operators.relational import labelled, stack
 from stockwright.plans.network import Network
 from stockwright.session import in_parallel
 from stockwright.sources.csv_files import CsvTable, read_csv
-from stockwright.sources.extracts import POLICY_TABLES
+from stockwright.sources.extracts import POLICY_TABLES, policy_file
 from stockwright.sources.schemas import ERP_TABLES, PAIR, SCHEMAS
 from stockwright.sources.store import Store
 
@@ -79,12 +79,13 @@ def load_policies(
     network, store = open_job(spark, data_dir, out_dir)
 
     def load(table: str) -> DataFrame:
-        return store.publish(table, read_csv(spark, f"{policy_dir}/{table}.csv", SCHEMAS[table]))
+        file = policy_file(spark, policy_dir, table)
+        return store.publish(table, read_csv(spark, file.path, SCHEMAS[table]))
 
     loaded = in_parallel(spark, [partial(load, table) for table in POLICY_TABLES])
     report = run_checks(dict(zip(POLICY_TABLES, loaded)), SOURCE_CHECKS)
     store_report(store, "policy_quality_report", report)
-    return with_policy(network.skus, *loaded).select(
+    return with_policy(network.skus, *map(strictest, loaded)).select(
         "sku_id", "abc_class", "target_service_level", "stockout_penalty_per_unit", "penalty_source"
     )
 

@@ -13,6 +13,15 @@ FALLBACK_SERVICE_LEVEL = 0.95
 FALLBACK_PENALTY = 5.0
 
 
+def strictest(policy: DataFrame) -> DataFrame:
+    """A hand-kept policy with one row per key, its first column; the highest values win.
+
+    A key typed twice would otherwise double every row that looks it up.
+    """
+    key, *values = policy.columns
+    return policy.groupBy(key).agg(*[F.max(name).alias(name) for name in values])
+
+
 def with_primary_vendor(skus: DataFrame, vendors: DataFrame) -> DataFrame:
     """Add the name and contract terms of each SKU's primary vendor."""
     primary = vendors.withColumnRenamed("vendor_id", "primary_vendor_id")

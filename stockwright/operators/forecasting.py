@@ -123,17 +123,18 @@ def _with_fits(
     series: pa.RecordBatch, settings: ForecastSettings, outputs: Sequence[str]
 ) -> pa.RecordBatch:
     """Append an array per output, which is empty for a series that is too short or fails."""
-    kept = series["kept_days"].to_numpy()
-    values = dict.fromkeys([*outputs, "yhat"], np.empty((len(series), 0)))
+    kept_days = series["kept_days"].to_numpy()[:, None]
+    values = dict.fromkeys(outputs, np.empty((len(series), 0)))
     try:
-        values = _fit_alike(series, settings) if kept.any() else values
+        if kept_days.any():
+            values = _fit_alike(series, settings)
     except np.linalg.LinAlgError:
         if len(series) > 1:
             alone = (series.slice(row, 1) for row in range(len(series)))
             return pa.concat_batches([_with_fits(one, settings, outputs) for one in alone])
-    kept = kept * np.isfinite(sum(values[name] for name in outputs)).all(axis=1)
-    wanted = np.arange(values["yhat"].shape[1], 0, -1) <= kept[:, None]
-    offsets = pa.array(np.r_[0, kept.cumsum()], pa.int32())
+    finite = np.isfinite(sum(values[name] for name in outputs))
+    wanted = (np.arange(finite.shape[1], 0, -1) <= kept_days) & finite.all(axis=1, keepdims=True)
+    offsets = pa.array([0, *wanted.sum(axis=1).cumsum()], pa.int32())
     for name in outputs:
         series = series.append_column(name, pa.ListArray.from_arrays(offsets, values[name][wanted]))
     return series

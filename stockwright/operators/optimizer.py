@@ -54,8 +54,9 @@ RESULT_COLUMNS = [
 _PENALTY = "stockout_penalty_per_unit"
 _MIN_SPREAD = 1e-9
 
-# The search for the price of space narrows its range to a billionth in these passes and steps.
-_SEARCH_PASSES = 5
+# The search for the price of space leaves a range so narrow that interpolating in it is exact to
+# about ten digits.
+_SEARCH_PASSES = 3
 _SEARCH_STEPS = 64
 
 
@@ -225,10 +226,12 @@ def _balanced_point(if_free: str) -> Column:
 
 def newsvendor_reorder_points(inputs: DataFrame, candidates: int = CANDIDATES) -> DataFrame:
     """Each pair's exact cost minimum in closed form, and its saving over the best candidate."""
+    # Stock up to mean demand costs nothing to hold, which matters for targets below 50%.
+    free = F.when(F.col(_PENALTY) > 0, F.least("mean", "ceiling"))
     exact = (
         _with_cost_terms(inputs.where(_is_solvable()))
         .withColumn("chance", _stockout_chance())
-        .withColumn("reorder_point", _balanced_point(if_free="ceiling"))
+        .withColumn("reorder_point", F.greatest(_balanced_point(if_free="ceiling"), free))
     )
     return _with_best_candidate(exact, candidates, rival="reorder_point").select(
         *PAIR,
@@ -238,35 +241,38 @@ def newsvendor_reorder_points(inputs: DataFrame, candidates: int = CANDIDATES) -
     )
 
 
-def _space_prices(flexible: DataFrame, ranges: DataFrame, point: Column) -> DataFrame:
+def _space_prices(flexible: DataFrame, sites: DataFrame, point: Column) -> DataFrame:
     """The lowest ``price`` at which each warehouse's stock above the floors fits its ``room``.
 
-    Every pass tries evenly spaced prices between ``low`` and ``high`` for all warehouses at once
-    and keeps the step on which the stock starts to fit. A pass is one partially aggregated scan,
-    so even the largest warehouse stays spread over the cluster.
+    Every pass tries a range of prices for all warehouses at once and keeps the step on which the
+    stock starts to fit. A pass is one partially aggregated scan, so even the largest warehouse
+    stays spread over the cluster. Points respond to a price relative to their carrying cost, so
+    the steps are even on a logarithmic scale that starts at the warehouse's ``cheapest`` pair.
     """
-    low, high, price, overflow = map(F.col, ("low", "high", "price", "overflow"))
-    steps = F.explode(F.sequence(F.lit(0), F.lit(_SEARCH_STEPS)))
+    low, high, level, overflow = map(F.col, ("low", "high", "level", "overflow"))
+    site, price = ["warehouse_id", "room", "cheapest"], F.expm1(level) * F.col("cheapest")
     too_full, fits = overflow > 0, overflow <= 0
     narrowed = [
-        F.coalesce(F.max(F.when(too_full, price)), F.min(price)).alias("low"),
-        F.coalesce(F.min(F.when(fits, price)), F.max(price)).alias("high"),
+        F.coalesce(F.max(F.when(too_full, level)), F.min(level)).alias("low"),
+        F.coalesce(F.min(F.when(fits, level)), F.max(level)).alias("high"),
         F.min(F.when(too_full, overflow)).alias("over"),
         F.max(F.when(fits, overflow)).alias("under"),
     ]
+    ranges = sites.selectExpr(*site, "0D AS low", "log1p(prohibitive / cheapest) AS high")
     for _ in range(_SEARCH_PASSES):
         ranges = materialize(
             flexible.join(ranges, "warehouse_id")
-            .withColumn("step", steps)
-            .withColumn("price", low + (high - low) * F.col("step") / _SEARCH_STEPS)
+            .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_SEARCH_STEPS))))
+            .withColumn("level", low + (high - low) * F.col("step") / _SEARCH_STEPS)
             .withColumn("chance", _stockout_chance(price))
-            .groupBy("warehouse_id", "room", "step", "price")
+            .groupBy(*site, "step", level)
             .agg((F.sum(point - F.col("floor")) - F.col("room")).alias("overflow"))
-            .groupBy("warehouse_id", "room")
+            .groupBy(*site)
             .agg(*narrowed)
         )
     crossing = or_else(F.col("over") / (F.col("over") - F.col("under")), 1.0)
-    return ranges.select("warehouse_id", (low + (high - low) * crossing).alias("price"))
+    found = ranges.withColumn("level", low + (high - low) * crossing)
+    return found.select("warehouse_id", price.alias("price"))
 
 
 def shared_capacity_reorder_points(inputs: DataFrame) -> DataFrame:
@@ -290,8 +296,8 @@ def shared_capacity_reorder_points(inputs: DataFrame) -> DataFrame:
             limit.alias("warehouse_limit"),
             (limit - F.sum("floor")).alias("room"),
             F.sum("wanted").alias("demanded"),
-            F.lit(0.0).alias("low"),
-            F.max(F.when(is_flexible, price_at_floor)).alias("high"),
+            F.min(F.when(is_flexible, F.col("carrying"))).alias("cheapest"),
+            F.max(F.when(is_flexible, price_at_floor)).alias("prohibitive"),
         )
     )
     contested = sites.where((F.col("room") > 0) & (F.col("demanded") > F.col("room")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators.accuracy import forecast_accuracy, forecast_errors
 from stockwright.operators.demand import recent_demand
-from stockwright.operators.dimensions import with_primary_vendor
+from stockwright.operators.dimensions import strictest, with_primary_vendor
 from stockwright.operators.fulfilment import (
     otif_summary,
     shipment_otif_lines,
@@ -27,6 +27,7 @@ from stockwright.operators.vendors import vendor_scorecard
 from stockwright.sources import staging
 from stockwright.sources.extracts import (
     POLICY_TABLES,
+    policy_file,
     read_optional_source,
     read_policy,
     read_source,
@@ -64,6 +65,10 @@ class Network:
             self._raw[table] = read(self.spark, self.data_dir, table, verify=self.verify)
         return self._raw[table]
 
+    def _policy(self, table: str) -> DataFrame:
+        by_hand = policy_file(self.spark, self.data_dir, table).exists()
+        return strictest(self.raw(table)) if by_hand else self.raw(table)
+
     def _shared(self, rows: DataFrame) -> DataFrame:
         return materialize(rows) if self.reuse else rows
 
@@ -113,9 +118,13 @@ class Network:
     def vendor_extracts(self) -> DataFrame:
         return staging.stage_vendors(self.raw("vendor_extracts"))
 
-    @property
+    @cached_property
     def service_levels(self) -> DataFrame:
-        return self.raw("service_level_targets")
+        return self._policy("service_level_targets")
+
+    @cached_property
+    def overrides(self) -> DataFrame:
+        return self._policy("stockout_cost_overrides")
 
     # Shared steps
 
@@ -170,8 +179,7 @@ class Network:
 
     def with_optimizer_inputs(self, pairs: DataFrame) -> DataFrame:
         """Add this network's costs, service targets and capacities to per-pair rows."""
-        overrides = self.raw("stockout_cost_overrides")
-        return with_optimizer_inputs(pairs, self.warehouses, self.service_levels, overrides)
+        return with_optimizer_inputs(pairs, self.warehouses, self.service_levels, self.overrides)
 
     # Marts
 

@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from stockwright.sources.store import Table
 
-# RFC 4180 quoting, without the trimming of white space that Spark does by default.
+# RFC 4180 quoting, without Spark's default trimming of white space and of microseconds.
 _DIALECT = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,

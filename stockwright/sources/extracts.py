@@ -37,7 +37,8 @@ def read_source(
     types, such as dates kept as timestamps. :data:`VERIFY_SETTING` turns that on for all reads.
     """
     if not verify and spark.conf.get(VERIFY_SETTING, "false") != "true":
-        return spark.read.schema(SCHEMAS[table]).parquet(source_path(data_dir, table))
+        rows = spark.read.schema(SCHEMAS[table]).parquet(source_path(data_dir, table))
+        return rows.selectExpr(*declared_columns(table))
     declared = StructType.fromDDL(SCHEMAS[table])
     stored = read_as_stored(spark, data_dir, table)
     if not stored.columns:
@@ -76,11 +77,16 @@ def read_optional_source(
     return empty_frame(spark, SCHEMAS[table])
 
 
+def policy_file(spark: SparkSession, folder: str, table: str) -> Location:
+    """Where a policy table is if it is kept by hand."""
+    return Location(spark, f"{folder}/{table}.csv")
+
+
 def read_policy(
     spark: SparkSession, data_dir: str, table: str, *, verify: bool = False
 ) -> DataFrame:
     """Read a policy table. A hand-kept ``<table>.csv`` in the folder takes precedence."""
-    csv = Location(spark, f"{data_dir}/{table}.csv")
+    csv = policy_file(spark, data_dir, table)
     if csv.exists():
         return read_csv(spark, csv.path, SCHEMAS[table])
     if table == "service_level_targets":

@@ -28,6 +28,9 @@ from stockwright.sources.scratch import scratch_folder
 # How far the writer had got through its input, such as a batch number or an extract's time.
 Mark = int | str | None
 
+# Steps that run side by side write their files at once, but take turns to number their versions.
+_PUBLISHING = Lock()
+
 
 def _month(date_column: str) -> Column:
     return or_else(F.trunc(date_column, "month").cast("string"), "undated")
@@ -43,7 +46,6 @@ class Table:
 
     def __init__(self, location: Location) -> None:
         self.location = location
-        self._publishing = Lock()
 
     def exists(self) -> bool:
         return self._current()["number"] > 0
@@ -132,7 +134,7 @@ class Table:
         dropped: Collection[str] | None = (),
     ) -> None:
         """Add a version with the ``written`` parts and the old ones; ``dropped=None`` drops all."""
-        with self._publishing:
+        with _PUBLISHING:
             old = self._current()
             kept = () if dropped is None else old["parts"].keys() - set(dropped)
             new = {

@@ -6,6 +6,7 @@ are common. All of it is made up for the tests, the garbled names too.
 """
 
 from datetime import date, datetime, time, timedelta
+from itertools import cycle
 from random import Random
 
 LAST_DAY = date(2025, 12, 31)
@@ -13,6 +14,7 @@ LAST_DAY = date(2025, 12, 31)
 SKUS = [f"S{number:02d}" for number in range(24)]
 VENDORS = [f"V{number:02d}" for number in range(12)]
 WAREHOUSES = [f"W{number}" for number in range(6)]
+LEAD_TIMES = [9, 30, 4, 16, 25, 0, -1, None]
 NAMES = ["Plain", "", " padded ", 'say "hi", twice', "two\nlines", "back\\slash", "Größe 大"]
 
 
@@ -38,11 +40,11 @@ class _Dice(Random):
         return rows
 
 
-def _vendor(dice):
+def _vendor(dice, lead_time):
     return (
         dice.maybe(*NAMES),
         dice.maybe("US", "us", "US ", "DE"),
-        dice.maybe(0, -1, 4, 9, 9, 16, 25, 30),
+        lead_time,
         dice.maybe(0.0, -1.0, 1.5, 3.0),
         dice.maybe(30, 60),
         dice.maybe(0.0, -0.01, 0.01, 0.02, 0.5),
@@ -55,7 +57,7 @@ def _product(dice):
         dice.maybe(*NAMES),
         dice.maybe("Tools", "tools", "Food", ""),
         dice.maybe("Small", "Large"),
-        dice.maybe(0.0, -2.0, 0.5, 4.0, 12.25, 30.0, 900.0),
+        dice.maybe(0.0, -2.0, 0.05, 0.1, 0.25, 0.5, 1.0, 4.0, 12.25, 30.0, 900.0),
         dice.maybe(0.0, 3.0, 20.0),
         dice.maybe(0.01, 0.02),
     )
@@ -172,16 +174,16 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             )
             for sku in SKUS
         ],
-        "dim_vendors": [(vendor, *_vendor(dice)) for vendor in VENDORS],
+        "dim_vendors": [(v, *_vendor(dice, days)) for v, days in zip(VENDORS, cycle(LEAD_TIMES))],
         "dim_warehouses": [
             (site, dice.maybe(*NAMES), region, capacity, dice.maybe(48.1), dice.maybe(11.6))
             for site, region, capacity in zip(
                 [*WAREHOUSES, "idle"],
                 ["North", "North", "north", None, "South", "West", "North"],
-                [5000, 900, 90_000, 400, 0, None, 100],
+                [5000, 3000, 90_000, 400, 0, None, 100],
             )
         ],
-        "vendor_extracts": _extracts(dice, VENDORS, lambda: _vendor(dice)),
+        "vendor_extracts": _extracts(dice, VENDORS, lambda: _vendor(dice, dice.choice(LEAD_TIMES))),
         "sku_extracts": _extracts(dice, SKUS, lambda: (*_product(dice), abc_class())),
         "stockout_cost_overrides": [
             *zip(SKUS, [None, 0.0, -1.0, 0.001, 80.0, 500.0]),

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stockwright.session import build_session
 from stockwright.sources.extracts import VERIFY_SETTING
@@ -49,7 +49,7 @@ def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable]) -> str:
@@ -92,6 +92,14 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_cases(spark: SparkSession, schema: str, result: Column, cases: Mapping) -> None:
+    """An expression gives each input row, a key of ``cases``, the value stored under that key."""
+    computed = frame(spark, schema, cases).select("*", result).collect()
+    assert len(computed) == len(cases)
+    for *inputs, value in computed:
+        assert _same(value, cases[tuple(inputs)]), f"{inputs} gave {value}"
+
+
 def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
     """The same columns, types and rows as the statement gives."""
     expected = run_sql(data_dir, statement)
