@@ -61,6 +61,16 @@ def sql(
     return spark.sql(statement)
 
 
+def stored_folders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """List the data folders of the stored tables, and whether each is still in use."""
+    store, rows = Store(spark, out_dir), []
+    for name in store.names():
+        table = store.table(name)
+        rows += [(name, folder, True) for folder in table.folders().values()]
+        rows += [(name, folder, False) for folder in table.unused_folders()]
+    return spark.createDataFrame(rows, "table_name string, folder string, in_use boolean")
+
+
 def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataFrame]) -> None:
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
         command.add_argument(
@@ -77,7 +87,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, function in (entry_points() | {"sql": sql}).items():
+    for name, function in (entry_points() | {"sql": sql, "stored_folders": stored_folders}).items():
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=text), function)
@@ -93,4 +103,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if save:
         result.write.parquet(save)
     else:
-        result.show(show, truncate=100)
+        result.show(show, truncate=150)

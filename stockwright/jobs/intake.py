@@ -14,7 +14,7 @@ from stockwright.operators.dimensions import strictest, with_policy
 from stockwright.operators.relational import labelled, stack
 from stockwright.plans.network import Network
 from stockwright.session import in_parallel
-from stockwright.sources.csv_files import CsvTable, read_csv
+from stockwright.sources.csv_files import read_csv
 from stockwright.sources.extracts import POLICY_TABLES, policy_file
 from stockwright.sources.schemas import ERP_TABLES, PAIR, SCHEMAS
 from stockwright.sources.store import Store
@@ -57,15 +57,15 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def quarantine_bad_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Split the facts into ``clean/<table>`` and ``quarantine/<table>``, and list the bad rows."""
+    """Split the facts into ``clean_<table>`` and ``quarantine_<table>``, and list the bad rows."""
     network, store = open_job(spark, data_dir, out_dir)
     writes = []
     for table, rows in open_tables(network, ROW_RULES).items():
-        for folder, part in zip(("clean", "quarantine"), split_by_rules(rows, ROW_RULES[table])):
-            writes.append(partial(store.table(f"{folder}/{table}").replace, part))
+        for kind, part in zip(("clean", "quarantine"), split_by_rules(rows, ROW_RULES[table])):
+            writes.append(partial(store.table(f"{kind}_{table}").replace, part))
     in_parallel(spark, writes)
     return stack(
-        labelled(store.read(f"quarantine/{table}"), table_name=table).select(
+        labelled(store.read(f"quarantine_{table}"), table_name=table).select(
             "table_name", F.concat_ws("|", *key).alias("row_key"), "broken_rules"
         )
         for table, key in _ROW_KEYS.items()
@@ -93,16 +93,17 @@ def load_policies(
 def export_csv_samples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sample_rows: int = 1000
 ) -> DataFrame:
-    """Export each raw table's first rows, in the order of its columns, to ``samples/<table>``.
+    """Export each raw table's first rows, in the order of its columns, to ``sample_<table>``.
 
     Returns the product sample as read back from its CSV file.
     """
     network, store = open_job(spark, data_dir, out_dir)
-    samples = {table: CsvTable(store.root / f"samples/{table}") for table in ERP_TABLES}
+    samples = {table: store.table(f"sample_{table}") for table in ERP_TABLES}
 
     def export(table: str) -> None:
         rows = network.raw(table)
-        samples[table].replace(rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(sample_rows))
+        first = rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(sample_rows)
+        samples[table].replace(first, as_csv=True)
         log.info("The sample of %s is in %s", table, *samples[table].folders().values())
 
     in_parallel(spark, [partial(export, table) for table in samples])

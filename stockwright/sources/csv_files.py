@@ -5,8 +5,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockwright.sources.store import Table
-
 # RFC 4180 quoting, without Spark's default trimming of white space and of microseconds.
 _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
@@ -33,13 +31,3 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
         # Empty fields are null anyway; the default marker would turn "" into null as well.
         nullValue=uuid4().hex,
     )
-
-
-class CsvTable(Table):
-    """A stored table whose files are CSV, for people and tools that cannot open Parquet."""
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        write_csv(rows, path)
-
-    def _load(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return read_csv(self.location.spark, paths, schema)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwright.functions.arithmetic import or_else
+from stockwright.sources.csv_files import read_csv, write_csv
 from stockwright.sources.files import Location
 from stockwright.sources.schemas import MissingInputError, empty_frame
 from stockwright.sources.scratch import scratch_folder
@@ -80,11 +81,17 @@ class Table:
         wanted = folders.keys() if parts is None else folders.keys() & set(parts)
         if not wanted:
             return empty_frame(spark, schema)
-        return self._load(schema, [folders[part] for part in sorted(wanted)])
+        paths = [folders[part] for part in sorted(wanted)]
+        if version["csv"]:
+            return read_csv(spark, paths, schema)
+        return spark.read.schema(schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, mark: Mark = None) -> None:
-        """Make ``rows``, which may derive from the table itself, its whole content."""
-        self._publish(rows, {"all": self._write(rows)}, mark=mark, dropped=None)
+    def replace(self, rows: DataFrame, mark: Mark = None, *, as_csv: bool = False) -> None:
+        """Make ``rows``, which may derive from the table itself, its whole content.
+
+        ``as_csv`` is for people and tools that cannot open Parquet.
+        """
+        self._publish(rows, {"all": self._write(rows, as_csv)}, mark, dropped=None, as_csv=as_csv)
 
     def append_once(self, entry: str, rows: DataFrame) -> None:
         """Add ``rows`` under a name. If that is taken, nothing is computed or changed."""
@@ -105,15 +112,13 @@ class Table:
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in target.names()}
         self._publish(rows, written, mark=mark, dropped=cleared)
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
-    def _load(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return self.location.spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, as_csv: bool = False) -> str:
         folder = uuid4().hex
-        self._save(rows, f"{self.location.path}/data/{folder}")
+        path = f"{self.location.path}/data/{folder}"
+        if as_csv:
+            write_csv(rows, path)
+        else:
+            rows.write.parquet(path)
         return folder
 
     def _paths(self, version: dict) -> dict[str, str]:
@@ -132,6 +137,7 @@ class Table:
         written: Mapping[str, str],
         mark: Mark = None,
         dropped: Collection[str] | None = (),
+        as_csv: bool = False,
     ) -> None:
         """Add a version with the ``written`` parts and the old ones; ``dropped=None`` drops all."""
         with _PUBLISHING:
@@ -142,6 +148,7 @@ class Table:
                 "mark": mark,
                 "parts": {part: old["parts"][part] for part in kept} | dict(written),
                 "schema": rows.schema.jsonValue(),
+                "csv": as_csv,
             }
             file = self.location / f"versions/{new['number']:010d}.json"
             file.create_text(json.dumps(new, sort_keys=True))

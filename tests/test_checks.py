@@ -60,7 +60,7 @@ def test_kept_and_quarantined_rows_are_exactly_the_input(spark, small_dir, awkwa
     quarantine_bad_rows(spark, awkward_dir, out_dir)
     store = Store(spark, out_dir)
     for table, rules in ROW_RULES.items():
-        kept, bad = store.read(f"clean/{table}"), store.read(f"quarantine/{table}")
+        kept, bad = store.read(f"clean_{table}"), store.read(f"quarantine_{table}")
         assert_rows(kept.union(bad.drop("broken_rules")), read_source(spark, awkward_dir, table))
         broken = {name for row in bad.collect() for name in row.broken_rules.split(",")}
         assert broken == {rule.name for rule in rules}

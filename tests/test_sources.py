@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockwright.jobs.intake import export_csv_samples, load_policies
 from stockwright.plans import demand_planning, staged
 from stockwright.plans.network import Network
-from stockwright.sources.csv_files import CsvTable, read_csv, write_csv
+from stockwright.sources.csv_files import read_csv, write_csv
 from stockwright.sources.extracts import VERIFY_SETTING, read_source
 from stockwright.sources.schemas import ERP_TABLES, MissingInputError
 from stockwright.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
@@ -78,8 +78,7 @@ def test_samples_are_the_first_rows_and_replace_earlier_ones(spark, awkward_dir,
     assert_rows(skus, read_source(spark, awkward_dir, "dim_skus"))
     for table in ERP_TABLES:
         first = run_sql(awkward_dir, f"SELECT * FROM {table} ORDER BY ALL NULLS LAST LIMIT 40")
-        sample = CsvTable(Store(spark, out_dir).root / f"samples/{table}")
-        assert_rows(sample.read(), first.fetchall())
+        assert_rows(Store(spark, out_dir).read(f"sample_{table}"), first.fetchall())
 
 
 @pytest.fixture
