@@ -37,6 +37,7 @@ _OPTIONS = {
     "weights": {"type": _weights, "help": "overshoot,lateness,defects,variability"},
     "service_level": {"type": float, "help": "one level for all pairs instead of their class's"},
     "days": {"type": int, "help": "how many daily runs to catch up on"},
+    "periods": {"type": int, "help": "how many past holdout periods to test on"},
     "sample_rows": {"type": int, "help": "rows per sample"},
     "policy_dir": {"help": "the folder of the two policy CSV files"},
     "batch_dir": {"help": "the folder that holds the batch as fact_shipments.parquet"},

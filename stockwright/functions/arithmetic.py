@@ -32,6 +32,11 @@ def positive_ratio(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
     return F.when(divisor > 0, F.try_divide(numerator, divisor))
 
 
+def array_total(units: ColumnOrName) -> Column:
+    """The sum of an array of whole numbers."""
+    return F.aggregate(units, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
+
+
 def total(value: ColumnOrName) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return or_else(F.sum(value), 0)

@@ -146,6 +146,13 @@ def daily_series(demand: DataFrame, pairs: DataFrame | None = None) -> DataFrame
     return gathered.select(*PAIR, "first_date", "days", "idle_days", units.alias("units"))
 
 
+def units_between(first_day: Column, last_day: Column) -> Column:
+    """The part of a :func:`daily_series` row's ``units`` that lies from one date to another."""
+    skipped = F.greatest(F.datediff(first_day, "first_date"), F.lit(0))
+    length = F.datediff(last_day, "first_date") + 1 - skipped
+    return F.slice("units", skipped + 1, F.greatest(length, F.lit(0)))
+
+
 def dense_series(demand: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Each pair's demand ``y`` for every day ``ds`` from its first to the table's latest.
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 import stockwright
 from stockwright.functions.accuracy import bias, mape, wape
-from stockwright.functions.arithmetic import holds, or_else
+from stockwright.functions.arithmetic import array_total, holds, or_else
 from stockwright.functions.calendar import (
     HolidayCalendar,
     holiday_days,
@@ -168,12 +168,15 @@ def _with_model_values(
     return prepared.mapInArrow(fit, StructType([*prepared.schema, *added]))
 
 
-def fit_models(series: DataFrame, settings: ForecastSettings) -> DataFrame:
+def fit_models(
+    series: DataFrame, settings: ForecastSettings, carried: Sequence[str] = ()
+) -> DataFrame:
     """Fit each of the :func:`active_series` without its held-out days, and predict from there.
 
     Seasonal SKUs get a multiplicative model and the others an additive one. The result has a row
     per series: its ``status`` (``fitted``, ``skipped`` as too short, or ``failed``), the held-out
     ``actual_units``, and predictions from ``holdout_start`` to the end of the horizon as arrays.
+    ``carried`` names further columns to keep.
     """
     holdout = settings.holdout_days
     status = (
@@ -192,20 +195,21 @@ def fit_models(series: DataFrame, settings: ForecastSettings) -> DataFrame:
         F.date_add("first_date", F.col("days") - holdout).alias("holdout_start"),
         F.slice("units", -max(holdout, 1), measured_days).alias("actual_units"),
         *PREDICTIONS,
+        *carried,
     )
 
 
 def _by_day(fits: DataFrame, *columns: str) -> DataFrame:
     """One row per series and predicted day; ``actual_units`` is null beyond the holdout."""
     days = F.posexplode_outer(F.arrays_zip("actual_units", *PREDICTIONS))
-    return fits.select(*columns, "holdout_start", days.alias("offset", "day")).select(
+    return fits.select("*", days.alias("offset", "day")).select(
         *columns, F.date_add("holdout_start", "offset").alias("forecast_date"), "day.*"
     )
 
 
-def holdout_predictions(fits: DataFrame) -> DataFrame:
+def holdout_predictions(fits: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The predictions for the held-out days of :func:`fit_models`, next to the actual demand."""
-    return _by_day(fits, *PAIR).where(F.col("actual_units").isNotNull())
+    return _by_day(fits, *PAIR, *carried).where(F.col("actual_units").isNotNull())
 
 
 def horizon_predictions(fits: DataFrame, run_id: str) -> DataFrame:
@@ -221,6 +225,20 @@ def horizon_predictions(fits: DataFrame, run_id: str) -> DataFrame:
     )
 
 
+def demand_outlook(fits: DataFrame) -> DataFrame:
+    """Each series' mean daily forecast, but at least 0, and its root mean square holdout error."""
+    actual, yhat = F.col("actual_units"), F.col("yhat")
+    return (
+        _by_day(fits, *PAIR)
+        .where(yhat.isNotNull())
+        .groupBy(PAIR)
+        .agg(
+            F.greatest(F.avg(F.when(actual.isNull(), yhat)), F.lit(0)).alias("avg_daily_forecast"),
+            F.sqrt(F.avg((yhat - actual) ** 2)).alias("forecast_error"),
+        )
+    )
+
+
 def series_records(fits: DataFrame, settings: ForecastSettings, run_id: str) -> DataFrame:
     """Each series' model settings and holdout errors, as the run log keeps them."""
     described = [*PAIR, "status", "abc_class", "seasonality_mode", "yearly_seasonality"]
@@ -282,7 +300,7 @@ def decompose_demand(demand: DataFrame, skus: DataFrame, settings: ForecastSetti
             "first_date",
             "days",
             (F.size("trend") > 0).alias("has_model"),
-            (F.aggregate("units", F.lit(0.0), lambda sum_, day: sum_ + day) / days).alias("mean"),
+            (array_total("units") / days).alias("mean"),
             F.arrays_zip(F.col("units").alias("y"), *COMPONENTS).alias("by_day"),
         )
         .select("*", F.posexplode_outer("by_day").alias("offset", "day"))

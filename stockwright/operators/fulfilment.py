@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.arithmetic import holds, positive_ratio, share, total
-from stockwright.functions.fulfilment import otif_status
+from stockwright.functions.arithmetic import clamp, holds, or_else, positive_ratio, share, total
+from stockwright.functions.fulfilment import fill_rate, otif_status
 from stockwright.operators.relational import latest_date, trailing_window
 from stockwright.sources.schemas import PAIR
 
@@ -136,6 +136,34 @@ def service_attainment(
     )
 
 
+def order_otif_by_segment(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Service as customers see it, per segment and month of ordering.
+
+    Unlike the mart, this judges whole orders: the punctual parts of a split order add up, an order
+    that never shipped fails, and surplus units fill no other order. Orders for nothing are left out.
+    """
+    ordered, shipped = F.col("units_ordered"), F.col("units_shipped")
+    by_order = shipments.groupBy("order_id").agg(
+        F.count("*").alias("parts"),
+        F.sum(shipped).alias("units_shipped"),
+        F.sum(F.when(F.col("delivery_offset_days") <= 0, shipped)).alias("units_on_time"),
+    )
+    is_otif = F.col("units_on_time") >= ordered
+    return (
+        orders.where(ordered > 0)
+        .join(by_order, "order_id", "left")
+        .groupBy("customer_segment", F.trunc("order_date", "month").alias("order_month"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if(F.col("parts").isNull()).alias("unshipped_orders"),
+            F.count_if(F.col("parts") > 1).alias("split_orders"),
+            F.count_if(is_otif).alias("otif_orders"),
+            share(is_otif).alias("otif_rate"),
+            fill_rate(clamp(or_else(shipped, 0), 0, ordered), ordered).alias("fill_rate"),
+        )
+    )
+
+
 def shipping_speed(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     """Volume, speed and punctuality per warehouse over the last 90 days of shipping.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import holds, or_else, positive_ratio
 from stockwright.functions.cover import EXCESS_DAYS, days_of_supply, is_slow_moving, stockout_risk
-from stockwright.operators.demand import daily_series, recent_demand, with_demand
+from stockwright.operators.demand import daily_series, recent_demand, units_between, with_demand
 from stockwright.operators.dimensions import with_service_target
 from stockwright.operators.relational import latest_date
 from stockwright.sources.schemas import PAIR
@@ -124,8 +124,6 @@ def health_at_each_count(inventory: DataFrame, demand: DataFrame) -> DataFrame:
     A pair's counts and daily demand meet as two arrays in one row, both bounded by the calendar,
     instead of in a range join of counts with postings.
     """
-    last = F.datediff("snapshot_date", "first_date") + 1
-    first = F.greatest(last - 29, F.lit(1))
     # Spelled out because Spark compiles a plain sum, but interprets a lambda.
     units = F.expr(" + ".join(f"coalesce(get(recent, {day}), 0)" for day in range(30)))
     return (
@@ -133,7 +131,7 @@ def health_at_each_count(inventory: DataFrame, demand: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("snapshot_date", "on_hand_units")).alias("counts"))
         .join(daily_series(demand), PAIR, "left")
         .select(*PAIR, "first_date", "units", F.inline_outer("counts"))
-        .withColumn("recent", F.slice("units", first, F.greatest(last - first + 1, F.lit(0))))
+        .withColumn("recent", units_between(F.date_sub("snapshot_date", 29), F.col("snapshot_date")))
         .select("snapshot_date", *PAIR, "on_hand_units", units.alias("units_30d"))
         .withColumns(_supply_and_risk())
     )

@@ -146,6 +146,29 @@ def variable_lead_policy(pairs: DataFrame, service_level: float | None = None) -
     return _safety_policy(_with_service_z(pairs, service_level), buffer, rejection, lead_std)
 
 
+def forecast_reorder_points(signals: DataFrame, outlook: DataFrame) -> DataFrame:
+    """A reorder signal that rests on the forecast, next to the baseline's from past demand.
+
+    It reacts before a season starts or ends, and buffers only the swings that the model cannot
+    predict. A pair without a model falls back on its trailing mean and deviation.
+    """
+    lead_time = planning_lead_time()
+    buffer = safety_stock("z_score", F.coalesce("forecast_error", _DEMAND_STD), lead_time)
+    point = reorder_point(F.coalesce("avg_daily_forecast", _DEMAND), lead_time, buffer)
+    return _with_service_z(signals.join(outlook, PAIR, "left"), None).select(
+        *PAIR,
+        "inventory_position",
+        lead_time.alias("lead_time_days"),
+        "service_level",
+        "avg_daily_forecast",
+        "forecast_error",
+        "reorder_point_baseline",
+        point.alias("reorder_point_forecast"),
+        "needs_reorder",
+        holds(F.col("inventory_position") < point).alias("needs_reorder_by_forecast"),
+    )
+
+
 def projected_shortfalls(signals: DataFrame, forecast: DataFrame, as_of: date) -> DataFrame:
     """The pairs whose position, run down by the forecast, first falls below safety stock."""
     so_far = Window.partitionBy(PAIR).orderBy("forecast_date")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.operators import accuracy, demand, diagnostics, forecasting, reports
+from stockwright.operators import accuracy, backtests, demand, diagnostics, forecasting, reports
 from stockwright.operators.forecasting import DEFAULT_TOP_N, ForecastSettings
 from stockwright.plans.network import Network
 
@@ -39,6 +39,13 @@ def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.holdout_predictions(forecasting.fit_models(series, ForecastSettings()))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, *, periods: int = 3) -> DataFrame:
+    """The models against a naive forecast in several past months, by class and week ahead."""
+    network = Network(spark, data_dir)
+    series = forecasting.active_series(network.demand, network.skus, top_n=None)
+    return backtests.forecast_backtest(series, ForecastSettings(), periods)
+
+
 def demand_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series split into trend with changepoints, and weekly, yearly and holiday effects."""
     network = Network(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.operators import point_in_time, reports, vendors
+from stockwright.operators import exposure, point_in_time, reports, vendors
 from stockwright.plans.network import Network
 from stockwright.sources.scratch import materialize
 
@@ -48,6 +48,12 @@ def vendor_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.vendor_delay_impact(network.purchase_orders, network.orders)
 
 
+def bullwhip_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each SKU's weekly purchasing swung in the last year than its demand did."""
+    network = Network(spark, data_dir)
+    return exposure.bullwhip_ratio(network.demand, network.purchase_orders)
+
+
 def approx_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail lead times per sourcing country and quarter."""
     network = Network(spark, data_dir)

@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.operators import optimizer, replenishment, reports
+from stockwright.operators import backtests, forecasting, optimizer, replenishment, reports
+from stockwright.operators.dimensions import with_service_target
+from stockwright.operators.forecasting import ForecastSettings
 from stockwright.operators.reports import Choice
 from stockwright.plans.network import DEFAULT_AS_OF, Network
 
@@ -22,6 +24,17 @@ def projected_shortfalls(
     return replenishment.projected_shortfalls(network.signals, network.forecast, as_of)
 
 
+def forecast_reorder_points(
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each stocked pair's reorder point and signal from its forecast, next to the baseline's."""
+    network = Network(spark, data_dir, as_of)
+    series = forecasting.active_series(network.demand, network.skus, top_n=None)
+    outlook = forecasting.demand_outlook(forecasting.fit_models(series, ForecastSettings()))
+    signals = with_service_target(network.signals, network.service_levels)
+    return replenishment.forecast_reorder_points(signals, outlook)
+
+
 def optimizer_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand, lead time, costs, service level and capacity of every stocked pair."""
     network = Network(spark, data_dir)
@@ -43,6 +56,12 @@ def shared_capacity_reorder_points(spark: SparkSession, data_dir: str) -> DataFr
     return optimizer.shared_capacity_reorder_points(optimizer_inputs(spark, data_dir))
 
 
+def reorder_point_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service level that the optimised and textbook points would have given last year."""
+    points = optimizer.with_optimized_point(optimizer_inputs(spark, data_dir))
+    return backtests.reorder_point_backtest(points, Network(spark, data_dir).demand)
+
+
 def replenishment_view(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -41,6 +41,12 @@ def service_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.service_attainment(network.otif_lines, network.skus)
 
 
+def order_otif_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OTIF and fill rate of whole orders, unshipped ones included, per segment and month."""
+    network = Network(spark, data_dir)
+    return fulfilment.order_otif_by_segment(network.orders, network.shipments)
+
+
 def shipping_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping volume, speed and punctuality over 90 days, also of unlisted warehouses."""
     network = Network(spark, data_dir)

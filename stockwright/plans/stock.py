@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.operators import inventory, point_in_time, reports
+from stockwright.operators import exposure, inventory, point_in_time, reports
 from stockwright.operators.reports import Choice
 from stockwright.plans.network import DEFAULT_AS_OF, Network
 
@@ -49,6 +49,18 @@ def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.inventory_turnover(network.inventory, network.demand)
 
 
+def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stockout with the demand and revenue that met the empty shelf."""
+    network = Network(spark, data_dir)
+    stockouts = inventory.stockouts(inventory.stock_states(network.inventory))
+    return exposure.stockout_losses(stockouts, network.demand, network.skus)
+
+
+def writedown_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock that will not sell within its shelf life, its value and its storage cost."""
+    return exposure.writedown_exposure(Network(spark, data_dir).cover)
+
+
 def capacity_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full each warehouse and its region are by the latest counts."""
     network = Network(spark, data_dir)

@@ -4,6 +4,7 @@ import math
 import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from stockwright.jobs import forecasts
 from stockwright.jobs.runs import Run
 from stockwright.operators import forecasting
 from stockwright.operators.forecasting import ForecastSettings
-from stockwright.plans import demand_planning
+from stockwright.plans import demand_planning, reordering
 from stockwright.plans.network import Network
 from stockwright.sources.store import Store
 from tests.support import assert_rows, by_key, write_tables
@@ -223,6 +224,49 @@ def test_trading_calendar_helps_only_the_series_with_such_peaks(spark, planted_d
     assert compared.where("wape_change > 0.01").isEmpty()
 
 
+def test_backtest_period_equals_a_holdout_of_the_demand_known_then(spark, tmp_path):
+    names = ["rising", "bent", "seasonal", "quarterly"]
+    cut = LAST_DAY - timedelta(60)
+    now, then = write_planted(tmp_path / "now", names), str(tmp_path / "then")
+    network = Network(spark, now)
+    known = network.demand.where(F.col("demand_date") <= cut)
+    known.write.parquet(f"{then}/fact_demand_daily.parquet")
+    network.raw("dim_skus").write.parquet(f"{then}/dim_skus.parquet")
+
+    days = demand_planning.forecast_holdout(spark, then).toPandas()
+    naive = {n: np.mean([round(PLANTED[n][0](DAYS - 91 - t)) for t in range(28)]) for n in names}
+    days["class"] = np.where(days.sku_id == "seasonal", "A", "?")
+    days["week"] = [((ds - cut).days + 29) // 7 + 1 for ds in days.forecast_date]
+    expected = []
+    for key, group in days.groupby(["class", "week"]):
+        actual = group.actual_units
+        errors = [group.yhat - actual, group.sku_id.map(naive) - actual]
+        inside = actual.between(group.yhat_lower, group.yhat_upper)
+        shares = [error.abs().sum() / actual.sum() for error in errors]
+        expected.append((*key, len(group), *shares, errors[0].mean(), inside.mean()))
+    backtest = demand_planning.forecast_backtest(spark, now)
+    oldest = backtest.where(F.col("holdout_start") == cut - timedelta(29))
+    assert_rows(oldest.drop("holdout_start"), expected)
+
+
+def test_reorder_points_follow_from_the_forecast_and_its_errors(spark, awkward_dir):
+    pair = ["sku_id", "warehouse_id"]
+    ahead = forecasts.forecast_all_series(spark, awkward_dir).toPandas().groupby(pair).yhat.mean()
+    days = demand_planning.forecast_holdout(spark, awkward_dir).toPandas().set_index(pair)
+    errors = ((days.yhat - days.actual_units) ** 2).groupby(pair).mean() ** 0.5
+    points = by_key(reordering.forecast_reorder_points(spark, awkward_dir), *pair)
+    inputs = by_key(reordering.optimizer_inputs(spark, awkward_dir), *pair)
+    assert points.keys() == inputs.keys() and inputs.keys() - set(ahead.index)
+    for key, (_, _, mean, std, lead_time, _, _, level, _) in inputs.items():
+        if key in ahead:
+            mean, std = max(ahead[key], 0), errors[key]
+        row, expected = points[key], None
+        if lead_time >= 0:
+            expected = mean * lead_time + NormalDist().inv_cdf(level) * math.sqrt(lead_time) * std
+        is_due = None not in (row.inventory_position, expected) and row.inventory_position < expected
+        assert_rows([(row.reorder_point_forecast, row.needs_reorder_by_forecast)], [(expected, is_due)])
+
+
 def test_decomposition_adds_up_for_every_series(parts):
     assert parts.groups.keys() == PLANTED.keys()
     for name, days in parts:
