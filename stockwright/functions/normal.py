@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockwright.functions.arithmetic import ColumnOrName, column
+from stockwright.functions.arithmetic import ColumnOrName, column, or_else
 
 Rational = tuple[Sequence[float], Sequence[float]]
 
@@ -77,7 +77,7 @@ def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
 
 def _rational(x: Column, coefficients: Rational) -> Column:
     numerator, denominator = coefficients
-    return _polynomial(x, numerator) / _polynomial(x, denominator)
+    return F.try_divide(_polynomial(x, numerator), _polynomial(x, denominator))
 
 
 def normal_density(z: ColumnOrName) -> Column:
@@ -105,12 +105,19 @@ def normal_loss(z: ColumnOrName) -> Column:
 
 
 def normal_quantile(probability: ColumnOrName) -> Column:
-    """The value below which ``probability`` of the mass lies; null unless 0 < probability < 1."""
+    """The value below which ``probability`` of the mass lies; null unless 0 < probability < 1.
+
+    All three approximations are evaluated and one is picked. Spark shares repeated subexpressions
+    only outside conditional branches, and without that the generated method is too large for the
+    JVM to compile. For the same reason, avoid calling this inside a ``when``.
+    """
     probability = column(probability)
     offset = probability - 0.5
-    centre = offset * _rational(0.180625 - offset * offset, _QUANTILE_CENTRE)
     depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
-    tail = F.when(depth <= 5, _rational(depth - 1.6, _QUANTILE_TAIL)).otherwise(
-        _rational(depth - 5, _QUANTILE_FAR_TAIL)
+    sizes = F.array(
+        _rational(or_else(0.180625 - offset * offset, 0.0), _QUANTILE_CENTRE) * F.abs(offset),
+        _rational(or_else(depth - 1.6, 0.0), _QUANTILE_TAIL),
+        _rational(or_else(depth - 5, 0.0), _QUANTILE_FAR_TAIL),
     )
-    return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)
+    region = F.when(F.abs(offset) <= 0.425, 0).when(depth <= 5, 1).when(depth > 5, 2)
+    return F.signum(offset) * F.get(sizes, region)

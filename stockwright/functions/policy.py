@@ -23,7 +23,7 @@ def service_level_z(level: ColumnOrName | float) -> Column:
         return F.lit(NormalDist().inv_cdf(level))
     level = column(level)
     refusal = F.raise_error(F.format_string(_BAD_LEVEL, level))
-    return F.when((level <= 0) | (level >= 1), refusal).otherwise(normal_quantile(level))
+    return F.coalesce(normal_quantile(level), F.when(level.isNotNull(), refusal))
 
 
 def safety_stock(

@@ -1,6 +1,6 @@
 """DataFrame-in, DataFrame-out computations over staged tables and marts.
 
 Functions named ``with_...`` add columns and keep the rows and other columns they are given, so
-they chain without further joins. No join is hinted as a broadcast: the SKU and vendor masters
-grow with the business, so Spark broadcasts a side only after checking its size.
+they chain without further joins. The SKU and vendor masters grow with the business, so nothing is
+broadcast until Spark, or the operator itself, has checked its size.
 """

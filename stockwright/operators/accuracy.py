@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.accuracy import bias, interval_coverage, mape, wape
 from stockwright.functions.arithmetic import positive_ratio
-from stockwright.operators.demand import daily_demand, recent_history
+from stockwright.operators.demand import daily_demand, narrowed_to, recent_history
 from stockwright.operators.relational import (
     change_over_months,
     labelled,
@@ -16,6 +16,7 @@ from stockwright.operators.relational import (
     top_rows,
 )
 from stockwright.sources.schemas import PAIR
+from stockwright.sources.scratch import materialize
 
 # A forecast is degrading if its MAPE exceeds this limit within this many recent days.
 MAPE_LIMIT = 0.30
@@ -32,7 +33,8 @@ def forecast_errors(forecast: DataFrame, demand: DataFrame) -> DataFrame:
     """
     first_day = forecast.agg(F.min("forecast_date")).scalar()
     known = (F.col("demand_date") >= first_day) & F.col("units_demanded").isNotNull()
-    actuals = daily_demand(demand.where(known)).toDF(*PAIR, "forecast_date", _ACTUAL)
+    actuals = daily_demand(narrowed_to(demand.where(known), forecast))
+    actuals = actuals.toDF(*PAIR, "forecast_date", _ACTUAL)
     error = F.col(_FORECAST) - F.col(_ACTUAL)
     return forecast.join(actuals, [*PAIR, "forecast_date"]).select(
         *PAIR,
@@ -153,7 +155,8 @@ def actual_vs_forecast(forecast: DataFrame, demand: DataFrame, days: int = 120)
         "forecast_units_lower AS yhat_lower",
         "forecast_units_upper AS yhat_upper",
     )
-    actual = recent_history(demand, forecast, days).selectExpr(
+    pairs = materialize(forecast.select(PAIR).distinct())
+    actual = recent_history(demand, pairs, days).selectExpr(
         *PAIR, "demand_date AS ds", "double(units_demanded) AS y"
     )
     both = stack([labelled(issued, kind="forecast"), labelled(actual, kind="actual")])

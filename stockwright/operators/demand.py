@@ -19,6 +19,9 @@ ACTIVE_DAYS = 90
 HOLDOUT_DAYS = 30
 MIN_TRAINING_DAYS = 30
 
+# This many pairs of ids take some tens of megabytes on each executor.
+MAX_BROADCAST_PAIRS = 500_000
+
 # Days per shuffled row while a series is assembled. One row per day is three times as slow.
 _BLOCK_DAYS = 16
 
@@ -84,20 +87,22 @@ def top_series(demand: DataFrame, count: int) -> DataFrame:
     return top_rows(volumes, count, F.desc("recent_units"), *PAIR)
 
 
+def narrowed_to(demand: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare a later join with ``wanted`` the postings of other pairs, where that is cheap.
+
+    The pairs are counted now. If there are too many to broadcast, all postings are returned.
+    """
+    pairs = wanted.select(PAIR).distinct()
+    if pairs.count() > MAX_BROADCAST_PAIRS:
+        return demand
+    return demand.join(F.broadcast(pairs), PAIR, "left_semi")
+
+
 def daily_demand(demand: DataFrame) -> DataFrame:
     """One row per pair and day with postings; ``units_demanded`` is null if all of them are."""
     return demand.groupBy(*PAIR, "demand_date").agg(F.sum("units_demanded").alias("units_demanded"))
 
 
-def recent_history(demand: DataFrame, pairs: DataFrame | None = None, days: int = 120) -> DataFrame:
-    """The daily demand of each pair's latest ``days`` dates, for all pairs or the given ones."""
-    daily = daily_demand(demand)
-    if pairs is not None:
-        daily = daily.join(pairs.select(PAIR).distinct(), PAIR, "left_semi")
-    recency = F.row_number().over(Window.partitionBy(PAIR).orderBy(F.desc("demand_date")))
-    return daily.withColumn("recency", recency).where(F.col("recency") <= days).drop("recency")
-
-
 def weekly_demand(demand: DataFrame) -> DataFrame:
     """Postings and units per pair and week, which starts on Monday."""
     return demand.groupBy(*PAIR, F.trunc("demand_date", "week").alias("week_start")).agg(
@@ -105,45 +110,76 @@ def weekly_demand(demand: DataFrame) -> DataFrame:
     )
 
 
-def daily_series(demand: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """One row per pair, or per given pair, with its demand as a gap-free array.
+def _blocks(demand: DataFrame, pairs: DataFrame | None) -> DataFrame:
+    """Demand per pair, or per given pair, and ``block`` of consecutive calendar days.
 
-    ``units`` has a value for each day from the pair's ``first_date`` through the latest date of the
-    whole table, so the calendar bounds its length. ``idle_days`` counts the days at its end that
-    follow the pair's last posting.
+    ``units`` has each day's sum, or null, and ``posted`` a bit for each day with postings. Where
+    the given pairs prove few enough, Spark picks them out during the scan instead of afterwards.
     """
-    age = F.datediff(latest_date(demand, "demand_date"), "demand_date")
-    if pairs is not None:
-        demand = demand.join(pairs.select(PAIR), PAIR, "left_semi")
-    day_sums = ", ".join(
-        f"coalesce(sum(units_demanded) FILTER (WHERE slot = {slot}), 0)"
-        for slot in reversed(range(_BLOCK_DAYS))
-    )
+    day, slot = F.unix_date("demand_date"), F.col("slot")
+    sums = ", ".join(f"sum(units_demanded) FILTER (WHERE slot = {n})" for n in range(_BLOCK_DAYS))
     blocks = (
-        demand.withColumn("age", age)
-        .withColumn("slot", F.col("age") % _BLOCK_DAYS)
-        .groupBy(*PAIR, F.expr(f"age div {_BLOCK_DAYS}").alias("block"))
+        demand.withColumn("slot", F.pmod(day, _BLOCK_DAYS))
+        .groupBy(*PAIR, (day - slot).alias("block"))
         .agg(
-            F.max("age").alias("oldest"),
-            F.min("age").alias("newest"),
             F.min("demand_date").alias("first_date"),
-            F.expr(f"array({day_sums})").alias("units"),
+            F.max("demand_date").alias("last_date"),
+            F.expr("bit_or(shiftleft(1, slot))").alias("posted"),
+            F.expr(f"array({sums})").alias("units"),
         )
     )
-    gathered = blocks.groupBy(PAIR).agg(
-        F.min("first_date").alias("first_date"),
-        F.min("newest").alias("idle_days"),
-        (F.max("oldest") + 1).alias("days"),
-        F.max("block").alias("first_block"),
-        F.map_from_entries(F.collect_list(F.struct("block", "units"))).alias("blocks"),
+    return blocks if pairs is None else blocks.join(pairs.select(PAIR), PAIR, "left_semi")
+
+
+def recent_history(demand: DataFrame, pairs: DataFrame | None = None, days: int = 120) -> DataFrame:
+    """The :func:`daily_demand` of each pair's latest ``days`` dates, for all or the given pairs."""
+    newer = Window.partitionBy(PAIR).orderBy(F.desc("block"))
+    dates_since = F.sum(F.bit_count("posted")).over(newer) - F.bit_count("posted")
+    from_slot = F.expr("shiftright(posted, slot)")
+    return (
+        _blocks(demand, pairs)
+        .withColumn("wanted", days - dates_since)
+        .where(F.col("wanted") > 0)
+        .select("*", F.posexplode("units").alias("slot", "units_demanded"))
+        .where((from_slot % 2 == 1) & (F.bit_count(from_slot) <= F.col("wanted")))
+        .selectExpr(*PAIR, "date_from_unix_date(block + slot) AS demand_date", "units_demanded")
+    )
+
+
+def daily_series(demand: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """One row per pair, or per given pair, with its demand as a gap-free array.
+
+    ``units`` has a value for each of the ``days`` from the pair's ``first_date`` through the latest
+    date of the whole table, so the calendar bounds its length. ``idle_days`` counts the days at its
+    end that follow the pair's last posting.
+    """
+    zero_filled = ", ".join(f"coalesce(units[{slot}], 0)" for slot in range(_BLOCK_DAYS))
+    gathered = (
+        _blocks(demand, pairs)
+        .withColumn("units", F.expr(f"array({zero_filled})"))
+        .groupBy(PAIR)
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.min("block").alias("first_block"),
+            F.map_from_entries(F.collect_list(F.struct("block", "units"))).alias("blocks"),
+        )
     )
+    latest = latest_date(demand, "demand_date")
+    days = F.datediff(latest, "first_date") + 1
     silence = F.array_repeat(F.lit(0).cast("bigint"), _BLOCK_DAYS)
     in_order = F.transform(
-        F.sequence("first_block", F.lit(0), F.lit(-1)),
+        F.sequence("first_block", F.unix_date("first_date") + F.col("days"), F.lit(_BLOCK_DAYS)),
         lambda block: F.coalesce(F.try_element_at("blocks", block), silence),
     )
-    units = F.slice(F.flatten(in_order), -F.col("days"), F.col("days"))
-    return gathered.select(*PAIR, "first_date", "days", "idle_days", units.alias("units"))
+    lead_in = F.unix_date("first_date") - F.col("first_block")
+    return gathered.withColumn("days", days).select(
+        *PAIR,
+        "first_date",
+        "days",
+        F.datediff(latest, "last_date").alias("idle_days"),
+        F.slice(F.flatten(in_order), lead_in + 1, F.col("days")).alias("units"),
+    )
 
 
 def units_between(first_day: Column, last_day: Column) -> Column:

@@ -54,6 +54,9 @@ RESULT_COLUMNS = [
 _PENALTY = "stockout_penalty_per_unit"
 _MIN_SPREAD = 1e-9
 
+# With this many standard deviations of buffer, a stockout has a chance below 1e-32.
+_SAFE_Z = 12
+
 # The search for the price of space leaves a range so narrow that interpolating in it is exact to
 # about ten digits.
 _SEARCH_PASSES = 3
@@ -114,14 +117,14 @@ def _with_cost_terms(inputs: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_numbers(candidates: int) -> Column:
+def _with_spacing(terms: DataFrame, candidates: int) -> DataFrame:
     if candidates < 2:
         raise ValueError(f"at least two candidates are needed, not {candidates}")
-    return F.sequence(F.lit(0), F.lit(candidates - 1))
+    return terms.withColumn("spacing", (F.col("ceiling") - F.col("floor")) / (candidates - 1))
 
 
-def _candidate_point(number: Column, candidates: int) -> Column:
-    return F.col("floor") + number * (F.col("ceiling") - F.col("floor")) / (candidates - 1)
+def _candidate_point(number: Column) -> Column:
+    return F.col("floor") + number * F.col("spacing")
 
 
 def _standardised(point: Column) -> Column:
@@ -153,15 +156,23 @@ def _cost_columns(costs: str) -> dict[str, Column]:
 
 
 def _with_best_candidate(terms: DataFrame, candidates: int, rival: str) -> DataFrame:
-    """Add the costs of the ``best`` candidate, the lowest of the cheapest, and of a ``rival``."""
-    grid = F.transform(_candidate_numbers(candidates), lambda n: _candidate_point(n, candidates))
+    """Add the costs of the ``best`` candidate, the lowest of the cheapest, and of a ``rival``.
+
+    Candidates above the first one that rules out stockouts only add holding cost, so they are not
+    priced. Usually that leaves two.
+    """
+    safe = F.col("mean") + _SAFE_Z * F.col("spread")
+    steps_to_safety = F.when(F.col("carrying") >= 0, (safe - F.col("floor")) / F.col("spacing"))
+    last = F.ceil(F.least(steps_to_safety, F.lit(candidates - 1)))
+    grid = F.transform(F.sequence(F.lit(0), last), _candidate_point)
     priced = F.zip_with("points", F.transform("points", _standardised), _costs)
-    good_enough = F.array_repeat(F.array_min("totals") + NEGLIGIBLE_COST, candidates)
-    cheapest = F.zip_with("totals", good_enough, lambda cost, limit: cost <= limit)
+    totals = F.transform(F.slice("priced", 1, F.size("priced") - 1), lambda costs: _total(costs))
+    cheapest = F.transform("totals", lambda cost: cost <= F.array_min("totals") + NEGLIGIBLE_COST)
     return (
-        terms.withColumn("points", F.array_append(grid, F.col(rival)))
-        .withColumn("priced", F.when(F.col("mean").isNotNull(), priced))
-        .withColumn("totals", F.transform(F.slice("priced", 1, candidates), lambda c: _total(c)))
+        _with_spacing(terms, candidates)
+        .withColumn("points", F.when(F.col("mean").isNotNull(), F.array_append(grid, F.col(rival))))
+        .withColumn("priced", priced)
+        .withColumn("totals", totals)
         .withColumns(
             {
                 "best": F.element_at("priced", F.array_position(cheapest, True).cast("int")),
@@ -197,9 +208,9 @@ def reorder_cost_curve(inputs: DataFrame, candidates: int = CANDIDATES) -> DataF
     """The expected costs at every candidate point, to show how much the choice matters."""
     point = F.col("reorder_point")
     return (
-        _with_cost_terms(inputs.where(_is_solvable()))
-        .withColumn("candidate", F.explode(_candidate_numbers(candidates)))
-        .withColumn("reorder_point", _candidate_point(F.col("candidate"), candidates))
+        _with_spacing(_with_cost_terms(inputs.where(_is_solvable())), candidates)
+        .withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(candidates - 1))))
+        .withColumn("reorder_point", _candidate_point(F.col("candidate")))
         .withColumn("z", _standardised(point))
         .select(*PAIR, "candidate", point, _costs(point, F.col("z")).alias("costs"))
         .withColumns(_cost_columns("costs"))
@@ -215,13 +226,10 @@ def _stockout_chance(space_price: Column | float = 0.0) -> Column:
 def _balanced_point(if_free: str) -> Column:
     """The allowed point nearest to the column ``chance``; ``if_free`` if stock costs nothing."""
     ideal = F.col("mean") - F.col("spread") * normal_quantile("chance")
+    carrying = F.col("carrying")
+    forced = F.when(carrying >= F.col(_PENALTY), F.col("floor")).when(carrying <= 0, F.col(if_free))
     # The quantile is null where a unit costs more than its penalty, which leaves the floor.
-    allowed = F.least(F.greatest(ideal, "floor"), "ceiling")
-    return (
-        F.when(F.col("carrying") >= F.col(_PENALTY), F.col("floor"))
-        .when(F.col("carrying") <= 0, F.col(if_free))
-        .otherwise(allowed)
-    )
+    return F.least(F.greatest(ideal, F.coalesce(forced, "floor")), F.coalesce(forced, "ceiling"))
 
 
 def newsvendor_reorder_points(inputs: DataFrame, candidates: int = CANDIDATES) -> DataFrame:

@@ -33,14 +33,20 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_cross_join_forced_broadcast_or_row_wise_python(spark, awkward_dir, plan_of, name):
+def test_no_cross_join_unchecked_broadcast_or_row_wise_python(
+    spark, awkward_dir, plan_of, monkeypatch, name
+):
+    monkeypatch.setattr("stockwright.operators.demand.MAX_BROADCAST_PAIRS", 0)
     with settings(spark, NOTHING_IS_SMALL):
         plan = plan_of(QUERIES[name](spark, awkward_dir))
     assert not re.findall("CartesianProduct|NestedLoop|Broadcast|EvalPython", plan)
 
 
-@pytest.mark.parametrize("name", ["otif_summary", "replenishment_view", "orphan_references"])
-def test_results_are_the_same_without_broadcasts(spark, awkward_dir, name):
+@pytest.mark.parametrize(
+    "name", ["otif_summary", "replenishment_view", "forecast_accuracy", "actual_vs_forecast"]
+)
+def test_results_are_the_same_without_broadcasts(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("stockwright.operators.demand.MAX_BROADCAST_PAIRS", 0)
     with settings(spark, A_FEW_ROWS_ARE_SKEW):
         result = entry_points()[name](spark, awkward_dir)
         assert_matches_sql(result, awkward_dir, sql_definitions()[name])
