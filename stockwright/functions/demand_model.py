@@ -87,17 +87,14 @@ def fit_series(
 
     scaled = history / np.where(mean > 0, mean, 1)
     line, weights = _posterior_mode(scaled, ramps[:, :known], effects, multiplicative, settings)
-    trend, bends = mean * line @ ramps, mean * line[:, 2:] / span
+    trend, bends = mean * _times(line, ramps), mean * line[:, 2:] / span
     level = trend if multiplicative else mean
-    parts = {
-        name: level * (weights[:, effects.name == name] @ effects.values[effects.name == name])
-        for name in EFFECT_NAMES
-    }
+    parts = {n: level * _times(weights * (effects.name == n), effects.values) for n in EFFECT_NAMES}
     yhat = trend + sum(parts.values())
     below, above = _band(history, yhat, mean, bends, settings.interval_width)
     return parts | {
         "trend": trend,
-        "slope_change": bends @ (day == knots[1:]),
+        "slope_change": _times(bends, (day == knots[1:]).astype(float)),
         "yhat": yhat,
         "yhat_lower": yhat - below,
         "yhat_upper": yhat + above,
@@ -145,15 +142,20 @@ def _posterior_mode(
             trend_gain, effect_gain = seen * (1 + swing), seen * trend
             gram, target = products(trend_gain, effect_gain), y + effect_gain * swing
             errors = damped(y - trend * trend_gain)
-        pull = np.hstack([(errors * trend_gain) @ ramps.T, (errors * effect_gain) @ calendar.T])
-        solution = _ridge_step(gram, np.maximum(noise, 1e-8) / variance, solution, pull)
-        trend, swing = solution[:, :split] @ ramps, solution[:, split:] @ calendar
+        pull = [_times(errors * trend_gain, ramps.T), _times(errors * effect_gain, calendar.T)]
+        solution = _ridge_step(gram, np.maximum(noise, 1e-8) / variance, solution, np.hstack(pull))
+        trend, swing = _times(solution[:, :split], ramps), _times(solution[:, split:], calendar)
         errors = damped(target - trend * trend_gain - swing * effect_gain)
         noise = mean(errors * errors)
         variance[:, 2:split] = scale * peak * (np.abs(solution[:, 2:split]) + 1e-9)
     return solution[:, :split], solution[:, split:]
 
 
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix`` one row at a time, so that not even rounding depends on the other rows."""
+    return (rows[:, None] @ matrix)[:, 0]
+
+
 def _ridge_step(
     gram: np.ndarray, penalty: np.ndarray, solution: np.ndarray, pull: np.ndarray
 ) -> np.ndarray:

@@ -62,7 +62,8 @@ def build_core_marts(
 
     def check_inputs() -> None:
         staged = {name: rows for name, rows in views.items() if name in STAGING_CHECKS}
-        store_report(store, QUALITY_REPORT, run_checks(raw | staged, SOURCE_CHECKS | STAGING_CHECKS))
+        report = run_checks(raw | staged, SOURCE_CHECKS | STAGING_CHECKS)
+        store_report(store, QUALITY_REPORT, report)
 
     in_parallel(
         spark,

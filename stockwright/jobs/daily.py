@@ -98,7 +98,7 @@ def daily_refresh(
     """
     network, store = open_job(spark, data_dir, out_dir, as_of, reuse=True)
     run_at = run_at or scheduled_time(as_of)
-    run = Run.repeatable(run_at, "daily_refresh", as_of, top_n, external_id=external_run_id)
+    run = Run.repeatable(run_at, data_dir, as_of, top_n, external_id=external_run_id)
     forecast = partial(store_forecast, network, store, ForecastSettings(top_n), run)
 
     _refresh_core(network, store, run)

@@ -74,7 +74,7 @@ def store_forecast(
     fit_and_log(store, _series(network, settings), settings, run)
     fitted = logged(store, FIT_LOG, run).where(F.col("status") == "fitted")
     if fitted.isEmpty():
-        raise NoForecastError(f"run {run.id} forecast nothing; {SERIES_LOG} has each series' status")
+        raise NoForecastError(f"run {run.id} forecast nothing; {SERIES_LOG} says why")
     return store.publish(FORECAST, forecasting.horizon_predictions(fitted, run.id))
 
 
@@ -136,7 +136,8 @@ def degrading_models(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def _experiment(store: Store, *arms: tuple[DataFrame, ForecastSettings]) -> DataFrame:
     """Log a baseline and a candidate as two batches, and compare them series by series."""
     baseline, candidate = runs = [Run() for _ in arms]
-    in_parallel(store.spark, [partial(fit_and_log, store, *arm, run) for arm, run in zip(arms, runs)])
+    fits = [partial(fit_and_log, store, *arm, run) for arm, run in zip(arms, runs)]
+    in_parallel(store.spark, fits)
     records = logged(store, SERIES_LOG, *runs).where(F.col("status") == "fitted")
     return compare_runs(records, baseline.id, candidate.id, shared=["holdout_units"])
 

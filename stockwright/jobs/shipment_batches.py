@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.jobs.runs import open_job
-from stockwright.operators.fulfilment import otif_summary, shipment_otif_lines
+from stockwright.operators.fulfilment import batch_otif_lines, otif_summary
 from stockwright.plans.network import Network
 from stockwright.sources.extracts import read_source
 from stockwright.sources.staging import stage_shipments
@@ -29,7 +29,7 @@ def apply_shipment_batch(network: Network, store: Store, batch: DataFrame, numbe
         replaced = shipments.read().join(ids, "shipment_id", "left_semi")
         months = months_of(current.unionByName(replaced), "shipped_date")
         current = current.unionByName(shipments.read(months).join(ids, "shipment_id", "left_anti"))
-    lines = shipment_otif_lines(current, network.orders)
+    lines = batch_otif_lines(current, network.orders)
     summary = otif_summary(lines, network.skus, network.warehouses, greatest=["batch"])
     # The shipments go last: until they carry the batch's number, a retry finds the same months.
     store.table(INCREMENTAL_OTIF).replace_months(summary, "ship_month", months, mark=number)

@@ -1,8 +1,9 @@
 SELECT table_name, row_key, list_aggregate(list_sort(rules), 'string_agg', ',') AS broken_rules
 FROM (
-    SELECT
-        'fact_demand_daily', concat_ws('|', demand_date, sku_id, warehouse_id),
-        [if(units_demanded IS NULL, 'missing_demand', if(units_demanded < 0, 'negative_demand', NULL))]
+    SELECT 'fact_demand_daily', concat_ws('|', demand_date, sku_id, warehouse_id), [
+        if(units_demanded IS NULL, 'missing_demand', NULL),
+        if(units_demanded < 0, 'negative_demand', NULL)
+    ]
     FROM fact_demand_daily
     UNION ALL
     SELECT 'fact_orders', order_id, [

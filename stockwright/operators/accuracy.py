@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.accuracy import bias, interval_coverage, mape, wape
 from stockwright.functions.arithmetic import positive_ratio
-from stockwright.operators.demand import daily_demand, narrowed_to, recent_history
+from stockwright.operators.demand import daily_demand, recent_history
 from stockwright.operators.relational import (
     change_over_months,
     labelled,
     latest_date,
+    narrowed_to,
     stack,
     top_rows,
 )
@@ -33,7 +34,7 @@ def forecast_errors(forecast: DataFrame, demand: DataFrame) -> DataFrame:
     """
     first_day = forecast.agg(F.min("forecast_date")).scalar()
     known = (F.col("demand_date") >= first_day) & F.col("units_demanded").isNotNull()
-    actuals = daily_demand(narrowed_to(demand.where(known), forecast))
+    actuals = daily_demand(narrowed_to(demand.where(known), forecast.select(PAIR).distinct()))
     actuals = actuals.toDF(*PAIR, "forecast_date", _ACTUAL)
     error = F.col(_FORECAST) - F.col(_ACTUAL)
     return forecast.join(actuals, [*PAIR, "forecast_date"]).select(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.arithmetic import or_else, total
+from stockwright.functions.arithmetic import ColumnOrName, or_else, total
 from stockwright.operators.relational import latest_date, top_rows, trailing_window
 from stockwright.sources.schemas import PAIR
 
@@ -19,10 +19,7 @@ ACTIVE_DAYS = 90
 HOLDOUT_DAYS = 30
 MIN_TRAINING_DAYS = 30
 
-# This many pairs of ids take some tens of megabytes on each executor.
-MAX_BROADCAST_PAIRS = 500_000
-
-# Days per shuffled row while a series is assembled. One row per day is three times as slow.
+# Days per shuffled row while a series is assembled. One row per day is about twice as slow.
 _BLOCK_DAYS = 16
 
 
@@ -80,24 +77,13 @@ def with_demand(pairs: DataFrame, history: DataFrame) -> DataFrame:
 def top_series(demand: DataFrame, count: int) -> DataFrame:
     """The active pairs with the most recent demand, which are the most worth forecasting."""
     volumes = (
-        trailing_window(demand, "demand_date", ACTIVE_DAYS, inclusive=True)
+        trailing_window(demand, "demand_date", ACTIVE_DAYS + 1)
         .groupBy(PAIR)
         .agg(total("units_demanded").alias("recent_units"))
     )
     return top_rows(volumes, count, F.desc("recent_units"), *PAIR)
 
 
-def narrowed_to(demand: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Spare a later join with ``wanted`` the postings of other pairs, where that is cheap.
-
-    The pairs are counted now. If there are too many to broadcast, all postings are returned.
-    """
-    pairs = wanted.select(PAIR).distinct()
-    if pairs.count() > MAX_BROADCAST_PAIRS:
-        return demand
-    return demand.join(F.broadcast(pairs), PAIR, "left_semi")
-
-
 def daily_demand(demand: DataFrame) -> DataFrame:
     """One row per pair and day with postings; ``units_demanded`` is null if all of them are."""
     return demand.groupBy(*PAIR, "demand_date").agg(F.sum("units_demanded").alias("units_demanded"))
@@ -146,12 +132,11 @@ def recent_history(demand: DataFrame, pairs: DataFrame | None = None, days: int
     )
 
 
-def daily_series(demand: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def posted_series(demand: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """One row per pair, or per given pair, with its demand as a gap-free array.
 
-    ``units`` has a value for each of the ``days`` from the pair's ``first_date`` through the latest
-    date of the whole table, so the calendar bounds its length. ``idle_days`` counts the days at its
-    end that follow the pair's last posting.
+    ``units`` has a value for each day from the pair's ``first_date`` through its ``last_date``, so
+    the calendar bounds its length.
     """
     zero_filled = ", ".join(f"coalesce(units[{slot}], 0)" for slot in range(_BLOCK_DAYS))
     gathered = (
@@ -161,29 +146,35 @@ def daily_series(demand: DataFrame, pairs: DataFrame | None = None) -> DataFrame
         .agg(
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
-            F.min("block").alias("first_block"),
-            F.map_from_entries(F.collect_list(F.struct("block", "units"))).alias("blocks"),
+            F.sequence(F.min("block"), F.max("block"), F.lit(_BLOCK_DAYS)).alias("blocks"),
+            F.map_from_entries(F.collect_list(F.struct("block", "units"))).alias("by_block"),
         )
     )
-    latest = latest_date(demand, "demand_date")
-    days = F.datediff(latest, "first_date") + 1
     silence = F.array_repeat(F.lit(0).cast("bigint"), _BLOCK_DAYS)
-    in_order = F.transform(
-        F.sequence("first_block", F.unix_date("first_date") + F.col("days"), F.lit(_BLOCK_DAYS)),
-        lambda block: F.coalesce(F.try_element_at("blocks", block), silence),
-    )
-    lead_in = F.unix_date("first_date") - F.col("first_block")
-    return gathered.withColumn("days", days).select(
+    filled = F.transform("blocks", lambda block: F.coalesce(F.col("by_block")[block], silence))
+    lead_in = F.unix_date("first_date") - F.col("blocks")[0]
+    units = F.slice(F.flatten(filled), lead_in + 1, F.datediff("last_date", "first_date") + 1)
+    return gathered.select(*PAIR, "first_date", "last_date", units.alias("units"))
+
+
+def daily_series(demand: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """The :func:`posted_series`, continued with zeros through the whole table's latest date.
+
+    ``days`` is the length of ``units``, and ``idle_days`` the number of zeros added.
+    """
+    idle_days = F.datediff(latest_date(demand, "demand_date"), "last_date")
+    silence = F.array_repeat(F.lit(0).cast("bigint"), idle_days)
+    return posted_series(demand, pairs).select(
         *PAIR,
         "first_date",
-        "days",
-        F.datediff(latest, "last_date").alias("idle_days"),
-        F.slice(F.flatten(in_order), lead_in + 1, F.col("days")).alias("units"),
+        (F.datediff("last_date", "first_date") + 1 + idle_days).alias("days"),
+        idle_days.alias("idle_days"),
+        F.concat("units", silence).alias("units"),
     )
 
 
-def units_between(first_day: Column, last_day: Column) -> Column:
-    """The part of a :func:`daily_series` row's ``units`` that lies from one date to another."""
+def units_between(first_day: ColumnOrName, last_day: ColumnOrName) -> Column:
+    """The part of a :func:`posted_series` row's ``units`` that lies from one date to another."""
     skipped = F.greatest(F.datediff(first_day, "first_date"), F.lit(0))
     length = F.datediff(last_day, "first_date") + 1 - skipped
     return F.slice("units", skipped + 1, F.greatest(length, F.lit(0)))

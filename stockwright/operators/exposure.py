@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import array_total, clamp, or_else, positive_ratio, total
-from stockwright.operators.demand import daily_series, units_between
+from stockwright.operators.demand import posted_series, units_between
 from stockwright.operators.relational import latest_date, stack
 from stockwright.sources.schemas import PAIR
 
@@ -17,10 +17,10 @@ def stockout_losses(stockouts: DataFrame, demand: DataFrame, skus: DataFrame) ->
     A stockout lasts from the count that found it up to the day before the count that found stock
     again. The revenue is null for a SKU without a price.
     """
-    last_day = F.coalesce(F.date_sub("closed_on", 1), F.date_add("first_date", "days"))
-    units = or_else(array_total(units_between(F.col("opened_on"), last_day)), 0)
+    last_day = F.coalesce(F.date_sub("closed_on", 1), "last_date")
+    units = or_else(array_total(units_between("opened_on", last_day)), 0)
     return (
-        stockouts.join(daily_series(demand), PAIR, "left")
+        stockouts.join(posted_series(demand), PAIR, "left")
         .select(*PAIR, "opened_on", "closed_on", units.alias("units_demanded"))
         .join(skus.select("sku_id", "selling_price"), "sku_id", "left")
         .withColumn("revenue_at_risk_usd", F.col("units_demanded") * F.col("selling_price"))
@@ -35,7 +35,7 @@ def writedown_exposure(cover: DataFrame) -> DataFrame:
     bounds. ``storage_cost_usd`` is the cost of keeping the unsold units until they expire.
     """
     on_hand, shelf_life = F.col("on_hand_units"), F.col("shelf_life_days")
-    unsold = F.col("unsold_units")
+    unsold, daily_storage = F.col("unsold_units"), F.col("storage_cost_per_unit_per_day")
     sold = clamp(F.col("units_90d") * shelf_life / 90, 0, on_hand)
     return (
         cover.where((on_hand > 0) & (shelf_life > 0))
@@ -48,7 +48,7 @@ def writedown_exposure(cover: DataFrame) -> DataFrame:
             shelf_life,
             unsold,
             (unsold * F.col("unit_cost")).alias("writedown_usd"),
-            (unsold * shelf_life * F.col("storage_cost_per_unit_per_day")).alias("storage_cost_usd"),
+            (unsold * shelf_life * daily_storage).alias("storage_cost_usd"),
         )
     )
 

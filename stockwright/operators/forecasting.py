@@ -41,7 +41,6 @@ from stockwright.operators.demand import (
     top_series,
 )
 from stockwright.sources.schemas import PAIR
-from stockwright.sources.scratch import materialize
 
 # The fitting code travels with its tasks, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(stockwright)
@@ -90,7 +89,7 @@ def _with_product(series: DataFrame, skus: DataFrame) -> DataFrame:
 
 def active_series(demand: DataFrame, skus: DataFrame, top_n: int | None) -> DataFrame:
     """The series to forecast: all with recent postings, or the ``top_n`` largest of them."""
-    chosen = None if top_n is None else materialize(top_series(demand, top_n))
+    chosen = None if top_n is None else top_series(demand, top_n)
     series = daily_series(demand, chosen).where(F.col("idle_days") <= ACTIVE_DAYS)
     return _with_product(series, skus)
 
@@ -128,7 +127,7 @@ def _with_fits(
     try:
         if kept_days.any():
             values = _fit_alike(series, settings)
-    except np.linalg.LinAlgError:
+    except (np.linalg.LinAlgError, OverflowError):
         if len(series) > 1:
             alone = (series.slice(row, 1) for row in range(len(series)))
             return pa.concat_batches([_with_fits(one, settings, outputs) for one in alone])
@@ -313,6 +312,7 @@ def decompose_demand(demand: DataFrame, skus: DataFrame, settings: ForecastSetti
             *[or_else(f"day.{name}", 0.0).alias(name) for name in COMPONENTS[1:]],
             "mean",
         )
-        .withColumns({"is_changepoint": is_changepoint, "yhat": yhat, "residual": F.col("y") - yhat})
+        .withColumn("is_changepoint", is_changepoint)
+        .withColumns({"yhat": yhat, "residual": F.col("y") - yhat})
         .drop("mean")
     )

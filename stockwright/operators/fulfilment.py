@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import clamp, holds, or_else, positive_ratio, share, total
 from stockwright.functions.fulfilment import fill_rate, otif_status
-from stockwright.operators.relational import latest_date, trailing_window
+from stockwright.operators.relational import narrowed_to, trailing_window
 from stockwright.sources.schemas import PAIR
 
 # The column that counts the shipments of each OTIF status.
@@ -47,6 +47,11 @@ def shipment_otif_lines(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def batch_otif_lines(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    """The same for a batch of shipments; a small one does not make Spark shuffle all orders."""
+    return shipment_otif_lines(shipments, narrowed_to(orders, shipments.select("order_id")))
+
+
 def _tally(lines: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """Counts and unit sums per group. They add up, so groups can be merged after a lookup."""
     status = F.col("otif_status")
@@ -140,7 +145,8 @@ def order_otif_by_segment(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Service as customers see it, per segment and month of ordering.
 
     Unlike the mart, this judges whole orders: the punctual parts of a split order add up, an order
-    that never shipped fails, and surplus units fill no other order. Orders for nothing are left out.
+    that never shipped fails, and surplus units fill no other order. Orders for 0 units or less
+    are left out.
     """
     ordered, shipped = F.col("units_ordered"), F.col("units_shipped")
     by_order = shipments.groupBy("order_id").agg(
@@ -185,12 +191,10 @@ def shipping_speed(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _backlog(orders: DataFrame, days: int) -> DataFrame:
     """The short-filled orders of the last ``days`` days, with their ``age`` and ``units_short``."""
-    start = latest_date(orders, "order_date", minus_days=days)
-    is_short = F.col("fulfillment_status") != "complete"
-    return orders.where((F.col("order_date") > start) & is_short).select(
-        "warehouse_id",
-        (days - F.datediff("order_date", start)).alias("age"),
-        (F.col("units_ordered") - F.col("units_fulfilled")).alias("units_short"),
+    return (
+        trailing_window(orders, "order_date", days)
+        .where(F.col("fulfillment_status") != "complete")
+        .withColumn("units_short", F.col("units_ordered") - F.col("units_fulfilled"))
     )
 
 

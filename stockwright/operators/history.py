@@ -89,7 +89,8 @@ def as_of_join(facts: DataFrame, history: DataFrame, key: str, moment: str) -> D
     versions, however long the history grows, and a hot key is spread over its months.
     """
     last_month = history.agg(month_number(F.max("valid_from"))).scalar()
-    months = F.sequence(month_number("valid_from"), F.coalesce(month_number("valid_to"), last_month))
+    until = F.coalesce(month_number("valid_to"), last_month)
+    months = F.sequence(month_number("valid_from"), until)
     filed = history.withColumnRenamed(key, "_key").withColumn("_month", F.explode(months))
     at = F.col(moment).cast("timestamp_ntz")
     in_force = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import holds, or_else, positive_ratio
 from stockwright.functions.cover import EXCESS_DAYS, days_of_supply, is_slow_moving, stockout_risk
-from stockwright.operators.demand import daily_series, recent_demand, units_between, with_demand
+from stockwright.operators.demand import posted_series, recent_demand, units_between, with_demand
 from stockwright.operators.dimensions import with_service_target
 from stockwright.operators.relational import latest_date
 from stockwright.sources.schemas import PAIR
@@ -129,9 +129,9 @@ def health_at_each_count(inventory: DataFrame, demand: DataFrame) -> DataFrame:
     return (
         inventory.groupBy(PAIR)
         .agg(F.collect_set(F.struct("snapshot_date", "on_hand_units")).alias("counts"))
-        .join(daily_series(demand), PAIR, "left")
+        .join(posted_series(demand), PAIR, "left")
         .select(*PAIR, "first_date", "units", F.inline_outer("counts"))
-        .withColumn("recent", units_between(F.date_sub("snapshot_date", 29), F.col("snapshot_date")))
+        .withColumn("recent", units_between(F.date_sub("snapshot_date", 29), "snapshot_date"))
         .select("snapshot_date", *PAIR, "on_hand_units", units.alias("units_30d"))
         .withColumns(_supply_and_risk())
     )

@@ -162,8 +162,8 @@ def _with_best_candidate(terms: DataFrame, candidates: int, rival: str) -> DataF
     priced. Usually that leaves two.
     """
     safe = F.col("mean") + _SAFE_Z * F.col("spread")
-    steps_to_safety = F.when(F.col("carrying") >= 0, (safe - F.col("floor")) / F.col("spacing"))
-    last = F.ceil(F.least(steps_to_safety, F.lit(candidates - 1)))
+    steps = F.when(F.col("carrying") >= 0, F.try_divide(safe - F.col("floor"), "spacing"))
+    last = F.ceil(F.least(steps, F.lit(candidates - 1)))
     grid = F.transform(F.sequence(F.lit(0), last), _candidate_point)
     priced = F.zip_with("points", F.transform("points", _standardised), _costs)
     totals = F.transform(F.slice("priced", 1, F.size("priced") - 1), lambda costs: _total(costs))

@@ -9,21 +9,38 @@ from pyspark.sql import functions as F
 from stockwright.functions.arithmetic import ColumnOrName
 from stockwright.functions.calendar import month_number
 
+# This many ids take some tens of megabytes on each executor.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def latest_date(rows: DataFrame, date_column: str, minus_days: int = 0) -> Column:
     """The table's latest date, less some days, as a scalar subquery.
 
-    Spark evaluates it first and pushes comparisons with it into the Parquet scan, so a trailing
-    window skips the files and row groups that lie before it.
+    Spark evaluates it first, and pushes its comparison with a stored date column into the Parquet
+    scan, which then skips the files and row groups that lie before it.
     """
     return rows.agg(F.date_sub(F.max(date_column), minus_days)).scalar()
 
 
-def trailing_window(
-    rows: DataFrame, date_column: str, days: int, *, inclusive: bool = False
-) -> DataFrame:
-    """The rows dated after the latest date minus ``days``; ``inclusive`` keeps that day too."""
-    return rows.where(F.col(date_column) > latest_date(rows, date_column, days + inclusive))
+def trailing_window(rows: DataFrame, date_column: str, days: int) -> DataFrame:
+    """The rows of the table's last ``days`` days, with their ``age``: 0 on its latest date.
+
+    The latest date is looked up now, because only a constant bound also reaches the scan of a date
+    that is stored as a timestamp.
+    """
+    latest = F.lit(rows.agg(F.max(date_column)).first()[0])
+    recent = rows.where(F.col(date_column) > F.date_sub(latest, days))
+    return recent.withColumn("age", F.datediff(latest, date_column))
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a later join the rows that match none of ``keys``, if that needs no shuffle.
+
+    The keys are counted now. If there are too many to broadcast, all rows are returned.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def slice_by(rows: DataFrame, **allowed: Collection[str] | None) -> DataFrame:

@@ -100,7 +100,8 @@ def top_slow_movers(
     """The slow-moving pairs that tie up the most money."""
     shown = ["warehouse_name", "on_hand_units", "days_of_supply_30d", "on_hand_value_usd"]
     slow = slice_by(health, region=regions, abc_class=classes).where("is_slow_moving")
-    return top_rows(slow.select(*PAIR, *_PRODUCT, *shown), count, F.desc("on_hand_value_usd"), *PAIR)
+    listed = slow.select(*PAIR, *_PRODUCT, *shown)
+    return top_rows(listed, count, F.desc("on_hand_value_usd"), *PAIR)
 
 
 def otif_monthly_trend(otif: DataFrame, months: int = 12) -> DataFrame:

@@ -249,7 +249,10 @@ def vendor_score_trend(
 
 
 def _overdue_spells(late_orders: DataFrame) -> DataFrame:
-    """Per vendor and pair, spells from ``since`` to ``through`` that cover each overdue day once."""
+    """Per vendor and pair, spells from ``since`` to ``through`` that cover each overdue day once.
+
+    A delay that lies within an earlier one gives a spell that ends before it starts.
+    """
     line = ["vendor_id", *PAIR]
     earlier = Window.partitionBy(line).orderBy("due").rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -261,7 +264,6 @@ def _overdue_spells(late_orders: DataFrame) -> DataFrame:
             F.greatest("due", F.max("arrived").over(earlier)).alias("since"),
             F.date_sub("arrived", 1).alias("through"),
         )
-        .where(F.col("since") <= F.col("through"))
     )
 
 
@@ -280,8 +282,13 @@ def vendor_delay_impact(purchase_orders: DataFrame, orders: DataFrame) -> DataFr
         .agg(F.count("*").alias("orders"), F.sum(shortfall).alias("units"))
         .withColumn("month", month_number("order_date"))
     )
+    # Cut to the period with orders, so that a stand-in date such as 9999-12-31 costs nothing.
+    first_day, last_day = (orders.agg(end("order_date")).scalar() for end in (F.min, F.max))
     impact = (
         _overdue_spells(late)
+        .withColumn("since", F.greatest("since", first_day))
+        .withColumn("through", F.least("through", last_day))
+        .where(F.col("since") <= F.col("through"))
         .withColumn("month", F.explode(F.sequence(month_number("since"), month_number("through"))))
         .join(shortages, [*PAIR, "month"])
         .where(F.col("order_date").between(F.col("since"), F.col("through")))

@@ -13,21 +13,31 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Settings that only take effect when the session starts.
+STARTUP_SETTINGS = {
+    # A daily run has hundreds of stages. These two let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every Column slows the building of long expressions severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Settings that apply unless the cluster or spark-submit has its own.
 RECOMMENDED_SETTINGS = {
     # Lookups that keep every fact row rely on Spark to split the partition of a best-selling SKU
     # or dominant vendor, even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The facts take a few bytes per row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Sketches per warehouse and month are a few hundred groups; beyond this Spark sorts instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     # Extracts written by pandas hold dates as nanosecond timestamps, which need converting.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     VERIFY_SETTING: "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the call site of every Column slows the building of long expressions severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -36,11 +46,17 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get a session with the recommended settings; ``settings`` take precedence over them."""
+    """Get a session tuned for the jobs; ``settings`` take precedence over the tuning."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = builder.config(map=chosen).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if name not in chosen and not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -126,9 +126,8 @@ class Table:
         return {part: f"{data}/{folder}" for part, folder in version["parts"].items()}
 
     def _current(self) -> dict:
-        versions = self.location / "versions"
-        if names := versions.names():
-            return json.loads((versions / names[-1]).read_text())
+        if newest := (self.location / "versions").last_match("*.json"):
+            return json.loads(newest.read_text())
         return {"number": 0, "parts": {}, "mark": None}
 
     def _publish(

@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.calendar import wall_clock
 from stockwright.operators.demand import weekly_demand
-from stockwright.operators.fulfilment import (
-    otif_by_warehouse_month,
-    roll_up_otif,
-    shipment_otif_lines,
-)
+from stockwright.operators.fulfilment import batch_otif_lines, otif_by_warehouse_month, roll_up_otif
 from stockwright.operators.history import Tracking, build_history, revise_history
 from stockwright.operators.inventory import latest_stock, revise_stockouts, stock_states, stockouts
 from stockwright.sources.schemas import PAIR
@@ -24,7 +20,7 @@ def _with_stored(table: Table, rows: DataFrame) -> DataFrame:
 
 def merge_otif(table: Table, shipments: DataFrame, number: int, *, orders: DataFrame) -> None:
     """Add new shipments to the OTIF counts per warehouse and month."""
-    counts = _with_stored(table, otif_by_warehouse_month(shipment_otif_lines(shipments, orders)))
+    counts = _with_stored(table, otif_by_warehouse_month(batch_otif_lines(shipments, orders)))
     table.replace(roll_up_otif(counts, "warehouse_id", "ship_month"), mark=number)
 
 

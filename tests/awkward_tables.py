@@ -32,7 +32,8 @@ class _Dice(Random):
         return self.maybe(datetime.combine(LAST_DAY - timedelta(days_ago), time(hour)))
 
     def age(self):
-        return self.choice([0, 6, 7, 13, 14, 29, 30, 89, 90, 364, 365, *self.sample(range(420), 11)])
+        boundaries = [0, 6, 7, 13, 14, 29, 30, 89, 90, 364, 365]
+        return self.choice(boundaries + self.sample(range(420), len(boundaries)))
 
     def with_copies(self, rows):
         rows = rows + self.choices(rows, k=len(rows) // 8)
@@ -152,7 +153,8 @@ def _forecasts(dice, pairs):
         for pair in dice.sample(pairs, len(pairs) // 2)
         for age in range(newest, newest + 35)
     ]
-    return [*rows, (date(2024, 1, 1), "__placeholder__", "__placeholder__", 0.0, 0.0, 0.0, "0" * 12)]
+    placeholder = (date(2024, 1, 1), "__placeholder__", "__placeholder__", 0.0, 0.0, 0.0, "0" * 12)
+    return [*rows, placeholder]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:

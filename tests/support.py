@@ -44,7 +44,10 @@ def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows as tuples, or as dicts whose missing columns are null. ``schema`` may name a table."""
     fields = [field.split() for field in SCHEMAS.get(schema, schema).split(",")]
     typed = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
-    records = [r if isinstance(r, Mapping) else dict(zip(typed.names, r, strict=True)) for r in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(typed.names, row, strict=True))
+        for row in rows
+    ]
     return pa.Table.from_pylist(records, typed)
 
 
@@ -66,7 +69,8 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection.sql(statement)
 
 

@@ -49,7 +49,8 @@ def test_missing_empty_and_incomplete_tables_are_rows_not_errors(spark, tmp_path
     assert len(report) == 9
     assert report["raw", "dim_vendors"][2:] == (2, "", True)
     assert report["raw", "dim_skus"][2:] == (0, "", False)
-    assert report["raw", "dim_warehouses"][3:] == ("location_lat,location_lon,warehouse_name", False)
+    unnamed = "location_lat,location_lon,warehouse_name"
+    assert report["raw", "dim_warehouses"][2:] == (1, unnamed, False)
     assert not report["raw", "fact_orders"].passed
     unscored = "actual_lead_time_avg,actual_lead_time_std,late_arrival_rate"
     assert report["vendor_scoring", "dim_vendors"][2:] == (2, unscored, False)

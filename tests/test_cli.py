@@ -6,6 +6,7 @@ import pytest
 
 from stockwright import cli
 from stockwright.operators.vendors import Weights
+from stockwright.sources.store import Store
 from tests.support import assert_rows
 
 
@@ -34,6 +35,13 @@ def test_input_folder_is_required():
         parse("otif_summary")
 
 
+def test_replaced_folders_are_listed_for_housekeeping(spark, out_dir):
+    for _ in range(3):
+        Store(spark, out_dir).publish("numbers", spark.range(1))
+    listed = cli.stored_folders(spark, out_dir).groupBy("table_name", "in_use").count()
+    assert_rows(listed, [("numbers", True, 1), ("numbers", False, 2)])
+
+
 def test_stored_mart_can_be_queried_with_sql(spark, run, awkward_dir, out_dir, tmp_path, capsys):
     folders = ("--data-dir", awkward_dir, "--out-dir", out_dir)
     run("otif_summary", *folders, "--show", "1")

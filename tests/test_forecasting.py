@@ -33,13 +33,17 @@ def yearly_wave(t):
     return (200 + t / 5) * (1 + 0.4 * math.sin(2 * math.pi * t / 365.25) + WEEK[t % 7] / 100)
 
 
+def quarter_end_rush(t):
+    return 200 if f"{day(t):%m%d}" in ("0331", "0630", "0930", "1231") else 50
+
+
 # The true demand of each planted series on day t, and the days on which it has postings.
 PLANTED = {
     "rising": (lambda t: 40 + t / 2 + WEEK[t % 7], range(DAYS)),
     "bent": (lambda t: 100 + max(t - 400, 0), range(DAYS)),
     "seasonal": (yearly_wave, range(DAYS)),
     "festive": (lambda t: 300 if f"{day(t):%m%d}" == "1225" else 100, range(DAYS)),
-    "quarterly": (lambda t: 200 if day(t + 1).day == day(t + 1).month % 3 == 1 else 50, range(DAYS)),
+    "quarterly": (quarter_end_rush, range(DAYS)),
     "constant": (lambda t: 7, range(DAYS)),
     "zero": (lambda t: 0, range(DAYS)),
     "returns": (lambda t: -5, range(DAYS)),
@@ -96,7 +100,7 @@ def test_planted_signal_is_continued(forecast, name):
 
 def test_choosing_fewer_series_changes_no_forecast(spark, planted_dir, forecast):
     top = forecasts.forecast_top_series(spark, planted_dir, top_n=3).drop("model_run_id")
-    assert_rows(top, [row[:-1] for row in forecast if row.sku_id in ("bent", "rising")])
+    assert set(top.collect()) == {row[:-1] for row in forecast if row.sku_id in ("bent", "rising")}
 
 
 def test_models_never_see_the_held_out_days(spark, planted_dir, tmp_path):
@@ -149,14 +153,14 @@ def test_logged_errors_are_those_of_the_held_out_days(spark, awkward_dir):
 
 def test_run_log_keeps_every_batch_with_its_settings(spark, planted_dir, out_dir):
     records = forecasts.forecast_run_log(spark, planted_dir, out_dir, external_run_id="nightly")
-    shown = records.select("sku_id", "status", "abc_class", "seasonality_mode", "yearly_seasonality")
+    shown = ["sku_id", "status", "abc_class", "seasonality_mode", "yearly_seasonality"]
     expected = [
         ("59 days", "skipped", "?", "additive", False),
         ("60 days", "fitted", "?", "additive", False),
         ("394 days", "fitted", "A", "multiplicative", False),
         ("395 days", "fitted", "A", "multiplicative", True),
     ]
-    assert_rows(shown.where("sku_id LIKE '% days'"), expected)
+    assert_rows(records.where("sku_id LIKE '% days'").select(shown), expected)
 
     options = {"top_n": 2, "horizon_days": 5, "holdout_days": 0}
     assert forecasts.forecast_top_series(spark, planted_dir, out_dir, **options).count() == 10
@@ -263,8 +267,9 @@ def test_reorder_points_follow_from_the_forecast_and_its_errors(spark, awkward_d
         row, expected = points[key], None
         if lead_time >= 0:
             expected = mean * lead_time + NormalDist().inv_cdf(level) * math.sqrt(lead_time) * std
-        is_due = None not in (row.inventory_position, expected) and row.inventory_position < expected
-        assert_rows([(row.reorder_point_forecast, row.needs_reorder_by_forecast)], [(expected, is_due)])
+        comparable = None not in (row.inventory_position, expected)
+        assert row.reorder_point_forecast == pytest.approx(expected, rel=1e-9, abs=1e-9)
+        assert row.needs_reorder_by_forecast == (comparable and row.inventory_position < expected)
 
 
 def test_decomposition_adds_up_for_every_series(parts):

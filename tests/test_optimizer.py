@@ -96,7 +96,8 @@ def test_closed_form_is_no_worse_than_a_fine_grid(inputs):
         _, _, point, cost, saving = exact[pair.key]
         is_free = pair.carrying <= 0 and pair.carrying < pair.penalty
         worthwhile = min(pair.mean, pair.ceiling) if pair.penalty > 0 else pair.floor
-        assert point == pytest.approx(pair.ceiling if is_free else max(pair.point_at(0), worthwhile))
+        ideal = pair.ceiling if is_free else max(pair.point_at(0), worthwhile)
+        assert point == pytest.approx(ideal)
         assert cost == pytest.approx(pair.cost(point), abs=1e-6)
         assert saving == pytest.approx(pair.cost(pair.best_of(25)) - pair.cost(point), abs=1e-6)
         if pair.carrying > 0 and pair.penalty > 0:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stockwright.catalog import entry_points, sql_definitions
 from stockwright.operators.dimensions import with_dimensions
+from stockwright.operators.forecasting import active_series
 from stockwright.operators.fulfilment import shipment_otif_lines
 from stockwright.operators.point_in_time import po_contract_as_of
-from stockwright.plans import demand_planning, service
 from stockwright.plans.network import Network
 from tests.support import assert_matches_sql, assert_rows, settings
 
@@ -36,7 +36,7 @@ def plan_of(capsys):
 def test_no_cross_join_unchecked_broadcast_or_row_wise_python(
     spark, awkward_dir, plan_of, monkeypatch, name
 ):
-    monkeypatch.setattr("stockwright.operators.demand.MAX_BROADCAST_PAIRS", 0)
+    monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", 0)
     with settings(spark, NOTHING_IS_SMALL):
         plan = plan_of(QUERIES[name](spark, awkward_dir))
     assert not re.findall("CartesianProduct|NestedLoop|Broadcast|EvalPython", plan)
@@ -46,19 +46,38 @@ def test_no_cross_join_unchecked_broadcast_or_row_wise_python(
     "name", ["otif_summary", "replenishment_view", "forecast_accuracy", "actual_vs_forecast"]
 )
 def test_results_are_the_same_without_broadcasts(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr("stockwright.operators.demand.MAX_BROADCAST_PAIRS", 0)
+    monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", 0)
     with settings(spark, A_FEW_ROWS_ARE_SKEW):
         result = entry_points()[name](spark, awkward_dir)
         assert_matches_sql(result, awkward_dir, sql_definitions()[name])
 
 
-@pytest.mark.parametrize("query", [demand_planning.top_demand_series, demand_planning.forecast_errors])
-def test_old_demand_is_skipped_by_the_scan(spark, awkward_dir, plan_of, query):
-    assert re.search(r"PushedFilters: .*GreaterThan\w*\(demand_date", plan_of(query(spark, awkward_dir)))
+@pytest.mark.parametrize(
+    "name, column",
+    [
+        ("top_demand_series", "demand_date"),
+        ("inventory_by_abc", "demand_date"),
+        ("forecast_errors", "demand_date"),
+        ("shipping_speed", "shipped_date"),
+        ("backlog_aging", "order_date"),
+        ("vendor_lead_times", "po_date"),
+        ("open_po_units", "actual_arrival_date"),
+    ],
+)
+def test_date_bound_reaches_the_scan(spark, awkward_dir, plan_of, name, column):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert re.search(rf"PushedFilters: .*GreaterThan\w*\({column}", plan)
+
+
+def test_top_series_are_picked_out_before_the_shuffle(spark, awkward_dir, plan_of):
+    network = Network(spark, awkward_dir)
+    plan = plan_of(active_series(network.demand, network.skus, top_n=5))
+    from_join_to_scan = re.search("BroadcastHashJoin LeftSemi(.*?)Scan parquet", plan, re.DOTALL)
+    assert "Exchange" not in from_join_to_scan[1]
 
 
 def test_otif_reads_two_columns_of_the_orders(spark, awkward_dir, plan_of):
-    plan = plan_of(service.otif_monthly_trend(spark, awkward_dir))
+    plan = plan_of(QUERIES["otif_monthly_trend"](spark, awkward_dir))
     assert "ReadSchema: struct<order_id:string,units_ordered:bigint>" in plan
 
 

@@ -105,7 +105,7 @@ def test_policy_files_are_resolved_and_their_faults_reported(spark, policy_dir,
     ]
     assert_rows(load_policies(spark, policy_dir, out_dir, policy_dir=policy_dir), expected)
     failed = Store(spark, out_dir).read("policy_quality_report").where("NOT passed")
-    assert sorted(row.check_name for row in failed.collect()) == ["accepted_values", *["not_null"] * 2]
+    assert_rows(failed.groupBy("check_name").count(), [("accepted_values", 1), ("not_null", 2)])
 
 
 def test_policy_file_beside_the_extracts_replaces_the_built_in_one(spark, policy_dir):
