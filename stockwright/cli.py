@@ -6,14 +6,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from stockwright.catalog import entry_points
-from stockwright.jobs.builds import register_staging_views
-from stockwright.jobs.runs import open_job
+from stockwright.jobs.serving import publish_views, sql, stored_folders
 from stockwright.operators.vendors import Weights
 from stockwright.session import build_session
-from stockwright.sources.store import Store
 
 
 def _series_count(text: str) -> int | None:
@@ -48,31 +46,11 @@ _OPTIONS = {
     "peak_days": {"nargs": "+", "type": date.fromisoformat, "help": "the peak trading days"},
     "files_per_batch": {"type": int, "help": "the most files to take into one micro-batch"},
     "interval": {"help": "keep running and poll this often, such as '5 minutes'"},
+    "database": {"help": "the catalog database to hold the views"},
     "statement": {"help": "the Spark SQL to run"},
 }
 
 
-def sql(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, statement: str
-) -> DataFrame:
-    """Run SQL over the staging views (stg_...) and the stored result tables."""
-    network, store = open_job(spark, data_dir, out_dir)
-    register_staging_views(network)
-    for name in store.names():
-        store.register_view(name)
-    return spark.sql(statement)
-
-
-def stored_folders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """List the data folders of the stored tables, and whether each is still in use."""
-    store, rows = Store(spark, out_dir), []
-    for name in store.names():
-        table = store.table(name)
-        rows += [(name, folder, True) for folder in table.folders().values()]
-        rows += [(name, folder, False) for folder in table.unused_folders()]
-    return spark.createDataFrame(rows, "table_name string, folder string, in_use boolean")
-
-
 def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataFrame]) -> None:
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
         command.add_argument(
@@ -89,8 +67,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, function in (entry_points() | {"sql": sql, "stored_folders": stored_folders}).items():
-        text = inspect.getdoc(function)
+    for function in (*entry_points().values(), sql, publish_views, stored_folders):
+        name, text = function.__name__, inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=text), function)
     return parser

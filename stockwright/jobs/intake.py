@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.jobs.runs import open_job
-from stockwright.operators.check_suites import ROW_RULES, SOURCE_CHECKS
+from stockwright.operators.check_suites import CHECKED_INPUTS, ROW_RULES, SOURCE_CHECKS
 from stockwright.operators.checks import run_checks, split_by_rules
 from stockwright.operators.dimensions import strictest, with_policy
 from stockwright.operators.relational import labelled, stack
@@ -50,7 +50,7 @@ def store_report(store: Store, name: str, report: DataFrame) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the declared checks on all inputs and store how often each fails."""
     network, store = open_job(spark, data_dir, out_dir)
-    tables = open_tables(network, [*ERP_TABLES, "planner_forecasts", "stockout_cost_overrides"])
+    tables = open_tables(network, CHECKED_INPUTS)
     return store_report(store, QUALITY_REPORT, run_checks(tables, SOURCE_CHECKS))
 
 

@@ -1,7 +1,7 @@
 """The checks declared for each table."""
 
 from stockwright.operators.checks import Check, accepted_values, in_range, not_null, primary_key
-from stockwright.sources.schemas import PAIR
+from stockwright.sources.schemas import ERP_TABLES, PAIR
 
 _KNOWN_CLASS = accepted_values("abc_class", "A", "B", "C")
 _DUE_TOO_EARLY = "date(expected_arrival_date) <= date(po_date)"
@@ -59,6 +59,9 @@ SOURCE_CHECKS = {
     ],
 }
 
+# The inputs that the quality report covers.
+CHECKED_INPUTS = [*ERP_TABLES, "planner_forecasts", "stockout_cost_overrides"]
+
 # Checks of the columns that staging derives or renames.
 STAGING_CHECKS = {
     "stg_orders": [

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import holds
@@ -58,6 +58,10 @@ def failures(rows: DataFrame, check: Check) -> DataFrame:
     return counts.where(F.col(check.column).isNotNull() & (F.col("row_count") > 1))
 
 
+def _any_fails(checks: Sequence[Check]) -> Column:
+    return F.expr(" OR ".join(f"({check.fails_when})" for check in checks))
+
+
 def _failure_counts(rows: DataFrame, counts: Mapping[Check, str]) -> DataFrame:
     cells = ", ".join(f"{c.column!r}, {c.name!r}, {count}" for c, count in counts.items())
     return rows.selectExpr(
@@ -85,10 +89,31 @@ def run_checks(
     return stack(parts).withColumn("passed", F.col("failure_count") == 0)
 
 
+def list_failures(
+    tables: Mapping[str, DataFrame], suites: Mapping[str, Sequence[Check]]
+) -> DataFrame:
+    """One row per failure that :func:`run_checks` counts, with the offending ``record`` as JSON."""
+    parts = []
+    for table, rows in tables.items():
+        by_row = [check for check in suites[table] if check.fails_when]
+        found = [(rows.where(_any_fails(by_row)), by_row)] if by_row else []
+        found += [(failures(rows, c), [c]) for c in suites[table] if not c.fails_when]
+        for failing, checks in found:
+            labels = ", ".join(
+                f"if({c.fails_when or 'true'}, ({c.column!r}, {c.name!r}), NULL)" for c in checks
+            )
+            listed = failing.selectExpr(
+                f"inline(array_compact(array({labels}))) AS (column_name, check_name)",
+                "to_json(struct(*), map('ignoreNullFields', 'false')) AS record",
+            )
+            parts.append(labelled(listed, table_name=table))
+    return stack(parts)
+
+
 def split_by_rules(rows: DataFrame, rules: Sequence[Check]) -> tuple[DataFrame, DataFrame]:
     """The rows that break no rule, and the others with a list of their ``broken_rules``."""
     rules = sorted(rules, key=lambda rule: rule.name)
-    is_bad = F.expr(" OR ".join(f"({rule.fails_when})" for rule in rules))
+    is_bad = _any_fails(rules)
     broken = F.concat_ws(",", *[F.when(F.expr(rule.fails_when), rule.name) for rule in rules])
     return rows.where(~holds(is_bad)), rows.where(is_bad).withColumn("broken_rules", broken)
 

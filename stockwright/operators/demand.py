@@ -197,3 +197,12 @@ def dense_series(demand: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFra
         .select(*PAIR, "first_date", "days", F.posexplode_outer("units").alias("day", "y"))
         .select(*PAIR, F.date_add("first_date", "day").alias("ds"), "y", segment.alias("segment"))
     )
+
+
+def dense_weeks(demand: DataFrame) -> DataFrame:
+    """The :func:`dense_series` by week from Monday; ``days`` is below 7 in a part week."""
+    return (
+        dense_series(demand)
+        .groupBy(*PAIR, F.trunc("ds", "week").alias("week_start"))
+        .agg(F.count("*").alias("days"), F.sum("y").alias("units"))
+    )

@@ -26,6 +26,11 @@ SERVICE_GOALS = {"A": 0.95, "B": 0.90, "C": 0.90}
 BACKLOG_BUCKETS = ((0, 6), (7, 13), (14, 29))
 
 
+def _order_lookup(orders: DataFrame, value: str) -> DataFrame:
+    """Two columns of the orders. They compress so well that Spark would broadcast millions."""
+    return orders.select("order_id", value).hint("merge")
+
+
 def shipment_otif_lines(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``ship_month``, the order's ``units_ordered`` and ``otif_status`` to every shipment.
 
@@ -33,7 +38,7 @@ def shipment_otif_lines(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     is unknown is taken to be in full. Orders that never shipped do not appear.
     """
     return (
-        shipments.join(orders.select("order_id", "units_ordered"), "order_id", "left")
+        shipments.join(_order_lookup(orders, "units_ordered"), "order_id", "left")
         .withColumns(
             {
                 "units_ordered": F.coalesce("units_ordered", "units_shipped"),
@@ -177,7 +182,7 @@ def shipping_speed(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     """
     return (
         trailing_window(shipments, "shipped_date", 90)
-        .join(orders.select("order_id", "order_date"), "order_id")
+        .join(_order_lookup(orders, "order_date"), "order_id")
         .groupBy("warehouse_id")
         .agg(
             F.count("*").alias("shipment_count_90d"),

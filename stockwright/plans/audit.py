@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators import checks, diagnostics, inventory
-from stockwright.operators.check_suites import MART_CHECKS
+from stockwright.operators.check_suites import CHECKED_INPUTS, MART_CHECKS, SOURCE_CHECKS
 from stockwright.operators.relational import labelled, stack
 from stockwright.operators.vendors import SCORING_INPUTS
 from stockwright.plans.network import DEFAULT_AS_OF, Network
@@ -34,6 +34,12 @@ def table_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records behind each failure in the quality report, for whoever has to correct them."""
+    network = Network(spark, data_dir)
+    return checks.list_failures({name: network.raw(name) for name in CHECKED_INPUTS}, SOURCE_CHECKS)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a pair has more than one demand or stock row."""
     network = Network(spark, data_dir)

@@ -27,6 +27,11 @@ def dense_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.dense_series(Network(spark, data_dir).demand)
 
 
+def dense_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free weekly demand of every pair, for items that sell too rarely to plan by the day."""
+    return demand.dense_weeks(Network(spark, data_dir).demand)
+
+
 def approx_active_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many SKUs sold each month, per warehouse and across the network."""
     return diagnostics.approx_active_skus(Network(spark, data_dir).demand)

@@ -14,6 +14,10 @@ class Location:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> "Location":
+        """The same place by a full address, which other applications can use too."""
+        return Location(self.spark, self._system.makeQualified(self._hadoop_path).toString())
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 

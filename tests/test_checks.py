@@ -1,12 +1,14 @@
 """Each kind of data check catches a planted fault and lets sound rows pass."""
 
+import json
+
 import pandas as pd
 
-from stockwright.jobs.intake import quarantine_bad_rows
+from stockwright.jobs.intake import quality_report, quarantine_bad_rows
 from stockwright.operators import checks
 from stockwright.operators.check_suites import ROW_RULES
 from stockwright.operators.relational import slice_by
-from stockwright.plans.audit import table_contract_check
+from stockwright.plans.audit import failed_check_rows, table_contract_check
 from stockwright.sources.extracts import read_source
 from stockwright.sources.store import Store
 from tests.support import assert_rows, by_key, frame, write_tables
@@ -25,6 +27,18 @@ def test_report_counts_what_each_check_lists(spark):
     assert [checks.failures(rows, check).count() for check in suite] == counts
     expected = [("t", check.column, check.name, n, n == 0) for check, n in zip(suite, counts)]
     assert_rows(checks.run_checks({"t": rows}, {"t": suite}), expected)
+    listed = checks.list_failures({"t": rows}, {"t": suite}).collect()
+    records = [
+        (check.column, check.name, record.asDict())
+        for check in suite
+        for record in checks.failures(rows, check).collect()
+    ]
+    assert_rows([(*row[1:3], json.loads(row.record)) for row in listed], records)
+
+
+def test_listed_failures_add_up_to_the_quality_report(spark, awkward_dir):
+    failed = quality_report(spark, awkward_dir).where("NOT passed").drop("passed")
+    assert_rows(failed_check_rows(spark, awkward_dir).groupBy(failed.columns[:3]).count(), failed)
 
 
 def test_duplicates_are_told_from_copies(spark):

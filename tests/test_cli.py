@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from stockwright import cli
+from stockwright.jobs import serving
 from stockwright.operators.vendors import Weights
 from stockwright.sources.store import Store
 from tests.support import assert_rows
@@ -38,10 +39,18 @@ def test_input_folder_is_required():
 def test_replaced_folders_are_listed_for_housekeeping(spark, out_dir):
     for _ in range(3):
         Store(spark, out_dir).publish("numbers", spark.range(1))
-    listed = cli.stored_folders(spark, out_dir).groupBy("table_name", "in_use").count()
+    listed = serving.stored_folders(spark, out_dir).groupBy("table_name", "in_use").count()
     assert_rows(listed, [("numbers", True, 1), ("numbers", False, 2)])
 
 
+def test_catalog_views_follow_the_marts_and_serve_other_sessions(spark, run, out_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE reporting LOCATION '{tmp_path / 'reporting'}'")
+    for rows in (1, 2):
+        Store(spark, out_dir).publish("mart_numbers", spark.range(rows))
+        run("publish_views", "--out-dir", out_dir, "--database", "reporting")
+        assert spark.newSession().table("reporting.mart_numbers").count() == rows
+
+
 def test_stored_mart_can_be_queried_with_sql(spark, run, awkward_dir, out_dir, tmp_path, capsys):
     folders = ("--data-dir", awkward_dir, "--out-dir", out_dir)
     run("otif_summary", *folders, "--show", "1")
