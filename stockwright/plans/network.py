@@ -24,6 +24,7 @@ from stockwright.operators.inventory import (
 from stockwright.operators.optimizer import with_optimizer_inputs
 from stockwright.operators.replenishment import reorder_recommendations, with_reorder_signal
 from stockwright.operators.vendors import vendor_scorecard
+from stockwright.session import tune
 from stockwright.sources import staging
 from stockwright.sources.extracts import (
     POLICY_TABLES,
@@ -55,6 +56,7 @@ class Network:
     reuse: bool = False
 
     def __post_init__(self) -> None:
+        tune(self.spark)
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:

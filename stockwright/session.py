@@ -13,8 +13,11 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Settings that only take effect when the session starts.
-STARTUP_SETTINGS = {
+# The settings of a session that the package starts itself.
+SESSION_SETTINGS = {
+    # Extracts written by pandas hold dates as nanosecond timestamps, which need converting.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    VERIFY_SETTING: "true",
     # A daily run has hundreds of stages. These two let them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -23,40 +26,38 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Settings that apply unless the cluster or spark-submit has its own.
-RECOMMENDED_SETTINGS = {
-    # Lookups that keep every fact row rely on Spark to split the partition of a best-selling SKU
-    # or dominant vendor, even where that costs one more shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The facts take a few bytes per row, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
-    # Sketches per warehouse and month are a few hundred groups; beyond this Spark sorts instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
-    # Extracts written by pandas hold dates as nanosecond timestamps, which need converting.
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
-    VERIFY_SETTING: "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
 
 def build_session(
     app_name: str = "stockwright",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get a session tuned for the jobs; ``settings`` take precedence over the tuning."""
+    """Get a session with the :data:`SESSION_SETTINGS`; ``settings`` take precedence over them."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    chosen = {**STARTUP_SETTINGS, **(settings or {})}
-    spark = builder.config(map=chosen).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if name not in chosen and not configured.contains(name):
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def tune(spark: SparkSession) -> None:
+    """Give any session the defaults that keep tasks even. They change no result.
+
+    A setting that the cluster or the caller has chosen is left alone.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        # Lookups that keep every fact row rely on Spark to split the partition of a best-selling
+        # SKU or dominant vendor, even where that costs one more shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Facts lie in date order. With one split per core, a single task would get all recent days.
+        "spark.sql.files.minPartitionNum": str(4 * max(cores, 8)),
+        "spark.sql.files.openCostInBytes": "1m",
+        # Sketches per warehouse and month are a few hundred groups; beyond this Spark sorts rows.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
+    }
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

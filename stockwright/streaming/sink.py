@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from stockwright.session import tune
 from stockwright.sources.schemas import empty_frame
 from stockwright.sources.store import Table
 
@@ -26,6 +27,7 @@ def follow(
         if not table.exists() or number > table.mark():
             merge(table, batch, number)
 
+    tune(arrivals.sparkSession)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = arrivals.writeStream.foreachBatch(merge_once).trigger(**trigger)
     writer.start(checkpointLocation=f"{table.location.path}/progress").awaitTermination()

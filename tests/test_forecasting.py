@@ -268,7 +268,7 @@ def test_reorder_points_follow_from_the_forecast_and_its_errors(spark, awkward_d
         if lead_time >= 0:
             expected = mean * lead_time + NormalDist().inv_cdf(level) * math.sqrt(lead_time) * std
         comparable = None not in (row.inventory_position, expected)
-        assert row.reorder_point_forecast == pytest.approx(expected, rel=1e-9, abs=1e-9)
+        assert_rows([(row.reorder_point_forecast,)], [(expected,)])
         assert row.needs_reorder_by_forecast == (comparable and row.inventory_position < expected)
 
 

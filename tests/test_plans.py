@@ -11,6 +11,7 @@ from stockwright.operators.forecasting import active_series
 from stockwright.operators.fulfilment import shipment_otif_lines
 from stockwright.operators.point_in_time import po_contract_as_of
 from stockwright.plans.network import Network
+from stockwright.session import tune
 from tests.support import assert_matches_sql, assert_rows, settings
 
 QUERIES = {name: query for name, query in entry_points().items() if ".plans." in query.__module__}
@@ -81,6 +82,14 @@ def test_otif_reads_two_columns_of_the_orders(spark, awkward_dir, plan_of):
     assert "ReadSchema: struct<order_id:string,units_ordered:bigint>" in plan
 
 
+def test_tuning_leaves_chosen_settings_alone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "3")
+    tune(session)
+    assert session.conf.get("spark.sql.files.minPartitionNum") == "3"
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def with_hot_key(facts, id_column):
     """The facts plus thousands more that differ from one of them only in their id."""
     copies = facts.dropna().orderBy(id_column).limit(1)
