@@ -16,7 +16,8 @@ from stockwright.jobs.snapshots import HISTORIES, SKU_HISTORY, VENDOR_HISTORY, s
 from stockwright.operators.alerts import with_health_signs
 from stockwright.operators.check_suites import SOURCE_CHECKS
 from stockwright.operators.checks import run_checks
-from stockwright.operators.forecasting import DEFAULT_TOP_N, ForecastSettings, holdout_predictions
+from stockwright.operators.fitting import ForecastSettings
+from stockwright.operators.forecasting import DEFAULT_TOP_N, holdout_predictions
 from stockwright.operators.relational import row_counts, side_by_side
 from stockwright.operators.vendors import best_and_worst_vendor
 from stockwright.plans.network import DEFAULT_AS_OF, Network

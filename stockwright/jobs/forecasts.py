@@ -4,6 +4,7 @@ The log has three append-only tables with one entry per run: the fitted series w
 predictions, a record of settings and holdout errors per series, and a record of the batch.
 """
 
+import logging
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -16,13 +17,16 @@ from stockwright.jobs.runs import Run, open_job
 from stockwright.operators import forecasting
 from stockwright.operators.accuracy import compare_runs
 from stockwright.operators.demand import HOLDOUT_DAYS
-from stockwright.operators.forecasting import DEFAULT_TOP_N, HORIZON_DAYS, ForecastSettings
+from stockwright.operators.fitting import HORIZON_DAYS, ForecastSettings, has_yearly_terms
+from stockwright.operators.forecasting import DEFAULT_TOP_N
 from stockwright.plans.network import Network
 from stockwright.session import in_parallel
 from stockwright.sources.schemas import PAIR
 from stockwright.sources.scratch import materialize
 from stockwright.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 FORECAST = "demand_forecast"
 FIT_LOG = "forecast_log_fits"
 SERIES_LOG = "forecast_log_series"
@@ -72,10 +76,12 @@ def store_forecast(
 ) -> DataFrame:
     """Fit, log and publish a forecast. If no series yields one, the old forecast stays."""
     fit_and_log(store, _series(network, settings), settings, run)
-    fitted = logged(store, FIT_LOG, run).where(F.col("status") == "fitted")
-    if fitted.isEmpty():
+    batch = logged(store, BATCH_LOG, run).first()
+    log.info("Run %s skipped %d of %d series", run.id, batch.skipped_series, batch.series_count)
+    if batch.skipped_series == batch.series_count:
         raise NoForecastError(f"run {run.id} forecast nothing; {SERIES_LOG} says why")
-    return store.publish(FORECAST, forecasting.horizon_predictions(fitted, run.id))
+    forecast = forecasting.horizon_predictions(logged(store, FIT_LOG, run), run.id)
+    return store.publish(FORECAST, forecast)
 
 
 def forecast_top_series(
@@ -151,7 +157,7 @@ def seasonality_experiment(
     """
     network, store = open_job(spark, data_dir, out_dir)
     settings = ForecastSettings()
-    seasonal = materialize(_series(network, settings).where(forecasting.has_yearly_terms(settings)))
+    seasonal = materialize(_series(network, settings).where(has_yearly_terms(settings)))
     plain = seasonal.withColumn("is_seasonal", F.lit(False))
     compared = _experiment(store, (seasonal, settings), (plain, settings))
     return compared.select(*PAIR, "holdout_units", "baseline_wape", "candidate_wape", "wape_change")

@@ -8,38 +8,50 @@ from stockwright.operators.fulfilment import batch_otif_lines, otif_summary
 from stockwright.plans.network import Network
 from stockwright.sources.extracts import read_source
 from stockwright.sources.staging import stage_shipments
-from stockwright.sources.store import Store, months_of
+from stockwright.sources.store import Store, Table, months_of
 
 SHIPMENTS = "shipments"
 INCREMENTAL_OTIF = "mart_otif_incremental"
 
 
-def apply_shipment_batch(network: Network, store: Store, batch: DataFrame, number: int) -> None:
-    """Upsert raw shipments by id, and rebuild the mart for only the months that this changes.
+def upsert_shipments(shipments: Table, batch: DataFrame, number: int) -> None:
+    """Upsert raw shipments by id, rewriting only the months that this changes.
 
     Those are the batch's own months and any that a corrected shipment has moved out of. Batches
     must have rising numbers; one that is not newer than the last applied is skipped.
     """
-    shipments = store.table(SHIPMENTS)
-    if shipments.exists() and number <= shipments.mark():
-        return
-    current, months = stage_shipments(batch).withColumn("batch", F.lit(number)), []
+    current, months = stage_shipments(batch).withColumn("batch", F.lit(number).cast("bigint")), []
     if shipments.exists():
+        if number <= shipments.mark():
+            return
         ids = current.select("shipment_id")
         replaced = shipments.read().join(ids, "shipment_id", "left_semi")
         months = months_of(current.unionByName(replaced), "shipped_date")
         current = current.unionByName(shipments.read(months).join(ids, "shipment_id", "left_anti"))
-    lines = batch_otif_lines(current, network.orders)
-    summary = otif_summary(lines, network.skus, network.warehouses, greatest=["batch"])
-    # The shipments go last: until they carry the batch's number, a retry finds the same months.
-    store.table(INCREMENTAL_OTIF).replace_months(summary, "ship_month", months, mark=number)
     shipments.replace_months(current, "shipped_date", months, mark=number)
 
 
+def refresh_otif(network: Network, shipments: Table, mart: Table) -> None:
+    """Rebuild the mart for the months whose shipments were rewritten since it was last built."""
+    built_from, stored = mart.mark() or {}, shipments.folders()
+    stale = [month for month in built_from | stored if built_from.get(month) != stored.get(month)]
+    if stale or not mart.exists():
+        lines = batch_otif_lines(shipments.read(stale), network.orders)
+        summary = otif_summary(lines, network.skus, network.warehouses, greatest=["batch"])
+        mart.replace_months(summary, "ship_month", stale, mark=stored)
+
+
+def apply_shipment_batch(network: Network, store: Store, batch: DataFrame, number: int) -> None:
+    """Store a batch and update the mart. After a stop in between, any later call catches up."""
+    shipments = store.table(SHIPMENTS)
+    upsert_shipments(shipments, batch, number)
+    refresh_otif(network, shipments, store.table(INCREMENTAL_OTIF))
+
+
 def read_incremental_otif(store: Store) -> DataFrame:
     """The stored mart. ``touched`` marks the groups that hold a shipment of the latest batch."""
-    mart = store.table(INCREMENTAL_OTIF)
-    return mart.read().withColumn("touched", F.col("batch") == mart.mark()).drop("batch")
+    touched = F.col("batch") == store.table(SHIPMENTS).mark()
+    return store.read(INCREMENTAL_OTIF).withColumn("touched", touched).drop("batch")
 
 
 def merge_shipments(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from stockwright.functions.accuracy import bias, interval_coverage, wape
 from stockwright.functions.arithmetic import array_total, share
 from stockwright.operators.demand import MIN_TRAINING_DAYS, daily_series
-from stockwright.operators.forecasting import ForecastSettings, fit_models, holdout_predictions
+from stockwright.operators.fitting import ForecastSettings
+from stockwright.operators.forecasting import fit_models, holdout_predictions
 from stockwright.sources.schemas import PAIR
 
 # The naive forecast that the models have to beat is the mean of this many last training days.

@@ -1,4 +1,4 @@
-"""Declarative data checks: count the failures of many at once, or list those of one."""
+"""Declarative data checks: count their failures, or list the records behind them."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -89,24 +89,29 @@ def run_checks(
     return stack(parts).withColumn("passed", F.col("failure_count") == 0)
 
 
+def _failure_records(failing: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each failing record as JSON, once for each of the checks that it fails."""
+    cells = (f"if({c.fails_when or 'true'}, ({c.column!r}, {c.name!r}), NULL)" for c in checks)
+    return failing.selectExpr(
+        f"inline(array_compact(array({', '.join(cells)}))) AS (column_name, check_name)",
+        "to_json(struct(*), map('ignoreNullFields', 'false')) AS record",
+    )
+
+
 def list_failures(
     tables: Mapping[str, DataFrame], suites: Mapping[str, Sequence[Check]]
 ) -> DataFrame:
-    """One row per failure that :func:`run_checks` counts, with the offending ``record`` as JSON."""
+    """One row per failure that :func:`run_checks` counts, with the offending ``record``."""
     parts = []
-    for table, rows in tables.items():
-        by_row = [check for check in suites[table] if check.fails_when]
-        found = [(rows.where(_any_fails(by_row)), by_row)] if by_row else []
-        found += [(failures(rows, c), [c]) for c in suites[table] if not c.fails_when]
-        for failing, checks in found:
-            labels = ", ".join(
-                f"if({c.fails_when or 'true'}, ({c.column!r}, {c.name!r}), NULL)" for c in checks
-            )
-            listed = failing.selectExpr(
-                f"inline(array_compact(array({labels}))) AS (column_name, check_name)",
-                "to_json(struct(*), map('ignoreNullFields', 'false')) AS record",
-            )
-            parts.append(labelled(listed, table_name=table))
+    for name, rows in tables.items():
+        by_row = [check for check in suites[name] if check.fails_when]
+        listed = [_failure_records(rows.where(_any_fails(by_row)), by_row)] if by_row else []
+        listed += [
+            _failure_records(failures(rows, check), [check])
+            for check in suites[name]
+            if check not in by_row
+        ]
+        parts.append(labelled(stack(listed), table_name=name))
     return stack(parts)
 
 

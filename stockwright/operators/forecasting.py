@@ -1,84 +1,33 @@
 """Demand forecasts, with one model per pair.
 
-Spark chooses the series, sums their postings and packs each into one row; the executors fit them
-in Arrow batches; and Spark unpacks and scores the predictions. No task holds more than one batch,
-and the calendar bounds every series.
+Spark chooses the series, sums their postings and packs each into one row; the executors fit them;
+and Spark unpacks and scores the predictions.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-import stockwright
 from stockwright.functions.accuracy import bias, mape, wape
 from stockwright.functions.arithmetic import array_total, holds, or_else
-from stockwright.functions.calendar import (
-    HolidayCalendar,
-    holiday_days,
-    us_federal_holidays,
-    wall_clock,
-)
-from stockwright.functions.demand_model import (
-    EFFECT_NAMES,
-    ModelSettings,
-    calendar_effects,
-    fit_series,
-)
+from stockwright.functions.calendar import wall_clock
+from stockwright.functions.demand_model import EFFECT_NAMES
 from stockwright.operators.accuracy import MAPE_LIMIT, WATCH_DAYS
-from stockwright.operators.demand import (
-    ACTIVE_DAYS,
-    HOLDOUT_DAYS,
-    MIN_TRAINING_DAYS,
-    daily_series,
-    top_series,
-)
+from stockwright.operators.demand import ACTIVE_DAYS, MIN_TRAINING_DAYS, daily_series, top_series
+from stockwright.operators.fitting import ForecastSettings, with_model_values
 from stockwright.sources.schemas import PAIR
 
-# The fitting code travels with its tasks, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(stockwright)
-
 PREDICTIONS = ("yhat", "yhat_lower", "yhat_upper")
 COMPONENTS = ("trend", *EFFECT_NAMES, "slope_change")
 
-# How many of the largest series the daily run forecasts, and how many days ahead.
+# How many of the largest series the daily run forecasts.
 DEFAULT_TOP_N = 50
-HORIZON_DAYS = 30
-
-# Yearly terms need a full year to learn from.
-YEARLY_TRAINING_DAYS = 365
 
 # A bend is reported as a changepoint if, kept up for a year, it shifts demand by this share.
 CHANGEPOINT_SHARE = 0.1
 
-# Series that agree in these columns have the same regressors and are fitted as one matrix. Their
-# training days are padded to a multiple of four weeks, so that few layouts occur.
-_LAYOUT = ("last_day", "padded_days", "is_seasonal", "yearly_seasonality")
-_PADDING = 28
-_SERIES_PER_FIT = 64
-
-
-@dataclass(frozen=True)
-class ForecastSettings:
-    """What a forecast run covers. ``top_n=None`` means every active pair."""
-
-    top_n: int | None = None
-    horizon_days: int = HORIZON_DAYS
-    holdout_days: int = HOLDOUT_DAYS
-    model: ModelSettings = ModelSettings()
-    holidays: HolidayCalendar = us_federal_holidays
-
-    def __post_init__(self) -> None:
-        if self.horizon_days < 1 or self.holdout_days < 0:
-            raise ValueError("the horizon must be at least a day, and the holdout not negative")
-
 
 def _with_product(series: DataFrame, skus: DataFrame) -> DataFrame:
     """Add class and seasonality. An unknown SKU is of class ``?`` and not seasonal."""
@@ -94,79 +43,6 @@ def active_series(demand: DataFrame, skus: DataFrame, top_n: int | None) -> Data
     return _with_product(series, skus)
 
 
-def has_yearly_terms(settings: ForecastSettings) -> Column:
-    """Whether a series is seasonal and long enough for its model to get a yearly curve."""
-    return F.col("is_seasonal") & (F.col("days") >= settings.holdout_days + YEARLY_TRAINING_DAYS)
-
-
-def _right_aligned(units: pa.ListArray, width: int) -> np.ndarray:
-    """A matrix with one series per row, ending in the last column and preceded by NaN."""
-    matrix = np.full((len(units), width), np.nan)
-    first = width - units.value_lengths().to_numpy()
-    matrix[np.arange(width) >= first[:, None]] = units.flatten().to_numpy()
-    return matrix
-
-
-def _fit_alike(series: pa.RecordBatch, settings: ForecastSettings) -> dict[str, np.ndarray]:
-    """The models' daily values for series that agree in the :data:`_LAYOUT` columns."""
-    last_day, known, multiplicative, yearly = (series[name][0].as_py() for name in _LAYOUT)
-    width = known + settings.holdout_days
-    first, stop = last_day - width + 1, last_day + settings.horizon_days + 1
-    holidays = holiday_days(settings.holidays, first, stop)
-    effects = calendar_effects(np.arange(first, stop), holidays, yearly)
-    history = _right_aligned(series["units"], width)[:, :known]
-    return fit_series(history, effects, multiplicative, settings.model)
-
-
-def _with_fits(
-    series: pa.RecordBatch, settings: ForecastSettings, outputs: Sequence[str]
-) -> pa.RecordBatch:
-    """Append an array per output, which is empty for a series that is too short or fails."""
-    kept_days = series["kept_days"].to_numpy()[:, None]
-    values = dict.fromkeys(outputs, np.empty((len(series), 0)))
-    try:
-        if kept_days.any():
-            values = _fit_alike(series, settings)
-    except (np.linalg.LinAlgError, OverflowError):
-        if len(series) > 1:
-            alone = (series.slice(row, 1) for row in range(len(series)))
-            return pa.concat_batches([_with_fits(one, settings, outputs) for one in alone])
-    finite = np.isfinite(sum(values[name] for name in outputs))
-    wanted = (np.arange(finite.shape[1], 0, -1) <= kept_days) & finite.all(axis=1, keepdims=True)
-    offsets = pa.array([0, *wanted.sum(axis=1).cumsum()], pa.int32())
-    for name in outputs:
-        series = series.append_column(name, pa.ListArray.from_arrays(offsets, values[name][wanted]))
-    return series
-
-
-def _with_model_values(
-    series: DataFrame, settings: ForecastSettings, outputs: Sequence[str], past_days: Column
-) -> DataFrame:
-    """Add an array per output, for the last ``past_days`` and the horizon; empty if not fitted."""
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = defaultdict(list)
-            for row, layout in enumerate(zip(*[batch[name].to_pylist() for name in _LAYOUT])):
-                alike[layout].append(row)
-            for rows in alike.values():
-                for at in range(0, len(rows), _SERIES_PER_FIT):
-                    yield _with_fits(batch.take(rows[at : at + _SERIES_PER_FIT]), settings, outputs)
-
-    training_days = F.col("days") - settings.holdout_days
-    long_enough = training_days >= MIN_TRAINING_DAYS
-    prepared = series.withColumns(
-        {
-            "yearly_seasonality": has_yearly_terms(settings),
-            "last_day": F.unix_date("first_date") + F.col("days") - 1,
-            "padded_days": F.when(long_enough, F.ceil(training_days / _PADDING) * _PADDING),
-            "kept_days": F.when(long_enough, past_days + settings.horizon_days).otherwise(0),
-        }
-    )
-    added = [StructField(name, ArrayType(DoubleType())) for name in outputs]
-    return prepared.mapInArrow(fit, StructType([*prepared.schema, *added]))
-
-
 def fit_models(
     series: DataFrame, settings: ForecastSettings, carried: Sequence[str] = ()
 ) -> DataFrame:
@@ -185,7 +61,7 @@ def fit_models(
     )
     measured_days = F.least(F.size("yhat"), F.lit(holdout))
     mode = F.when(F.col("is_seasonal"), "multiplicative").otherwise("additive")
-    return _with_model_values(series, settings, PREDICTIONS, F.lit(holdout)).select(
+    return with_model_values(series, settings, PREDICTIONS, F.lit(holdout)).select(
         *PAIR,
         status.alias("status"),
         "abc_class",
@@ -274,6 +150,19 @@ def degrading_models(
     return run_log.where(recent & (F.col("mape") > mape_limit))
 
 
+def _modelled(
+    demand: DataFrame, skus: DataFrame, settings: ForecastSettings, outputs: Sequence[str]
+) -> DataFrame:
+    """Every pair's series with its ``mean`` and its model's values for all days."""
+    series = _with_product(daily_series(demand), skus)
+    modelled = with_model_values(series, settings, outputs, past_days=F.col("days"))
+    return modelled.withColumn("mean", array_total("units") / F.col("days"))
+
+
+def _is_material_bend() -> Column:
+    return F.abs("slope_change") * 365 > CHANGEPOINT_SHARE * F.abs("mean")
+
+
 def decompose_demand(demand: DataFrame, skus: DataFrame, settings: ForecastSettings) -> DataFrame:
     """Every pair's demand and forecast, day by day, split into the parts of its model.
 
@@ -282,8 +171,6 @@ def decompose_demand(demand: DataFrame, skus: DataFrame, settings: ForecastSetti
     that day, and ``is_changepoint`` marks the material ones. ``segment`` is ``train``, ``holdout``
     or ``forecast``; a series that is ``too_short`` for a model gets its mean as a flat trend.
     """
-    series = _with_product(daily_series(demand), skus)
-    modelled = _with_model_values(series, settings, COMPONENTS, F.col("days"))
     offset, days = F.col("offset"), F.col("days")
     segment = (
         F.when(~F.col("has_model"), "too_short")
@@ -292,14 +179,14 @@ def decompose_demand(demand: DataFrame, skus: DataFrame, settings: ForecastSetti
         .otherwise("forecast")
     )
     yhat = sum(F.col(name) for name in ("trend", *EFFECT_NAMES))
-    is_changepoint = F.abs("slope_change") * 365 > CHANGEPOINT_SHARE * F.abs("mean")
     return (
-        modelled.select(
+        _modelled(demand, skus, settings, COMPONENTS)
+        .select(
             *PAIR,
             "first_date",
             "days",
             (F.size("trend") > 0).alias("has_model"),
-            (array_total("units") / days).alias("mean"),
+            "mean",
             F.arrays_zip(F.col("units").alias("y"), *COMPONENTS).alias("by_day"),
         )
         .select("*", F.posexplode_outer("by_day").alias("offset", "day"))
@@ -312,7 +199,31 @@ def decompose_demand(demand: DataFrame, skus: DataFrame, settings: ForecastSetti
             *[or_else(f"day.{name}", 0.0).alias(name) for name in COMPONENTS[1:]],
             "mean",
         )
-        .withColumn("is_changepoint", is_changepoint)
+        .withColumn("is_changepoint", _is_material_bend())
         .withColumns({"yhat": yhat, "residual": F.col("y") - yhat})
         .drop("mean")
     )
+
+
+def demand_shifts(demand: DataFrame, skus: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """One row per material turn of a pair's trend, dated where it bends the most.
+
+    A model spreads one turn over neighbouring changepoints, so successive bends in the same
+    direction are added up. Turns in the last fifth of a series' history cannot be seen yet.
+    """
+    timeline, direction = Window.partitionBy(PAIR).orderBy("offset"), F.signum("bend")
+    bends = F.posexplode("slope_change").alias("offset", "bend")
+    return (
+        _modelled(demand, skus, settings, ["slope_change"])
+        .select(*PAIR, "first_date", "mean", bends)
+        .where(F.col("bend") != 0)
+        .withColumn("reverses", direction != F.lag(direction).over(timeline))
+        .withColumn("turn", F.count_if("reverses").over(timeline))
+        .groupBy(*PAIR, "mean", "turn")
+        .agg(
+            F.max_by(F.date_add("first_date", "offset"), F.abs("bend")).alias("shift_date"),
+            F.sum("bend").alias("slope_change"),
+        )
+        .where(_is_material_bend())
+        .select(*PAIR, "shift_date", "slope_change", F.col("mean").alias("avg_daily_demand"))
+    )

@@ -3,6 +3,14 @@
 Each pair's point lies between a floor, which meets its service target, and a ceiling of half its
 warehouse. Pairs are independent unless they share space, so the search is a plain projection that
 needs neither a solver nor a shuffle.
+
+The steps hand each other these working columns:
+
+- ``mean`` and ``spread``: the mean and standard deviation of demand over one lead time.
+- ``carrying``: the cost of holding one unit for one lead time.
+- ``floor`` and ``ceiling``: the lowest and highest allowed point.
+- ``textbook``: the point of the blanket policy.
+- ``chance``: the chance of a stockout at which one more unit costs as much as it saves.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -95,7 +103,7 @@ def _is_solvable() -> Column:
 
 
 def _with_cost_terms(inputs: DataFrame) -> DataFrame:
-    """Add the ``mean`` and ``spread`` of lead-time demand, and the range of allowed points."""
+    """Add the working columns but ``chance``. ``mean`` is null for a pair that has no solution."""
     lead_time, mean = F.col("lead_time_days"), F.col("mean")
     textbook_z = service_level_z(TEXTBOOK_SERVICE_LEVEL)
     spread = F.col("std_daily_demand") * F.sqrt(lead_time)
@@ -219,7 +227,6 @@ def reorder_cost_curve(inputs: DataFrame, candidates: int = CANDIDATES) -> DataF
 
 
 def _stockout_chance(space_price: Column | float = 0.0) -> Column:
-    """The chance of a stockout at which one more unit costs just as much as it saves."""
     return F.try_divide(F.col("carrying") + space_price, _PENALTY)
 
 
@@ -310,13 +317,10 @@ def shared_capacity_reorder_points(inputs: DataFrame) -> DataFrame:
     )
     contested = sites.where((F.col("room") > 0) & (F.col("demanded") > F.col("room")))
     prices = _space_prices(terms.where(is_flexible), contested, point)
+    floor_if_full = F.when(F.col("room") <= 0, F.col("floor"))
     return (
         terms.join(sites, "warehouse_id")
         .join(prices, "warehouse_id", "left")
         .withColumn("chance", _stockout_chance(or_else("price", 0.0)))
-        .select(
-            *PAIR,
-            "warehouse_limit",
-            F.when(F.col("room") > 0, point).otherwise(F.col("floor")).alias("reorder_point"),
-        )
+        .select(*PAIR, "warehouse_limit", F.least(point, floor_if_full).alias("reorder_point"))
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators import accuracy, backtests, demand, diagnostics, forecasting, reports
-from stockwright.operators.forecasting import DEFAULT_TOP_N, ForecastSettings
+from stockwright.operators.fitting import ForecastSettings
+from stockwright.operators.forecasting import DEFAULT_TOP_N
 from stockwright.plans.network import Network
 
 
@@ -57,6 +58,12 @@ def demand_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.decompose_demand(network.demand, network.skus, ForecastSettings())
 
 
+def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each pair's demand trend turned, and how much its daily growth changed."""
+    network = Network(spark, data_dir)
+    return forecasting.demand_shifts(network.demand, network.skus, ForecastSettings(holdout_days=0))
+
+
 def forecast_series_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that the issued forecast holds; none if there is no forecast file."""
     return accuracy.forecast_series_index(Network(spark, data_dir).forecast)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators import backtests, forecasting, optimizer, replenishment, reports
 from stockwright.operators.dimensions import with_service_target
-from stockwright.operators.forecasting import ForecastSettings
+from stockwright.operators.fitting import ForecastSettings
 from stockwright.operators.reports import Choice
 from stockwright.plans.network import DEFAULT_AS_OF, Network
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from stockwright.jobs import forecasts
 from stockwright.jobs.runs import Run
-from stockwright.operators import forecasting
-from stockwright.operators.forecasting import ForecastSettings
+from stockwright.operators import fitting, forecasting
+from stockwright.operators.fitting import ForecastSettings
 from stockwright.plans import demand_planning, reordering
 from stockwright.plans.network import Network
 from stockwright.sources.store import Store
@@ -205,10 +205,10 @@ def test_a_failing_series_does_not_take_its_neighbours_along(monkeypatch):
         level = np.where(history[:, -1:] == 3, np.inf, history[:, -1:])
         return {"yhat": level * np.ones(effects.values.shape[1])}
 
-    monkeypatch.setattr(forecasting, "fit_series", fit_series)
-    layout = dict(zip(forecasting._LAYOUT, [20000, 56, False, False]), kept_days=2)
+    monkeypatch.setattr(fitting, "fit_series", fit_series)
+    layout = dict(zip(fitting._LAYOUT, [20000, 56, False, False]), kept_days=2)
     series = pa.RecordBatch.from_pylist([layout | {"units": [n] * 70} for n in (1, 2, 3, 4)])
-    fitted = forecasting._with_fits(series, ForecastSettings(), ["yhat"])
+    fitted = fitting._with_fits(series, ForecastSettings(), ["yhat"])
     assert fitted["yhat"].to_pylist() == [[1, 1], [], [], [4, 4]]
 
 
@@ -290,3 +290,10 @@ def test_decomposition_recovers_the_planted_parts(parts):
     assert abs(bent.slope_change.idxmax() - day(400)).days < 25 and bent.is_changepoint.any()
     assert festive.holiday[date(2025, 12, 25)] == pytest.approx(200, rel=0.05)
     assert (seasonal.yearly / seasonal.trend).max() == pytest.approx(0.4, abs=0.02)
+
+
+def test_a_planted_turn_is_reported_once_and_steady_series_have_none(spark, planted_dir):
+    shifts = demand_planning.demand_shifts(spark, planted_dir)
+    (shift,) = shifts.where("sku_id NOT LIKE 'idle%'").collect()
+    assert shift.sku_id == "bent" and abs(shift.shift_date - day(400)).days < 25
+    assert shift.slope_change == pytest.approx(1, abs=0.1)
