@@ -27,6 +27,10 @@ def source_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def _verifies_all(spark: SparkSession) -> bool:
+    return spark.conf.get(VERIFY_SETTING, "false") == "true"
+
+
 def read_source(
     spark: SparkSession, data_dir: str, table: str, *, verify: bool = False
 ) -> DataFrame:
@@ -36,15 +40,10 @@ def read_source(
     looks at the stored schema, stops at a missing table or column, and converts other physical
     types, such as dates kept as timestamps. :data:`VERIFY_SETTING` turns that on for all reads.
     """
-    if not verify and spark.conf.get(VERIFY_SETTING, "false") != "true":
-        rows = spark.read.schema(SCHEMAS[table]).parquet(source_path(data_dir, table))
-        return rows.selectExpr(*declared_columns(table))
-    declared = StructType.fromDDL(SCHEMAS[table])
-    stored = read_as_stored(spark, data_dir, table)
-    if not stored.columns:
-        raise MissingInputError(f"there is no table at {source_path(data_dir, table)}")
-    require_columns(stored, declared.names, table)
-    return _decode_nanoseconds(stored, declared).to(declared)
+    if verify or _verifies_all(spark):
+        return _as_declared(read_as_stored(spark, data_dir, table), data_dir, table)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(source_path(data_dir, table))
+    return rows.selectExpr(*declared_columns(table))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -55,8 +54,13 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _decode_nanoseconds(stored: DataFrame, declared: StructType) -> DataFrame:
-    """Turn the integers as which Spark reads nanosecond timestamps back into timestamps."""
+def _as_declared(stored: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Check stored rows against the table's declared schema, and convert them to it."""
+    if not stored.columns:
+        raise MissingInputError(f"there is no table at {source_path(data_dir, table)}")
+    declared = StructType.fromDDL(SCHEMAS[table])
+    require_columns(stored, declared.names, table)
+    # Spark reads nanosecond timestamps as integers.
     decoded = {
         field.name: F.expr(
             f"timestampadd(MICROSECOND, {field.name} div 1000, TIMESTAMP_NTZ '1970-01-01')"
@@ -65,7 +69,7 @@ def _decode_nanoseconds(stored: DataFrame, declared: StructType) -> DataFrame:
         if field.dataType in (DateType(), TimestampNTZType())
         and stored.schema[field.name].dataType == LongType()
     }
-    return stored.withColumns(decoded) if decoded else stored
+    return stored.withColumns(decoded).to(declared)
 
 
 def read_optional_source(
@@ -103,12 +107,17 @@ def default_service_levels(spark: SparkSession) -> DataFrame:
 def stream_source(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read an input table as a stream of arriving files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """Read an input table as a stream of arriving files, with its declared schema.
+
+    Under :data:`VERIFY_SETTING`, files that are already there are checked and say how to convert.
+    """
+    source = Location(spark, source_path(data_dir, table))
+    # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+    path = source_path(data_dir, "{" + table + "}") if source.is_file() else source.path
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = source_path(data_dir, table)
-    if Location(spark, path).is_file():
-        # A file stream takes a folder or a pattern, so name the one file by a pattern.
-        path = source_path(data_dir, "{" + table + "}")
-    return reader.parquet(path)
+    if _verifies_all(spark) and source.names():
+        stored = read_as_stored(spark, data_dir, table).schema
+        return _as_declared(reader.schema(stored).parquet(path), data_dir, table)
+    return reader.schema(SCHEMAS[table]).parquet(path)

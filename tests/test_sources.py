@@ -17,6 +17,7 @@ from stockwright.sources.extracts import VERIFY_SETTING, read_source
 from stockwright.sources.schemas import ERP_TABLES, MissingInputError
 from stockwright.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from stockwright.sources.store import Store
+from stockwright.streaming.live_tables import stream_weekly_demand
 from tests.support import assert_rows, frame, run_sql, settings, write_tables
 
 
@@ -41,6 +42,8 @@ def test_extract_written_by_pandas_gets_the_declared_types(spark, tmp_path):
     postings.to_parquet(tmp_path / "fact_demand_daily.parquet")
     with settings(spark, {VERIFY_SETTING: "true"}):
         assert_rows(staged.stage_demand(spark, str(tmp_path)), [(date(2025, 3, 9), "S", "W", 3)])
+        weeks = stream_weekly_demand(spark, str(tmp_path))
+    assert_rows(weeks, [("S", "W", date(2025, 3, 3), 1, 3)])
 
 
 @pytest.mark.parametrize("verify", [False, True])
