@@ -3,10 +3,12 @@
 A version holds from ``valid_from`` up to but not including ``valid_to``; the open one has no end.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from stockwright.functions.calendar import month_number
 
@@ -81,22 +83,47 @@ def revise_history(history: DataFrame, extracts: DataFrame, tracking: Tracking)
     return _versions(history.drop("valid_to").unionByName(_sightings(extracts)), tracking)
 
 
-def as_of_join(facts: DataFrame, history: DataFrame, key: str, moment: str) -> DataFrame:
-    """Give each fact the columns of its key's version at ``moment``; a date means its midnight.
-
-    Facts without such a version keep their row, with nulls. Versions are filed under each month
-    they cover and the month is part of the join key. A fact therefore meets only its own month's
-    versions, however long the history grows, and a hot key is spread over its months.
-    """
-    last_month = history.agg(month_number(F.max("valid_from"))).scalar()
-    until = F.coalesce(month_number("valid_to"), last_month)
-    months = F.sequence(month_number("valid_from"), until)
-    filed = history.withColumnRenamed(key, "_key").withColumn("_month", F.explode(months))
-    at = F.col(moment).cast("timestamp_ntz")
+def _with_version(
+    facts: DataFrame, versions: DataFrame, key: str, period: Callable[[str], Column], name: str
+) -> DataFrame:
+    """Add, as a struct, the version in force at ``_at``, meeting only those of the same period."""
+    values = F.struct(*[column for column in versions.columns if column != key])
+    covered = F.explode(F.sequence(period("valid_from"), period("valid_to")))
+    filed = versions.select(F.col(key).alias("_key"), covered.alias("_period"), values.alias(name))
+    at, version = F.col("_at"), F.col(name)
     in_force = [
         F.col(key) == F.col("_key"),
-        F.least(month_number(moment), last_month) == F.col("_month"),
-        F.col("valid_from") <= at,
-        F.col("valid_to").isNull() | (at < F.col("valid_to")),
+        period("_at") == F.col("_period"),
+        version["valid_from"] <= at,
+        version["valid_to"].isNull() | (at < version["valid_to"]),
     ]
-    return facts.join(filed, in_force, "left").drop("_key", "_month")
+    return facts.join(filed, in_force, "left").drop("_key", "_period")
+
+
+def as_of_join(
+    facts: DataFrame, history: DataFrame, key: str, moment: str, values: Sequence[str]
+) -> DataFrame:
+    """Give each fact the ``values`` of its key's version at ``moment``; a date means its midnight.
+
+    Facts without such a version keep their row, with nulls. Versions that hold at some midnight are
+    filed under each month they cover, and the month is part of the join key. So a fact meets at
+    most 32 of them however long the history grows, and a hot key is spread over its months. The
+    versions that came and went within a day are filed by the hour; no date can fall into them.
+    """
+    last_month = history.agg(month_number(F.max("valid_from"))).scalar()
+
+    def month(time: str) -> Column:
+        return F.least(month_number(time), last_month)
+
+    def hour(time: str) -> Column:
+        return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
+
+    tick = "INTERVAL 1 MICROSECOND"
+    is_brief = F.expr(f"date(valid_from - {tick}) <=> date(valid_to - {tick})")
+    versions = history.select(key, *values, "valid_from", "valid_to")
+    timed = facts.withColumn("_at", F.col(moment).cast("timestamp_ntz"))
+    joined = _with_version(timed, versions.where(~is_brief), key, month, "_version")
+    if facts.schema[moment].dataType != DateType():
+        joined = _with_version(joined, versions.where(is_brief), key, hour, "_brief")
+        joined = joined.withColumn("_version", F.coalesce("_version", "_brief"))
+    return joined.select(*facts.columns, "_version.*")

@@ -8,16 +8,19 @@ from stockwright.operators.history import VENDOR_TERMS, as_of_join
 from stockwright.operators.relational import change_over_months
 from stockwright.sources.schemas import PAIR
 
+_PRICES = ["unit_cost", "selling_price"]
+
 
 def po_contract_as_of(purchase_orders: DataFrame, vendor_history: DataFrame) -> DataFrame:
     """Every purchase order with the vendor's terms at the start of the day it was placed."""
-    return as_of_join(purchase_orders, vendor_history, "vendor_id", "po_date").select(
+    terms = VENDOR_TERMS.columns
+    return as_of_join(purchase_orders, vendor_history, "vendor_id", "po_date", terms).select(
         "po_id",
         "vendor_id",
         "po_date",
         F.datediff("actual_arrival_date", "po_date").alias("actual_lead_time_days"),
         "valid_from",
-        *VENDOR_TERMS.columns,
+        *terms,
     )
 
 
@@ -49,7 +52,7 @@ def inventory_value_as_of(inventory: DataFrame, sku_history: DataFrame) -> DataF
     """Every distinct stock count at the cost and price in force at the start of its day."""
     counts = inventory.select("snapshot_date", *PAIR, "on_hand_units").distinct()
     cost, price = F.col("unit_cost"), F.col("selling_price")
-    return as_of_join(counts, sku_history, "sku_id", "snapshot_date").select(
+    return as_of_join(counts, sku_history, "sku_id", "snapshot_date", _PRICES).select(
         *counts.columns,
         cost,
         price,
@@ -65,9 +68,10 @@ def order_margin_as_of(orders: DataFrame, sku_history: DataFrame) -> DataFrame:
     """
     revenue = F.col("units_fulfilled") * F.col("selling_price")
     cost = F.col("units_fulfilled") * F.col("unit_cost")
+    dated = orders.where(F.col("order_at").isNotNull())
     priced = revenue.isNotNull() & cost.isNotNull()
     return (
-        as_of_join(orders.where(F.col("order_at").isNotNull()), sku_history, "sku_id", "order_at")
+        as_of_join(dated, sku_history, "sku_id", "order_at", ["category", *_PRICES])
         .groupBy(F.trunc("order_date", "month").alias("order_month"), "category")
         .agg(
             F.count("*").alias("order_count"),

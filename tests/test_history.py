@@ -1,6 +1,6 @@
 """Type-2 histories and as-of joins, against a replay of the extracts one by one."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 import hypothesis
 import pytest
@@ -15,7 +15,7 @@ from tests.support import assert_rows, frame
 
 EXTRACTS = "id string, extracted_at timestamp_ntz, name string, price int"
 PRICE = Tracking("id", ("price",))
-TIMES = [datetime(2024, 12, 31, 18) + timedelta(hours=h) for h in (0, 6, 7, 900, 9000)]
+TIMES = [datetime(2024, 12, 31, 18) + timedelta(hours=h) for h in (0, 6, 7, 7.5, 11, 900, 9000)]
 
 extract_rows = st.dictionaries(
     st.tuples(st.sampled_from("abcdef"), st.sampled_from(TIMES)),
@@ -60,9 +60,15 @@ def test_each_fact_meets_the_version_in_force(spark, rows):
         return opened[-1] if opened else [None] * 4
 
     history = build_history(frame(spark, EXTRACTS, rows), PRICE)
-    joined = as_of_join(frame(spark, "id string, at timestamp_ntz", facts), history, "id", "at")
+    timed = frame(spark, "id string, at timestamp_ntz", facts)
+    joined = as_of_join(timed, history, "id", "at", ["name", "price"])
     assert_rows(joined, [(*fact, *in_force(*fact)) for fact in facts])
 
+    dated = timed.withColumn("day", F.to_date("at"))
+    joined = as_of_join(dated, history, "id", "day", ["name", "price"]).drop("day")
+    midnights = {moment: moment and datetime.combine(moment, time()) for moment in moments}
+    assert_rows(joined, [(key, at, *in_force(key, midnights[at])) for key, at in facts])
+
 
 def test_neither_a_repeated_nor_a_failed_merge_changes_the_history(spark, awkward_dir, out_dir):
     versions = sku_pricing_history(spark, awkward_dir, out_dir).collect()
