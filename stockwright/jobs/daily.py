@@ -14,7 +14,7 @@ from stockwright.jobs.marts import CORE_MARTS, MART_TABLES
 from stockwright.jobs.runs import Run, open_job, run_steps, scheduled_time
 from stockwright.jobs.snapshots import HISTORIES, SKU_HISTORY, VENDOR_HISTORY, snapshot_master
 from stockwright.operators.alerts import with_health_signs
-from stockwright.operators.check_suites import SOURCE_CHECKS
+from stockwright.operators.check_suites import MART_CHECKS, SOURCE_CHECKS
 from stockwright.operators.checks import run_checks
 from stockwright.operators.fitting import ForecastSettings
 from stockwright.operators.forecasting import DEFAULT_TOP_N, holdout_predictions
@@ -27,6 +27,8 @@ from stockwright.sources.scratch import materialize
 from stockwright.sources.staging import stage_forecast
 from stockwright.sources.store import Store
 
+MART_REPORT = "mart_quality_report"
+
 # The results of the daily run, each named after the job that makes it alone, and their tables.
 DAILY_RESULTS = {
     **MART_TABLES,
@@ -68,15 +70,15 @@ def _refresh_forecast_marts(network: Network, store: Store, run: Run) -> None:
 
 def _refresh_decisions(network: Network, store: Store, run: Run) -> None:
     """Decisions are taken from the stored marts, so no fact table is read again."""
-    health, reorder, scorecard = (
-        store.read(MART_TABLES[mart])
-        for mart in ("inventory_health", "reorder_recommendations", "vendor_scorecard")
-    )
-    inputs, signals = network.with_optimizer_inputs(reorder), with_health_signs(reorder, health)
+    marts = {mart: store.read(table) for mart, table in MART_TABLES.items()}
+    reorder, scorecard = marts["reorder_recommendations"], marts["vendor_scorecard"]
+    inputs = network.with_optimizer_inputs(reorder)
+    signals = with_health_signs(reorder, marts["inventory_health"])
     steps = {
         decisions.REORDER_POINTS: partial(decisions.store_reorder_points, store, inputs),
         decisions.VENDOR_SCORES: partial(decisions.store_vendor_scores, store, scorecard),
         decisions.ALERTS: partial(decisions.store_alerts, store, signals, run.at),
+        MART_REPORT: lambda: store_report(store, MART_REPORT, run_checks(marts, MART_CHECKS)),
     }
     run_steps(store, run, steps)
 

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     # Extracts written by pandas hold dates as nanosecond timestamps, which need converting.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     VERIFY_SETTING: "true",
+    # Only matters for extracts whose timestamps carry a zone.
+    "spark.sql.session.timeZone": "UTC",
     # A daily run has hundreds of stages. These two let them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

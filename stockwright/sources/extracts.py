@@ -1,5 +1,6 @@
 """Readers for a folder of extracts, in which ``<table>.parquet`` is a file or a folder of files."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType, TimestampNTZType
@@ -47,11 +48,15 @@ def read_source(
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with whatever columns it has. A missing one has no rows and no columns."""
+    """Read a table with whatever columns it has. One without files has no rows and no columns."""
     path = source_path(data_dir, table)
-    if not Location(spark, path).exists():
-        return empty_frame(spark, StructType())
-    return spark.read.parquet(path)
+    try:
+        if Location(spark, path).exists():
+            return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    return empty_frame(spark, StructType())
 
 
 def _as_declared(stored: DataFrame, data_dir: str, table: str) -> DataFrame:
@@ -117,7 +122,6 @@ def stream_source(
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _verifies_all(spark) and source.names():
-        stored = read_as_stored(spark, data_dir, table).schema
-        return _as_declared(reader.schema(stored).parquet(path), data_dir, table)
+    if _verifies_all(spark) and (stored := read_as_stored(spark, data_dir, table)).columns:
+        return _as_declared(reader.schema(stored.schema).parquet(path), data_dir, table)
     return reader.schema(SCHEMAS[table]).parquet(path)

@@ -59,13 +59,14 @@ def test_missing_empty_and_incomplete_tables_are_rows_not_errors(spark, tmp_path
     folder = write_tables(tmp_path, {"dim_skus": [], "dim_vendors": [{"vendor_id": "V"}] * 2})
     sites = pd.DataFrame({"warehouse_id": ["W"], "region": "N", "capacity_units": 1, "extra": 1})
     sites.to_parquet(tmp_path / "dim_warehouses.parquet")
+    (tmp_path / "fact_shipments.parquet").mkdir()
     report = by_key(table_contract_check(spark, folder), "contract_name", "table_name")
     assert len(report) == 9
     assert report["raw", "dim_vendors"][2:] == (2, "", True)
     assert report["raw", "dim_skus"][2:] == (0, "", False)
     unnamed = "location_lat,location_lon,warehouse_name"
     assert report["raw", "dim_warehouses"][2:] == (1, unnamed, False)
-    assert not report["raw", "fact_orders"].passed
+    assert not report["raw", "fact_orders"].passed and not report["raw", "fact_shipments"].passed
     unscored = "actual_lead_time_avg,actual_lead_time_std,late_arrival_rate"
     assert report["vendor_scoring", "dim_vendors"][2:] == (2, unscored, False)
 
