@@ -19,6 +19,9 @@ ACTIVE_DAYS = 90
 HOLDOUT_DAYS = 30
 MIN_TRAINING_DAYS = 30
 
+# Up to this many SKUs are handed to the scan as a list, which is much faster than a join.
+_MAX_LISTED_SKUS = 500
+
 # Days per shuffled row while a series is assembled. One row per day is about twice as slow.
 _BLOCK_DAYS = 16
 
@@ -102,6 +105,10 @@ def _blocks(demand: DataFrame, pairs: DataFrame | None) -> DataFrame:
     ``units`` has each day's sum, or null, and ``posted`` a bit for each day with postings. Where
     the given pairs prove few enough, Spark picks them out during the scan instead of afterwards.
     """
+    if pairs is not None:
+        skus = [sku for (sku,) in pairs.select("sku_id").take(_MAX_LISTED_SKUS + 1)]
+        if len(skus) <= _MAX_LISTED_SKUS:
+            demand = demand.where(F.col("sku_id").isin(skus))
     day, slot = F.unix_date("demand_date"), F.col("slot")
     sums = ", ".join(f"sum(units_demanded) FILTER (WHERE slot = {n})" for n in range(_BLOCK_DAYS))
     blocks = (

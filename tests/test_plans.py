@@ -48,6 +48,7 @@ def test_no_cross_join_unchecked_broadcast_or_row_wise_python(
 )
 def test_results_are_the_same_without_broadcasts(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("stockwright.operators.demand._MAX_LISTED_SKUS", 2)
     with settings(spark, A_FEW_ROWS_ARE_SKEW):
         result = entry_points()[name](spark, awkward_dir)
         assert_matches_sql(result, awkward_dir, sql_definitions()[name])
@@ -75,6 +76,7 @@ def test_top_series_are_picked_out_before_the_shuffle(spark, awkward_dir, plan_o
     plan = plan_of(active_series(network.demand, network.skus, top_n=5))
     from_join_to_scan = re.search("BroadcastHashJoin LeftSemi(.*?)Scan parquet", plan, re.DOTALL)
     assert "Exchange" not in from_join_to_scan[1]
+    assert re.search(r"PushedFilters: .*In\(sku_id", plan)
 
 
 def test_otif_reads_two_columns_of_the_orders(spark, awkward_dir, plan_of):
