@@ -57,9 +57,15 @@ class Location:
         if self.exists() or not self._system.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(f"{self.path} was written by another run in the meantime")
 
-    def new_temporary_folder(self) -> "Location":
-        """Make a uniquely named subfolder that is removed when the application exits."""
-        folder = self / f"stockwright-{uuid4().hex}"
-        self._system.mkdirs(folder._hadoop_path)
-        self._system.deleteOnExit(folder._hadoop_path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder. It goes when the application exits, if not removed before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/stockwright-{uuid4().hex}")
+        self._system.mkdirs(self._hadoop_path)
+        self._system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._system.delete(self._hadoop_path, True)
+        self._system.cancelDeleteOnExit(self._hadoop_path)

@@ -1,12 +1,19 @@
 """Intermediate results, kept on shared storage so that they survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.sources.files import Location
+from stockwright.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Computes rows now, and returns them as read back from shared storage.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,9 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new folder on shared storage that lasts as long as the application."""
-    return Location(spark, shared_folder(spark)).new_temporary_folder()
+    return TemporaryFolder(spark, shared_folder(spark))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,7 +46,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as Parquet, so later steps read only the columns they need, and Spark picks
     join strategies by the true size instead of an estimate.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark).path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession).path)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a block a :func:`materialize` for the steps that nothing needs afterwards.
+
+    A long job then takes the disk of its largest step instead of all of them: the shuffle files of
+    a step go as soon as it is written, and the tables go at the end of the block. Whatever the
+    block hands on must be written with :func:`materialize` itself.
+    """
+    folder, steps = scratch_folder(spark), count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            return _written(rows, f"{folder.path}/{next(steps)}")
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+    try:
+        yield keep
+    finally:
+        folder.remove()
