@@ -9,7 +9,9 @@ Exact repeats are folded first, and travel as hashes, so a line on every page co
 any other. No pairs are emitted: a task reports only the lines that have an earlier partner.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,11 @@ TILE_CHARS = 2_000_000
 _LEAST_LINE_WEIGHT = 1000
 
 
+def _is_short(line: Column, min_chars: int) -> Column:
+    """Characters take time to count, and most lines have too many bytes to be short."""
+    return (F.octet_length(line) < 4 * min_chars) & (F.length(line) < min_chars)
+
+
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """Every line that is long enough to count, with its ``position`` and a 128-bit hash."""
     numbered = docs.select(document_key().alias("key"), "text").select(
@@ -47,7 +54,7 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
         F.xxhash64(F.lit(1), "line").alias("second_hash"),
         F.length("line").alias("length"),
         "line",
-    ).where(F.col("length") >= min_chars)
+    ).where(~_is_short(F.col("line"), min_chars))
 
 
 def _index_key(length_class: Column, segment: int, shift: int, max_edits: int) -> Column:
@@ -59,7 +66,8 @@ def _index_key(length_class: Column, segment: int, shift: int, max_edits: int) -
     start = width * segment
     if 2 * segment > max_edits:
         start = F.col("length") - width * (max_edits + 1 - segment)
-    return F.xxhash64(length_class, F.lit(segment), F.substring("line", start + shift + 1, width))
+    substring = F.substring("utf32", 4 * (start + shift) + 1, 4 * width)
+    return F.xxhash64(length_class, F.lit(segment), substring)
 
 
 def _keys(max_edits: int) -> Column:
@@ -85,8 +93,10 @@ def _keys(max_edits: int) -> Column:
 def _distinct_lines(lines: DataFrame, max_edits: int, min_chars_for_edits: int) -> DataFrame:
     """One row per different line, without its text: an id, its first ``position`` and its keys."""
     keys = F.when(F.col("length") >= min_chars_for_edits, _keys(max_edits))
+    # With four bytes to every character, a substring is found without walking up to it.
     return (
-        lines.withColumn("keys", keys)
+        lines.withColumn("utf32", F.encode("line", "UTF-32"))
+        .withColumn("keys", keys)
         .groupBy("line_hash", "second_hash", "length", "keys")
         .agg(F.min("position").alias("position"))
         .drop("second_hash")
@@ -108,7 +118,7 @@ def _meetings(distinct: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
     return entries.join(buckets, "bucket")
 
 
-def _later_similar(lines: list[str], max_edits: int) -> Iterator[int]:
+def _later_similar(lines: Sequence[str], max_edits: int) -> Iterator[int]:
     """The indexes of the lines that are within ``max_edits`` of a different one before them."""
     lengths = np.array([len(line) for line in lines])
     sketches = np.array([sketch(line) for line in lines], np.uint64)
@@ -129,18 +139,26 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame, max_edits: int, keep: K
     texts = narrowed_to(lines, wanted.select("line_hash")).join(wanted, "position")
     texts = keep(texts.select("line_id", "position", "line").distinct())
 
-    def verify(members: pa.Table) -> pa.Table:
-        members = members.sort_by("position")
-        later = _later_similar(members["line"].to_pylist(), max_edits)
-        return members.select(["line_id"]).take(pa.array(later, pa.int64()))
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        found = []
+        for _, members in groupby(rows, itemgetter(0)):
+            _, line_ids, in_order = zip(*members)
+            found += (line_ids[index] for index in _later_similar(in_order, max_edits))
+        yield pa.record_batch({"line_id": pa.array(found, pa.int64())})
 
-    own_tile, every_tile = F.pmod(F.xxhash64("line_id"), "tiles") + 1, F.sequence(F.lit(1), "tiles")
-    cells = (
+    own_tile = F.pmod(F.xxhash64("line_id"), "tiles") + 1
+    cell = F.xxhash64("bucket", F.least(own_tile, "tile"), F.greatest(own_tile, "tile"))
+    return (
         texts.join(meetings, "line_id")
-        .withColumn("tile", F.explode(every_tile))
-        .withColumns({"low": F.least(own_tile, "tile"), "high": F.greatest(own_tile, "tile")})
+        .withColumn("tile", F.explode(F.sequence(F.lit(1), "tiles")))
+        .select(cell.alias("cell"), "line_id", "line", "position")
+        .repartition("cell")
+        .sortWithinPartitions("cell", "position")
+        .drop("position")
+        .mapInArrow(verify, "line_id long")
+        .distinct()
     )
-    return cells.groupBy("bucket", "low", "high").applyInArrow(verify, "line_id long").distinct()
 
 
 def dedup_lines(
@@ -180,7 +198,7 @@ def dedup_lines(
     split = spare_name(judged, "lines")
     unique = F.coalesce(F.col(verdict)["unique"], F.array())
     short = F.array_compact(
-        F.transform(split, lambda line, number: F.when(F.length(line) < min_chars, number))
+        F.transform(split, lambda line, number: F.when(_is_short(line, min_chars), number))
     )
     staying = F.transform(
         F.sort_array(F.concat(unique, short)), lambda number: F.get(split, number)
