@@ -12,14 +12,11 @@ from statistics import NormalDist
 import numpy as np
 
 CHANGEPOINTS = 25
-CHANGEPOINT_RANGE = 0.8
 WEEKLY_HARMONICS = 3
 YEARLY_HARMONICS = 10
 EFFECT_NAMES = ("weekly", "yearly", "holiday")
 
-# The trend's priors refer to the series' peak and to its length, but to at least this many days:
-# a few weeks of history are weak evidence of a steep trend.
-MIN_TREND_DAYS = 730
+# The trend's priors refer to the series' peak and to its own length.
 OFFSET_PRIOR = 5.0
 SLOPE_PRIOR = 0.5
 
@@ -30,9 +27,6 @@ EFFECT_PRIOR = 0.3
 # Days further off than this many mean errors, such as bulk orders, pull on the fit no harder.
 OUTLIER_LIMIT = 3.0
 
-# The band is calibrated on the errors of this many of the latest training days.
-CALIBRATION_DAYS = 182
-
 # Least-squares steps per fit, and those before which a multiplicative model is linearised anew.
 STEPS = 8
 LINEARISE_BEFORE = (1, 4)
@@ -40,14 +34,21 @@ LINEARISE_BEFORE = (1, 4)
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How readily the trend bends, and the share of days that the band should cover."""
+    """How readily the trend bends, and the share of days that the band should cover.
+
+    The trend can bend only in the first ``changepoint_range`` of a series, so that a forecast does
+    not follow the accidents of its last days.
+    """
 
     changepoint_prior_scale: float = 0.05
     interval_width: float = 0.8
+    changepoint_range: float = 0.8
 
     def __post_init__(self) -> None:
         if self.changepoint_prior_scale <= 0 or not 0 < self.interval_width < 1:
             raise ValueError(f"needs a positive prior scale and a width between 0 and 1: {self}")
+        if not 0 < self.changepoint_range <= 1:
+            raise ValueError(f"the changepoint range must be a share above 0: {self}")
 
 
 @dataclass(frozen=True)
@@ -75,19 +76,18 @@ def fit_series(
 ) -> dict[str, np.ndarray]:
     """Fit each row of ``history`` and give its model's values for every day of ``effects``.
 
-    A series that starts later than others begins with NaN. ``trend``, ``weekly``, ``yearly`` and
-    ``holiday`` are in units and add up to ``yhat``. ``slope_change`` is how much the trend's daily
-    growth changes on a day.
+    ``trend``, ``weekly``, ``yearly`` and ``holiday`` are in units and add up to ``yhat``.
+    ``slope_change`` is how much the trend's daily growth changes on a day.
     """
     known = history.shape[1]
-    day, span = np.arange(effects.values.shape[1]), max(known, MIN_TREND_DAYS)
-    knots = np.linspace(0, CHANGEPOINT_RANGE * known, CHANGEPOINTS + 1).astype(int)[:, None]
-    ramps = np.vstack([np.ones(len(day)), np.maximum(day - knots, 0) / span])
-    mean = np.nanmean(np.abs(history), axis=1, keepdims=True)
+    day, last_knot = np.arange(effects.values.shape[1]), settings.changepoint_range * known
+    knots = np.linspace(0, last_knot, CHANGEPOINTS + 1).astype(int)[:, None]
+    ramps = np.vstack([np.ones(len(day)), np.maximum(day - knots, 0) / known])
+    mean = np.abs(history).mean(axis=1, keepdims=True)
 
     scaled = history / np.where(mean > 0, mean, 1)
     line, weights = _posterior_mode(scaled, ramps[:, :known], effects, multiplicative, settings)
-    trend, bends = mean * _times(line, ramps), mean * line[:, 2:] / span
+    trend, bends = mean * _times(line, ramps), mean * line[:, 2:] / known
     level = trend if multiplicative else mean
     parts = {n: level * _times(weights * (effects.name == n), effects.values) for n in EFFECT_NAMES}
     yhat = trend + sum(parts.values())
@@ -102,7 +102,7 @@ def fit_series(
 
 
 def _posterior_mode(
-    history: np.ndarray,
+    y: np.ndarray,
     ramps: np.ndarray,
     effects: Effects,
     multiplicative: bool,
@@ -115,15 +115,14 @@ def _posterior_mode(
     product ``trend * (1 + effects)`` starts from the additive fit and is refined by Gauss-Newton.
     Either way the fit is ``trend * trend_gain + effects * effect_gain``, linear within a step.
     """
-    seen, y = np.isfinite(history).astype(float), np.nan_to_num(history)
     calendar, split = effects.values[:, : y.shape[1]], len(ramps)
-    count, peak = seen.sum(axis=1, keepdims=True), np.abs(y).max(axis=1, keepdims=True, initial=1)
+    peak = np.abs(y).max(axis=1, keepdims=True, initial=1)
     scale = settings.changepoint_prior_scale
     trend_prior = peak * [OFFSET_PRIOR, SLOPE_PRIOR, *[scale] * CHANGEPOINTS]
     variance = np.hstack([trend_prior, np.ones_like(peak) * effects.prior]) ** 2
 
     def mean(values: np.ndarray) -> np.ndarray:
-        return values.sum(axis=1, keepdims=True) / count
+        return values.mean(axis=1, keepdims=True)
 
     def damped(errors: np.ndarray) -> np.ndarray:
         limit = OUTLIER_LIMIT * mean(np.abs(errors))
@@ -133,13 +132,13 @@ def _posterior_mode(
         designs = (np.vstack([ramps * a, calendar * b]) for a, b in zip(trend_gain, effect_gain))
         return np.array([design @ design.T for design in designs])
 
-    _, distinct, same_start = np.unique(count[:, 0], return_index=True, return_inverse=True)
-    gram, trend_gain, effect_gain = products(seen[distinct], seen[distinct])[same_start], seen, seen
+    trend_gain = effect_gain = np.ones_like(y)
+    gram = products(trend_gain[:1], effect_gain[:1]).repeat(len(y), axis=0)
     solution, trend, swing = np.zeros_like(variance), 0.0, 0.0
-    target, errors, noise = y, y, 0.01 * mean(seen * (y - mean(y)) ** 2)
+    target, errors, noise = y, y, 0.01 * mean((y - mean(y)) ** 2)
     for step in range(STEPS):
         if multiplicative and step in LINEARISE_BEFORE:
-            trend_gain, effect_gain = seen * (1 + swing), seen * trend
+            trend_gain, effect_gain = 1 + swing, trend
             gram, target = products(trend_gain, effect_gain), y + effect_gain * swing
             errors = damped(y - trend * trend_gain)
         pull = [_times(errors * trend_gain, ramps.T), _times(errors * effect_gain, calendar.T)]
@@ -170,16 +169,14 @@ def _band(
 ) -> tuple[np.ndarray, np.ndarray]:
     """How far the band reaches below and above ``yhat``.
 
-    Noise is taken from the quantiles of recent errors, scaled to the day's level, since demand is
+    Noise is taken from the quantiles of all errors, scaled to the day's level, since demand is
     skewed and busy days vary more. Beyond the history, the trend may go on bending as it has.
     """
     known = history.shape[1]
     size = np.abs(yhat) + (0.5 * mean + 1e-12)
-    errors = np.sort(((history - yhat[:, :known]) / size[:, :known])[:, -CALIBRATION_DAYS:])
-    count = np.isfinite(errors).sum(axis=1, keepdims=True)
-    outside = np.maximum(((count + 1) * (1 - width) / 2).astype(int), 1)
-    low = np.minimum(np.take_along_axis(errors, outside - 1, axis=1), 0)
-    high = np.maximum(np.take_along_axis(errors, count - outside, axis=1), 0)
+    errors = np.sort((history - yhat[:, :known]) / size[:, :known])
+    outside = max(int((known + 1) * (1 - width) / 2), 1)
+    low, high = np.minimum(errors[:, [outside - 1]], 0), np.maximum(errors[:, [-outside]], 0)
     ahead = np.maximum(np.arange(yhat.shape[1]) - (known - 1.0), 0)
     bending = (bends * bends).sum(axis=1, keepdims=True) / (3 * known)
     drift = NormalDist().inv_cdf((1 + width) / 2) ** 2 * bending * ahead**3

@@ -139,16 +139,20 @@ def recent_history(demand: DataFrame, pairs: DataFrame | None = None, days: int
     )
 
 
-def posted_series(demand: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def posted_series(
+    demand: DataFrame, pairs: DataFrame | None = None, dealt_by: Sequence[str] = PAIR
+) -> DataFrame:
     """One row per pair, or per given pair, with its demand as a gap-free array.
 
-    ``units`` has a value for each day from the pair's ``first_date`` through its ``last_date``, so
-    the calendar bounds its length.
+    ``units`` has a value for each of the ``days`` from the pair's ``first_date`` through its
+    ``last_date``, so the calendar bounds its length. A later join on the columns ``dealt_by`` does
+    not move the arrays again.
     """
     zero_filled = ", ".join(f"coalesce(units[{slot}], 0)" for slot in range(_BLOCK_DAYS))
     gathered = (
         _blocks(demand, pairs)
         .withColumn("units", F.expr(f"array({zero_filled})"))
+        .repartition(*dealt_by)
         .groupBy(PAIR)
         .agg(
             F.min("first_date").alias("first_date"),
@@ -160,21 +164,24 @@ def posted_series(demand: DataFrame, pairs: DataFrame | None = None) -> DataFram
     silence = F.array_repeat(F.lit(0).cast("bigint"), _BLOCK_DAYS)
     filled = F.transform("blocks", lambda block: F.coalesce(F.col("by_block")[block], silence))
     lead_in = F.unix_date("first_date") - F.col("blocks")[0]
-    units = F.slice(F.flatten(filled), lead_in + 1, F.datediff("last_date", "first_date") + 1)
-    return gathered.select(*PAIR, "first_date", "last_date", units.alias("units"))
+    days = F.datediff("last_date", "first_date") + 1
+    units = F.slice(F.flatten(filled), lead_in + 1, days).alias("units")
+    return gathered.select(*PAIR, "first_date", "last_date", days.alias("days"), units)
 
 
-def daily_series(demand: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def daily_series(
+    demand: DataFrame, pairs: DataFrame | None = None, dealt_by: Sequence[str] = PAIR
+) -> DataFrame:
     """The :func:`posted_series`, continued with zeros through the whole table's latest date.
 
     ``days`` is the length of ``units``, and ``idle_days`` the number of zeros added.
     """
     idle_days = F.datediff(latest_date(demand, "demand_date"), "last_date")
     silence = F.array_repeat(F.lit(0).cast("bigint"), idle_days)
-    return posted_series(demand, pairs).select(
+    return posted_series(demand, pairs, dealt_by).select(
         *PAIR,
         "first_date",
-        (F.datediff("last_date", "first_date") + 1 + idle_days).alias("days"),
+        (F.col("days") + idle_days).alias("days"),
         idle_days.alias("idle_days"),
         F.concat("units", silence).alias("units"),
     )

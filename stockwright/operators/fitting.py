@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,8 @@ HORIZON_DAYS = 30
 # Yearly terms need a full year to learn from.
 YEARLY_TRAINING_DAYS = 365
 
-# Series that agree in these columns have the same regressors and are fitted as one matrix. Their
-# training days are padded to a multiple of four weeks, so that few layouts occur.
-_LAYOUT = ("last_day", "padded_days", "is_seasonal", "yearly_seasonality")
-_PADDING = 28
+# Series that agree in these columns have the same regressors and are fitted as one matrix.
+_LAYOUT = ("first_day", "days", "is_seasonal", "yearly_seasonality")
 _SERIES_PER_FIT = 64
 
 
@@ -55,29 +54,24 @@ def has_yearly_terms(settings: ForecastSettings) -> Column:
     return F.col("is_seasonal") & (F.col("days") >= settings.holdout_days + YEARLY_TRAINING_DAYS)
 
 
-def _right_aligned(units: pa.ListArray, width: int) -> np.ndarray:
-    """A matrix with one series per row, ending in the last column and preceded by NaN."""
-    matrix = np.full((len(units), width), np.nan)
-    first = width - units.value_lengths().to_numpy()
-    matrix[np.arange(width) >= first[:, None]] = units.flatten().to_numpy()
-    return matrix
-
-
 def _fit_alike(series: pa.RecordBatch, settings: ForecastSettings) -> dict[str, np.ndarray]:
     """The models' daily values for series that agree in the :data:`_LAYOUT` columns."""
-    last_day, known, multiplicative, yearly = (series[name][0].as_py() for name in _LAYOUT)
-    width = known + settings.holdout_days
-    first, stop = last_day - width + 1, last_day + settings.horizon_days + 1
+    first, days, multiplicative, yearly = (series[name][0].as_py() for name in _LAYOUT)
+    stop = first + days + settings.horizon_days
     holidays = holiday_days(settings.holidays, first, stop)
     effects = calendar_effects(np.arange(first, stop), holidays, yearly)
-    history = _right_aligned(series["units"], width)[:, :known]
+    units = series["units"].flatten().to_numpy().reshape(-1, days)
+    history = units[:, : days - settings.holdout_days].astype(float)
     return fit_series(history, effects, multiplicative, settings.model)
 
 
 def _with_fits(
     series: pa.RecordBatch, settings: ForecastSettings, outputs: Sequence[str]
 ) -> pa.RecordBatch:
-    """Append an array per output, which is empty for a series that is too short or fails."""
+    """Append an array per output, which is empty for a series that is too short or fails.
+
+    Only the last ``past_days`` of the history itself are sent back.
+    """
     kept_days = series["kept_days"].to_numpy()[:, None]
     values = dict.fromkeys(outputs, np.empty((len(series), 0)))
     try:
@@ -92,13 +86,18 @@ def _with_fits(
     offsets = pa.array([0, *wanted.sum(axis=1).cumsum()], pa.int32())
     for name in outputs:
         series = series.append_column(name, pa.ListArray.from_arrays(offsets, values[name][wanted]))
-    return series
+    forgotten = max(series["days"][0].as_py() - series["past_days"][0].as_py(), 0)
+    units = pc.list_slice(series["units"], forgotten)
+    return series.set_column(series.schema.get_field_index("units"), "units", units)
 
 
 def with_model_values(
     series: DataFrame, settings: ForecastSettings, outputs: Sequence[str], past_days: Column
 ) -> DataFrame:
-    """Add an array per output, for the last ``past_days`` and the horizon; empty if not fitted."""
+    """Add an array per output, for the last ``past_days`` and the horizon; empty if not fitted.
+
+    ``units`` is cut down to those past days, whose number may depend only on the series' length.
+    """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,8 +113,8 @@ def with_model_values(
     prepared = series.withColumns(
         {
             "yearly_seasonality": has_yearly_terms(settings),
-            "last_day": F.unix_date("first_date") + F.col("days") - 1,
-            "padded_days": F.when(long_enough, F.ceil(training_days / _PADDING) * _PADDING),
+            "first_day": F.unix_date("first_date"),
+            "past_days": past_days,
             "kept_days": F.when(long_enough, past_days + settings.horizon_days).otherwise(0),
         }
     )

@@ -5,6 +5,7 @@ and Spark unpacks and scores the predictions.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +14,15 @@ from pyspark.sql import functions as F
 from stockwright.functions.accuracy import bias, mape, wape
 from stockwright.functions.arithmetic import array_total, holds, or_else
 from stockwright.functions.calendar import wall_clock
-from stockwright.functions.demand_model import EFFECT_NAMES
+from stockwright.functions.demand_model import CHANGEPOINTS, EFFECT_NAMES
 from stockwright.operators.accuracy import MAPE_LIMIT, WATCH_DAYS
-from stockwright.operators.demand import ACTIVE_DAYS, MIN_TRAINING_DAYS, daily_series, top_series
+from stockwright.operators.demand import (
+    ACTIVE_DAYS,
+    MIN_TRAINING_DAYS,
+    daily_series,
+    posted_series,
+    top_series,
+)
 from stockwright.operators.fitting import ForecastSettings, with_model_values
 from stockwright.sources.schemas import PAIR
 from stockwright.sources.scratch import materialize
@@ -40,7 +47,7 @@ def _with_product(series: DataFrame, skus: DataFrame) -> DataFrame:
 def active_series(demand: DataFrame, skus: DataFrame, top_n: int | None) -> DataFrame:
     """The series to forecast: all with recent postings, or the ``top_n`` largest of them."""
     chosen = None if top_n is None else materialize(top_series(demand, top_n))
-    series = daily_series(demand, chosen).where(F.col("idle_days") <= ACTIVE_DAYS)
+    series = daily_series(demand, chosen, ["sku_id"]).where(F.col("idle_days") <= ACTIVE_DAYS)
     return _with_product(series, skus)
 
 
@@ -154,8 +161,14 @@ def degrading_models(
 def _modelled(
     demand: DataFrame, skus: DataFrame, settings: ForecastSettings, outputs: Sequence[str]
 ) -> DataFrame:
-    """Every pair's series with its ``mean`` and its model's values for all days."""
-    series = _with_product(daily_series(demand), skus)
+    """Every pair's series with its ``mean`` and its model's values for all days.
+
+    This describes the past. So a series ends with its last posting, lest the silence after it pass
+    for a trend, and the changepoints are spread over all of it, so that recent turns show too.
+    """
+    series = _with_product(posted_series(demand, dealt_by=["sku_id"]), skus)
+    evenly = replace(settings.model, changepoint_range=CHANGEPOINTS / (CHANGEPOINTS + 1))
+    settings = replace(settings, model=evenly)
     modelled = with_model_values(series, settings, outputs, past_days=F.col("days"))
     return modelled.withColumn("mean", array_total("units") / F.col("days"))
 
@@ -170,11 +183,13 @@ def decompose_demand(demand: DataFrame, skus: DataFrame, settings: ForecastSetti
     ``trend``, ``weekly``, ``yearly`` and ``holiday`` are in units and add up to ``yhat``, and with
     ``residual`` to the demand ``y``. ``slope_change`` is the change of the trend's daily growth on
     that day, and ``is_changepoint`` marks the material ones. ``segment`` is ``train``, ``holdout``
-    or ``forecast``; a series that is ``too_short`` for a model gets its mean as a flat trend.
+    or ``forecast``. A series that is ``too_short`` for a model, or whose fit ``failed``, gets its
+    mean as a flat trend.
     """
     offset, days = F.col("offset"), F.col("days")
     segment = (
-        F.when(~F.col("has_model"), "too_short")
+        F.when(days < settings.holdout_days + MIN_TRAINING_DAYS, "too_short")
+        .when(~F.col("has_model"), "failed")
         .when(offset < days - settings.holdout_days, "train")
         .when(offset < days, "holdout")
         .otherwise("forecast")
@@ -210,7 +225,7 @@ def demand_shifts(demand: DataFrame, skus: DataFrame, settings: ForecastSettings
     """One row per material turn of a pair's trend, dated where it bends the most.
 
     A model spreads one turn over neighbouring changepoints, so successive bends in the same
-    direction are added up. Turns in the last fifth of a series' history cannot be seen yet.
+    direction are added up. A product that is discontinued has no turn for that.
     """
     timeline, direction = Window.partitionBy(PAIR).orderBy("offset"), F.signum("bend")
     bends = F.posexplode("slope_change").alias("offset", "bend")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright.functions.demand_model import ModelSettings, calendar_effects, fit_series
 from stockwright.jobs import forecasts
 from stockwright.jobs.runs import Run
 from stockwright.operators import fitting, forecasting
@@ -199,17 +200,36 @@ def test_run_without_any_forecast_fails_and_keeps_the_old_one(spark, tmp_path, o
 
 
 def test_a_failing_series_does_not_take_its_neighbours_along(monkeypatch):
-    def fit_series(history, effects, *_):
+    def fit_or_fail(history, effects, *_):
         if (history == 2).any():
             raise np.linalg.LinAlgError
         level = np.where(history[:, -1:] == 3, np.inf, history[:, -1:])
         return {"yhat": level * np.ones(effects.values.shape[1])}
 
-    monkeypatch.setattr(fitting, "fit_series", fit_series)
-    layout = dict(zip(fitting._LAYOUT, [20000, 56, False, False]), kept_days=2)
+    monkeypatch.setattr(fitting, "fit_series", fit_or_fail)
+    layout = dict(zip(fitting._LAYOUT, [20000, 70, False, False]), kept_days=2, past_days=1)
     series = pa.RecordBatch.from_pylist([layout | {"units": [n] * 70} for n in (1, 2, 3, 4)])
     fitted = fitting._with_fits(series, ForecastSettings(), ["yhat"])
     assert fitted["yhat"].to_pylist() == [[1, 1], [], [], [4, 4]]
+    assert fitted["units"].to_pylist() == [[1], [2], [3], [4]]
+
+
+@pytest.mark.parametrize("days", [56, 112])
+def test_young_series_keep_their_slope(days):
+    truth = 50 + 0.5 * np.arange(days)
+    history = truth * np.random.default_rng(days).normal(1, 0.3, (100, days))
+    effects = calendar_effects(np.arange(days + 30), [], yearly=False)
+    trend = fit_series(history, effects, False, ModelSettings())["trend"]
+    assert (trend[:, -1] - trend[:, -2]).mean() == pytest.approx(0.5, rel=0.2)
+
+
+def test_band_rests_on_all_training_days():
+    history = np.full((1, 700), 100.0)
+    history[0, :400] += np.random.default_rng(0).normal(0, 20, 400)
+    fitted = fit_series(
+        history, calendar_effects(np.arange(701), [], False), False, ModelSettings()
+    )
+    assert fitted["yhat_upper"][0, -1] - fitted["yhat_lower"][0, -1] > 30
 
 
 def test_yearly_terms_win_the_seasonality_experiment(spark, planted_dir, out_dir):
@@ -294,6 +314,18 @@ def test_decomposition_recovers_the_planted_parts(parts):
 
 def test_a_planted_turn_is_reported_once_and_steady_series_have_none(spark, planted_dir):
     shifts = demand_planning.demand_shifts(spark, planted_dir)
-    (shift,) = shifts.where("sku_id NOT LIKE 'idle%'").collect()
+    (shift,) = shifts.collect()
     assert shift.sku_id == "bent" and abs(shift.shift_date - day(400)).days < 25
     assert shift.slope_change == pytest.approx(1, abs=0.1)
+
+
+def test_recent_turns_are_found_and_a_discontinued_product_has_none(spark, tmp_path):
+    turns = (400, 620, 670)
+    postings = [(day(t), str(at), "W", 100 + max(t - at, 0)) for at in turns for t in range(DAYS)]
+    postings += [(day(t), "discontinued", "W", 100) for t in range(400)]
+    folder = write_tables(tmp_path, {"fact_demand_daily": postings, "dim_skus": []})
+    shifts = demand_planning.demand_shifts(spark, folder).orderBy("sku_id").collect()
+    assert [shift.sku_id for shift in shifts] == list(map(str, turns))
+    for shift, at in zip(shifts, turns):
+        assert abs(shift.shift_date - day(at)).days < 25
+        assert shift.slope_change == pytest.approx(1, rel=0.2)
