@@ -56,7 +56,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
         command.add_argument(
             f"--{name.replace('_', '-')}",
             required=parameter.default is parameter.empty,
-            default=date.today() if name == "as_of" else parameter.default,
+            default=parameter.default,
             **_OPTIONS[name],
         )
     command.add_argument("--show", type=int, default=50, help="how many result rows to print")

@@ -12,7 +12,7 @@ from stockwright.jobs.snapshots import HISTORIES, snapshot_master
 from stockwright.operators.check_suites import MART_CHECKS, SOURCE_CHECKS, STAGING_CHECKS
 from stockwright.operators.checks import run_checks
 from stockwright.operators.relational import labelled, row_counts, stack
-from stockwright.plans.network import DEFAULT_AS_OF, Network
+from stockwright.plans.network import Network
 from stockwright.session import in_parallel
 from stockwright.sources.extracts import read_optional_source
 from stockwright.sources.schemas import ERP_TABLES
@@ -48,7 +48,7 @@ def build_core_marts(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     run_at: datetime | None = None,
 ) -> DataFrame:
     """Stage and check the ERP tables, snapshot the masters and publish the four core marts.
@@ -56,7 +56,7 @@ def build_core_marts(
     Failed checks are stored and reported but stop nothing. Returns each relation's row count.
     """
     network, store = open_job(spark, data_dir, out_dir, as_of)
-    run_at = run_at or scheduled_time(as_of)
+    run_at = run_at or scheduled_time(network.as_of)
     raw = open_tables(network, ERP_TABLES)
     views = register_staging_views(network)
 
@@ -84,13 +84,13 @@ def build_core_marts(
 
 
 def _take_in_forecast(network: Network, store: Store, forecast_dir: str) -> DataFrame:
-    issued = read_optional_source(network.spark, forecast_dir, "planner_forecasts", verify=True)
+    issued = read_optional_source(network.spark, forecast_dir, "planner_forecasts")
     forecast = stage_forecast(issued)
     forecast.createOrReplaceTempView("stg_demand_forecast")
     staged = {"stg_demand_forecast": forecast}
     marts = {
         MART_TABLES["forecast_accuracy"]: network.forecast_accuracy(forecast),
-        MART_TABLES["reorder_recommendations"]: network.reorder_recommendations(forecast),
+        MART_TABLES["reorder_recommendations"]: network.reorder_recommendations(issued),
     }
     report = run_checks(staged, STAGING_CHECKS)
     *stored, _ = in_parallel(
@@ -104,7 +104,7 @@ def _take_in_forecast(network: Network, store: Store, forecast_dir: str) -> Data
 
 
 def rebuild_forecast_marts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date | None = None
 ) -> DataFrame:
     """Check the forecast file and replace the two marts that depend on it, and no others.
 
@@ -115,7 +115,7 @@ def rebuild_forecast_marts(
 
 
 def build_forecast_marts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date | None = None
 ) -> DataFrame:
     """Set up the two forecast marts in a new place: first without the forecast file, then with it.
 

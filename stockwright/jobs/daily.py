@@ -20,7 +20,7 @@ from stockwright.operators.fitting import ForecastSettings
 from stockwright.operators.forecasting import DEFAULT_TOP_N, holdout_predictions
 from stockwright.operators.relational import row_counts, side_by_side
 from stockwright.operators.vendors import best_and_worst_vendor
-from stockwright.plans.network import DEFAULT_AS_OF, Network
+from stockwright.plans.network import Network
 from stockwright.session import in_parallel
 from stockwright.sources.schemas import ERP_TABLES
 from stockwright.sources.scratch import materialize
@@ -61,7 +61,7 @@ def _refresh_forecast_marts(network: Network, store: Store, run: Run) -> None:
         store.publish(MART_TABLES["forecast_accuracy"], network.forecast_accuracy(forecast))
 
     def recommendations() -> None:
-        mart = network.reorder_recommendations(stage_forecast(store.read(FORECAST)))
+        mart = network.reorder_recommendations(store.read(FORECAST))
         store.publish(MART_TABLES["reorder_recommendations"], mart)
 
     steps = {"forecast_accuracy": accuracy, "reorder_recommendations": recommendations}
@@ -88,7 +88,7 @@ def daily_refresh(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     run_at: datetime | None = None,
     top_n: int | None = DEFAULT_TOP_N,
     external_run_id: str | None = None,
@@ -100,8 +100,8 @@ def daily_refresh(
     later ``run_at`` to rebuild from corrected inputs. Returns each result's row count.
     """
     network, store = open_job(spark, data_dir, out_dir, as_of, reuse=True)
-    run_at = run_at or scheduled_time(as_of)
-    run = Run.repeatable(run_at, data_dir, as_of, top_n, external_id=external_run_id)
+    run_at = run_at or scheduled_time(network.as_of)
+    run = Run.repeatable(run_at, data_dir, network.as_of, top_n, external_id=external_run_id)
     forecast = partial(store_forecast, network, store, ForecastSettings(top_n), run)
 
     _refresh_core(network, store, run)
@@ -116,13 +116,13 @@ def run_analysis(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     run_at: datetime | None = None,
     top_n: int | None = DEFAULT_TOP_N,
 ) -> DataFrame:
     """Store the forecast, reorder points, vendor scores and alerts, and sum them up in one row."""
     network, store = open_job(spark, data_dir, out_dir, as_of)
-    run = Run(run_at or scheduled_time(as_of))
+    run = Run(run_at or scheduled_time(network.as_of))
 
     def decide_on_stock() -> list[DataFrame]:
         signals = materialize(network.signals)

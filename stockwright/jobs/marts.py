@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.jobs.runs import open_job
-from stockwright.plans.network import DEFAULT_AS_OF, Network
+from stockwright.plans.network import Network
 
 # The table that each mart is stored as.
 MART_TABLES = {
@@ -27,7 +27,7 @@ CORE_MARTS = {
 
 
 def inventory_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date | None = None
 ) -> DataFrame:
     """Store each pair's stock, days of supply, stockout risk, slow-moving flag and value."""
     network, store = open_job(spark, data_dir, out_dir, as_of)
@@ -62,9 +62,9 @@ def forecast_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def reorder_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date | None = None
 ) -> DataFrame:
     """Store each stocked pair's baseline safety stock, reorder point and reorder flag."""
     network, store = open_job(spark, data_dir, out_dir, as_of)
-    recommendations = network.reorder_recommendations(network.forecast)
+    recommendations = network.reorder_recommendations(network.raw("planner_forecasts"))
     return store.publish(MART_TABLES["reorder_recommendations"], recommendations)

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from stockwright.plans.network import DEFAULT_AS_OF, Network
+from stockwright.plans.network import Network
 from stockwright.session import in_parallel
 from stockwright.sources.store import Store
 
@@ -48,12 +48,12 @@ def open_job(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     *,
     reuse: bool = False,
 ) -> tuple[Network, Store]:
     """A job's inputs, whose schemas are verified before anything is replaced, and its outputs."""
-    return Network(spark, data_dir, as_of, verify=True, reuse=reuse), Store(spark, out_dir)
+    return Network(spark, data_dir, as_of, reuse=reuse), Store(spark, out_dir)
 
 
 def run_steps(store: Store, run: Run, steps: Mapping[str, Callable[[], object]]) -> None:

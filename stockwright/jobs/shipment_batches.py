@@ -64,6 +64,6 @@ def merge_shipments(
 ) -> DataFrame:
     """Apply the ``fact_shipments`` of ``batch_dir`` to the stored shipments and OTIF mart."""
     network, store = open_job(spark, data_dir, out_dir)
-    batch = read_source(spark, batch_dir, "fact_shipments", verify=True)
+    batch = read_source(spark, batch_dir, "fact_shipments")
     apply_shipment_batch(network, store, batch, batch_number)
     return read_incremental_otif(store)

@@ -78,10 +78,16 @@ def weekly_swing(demand: DataFrame, skus: DataFrame) -> DataFrame:
 
 
 def holiday_lift(
-    demand: DataFrame, peak_days: Collection[date], expected_above: float = 1.2
+    demand: DataFrame, peak_days: Collection[date] | None = None, expected_above: float = 1.2
 ) -> DataFrame:
-    """One row: the mean posting on the peak days relative to that on an average day."""
-    on_peak = F.when(F.col("demand_date").isin(list(peak_days)), F.col("mean"))
+    """One row: the mean posting on the peak days relative to that on an average day.
+
+    Unless they are given, the peak days are every end of a third quarter and every Black Friday.
+    """
+    day = F.col("demand_date")
+    month_day = 100 * F.month(day) + F.day(day)
+    is_peak = (month_day == 930) | month_day.between(1123, 1129) & (F.dayname(day) == "Fri")
+    on_peak = F.when(is_peak if peak_days is None else day.isin(list(peak_days)), F.col("mean"))
     return (
         demand.groupBy("demand_date")
         .agg(F.avg("units_demanded").alias("mean"))

@@ -14,8 +14,9 @@ from stockwright.functions.policy import (
 )
 from stockwright.operators.demand import with_demand
 from stockwright.operators.dimensions import FALLBACK_SERVICE_LEVEL, with_service_target
-from stockwright.operators.relational import trailing_window
+from stockwright.operators.relational import latest_date
 from stockwright.sources.schemas import PAIR
+from stockwright.sources.staging import stage_forecast
 
 # The lead time assumed without a contract, and the baseline's safety factor (about 95% service).
 FALLBACK_LEAD_TIME_DAYS = 14
@@ -48,10 +49,14 @@ def planning_lead_time() -> Column:
     return or_else("contract_lead_time_days", FALLBACK_LEAD_TIME_DAYS)
 
 
-def forecast_total(forecast: DataFrame) -> DataFrame:
-    """Each pair's forecast units over the last 30 days that the forecast table reaches."""
+def forecast_total(issued: DataFrame) -> DataFrame:
+    """Each pair's forecast units over the last 30 days that a delivered forecast table reaches.
+
+    A placeholder row has no total of its own, but its date counts towards that reach.
+    """
     return (
-        trailing_window(forecast, "forecast_date", 30)
+        stage_forecast(issued)
+        .where(F.col("forecast_date") > latest_date(issued, "forecast_date", minus_days=30))
         .groupBy(PAIR)
         .agg(total("forecast_units").alias("forecast_units_30d"))
     )
@@ -77,7 +82,7 @@ def with_reorder_signal(pairs: DataFrame) -> DataFrame:
 def reorder_recommendations(
     position: DataFrame,
     history: DataFrame,
-    forecast: DataFrame,
+    issued: DataFrame,
     products: DataFrame,
     service_levels: DataFrame,
 ) -> DataFrame:
@@ -87,7 +92,7 @@ def reorder_recommendations(
     """
     pairs = (
         with_demand(position, history)
-        .join(forecast_total(forecast), PAIR, "left")
+        .join(forecast_total(issued), PAIR, "left")
         .fillna(0, "forecast_units_30d")
         .join(products, "sku_id", "left")
     )

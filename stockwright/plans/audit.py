@@ -10,14 +10,11 @@ from stockwright.operators import checks, diagnostics, inventory
 from stockwright.operators.check_suites import CHECKED_INPUTS, MART_CHECKS, SOURCE_CHECKS
 from stockwright.operators.relational import labelled, stack
 from stockwright.operators.vendors import SCORING_INPUTS
-from stockwright.plans.network import DEFAULT_AS_OF, Network
+from stockwright.plans.network import Network
 from stockwright.session import in_parallel
 from stockwright.sources.extracts import read_as_stored
 from stockwright.sources.schemas import ERP_TABLES, PAIR, declared_columns
 
-# The end of the third quarter and Black Friday of 2024 and 2025.
-DEFAULT_PEAK_DAYS = (date(2024, 9, 30), date(2024, 11, 29), date(2025, 9, 30), date(2025, 11, 28))
-
 
 def table_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each input has rows and its required columns; a failure is a row, not an error.
@@ -68,7 +65,7 @@ def capacity_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_quality_report(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """The declared checks of the six marts, run before any of them is served."""
     network = Network(spark, data_dir, as_of, reuse=True)
@@ -78,7 +75,9 @@ def mart_quality_report(
         "vendor_scorecard": network.vendor_scorecard(),
         "warehouse_performance": network.warehouse_performance(),
         "forecast_accuracy": network.forecast_accuracy(network.forecast),
-        "reorder_recommendations": network.reorder_recommendations(network.forecast),
+        "reorder_recommendations": network.reorder_recommendations(
+            network.raw("planner_forecasts")
+        ),
     }
     return checks.run_checks(marts, MART_CHECKS).withColumnRenamed("table_name", "mart_name")
 
@@ -102,7 +101,7 @@ def weekly_swing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_lift(
-    spark: SparkSession, data_dir: str, *, peak_days: Collection[date] = DEFAULT_PEAK_DAYS
+    spark: SparkSession, data_dir: str, *, peak_days: Collection[date] | None = None
 ) -> DataFrame:
     """How much higher demand is on peak trading days than on an average day."""
     return diagnostics.holiday_lift(Network(spark, data_dir).demand, peak_days)

@@ -35,28 +35,29 @@ from stockwright.sources.extracts import (
 )
 from stockwright.sources.scratch import materialize
 
-# The business day that queries are answered for unless they are given one: the close of 2025. A
-# fixed default keeps results repeatable; the command line passes today's date.
-DEFAULT_AS_OF = date(2025, 12, 31)
+
+def business_day() -> date:
+    """The day that queries are answered for unless they are given one: today."""
+    return date.today()
 
 
 @dataclass
 class Network:
     """Staged tables, shared steps and marts. A table is opened only when something needs it.
 
-    ``as_of`` decides which purchase orders are still open. ``verify`` checks each table's stored
-    schema before reading it. ``reuse`` computes the two costly per-pair steps, latest stock and
-    recent demand, only once, which pays when several results are built from them.
+    ``as_of`` decides which purchase orders are still open, and defaults to today. ``reuse``
+    computes the two costly per-pair steps, latest stock and recent demand, only once, which pays
+    when several results are built from them.
     """
 
     spark: SparkSession
     data_dir: str
-    as_of: date = DEFAULT_AS_OF
-    verify: bool = False
+    as_of: date | None = None
     reuse: bool = False
 
     def __post_init__(self) -> None:
         tune(self.spark)
+        self.as_of = self.as_of or business_day()
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
@@ -64,7 +65,7 @@ class Network:
         if table not in self._raw:
             readers = {"planner_forecasts": read_optional_source}
             read = read_policy if table in POLICY_TABLES else readers.get(table, read_source)
-            self._raw[table] = read(self.spark, self.data_dir, table, verify=self.verify)
+            self._raw[table] = read(self.spark, self.data_dir, table)
         return self._raw[table]
 
     def _policy(self, table: str) -> DataFrame:
@@ -202,7 +203,8 @@ class Network:
     def forecast_accuracy(self, forecast: DataFrame) -> DataFrame:
         return forecast_accuracy(forecast_errors(forecast, self.demand), self.skus)
 
-    def reorder_recommendations(self, forecast: DataFrame) -> DataFrame:
+    def reorder_recommendations(self, issued: DataFrame) -> DataFrame:
+        """``issued`` is a forecast as delivered, not staged."""
         return reorder_recommendations(
-            self.position, self.demand_rates, forecast, self.products, self.service_levels
+            self.position, self.demand_rates, issued, self.products, self.service_levels
         )

@@ -8,24 +8,24 @@ from stockwright.operators import backtests, forecasting, optimizer, replenishme
 from stockwright.operators.dimensions import with_service_target
 from stockwright.operators.fitting import ForecastSettings
 from stockwright.operators.reports import Choice
-from stockwright.plans.network import DEFAULT_AS_OF, Network
+from stockwright.plans.network import Network
 
 
 def forecast_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's forecast units over the last 30 days that the issued forecast reaches."""
-    return replenishment.forecast_total(Network(spark, data_dir).forecast)
+    return replenishment.forecast_total(Network(spark, data_dir).raw("planner_forecasts"))
 
 
 def projected_shortfalls(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """The pairs that the forecast takes below their safety stock, and on which day."""
     network = Network(spark, data_dir, as_of)
-    return replenishment.projected_shortfalls(network.signals, network.forecast, as_of)
+    return replenishment.projected_shortfalls(network.signals, network.forecast, network.as_of)
 
 
 def forecast_reorder_points(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """Each stocked pair's reorder point and signal from its forecast, next to the baseline's."""
     network = Network(spark, data_dir, as_of)
@@ -63,7 +63,7 @@ def reorder_point_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replenishment_view(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """The planner's worksheet: each pair's reorder signal next to its optimised point."""
     network = Network(spark, data_dir, as_of)
@@ -72,14 +72,14 @@ def replenishment_view(
 
 
 def replenishment_kpis(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """The plan's total saving, total expected cost and number of pairs to reorder."""
     return reports.replenishment_kpis(replenishment_view(spark, data_dir, as_of=as_of))
 
 
 def top_reorder_candidates(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, classes: Choice = None
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, classes: Choice = None
 ) -> DataFrame:
     """The 50 pairs due for a reorder where the optimised point saves the most."""
     return reports.top_reorder_candidates(replenishment_view(spark, data_dir, as_of=as_of), classes)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators import exposure, inventory, point_in_time, reports
 from stockwright.operators.reports import Choice
-from stockwright.plans.network import DEFAULT_AS_OF, Network
+from stockwright.plans.network import Network
 
 
 def _located_cover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,13 +19,14 @@ def latest_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.latest_snapshot_rows(Network(spark, data_dir).inventory)
 
 
-def open_po_units(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def open_po_units(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """The units still to arrive for each pair, whether it is stocked or not."""
-    return inventory.open_po_units(Network(spark, data_dir).purchase_orders, as_of)
+    network = Network(spark, data_dir, as_of)
+    return inventory.open_po_units(network.purchase_orders, network.as_of)
 
 
 def inventory_position(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """Each stocked pair's latest stock plus its open purchase orders."""
     return Network(spark, data_dir, as_of).position
@@ -101,7 +102,7 @@ def top_slow_movers(
     return reports.top_slow_movers(_located_cover(spark, data_dir), regions, classes)
 
 
-def executive_kpis(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def executive_kpis(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """The one-row overview of stock value, service rates, stockouts and reorders."""
     network = Network(spark, data_dir, as_of)
     return reports.executive_kpis(network.signals, network.otif_lines)

@@ -7,8 +7,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from stockwright.sources.extracts import VERIFY_SETTING
-
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -17,7 +15,6 @@ MAX_CONCURRENT_ACTIONS = 8
 SESSION_SETTINGS = {
     # Extracts written by pandas hold dates as nanosecond timestamps, which need converting.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
-    VERIFY_SETTING: "true",
     # Only matters for extracts whose timestamps carry a zone.
     "spark.sql.session.timeZone": "UTC",
     # A daily run has hundreds of stages. These two let them share their compiled code.

@@ -21,30 +21,19 @@ DEFAULT_SERVICE_LEVELS = (("A", 0.98, 12.5), ("B", 0.95, 5.0), ("C", 0.90, 2.0))
 
 POLICY_TABLES = ("service_level_targets", "stockout_cost_overrides")
 
-VERIFY_SETTING = "spark.stockwright.verifyInputs"
-
 
 def source_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def _verifies_all(spark: SparkSession) -> bool:
-    return spark.conf.get(VERIFY_SETTING, "false") == "true"
-
-
-def read_source(
-    spark: SparkSession, data_dir: str, table: str, *, verify: bool = False
-) -> DataFrame:
+def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema.
 
-    Spark reads a column that the files lack as null. Jobs therefore pass ``verify``, which first
-    looks at the stored schema, stops at a missing table or column, and converts other physical
-    types, such as dates kept as timestamps. :data:`VERIFY_SETTING` turns that on for all reads.
+    Spark would read a column that the files lack as null. So this first looks at the stored schema,
+    stops at a missing table or column, and converts other physical types, such as dates kept as
+    timestamps.
     """
-    if verify or _verifies_all(spark):
-        return _as_declared(read_as_stored(spark, data_dir, table), data_dir, table)
-    rows = spark.read.schema(SCHEMAS[table]).parquet(source_path(data_dir, table))
-    return rows.selectExpr(*declared_columns(table))
+    return _as_declared(read_as_stored(spark, data_dir, table), data_dir, table)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -77,12 +66,10 @@ def _as_declared(stored: DataFrame, data_dir: str, table: str) -> DataFrame:
     return stored.withColumns(decoded).to(declared)
 
 
-def read_optional_source(
-    spark: SparkSession, data_dir: str, table: str, *, verify: bool = False
-) -> DataFrame:
+def read_optional_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input that may not have been delivered yet, in which case it is empty."""
     if Location(spark, source_path(data_dir, table)).exists():
-        return read_source(spark, data_dir, table, verify=verify)
+        return read_source(spark, data_dir, table)
     return empty_frame(spark, SCHEMAS[table])
 
 
@@ -91,16 +78,14 @@ def policy_file(spark: SparkSession, folder: str, table: str) -> Location:
     return Location(spark, f"{folder}/{table}.csv")
 
 
-def read_policy(
-    spark: SparkSession, data_dir: str, table: str, *, verify: bool = False
-) -> DataFrame:
+def read_policy(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a policy table. A hand-kept ``<table>.csv`` in the folder takes precedence."""
     csv = policy_file(spark, data_dir, table)
     if csv.exists():
         return read_csv(spark, csv.path, SCHEMAS[table])
     if table == "service_level_targets":
         return default_service_levels(spark)
-    return read_source(spark, data_dir, table, verify=verify)
+    return read_source(spark, data_dir, table)
 
 
 def default_service_levels(spark: SparkSession) -> DataFrame:
@@ -114,7 +99,7 @@ def stream_source(
 ) -> DataFrame:
     """Read an input table as a stream of arriving files, with its declared schema.
 
-    Under :data:`VERIFY_SETTING`, files that are already there are checked and say how to convert.
+    The files that are already there are checked, and say how to convert.
     """
     source = Location(spark, source_path(data_dir, table))
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
@@ -122,6 +107,6 @@ def stream_source(
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _verifies_all(spark) and (stored := read_as_stored(spark, data_dir, table)).columns:
+    if (stored := read_as_stored(spark, data_dir, table)).columns:
         return _as_declared(reader.schema(stored.schema).parquet(path), data_dir, table)
     return reader.schema(SCHEMAS[table]).parquet(path)

@@ -29,7 +29,7 @@ def stream_otif_monthly(
 
     def merge(table: Table, shipments: DataFrame, number: int) -> None:
         # Read anew for every batch, so that a long-running stream sees the newest orders.
-        orders = staging.stage_orders(read_source(spark, data_dir, "fact_orders", verify=True))
+        orders = staging.stage_orders(read_source(spark, data_dir, "fact_orders"))
         merges.merge_otif(table, shipments, number, orders=orders)
 
     arrivals = stream_source(spark, data_dir, "fact_shipments", files_per_batch)

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of tables that they share."""
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,14 @@ from tests.awkward_tables import awkward_tables
 from tests.support import start_session, write_tables
 
 
+@pytest.fixture(scope="session", autouse=True)
+def last_day_of_the_samples():
+    """All tests run as if today were the day on which the sample extracts end."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("stockwright.plans.network.business_day", lambda: date(2025, 12, 31))
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark():
     return start_session()

@@ -11,7 +11,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stockwright.session import build_session
-from stockwright.sources.extracts import VERIFY_SETTING
 from stockwright.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
@@ -33,7 +32,6 @@ def start_session() -> SparkSession:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        VERIFY_SETTING: "false",
     }
     session = build_session("tests", "local[*]", own)
     session.sparkContext.setLogLevel("ERROR")

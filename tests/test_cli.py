@@ -7,6 +7,7 @@ import pytest
 from stockwright import cli
 from stockwright.jobs import serving
 from stockwright.operators.vendors import Weights
+from stockwright.plans.network import business_day
 from stockwright.sources.store import Store
 from tests.support import assert_rows
 
@@ -23,7 +24,8 @@ def parse(line):
 
 def test_options_are_typed_and_the_business_day_is_today():
     options = parse("daily_refresh --data-dir in --top-n all")
-    assert (options.top_n, options.as_of, options.out_dir) == (None, date.today(), None)
+    assert (options.top_n, options.as_of, options.out_dir) == (None, None, None)
+    assert business_day() == date.today()
     assert parse("score_vendors --data-dir in --weights 1,0,0,.5").weights == Weights(1, 0, 0, 0.5)
 
 

@@ -13,9 +13,14 @@ from stockwright.jobs.intake import export_csv_samples, load_policies
 from stockwright.plans import demand_planning, staged
 from stockwright.plans.network import Network
 from stockwright.sources.csv_files import read_csv, write_csv
-from stockwright.sources.extracts import VERIFY_SETTING, read_source
+from stockwright.sources.extracts import read_source
 from stockwright.sources.schemas import ERP_TABLES, MissingInputError
-from stockwright.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from stockwright.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    shared_folder,
+    working_tables,
+)
 from stockwright.sources.store import Store
 from stockwright.streaming.live_tables import stream_weekly_demand
 from tests.support import assert_rows, frame, run_sql, settings, write_tables
@@ -23,10 +28,18 @@ from tests.support import assert_rows, frame, run_sql, settings, write_tables
 
 def test_missing_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="dim_warehouses"):
-        read_source(spark, str(tmp_path), "dim_warehouses", verify=True)
+        read_source(spark, str(tmp_path), "dim_warehouses")
     pd.DataFrame({"sku_id": ["S"]}).to_parquet(tmp_path / "stockout_cost_overrides.parquet")
     with pytest.raises(MissingInputError, match="stockout_penalty_per_unit"):
-        read_source(spark, str(tmp_path), "stockout_cost_overrides", verify=True)
+        read_source(spark, str(tmp_path), "stockout_cost_overrides")
+
+
+@pytest.mark.parametrize("query", [demand_planning.demand_history, stream_weekly_demand])
+def test_queries_and_streams_refuse_a_missing_column(spark, tmp_path, query):
+    posting = {"demand_date": [date(2025, 3, 9)], "sku_id": "S", "warehouse_id": "W"}
+    pd.DataFrame(posting).to_parquet(tmp_path / "fact_demand_daily.parquet")
+    with pytest.raises(MissingInputError, match="units_demanded"):
+        query(spark, str(tmp_path))
 
 
 def test_extract_written_by_pandas_gets_the_declared_types(spark, tmp_path):
@@ -40,17 +53,15 @@ def test_extract_written_by_pandas_gets_the_declared_types(spark, tmp_path):
         }
     )
     postings.to_parquet(tmp_path / "fact_demand_daily.parquet")
-    with settings(spark, {VERIFY_SETTING: "true"}):
-        assert_rows(staged.stage_demand(spark, str(tmp_path)), [(date(2025, 3, 9), "S", "W", 3)])
-        weeks = stream_weekly_demand(spark, str(tmp_path))
+    assert_rows(staged.stage_demand(spark, str(tmp_path)), [(date(2025, 3, 9), "S", "W", 3)])
+    weeks = stream_weekly_demand(spark, str(tmp_path))
     assert_rows(weeks, [("S", "W", date(2025, 3, 3), 1, 3)])
 
 
-@pytest.mark.parametrize("verify", [False, True])
-def test_table_may_be_a_folder_partitioned_by_date(spark, awkward_dir, tmp_path, verify):
+def test_table_may_be_a_folder_partitioned_by_date(spark, awkward_dir, tmp_path):
     recent = Network(spark, awkward_dir).demand.where(F.col("demand_date") > date(2025, 12, 27))
     recent.write.partitionBy("demand_date").parquet(str(tmp_path / "fact_demand_daily.parquet"))
-    assert_rows(read_source(spark, str(tmp_path), "fact_demand_daily", verify=verify), recent)
+    assert_rows(read_source(spark, str(tmp_path), "fact_demand_daily"), recent)
 
 
 def test_nan_is_staged_as_null(spark, tmp_path):
@@ -136,6 +147,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_working_tables_go_at_the_end_of_their_block(spark):
+    with working_tables(spark) as keep:
+        step = keep(spark.range(3))
+        files = [Path(address.removeprefix("file://")) for address in step.inputFiles()]
+        result = materialize(step)
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+    assert result.count() == 3
+
+
 def test_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:///scratch"})
