@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import clamp, holds, or_else, positive_ratio, share, total
 from stockwright.functions.fulfilment import fill_rate, otif_status
-from stockwright.operators.relational import narrowed_to, trailing_window
+from stockwright.operators.relational import narrowed_to, skipping_to, trailing_window
 from stockwright.sources.schemas import PAIR
 
 # The column that counts the shipments of each OTIF status.
@@ -54,7 +54,7 @@ def shipment_otif_lines(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def batch_otif_lines(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     """The same for a batch of shipments; a small one does not make Spark shuffle all orders."""
-    return shipment_otif_lines(shipments, narrowed_to(orders, shipments.select("order_id")))
+    return shipment_otif_lines(shipments, skipping_to(orders, shipments.select("order_id")))
 
 
 def _tally(lines: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
@@ -178,11 +178,12 @@ def order_otif_by_segment(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 def shipping_speed(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     """Volume, speed and punctuality per warehouse over the last 90 days of shipping.
 
-    Only shipments with a known order count.
+    Only shipments with a known order count. The other orders are dropped before the shuffle.
     """
+    recent = trailing_window(shipments, "shipped_date", 90)
+    shipped_orders = narrowed_to(orders, recent.select("order_id"))
     return (
-        trailing_window(shipments, "shipped_date", 90)
-        .join(_order_lookup(orders, "order_date"), "order_id")
+        recent.join(_order_lookup(shipped_orders, "order_date"), "order_id")
         .groupBy("warehouse_id")
         .agg(
             F.count("*").alias("shipment_count_90d"),

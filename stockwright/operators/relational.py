@@ -2,6 +2,8 @@
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,35 +14,59 @@ from stockwright.functions.calendar import month_number
 # This many ids take some tens of megabytes on each executor.
 MAX_BROADCAST_KEYS = 500_000
 
+# Up to this many keys are handed to a scan as a list.
+MAX_LISTED_KEYS = 500
+
+# Per DataFrame, a lock and the latest dates found so far. A DataFrame's files never change.
+_LATEST_DATES: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def latest_date(rows: DataFrame, date_column: str, minus_days: int = 0) -> Column:
-    """The table's latest date, less some days, as a scalar subquery.
+    """The table's latest date, less some days. It is looked up now, but once per DataFrame.
 
-    Spark evaluates it first, and pushes its comparison with a stored date column into the Parquet
-    scan, which then skips the files and row groups that lie before it.
+    Being a constant, its comparison with a stored column is pushed into the Parquet scan, which
+    then skips the files and row groups that lie before it.
     """
-    return rows.agg(F.date_sub(F.max(date_column), minus_days)).scalar()
+    lock, found = _LATEST_DATES.setdefault(rows, (Lock(), {}))
+    with lock:
+        if date_column not in found:
+            found[date_column] = rows.agg(F.max(date_column)).first()[0]
+    return F.date_sub(F.lit(found[date_column]), minus_days)
 
 
 def trailing_window(rows: DataFrame, date_column: str, days: int) -> DataFrame:
-    """The rows of the table's last ``days`` days, with their ``age``: 0 on its latest date.
-
-    The latest date is looked up now, because only a constant bound also reaches the scan of a date
-    that is stored as a timestamp.
-    """
-    latest = F.lit(rows.agg(F.max(date_column)).first()[0])
+    """The rows of the table's last ``days`` days, with their ``age``: 0 on its latest date."""
+    latest = latest_date(rows, date_column)
     recent = rows.where(F.col(date_column) > F.date_sub(latest, days))
     return recent.withColumn("age", F.datediff(latest, date_column))
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a later join the rows that match none of ``keys``, if that needs no shuffle.
+    """Spare a later join the rows that match none of ``keys``, as far as that needs no shuffle.
 
-    The keys are counted now. If there are too many to broadcast, all rows are returned.
+    The keys are counted now. Few enough are broadcast. More are hashed into a bitmap of the same
+    bounded size, which lets some other rows through. If that would be nearly full, all rows pass.
     """
-    if keys.count() > MAX_BROADCAST_KEYS:
+    count, names = keys.count(), keys.columns
+    if count <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), names, "left_semi")
+    if count > 64 * MAX_BROADCAST_KEYS:
         return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    word = F.pmod(F.xxhash64(*names), F.lit(MAX_BROADCAST_KEYS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(*names).bitwiseAND(63))
+    alike = keys.select(*[F.col(name).try_cast(rows.schema[name].dataType) for name in names])
+    bitmap = alike.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def skipping_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`narrowed_to` for a table sorted by the first key, whose scan can skip the rest."""
+    key = F.col(keys.columns[0])
+    listed = [value for (value,) in keys.select(key).distinct().take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(key.isin(listed))
+    return narrowed_to(rows.where(key.between(*keys.agg(F.min(key), F.max(key)).first())), keys)
 
 
 def slice_by(rows: DataFrame, **allowed: Collection[str] | None) -> DataFrame:

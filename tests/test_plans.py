@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockwright.catalog import entry_points, sql_definitions
-from stockwright.operators.dimensions import with_dimensions
+from stockwright.operators.dimensions import with_dimensions, with_primary_vendor
 from stockwright.operators.forecasting import active_series
 from stockwright.operators.fulfilment import shipment_otif_lines
 from stockwright.operators.point_in_time import po_contract_as_of
+from stockwright.operators.relational import latest_date, narrowed_to
+from stockwright.operators.vendors import approx_lead_time_percentiles
 from stockwright.plans.network import Network
 from stockwright.session import tune
 from tests.support import assert_matches_sql, assert_rows, settings
@@ -79,6 +82,49 @@ def test_top_series_are_picked_out_before_the_shuffle(spark, awkward_dir, plan_o
     assert re.search(r"PushedFilters: .*In\(sku_id", plan)
 
 
+def test_packed_series_are_not_shuffled_to_meet_their_product(spark, awkward_dir, plan_of):
+    network = Network(spark, awkward_dir)
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = plan_of(active_series(network.demand, network.skus, top_n=None))
+    assert "Exchange" not in re.search("SortMergeJoin(.*?)ObjectHashAggregate", plan, re.DOTALL)[1]
+
+
+def test_latest_date_is_looked_up_once(spark, awkward_dir, plan_of, monkeypatch):
+    network = Network(spark, awkward_dir)
+    latest_date(network.demand, "demand_date")
+    monkeypatch.setattr(network.demand, "agg", lambda *_: pytest.fail("looked up again"))
+    for rows in (network.demand_rates, active_series(network.demand, network.skus, top_n=5)):
+        assert "Subquery" not in plan_of(rows)
+
+
+def test_only_recently_shipped_orders_are_shuffled(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["shipping_speed"](spark, awkward_dir))
+    from_join_to_scan = re.search("BroadcastHashJoin LeftSemi(.*?)Scan parquet", plan, re.DOTALL)
+    assert "Exchange" not in from_join_to_scan[1]
+
+
+def test_too_many_keys_still_thin_a_table_and_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", 50)
+    keys = spark.range(300).selectExpr("int(id) AS id")
+    passed = {row.id for row in narrowed_to(spark.range(10_000), keys).collect()}
+    assert passed >= set(range(300)) and len(passed) < 1500
+
+
+@pytest.mark.parametrize("name", ["daily_refresh", "stream_otif_monthly", "stream_stockout_alerts"])
+def test_jobs_write_no_cross_join_or_unchecked_broadcast(spark, awkward_dir, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", 0)
+    with settings(spark, NOTHING_IS_SMALL):
+        entry_points()[name](spark, awkward_dir)
+    assert plans and not re.findall("CartesianProduct|NestedLoop|Broadcast|EvalPython", str(plans))
+
+
 def test_otif_reads_two_columns_of_the_orders(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["otif_monthly_trend"](spark, awkward_dir))
     assert "ReadSchema: struct<order_id:string,units_ordered:bigint>" in plan
@@ -92,10 +138,10 @@ def test_tuning_leaves_chosen_settings_alone(spark):
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
-def with_hot_key(facts, id_column):
+def with_hot_key(facts, id_column, count=3000):
     """The facts plus thousands more that differ from one of them only in their id."""
     copies = facts.dropna().orderBy(id_column).limit(1)
-    numbers = F.explode(F.sequence(F.lit(1), F.lit(3000)))
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(count)))
     copies = copies.withColumn(id_column, numbers).withColumn(id_column, F.md5(F.hex(id_column)))
     return facts.union(copies).repartition(8)
 
@@ -108,8 +154,12 @@ def with_hot_key(facts, id_column):
         lambda n: with_dimensions(
             with_hot_key(n.orders, "order_id"), n.skus, n.warehouses, n.vendors, n.service_levels
         ),
+        lambda n: with_primary_vendor(with_hot_key(n.skus, "sku_id"), n.vendors),
+        lambda n: approx_lead_time_percentiles(
+            with_hot_key(n.purchase_orders, "po_id", 100_000), n.vendors
+        ).select("country", "po_quarter", "po_count"),
     ],
-    ids=["one order", "one vendor", "one SKU"],
+    ids=["one order", "one vendor", "one SKU", "one primary vendor", "one vendor's lead times"],
 )
 def test_hot_key_of_a_lookup_is_split_over_tasks(spark, awkward_dir, plan_of, look_up):
     network = Network(spark, awkward_dir)
