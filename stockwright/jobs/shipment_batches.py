@@ -18,17 +18,23 @@ def upsert_shipments(shipments: Table, batch: DataFrame, number: int) -> None:
     """Upsert raw shipments by id, rewriting only the months that this changes.
 
     Those are the batch's own months and any that a corrected shipment has moved out of. Batches
-    must have rising numbers; one that is not newer than the last applied is skipped.
+    must have rising numbers. One that has been applied is skipped; any other older one is an error,
+    since it could undo later corrections.
     """
     current, months = stage_shipments(batch).withColumn("batch", F.lit(number).cast("bigint")), []
-    if shipments.exists():
-        if number <= shipments.mark():
+    # The numbers applied so far, as the first and last of each unbroken run.
+    applied = shipments.mark() or []
+    if applied:
+        if any(first <= number <= last for first, last in applied):
             return
+        if number < applied[-1][1]:
+            raise ValueError(f"batch {number} was never applied, but batch {applied[-1][1]} was")
         ids = current.select("shipment_id")
         replaced = shipments.read().join(ids, "shipment_id", "left_semi")
         months = months_of(current.unionByName(replaced), "shipped_date")
         current = current.unionByName(shipments.read(months).join(ids, "shipment_id", "left_anti"))
-    shipments.replace_months(current, "shipped_date", months, mark=number)
+    first = applied.pop()[0] if applied and applied[-1][1] == number - 1 else number
+    shipments.replace_months(current, "shipped_date", months, mark=[*applied, [first, number]])
 
 
 def refresh_otif(network: Network, shipments: Table, mart: Table) -> None:
@@ -50,7 +56,7 @@ def apply_shipment_batch(network: Network, store: Store, batch: DataFrame, numbe
 
 def read_incremental_otif(store: Store) -> DataFrame:
     """The stored mart. ``touched`` marks the groups that hold a shipment of the latest batch."""
-    touched = F.col("batch") == store.table(SHIPMENTS).mark()
+    touched = F.col("batch") == store.table(SHIPMENTS).mark()[-1][1]
     return store.read(INCREMENTAL_OTIF).withColumn("touched", touched).drop("batch")
 
 

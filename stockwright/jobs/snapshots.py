@@ -1,5 +1,6 @@
 """Keeping the stored type-2 histories of vendor terms and SKU prices."""
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from stockwright.operators.history import (
     VENDOR_TERMS,
     build_history,
     merge_history,
+    revise_history,
 )
 from stockwright.plans.network import Network
 from stockwright.sources.schemas import declared_columns
@@ -22,24 +24,56 @@ SKU_HISTORY = "sku_pricing_snapshot"
 HISTORIES = {VENDOR_HISTORY: VENDOR_TERMS, SKU_HISTORY: SKU_PRICES}
 
 
+class LateExtractError(ValueError):
+    """Rows have come late, and the extracts after them are not at hand to redo the history."""
+
+
+def _oldest_change(merged: Counter, delivered: Counter) -> datetime | None:
+    """The first day whose rows differ in number from those that were merged, if there is one."""
+    changed = [day for day in delivered if delivered[day] != merged[day]]
+    if not changed:
+        return None
+    if lacking := [day for day in merged - delivered if day >= min(changed)]:
+        raise LateExtractError(f"the rows of {min(changed)} need all extracts of {sorted(lacking)}")
+    return datetime.fromisoformat(min(changed))
+
+
 def merge_extracts(store: Store, history: str, extracts: DataFrame, through: datetime) -> None:
-    """Merge the extracts taken up to ``through`` that a stored history has not yet passed.
+    """Merge the extracts taken up to ``through`` into a stored history.
 
-    The history records how far it has got, so repeating a merge changes nothing. Extracts that
-    turn up out of order need the streaming history, which keeps the rows to correct itself.
+    The history records how far it has got and how many rows each day had, so repeating a merge
+    changes nothing. If rows have come late, it is redone from their day. That needs all extracts
+    from then on; older ones may have been archived.
     """
-    table, taken = store.table(history), F.col("extracted_at")
+    table, tracking, taken = store.table(history), HISTORIES[history], F.col("extracted_at")
+    progress = table.mark() or {"through": through.isoformat(), "rows": {}}
+    reached, merged = datetime.fromisoformat(progress["through"]), Counter(progress["rows"])
+    through, is_new = max(through, reached), taken > wall_clock(reached)
     due = extracts.where(taken <= wall_clock(through))
+    passed, new = Counter(), Counter()
+    for day, newer, rows in due.groupBy(F.to_date(taken), is_new).count().collect():
+        (new if newer else passed)[day.isoformat()] = rows
+
     if not table.exists():
-        table.replace(build_history(due, HISTORIES[history]), mark=through.isoformat())
-    elif (reached := datetime.fromisoformat(table.mark())) < through:
-        new = due.where(taken > wall_clock(reached))
-        merged = merge_history(table.read(), new, HISTORIES[history])
-        table.replace(merged, mark=through.isoformat())
+        versions = build_history(due, tracking)
+    elif since := _oldest_change(merged, passed):
+        settled = table.read().where(F.col("valid_from") < wall_clock(since))
+        versions = revise_history(settled, due.where(taken >= wall_clock(since)), tracking)
+    elif new:
+        versions = merge_history(table.read(), due.where(is_new), tracking)
+    else:
+        return
+    rows = Counter({**merged, **passed}) + new
+    table.replace(versions, mark={"through": through.isoformat(), "rows": rows})
 
 
 def snapshot_master(network: Network, store: Store, history: str, run_at: datetime) -> None:
-    """Merge today's vendor or product master into its history, as an extract of ``run_at``."""
+    """Merge today's vendor or product master into its history, as an extract of ``run_at``.
+
+    A retry of the latest run changes nothing. Today's master cannot stand in for an earlier one.
+    """
+    if (progress := store.table(history).mark()) and progress["through"] == run_at.isoformat():
+        return
     master, layout = {
         VENDOR_HISTORY: (network.vendors, "vendor_extracts"),
         SKU_HISTORY: (network.skus, "sku_extracts"),

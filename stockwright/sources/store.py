@@ -26,8 +26,8 @@ from stockwright.sources.files import Location
 from stockwright.sources.schemas import MissingInputError, empty_frame
 from stockwright.sources.scratch import scratch_folder
 
-# How far the writer had got through its input: a batch number, a time, or the folders it read.
-Mark = int | str | dict[str, str] | None
+# How far the writer had got through its input, such as a batch number; anything that JSON can hold.
+Mark = int | str | list | dict | None
 
 # Steps that run side by side write their files at once, but take turns to number their versions.
 _PUBLISHING = Lock()

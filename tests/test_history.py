@@ -7,11 +7,14 @@ import pytest
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stockwright.catalog import sql_definitions
+from stockwright.jobs import snapshots
 from stockwright.jobs.snapshots import SKU_HISTORY, merge_extracts, sku_pricing_history
 from stockwright.operators.history import Tracking, as_of_join, build_history, merge_history
 from stockwright.plans.network import Network
 from stockwright.sources.store import Store
-from tests.support import assert_rows, frame
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_matches_sql, assert_rows, frame, write_tables
 
 EXTRACTS = "id string, extracted_at timestamp_ntz, name string, price int"
 PRICE = Tracking("id", ("price",))
@@ -84,3 +87,23 @@ def test_neither_a_repeated_nor_a_failed_merge_changes_the_history(spark, awkwar
         merge_extracts(store, SKU_HISTORY, unreadable, later)
     assert_rows(sku_pricing_history(spark, awkward_dir, out_dir), versions)
     assert store.table(SKU_HISTORY).folders() == folders
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [("sku_pricing_history", "sku_extracts"), ("vendor_contract_history", "vendor_extracts")],
+)
+def test_late_rows_and_a_late_snapshot_take_their_place(spark, tmp_path, out_dir, name, table):
+    rows = sorted(awkward_tables()[table], key=lambda row: row[1])
+    late_row, late_snapshot = rows[0], sorted({row[1] for row in rows})[1]
+    deliveries = [
+        [row for row in rows if row != late_row and row[1] != late_snapshot],
+        [row for row in rows if row != late_row],
+        rows,
+    ]
+    job = getattr(snapshots, name)
+    for number, delivered in enumerate(deliveries):
+        folder = write_tables(tmp_path / str(number), {table: delivered})
+        assert_matches_sql(job(spark, folder, out_dir), folder, sql_definitions()[name])
+    with pytest.raises(snapshots.LateExtractError):
+        job(spark, write_tables(tmp_path / "alone", {table: [late_row]}), out_dir)
