@@ -37,7 +37,7 @@ def publish_views(spark: SparkSession, out_dir: str, *, database: str) -> DataFr
 def stored_folders(spark: SparkSession, out_dir: str) -> DataFrame:
     """List the data folders of the stored tables, and whether each is still in use."""
     store, rows = Store(spark, out_dir), []
-    for name in store.names():
+    for name in (f"{result}{part}" for result in store.names() for part in ("", "/journal")):
         table = store.table(name)
         rows += [(name, folder, True) for folder in table.folders().values()]
         rows += [(name, folder, False) for folder in table.unused_folders()]

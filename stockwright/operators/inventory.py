@@ -194,12 +194,14 @@ def stockouts(states: DataFrame) -> DataFrame:
     )
 
 
-def revise_stockouts(known: DataFrame, states: DataFrame, since: date) -> DataFrame:
-    """Bring :func:`stockouts` up to date when counts dated ``since`` or later have arrived.
+def revise_stockouts(known: DataFrame, recent: DataFrame) -> DataFrame:
+    """Bring :func:`stockouts` up to date when counts have arrived.
 
-    Stockouts that closed before then are final. The others are redone from their own earlier
-    counts and the ``states`` from that day on, so older states are never read.
+    ``known`` has the day of its pair's oldest new count in ``since``, and ``recent`` has all states
+    from that day on. Stockouts that closed before then are final. The others are redone from their
+    own earlier counts and those states, so older states are never read.
     """
+    since = F.col("since")
     final = holds(F.col("closed_on") < since)
     lead_in = (
         known.where(~final)
@@ -207,8 +209,8 @@ def revise_stockouts(known: DataFrame, states: DataFrame, since: date) -> DataFr
         .where(F.col("snapshot_date") < since)
         .withColumn("in_stock", F.lit(False))
     )
-    recent = states.where(F.col("snapshot_date") >= since).distinct()
-    return known.where(final).unionByName(stockouts(lead_in.unionByName(recent)))
+    redone = stockouts(lead_in.unionByName(recent.distinct()))
+    return known.where(final).drop("since").unionByName(redone)
 
 
 def capacity_utilization(stock: DataFrame, warehouses: DataFrame) -> DataFrame:

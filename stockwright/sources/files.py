@@ -34,11 +34,6 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def last_match(self, pattern: str) -> "Location | None":
-        """The entry that sorts last among those matching a glob pattern, however many there are."""
-        matches = self._system.globStatus((self / pattern)._hadoop_path)
-        return self / matches[-1].getPath().getName() if matches else None
-
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)
         try:

@@ -7,12 +7,14 @@ and a small numbered file then names the folders that make up the table::
     <table>/data/<random id>/...      plain Parquet, never changed
     <table>/versions/0000000007.json  the newest one is the table
 
-Nothing is ever deleted; :meth:`Table.unused_folders` tells housekeeping what may go. A table
-takes one writing application at a time.
+Nothing is ever deleted; :meth:`Table.unused_folders` tells housekeeping what may go. The version
+files must all stay. A table takes one writing application at a time.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 from threading import Lock
 from uuid import uuid4
 
@@ -42,8 +44,16 @@ def months_of(rows: DataFrame, date_column: str) -> list[str]:
     return [month for (month,) in rows.select(_month(date_column)).distinct().collect()]
 
 
+def _overlaid(layers: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
+    """The rows of some layers, oldest first, with each key's rows from the newest that has it."""
+    return reduce(
+        lambda old, new: new.unionByName(old.join(new, list(key), "left_anti") if key else old),
+        layers,
+    )
+
+
 class Table:
-    """A stored table made of named parts: one for all rows, one per month or one per log entry."""
+    """A stored table made of named parts: one for all rows, or one per month, entry or layer."""
 
     def __init__(self, location: Location) -> None:
         self.location = location
@@ -84,6 +94,8 @@ class Table:
         paths = [folders[part] for part in sorted(wanted)]
         if version["csv"]:
             return read_csv(spark, paths, schema)
+        if key := version.get("key"):
+            return _overlaid(map(spark.read.schema(schema).parquet, paths), key)
         return spark.read.schema(schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, mark: Mark = None, *, as_csv: bool = False) -> None:
@@ -112,6 +124,29 @@ class Table:
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in target.names()}
         self._publish(rows, written, mark=mark, dropped=cleared)
 
+    def add_layer(self, rows: DataFrame, key: Sequence[str], mark: Mark, *, upsert: bool) -> None:
+        """Add ``rows``, sorted by ``key``. With ``upsert`` they replace all rows of their keys.
+
+        A layer absorbs the older ones that are not much larger. So the parts grow only with the
+        logarithm of the table's size, and so does how often a row is rewritten.
+        """
+        version, reader = self._current(), self.location.spark.read.schema(rows.schema)
+        folder, replacing = self._write(rows.sortWithinPartitions(*key)), key if upsert else ()
+        layers = [reader.parquet(f"{self.location.path}/data/{folder}")]
+        size, absorbed = layers[0].count(), []
+        # A layer is named by its version and the number of rows that went into it.
+        for part, path in sorted(self._paths(version).items(), reverse=True):
+            older_size = int(part.partition("-")[2])
+            if older_size > 2 * size:
+                break
+            layers.insert(0, reader.parquet(path))
+            absorbed.append(part)
+            size += older_size
+        if absorbed:
+            folder = self._write(_overlaid(layers, replacing).orderBy(*key))
+        written = {f"{version['number'] + 1:010d}-{size}": folder}
+        self._publish(rows, written, mark, dropped=absorbed, key=replacing)
+
     def _write(self, rows: DataFrame, as_csv: bool = False) -> str:
         folder = uuid4().hex
         path = f"{self.location.path}/data/{folder}"
@@ -125,9 +160,20 @@ class Table:
         data = f"{self.location.path}/data"
         return {part: f"{data}/{folder}" for part, folder in version["parts"].items()}
 
+    def _version_file(self, number: int) -> Location:
+        return self.location / f"versions/{number:010d}.json"
+
     def _current(self) -> dict:
-        if newest := (self.location / "versions").last_match("*.json"):
-            return json.loads(newest.read_text())
+        """The newest version. They are numbered without gaps, so it is found without a listing."""
+
+        def is_unused(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        if newest := bisect_left(range(unused), True, unused // 2 + 1, key=is_unused) - 1:
+            return json.loads(self._version_file(newest).read_text())
         return {"number": 0, "parts": {}, "mark": None}
 
     def _publish(
@@ -137,6 +183,7 @@ class Table:
         mark: Mark = None,
         dropped: Collection[str] | None = (),
         as_csv: bool = False,
+        key: Sequence[str] = (),
     ) -> None:
         """Add a version with the ``written`` parts and the old ones; ``dropped=None`` drops all."""
         with _PUBLISHING:
@@ -148,9 +195,9 @@ class Table:
                 "parts": {part: old["parts"][part] for part in kept} | dict(written),
                 "schema": rows.schema.jsonValue(),
                 "csv": as_csv,
+                "key": key,
             }
-            file = self.location / f"versions/{new['number']:010d}.json"
-            file.create_text(json.dumps(new, sort_keys=True))
+            self._version_file(new["number"]).create_text(json.dumps(new, sort_keys=True))
 
 
 class Store:

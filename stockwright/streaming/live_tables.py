@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.operators.history import SKU_PRICES, VENDOR_TERMS
 from stockwright.sources import staging
 from stockwright.sources.extracts import read_source, stream_source
+from stockwright.sources.scratch import working_tables
 from stockwright.sources.store import Store, Table
 from stockwright.streaming import merges
 from stockwright.streaming.sink import follow
@@ -25,16 +26,18 @@ def stream_otif_monthly(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep each warehouse's monthly OTIF rate current as shipments arrive."""
-
-    def merge(table: Table, shipments: DataFrame, number: int) -> None:
-        # Read anew for every batch, so that a long-running stream sees the newest orders.
-        orders = staging.stage_orders(read_source(spark, data_dir, "fact_orders"))
-        merges.merge_otif(table, shipments, number, orders=orders)
+    """Keep each warehouse's monthly OTIF rate current as shipments arrive.
 
+    The orders are taken as they are when the stream starts, and sorted by id once, so that a batch
+    reads only the part that holds its own. Restart the stream to take in newer orders.
+    """
+    orders = staging.stage_orders(read_source(spark, data_dir, "fact_orders"))
     arrivals = stream_source(spark, data_dir, "fact_shipments", files_per_batch)
     table = Store(spark, out_dir).table("live_otif_monthly")
-    return follow(staging.stage_shipments(arrivals), table, merge, interval)
+    with working_tables(spark) as keep:
+        lookup = keep(orders.select("order_id", "units_ordered").orderBy("order_id"))
+        merge = partial(merges.merge_otif, orders=lookup)
+        return follow(staging.stage_shipments(arrivals), table, merge, interval)
 
 
 def stream_weekly_demand(

@@ -1,16 +1,20 @@
-"""How a batch of staged rows changes each live table. No result depends on the order of arrival."""
+"""How a batch of staged rows changes each live table. No result depends on the order of arrival.
 
-from datetime import date, datetime
+A batch reads and writes only the months or keys that it touches, so its cost follows its own size.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.calendar import wall_clock
 from stockwright.operators.demand import weekly_demand
 from stockwright.operators.fulfilment import batch_otif_lines, otif_by_warehouse_month, roll_up_otif
 from stockwright.operators.history import Tracking, build_history, revise_history
 from stockwright.operators.inventory import latest_stock, revise_stockouts, stock_states, stockouts
+from stockwright.operators.relational import skipping_to
 from stockwright.sources.schemas import PAIR
+from stockwright.sources.scratch import working_tables
 from stockwright.sources.store import Table, months_of
 
 
@@ -36,42 +40,59 @@ def merge_weekly_demand(table: Table, postings: DataFrame, number: int) -> None:
     table.replace_months(weeks, "week_start", mark=number)
 
 
+def _of_keys(table: Table, touched: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows of the keys in a batch, joined with what ``touched`` says about each."""
+    return skipping_to(table.read(), touched.select(*key)).join(touched, list(key))
+
+
 def merge_latest_stock(table: Table, counts: DataFrame, number: int) -> None:
     """Keep each pair's newest count, whether it is stored or has just arrived."""
-    table.replace(latest_stock(_with_stored(table, counts)), mark=number)
+    with working_tables(counts.sparkSession) as keep:
+        if table.exists():
+            counts = keep(latest_stock(counts))
+            counts = counts.unionByName(_of_keys(table, counts.select(PAIR), PAIR))
+        table.add_layer(latest_stock(counts), PAIR, number, upsert=True)
 
 
-def _remember(table: Table, rows: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
-    """File a batch with the table, for correcting it later; return this batch and all so far."""
+def _remember(table: Table, rows: DataFrame, key: Sequence[str], number: int) -> Table:
+    """File a batch with the table, once, for correcting it later; return this journal."""
     journal = Table(table.location / "journal")
-    journal.append_once(str(number), rows)
-    return journal.read([str(number)]), journal.read()
+    if not journal.exists() or number > journal.mark():
+        journal.add_layer(rows, key, number, upsert=False)
+    return journal
 
 
-def _earliest(rows: DataFrame, date_column: str) -> date:
-    return rows.agg(F.min(date_column)).first()[0] or date.max
+def _since(journal: Table, touched: DataFrame, key: Sequence[str], date_column: str) -> DataFrame:
+    """The journal's rows from each touched key's ``since`` on. Older layers are not scanned."""
+    day, earliest = F.col(date_column), touched.agg(F.min("since")).first()[0]
+    return _of_keys(journal, touched, key).where((day >= earliest) & (day >= F.col("since")))
 
 
 def merge_versions(table: Table, extracts: DataFrame, number: int, *, tracking: Tracking) -> None:
-    """Merge extract rows into a type-2 history, redoing it from the day of the oldest of them."""
+    """Merge extract rows into a type-2 history, redoing each key from its oldest new row."""
+    key, since = [tracking.key], F.col("since")
     dated = extracts.withColumn("extracted_on", F.to_date("extracted_at"))
-    new, seen = _remember(table, dated, number)
-    if table.exists():
-        since = _earliest(new, "extracted_on")
-        midnight = wall_clock(datetime.combine(since, datetime.min.time()))
-        settled = table.read().where(F.col("valid_from") < midnight)
-        recent = seen.where(F.col("extracted_on") >= since).drop("extracted_on")
-        history = revise_history(settled, recent, tracking)
-    else:
-        history = build_history(new.drop("extracted_on"), tracking)
-    table.replace(history, mark=number)
+    journal = _remember(table, dated, key, number)
+    with working_tables(extracts.sparkSession) as keep:
+        if table.exists():
+            touched = keep(dated.groupBy(key).agg(F.min("extracted_on").alias("since")))
+            settled = _of_keys(table, touched, key).where(F.to_date("valid_from") < since)
+            recent = _since(journal, touched, key, "extracted_on").drop("since", "extracted_on")
+            history = revise_history(settled.drop("since"), recent, tracking)
+        else:
+            history = build_history(journal.read().drop("extracted_on"), tracking)
+        table.add_layer(history, key, number, upsert=True)
 
 
 def merge_stockouts(table: Table, counts: DataFrame, number: int) -> None:
-    """Open, extend, close or split stockouts, redoing them from the oldest of the new counts."""
-    new, seen = _remember(table, stock_states(counts), number)
-    if table.exists():
-        current = revise_stockouts(table.read(), seen, since=_earliest(new, "snapshot_date"))
-    else:
-        current = stockouts(new)
-    table.replace(current, mark=number)
+    """Open, extend, close or split stockouts, redoing each pair from its oldest new count."""
+    states = stock_states(counts)
+    journal = _remember(table, states, PAIR, number)
+    with working_tables(counts.sparkSession) as keep:
+        if table.exists():
+            touched = keep(states.groupBy(PAIR).agg(F.min("snapshot_date").alias("since")))
+            recent = _since(journal, touched, PAIR, "snapshot_date")
+            current = revise_stockouts(_of_keys(table, touched, PAIR), recent.drop("since"))
+        else:
+            current = stockouts(journal.read())
+        table.add_layer(current, PAIR, number, upsert=True)

@@ -1,12 +1,15 @@
 """Stored tables: whole or not at all, and untouched where nothing changed."""
 
+import json
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockwright.session import in_parallel
+from stockwright.sources.files import Location
 from stockwright.sources.schemas import MissingInputError
 from stockwright.sources.store import Store
 from tests.support import assert_rows, frame
@@ -57,3 +60,26 @@ def test_only_the_given_months_are_replaced(spark, table):
     table.replace_months(frame(spark, schema, [(june, 2), (None, 2)]), "day", ["2025-07-01"])
     assert_rows(table.read(), [(may, 1), (june, 2), (None, 2)])
     assert table.folders()["2025-05-01"] == untouched
+
+
+def test_layers_stay_few_and_the_large_one_stays_as_it_is(spark, table):
+    table.add_layer(spark.range(100).selectExpr("id", "0 AS batch"), ["id"], 0, upsert=True)
+    (large,) = table.folders().items()
+    for batch in range(1, 9):
+        table.add_layer(
+            frame(spark, "id bigint, batch int", [(batch % 2, batch)]), ["id"], batch, upsert=True
+        )
+        assert large in table.folders().items() and len(table.folders()) <= 3
+    assert_rows(table.read(), [(0, 8), (1, 7), *[(key, 0) for key in range(2, 100)]])
+
+
+@pytest.mark.parametrize("versions", [1, 2, 3, 64, 1000])
+def test_newest_version_is_found_in_a_few_probes(table, monkeypatch, versions):
+    folder = Path(table.location.path, "versions")
+    folder.mkdir(parents=True)
+    for number in range(1, versions + 1):
+        (folder / f"{number:010d}.json").write_text(json.dumps({"mark": number}))
+    probes, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda place: probes.append(place) or exists(place))
+    monkeypatch.delattr(Location, "names")
+    assert table.mark() == versions and len(probes) <= 20
