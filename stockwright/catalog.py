@@ -12,8 +12,10 @@ from stockwright.jobs import (
     daily,
     dashboard,
     decisions,
+    forecast_log,
     forecasts,
     intake,
+    mart_decisions,
     marts,
     shipment_batches,
     snapshots,
@@ -29,7 +31,19 @@ from stockwright.plans import (
 )
 from stockwright.streaming import live_tables
 
-_JOBS = (daily, builds, marts, snapshots, forecasts, decisions, intake, shipment_batches, dashboard)
+_JOBS = (
+    daily,
+    builds,
+    marts,
+    snapshots,
+    forecasts,
+    forecast_log,
+    decisions,
+    mart_decisions,
+    intake,
+    shipment_batches,
+    dashboard,
+)
 _QUERIES = (stock, reordering, demand_planning, service, procurement, audit, staged)
 
 

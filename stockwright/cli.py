@@ -9,6 +9,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from stockwright.catalog import entry_points
+from stockwright.jobs.dashboard import pair_chart
+from stockwright.jobs.forecast_log import compare_runs, list_degrading_models, restore_forecast
+from stockwright.jobs.mart_decisions import DECISIONS, decide
 from stockwright.jobs.serving import publish_views, sql, stored_folders
 from stockwright.operators.vendors import Weights
 from stockwright.session import build_session
@@ -23,6 +26,17 @@ def _weights(text: str) -> Weights:
     return Weights(overshoot, lateness, defects, variability)
 
 
+_ON_STORED_RESULTS = (
+    decide,
+    compare_runs,
+    restore_forecast,
+    list_degrading_models,
+    pair_chart,
+    sql,
+    publish_views,
+    stored_folders,
+)
+
 # How each parameter of the entry points is given as an option.
 _OPTIONS = {
     "data_dir": {"help": "the folder of input tables"},
@@ -38,7 +52,17 @@ _OPTIONS = {
     "days": {"type": int, "help": "how many daily runs to catch up on"},
     "periods": {"type": int, "help": "how many past holdout periods to test on"},
     "sample_rows": {"type": int, "help": "rows per sample"},
-    "policy_dir": {"help": "the folder of the two policy CSV files"},
+    "policy_dir": {"help": "the folder of the two policy tables"},
+    "mart_dir": {"help": "the folder of the stored marts"},
+    "only": {"nargs": "+", "choices": DECISIONS, "help": "the decisions to take"},
+    "candidates": {"type": int, "help": "how many reorder points to try for each pair"},
+    "cutoff": {"type": date.fromisoformat, "help": "the last day of demand to learn from"},
+    "run_id": {"help": "the id of a logged forecast run"},
+    "baseline_run_id": {"help": "the id of the logged run to compare with"},
+    "candidate_run_id": {"help": "the id of the logged run to judge"},
+    "until": {"type": datetime.fromisoformat, "help": "the end of the week; by default now"},
+    "sku_id": {"help": "the SKU to show"},
+    "warehouse_id": {"help": "the warehouse to show"},
     "batch_dir": {"help": "the folder that holds the batch as fact_shipments.parquet"},
     "batch_number": {"type": int, "help": "a number that rises with every batch"},
     "regions": {"nargs": "*", "help": "the regions to keep"},
@@ -67,7 +91,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in (*entry_points().values(), sql, publish_views, stored_folders):
+    for function in (*entry_points().values(), *_ON_STORED_RESULTS):
         name, text = function.__name__, inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=text), function)

@@ -1,23 +1,58 @@
 """The dashboard's panels, computed from the tables that the daily run has stored."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockwright.functions.arithmetic import total
 from stockwright.jobs.decisions import REORDER_POINTS, VENDOR_SCORES, read_alert_log
 from stockwright.jobs.forecasts import FORECAST
-from stockwright.jobs.marts import MART_TABLES
+from stockwright.jobs.mart_decisions import decide
+from stockwright.jobs.marts import MART_TABLES, store_marts
 from stockwright.jobs.runs import open_job
 from stockwright.operators import accuracy, reports
 from stockwright.operators.alerts import latest_alerts, with_health_signs
 from stockwright.operators.optimizer import RESULT_COLUMNS
-from stockwright.operators.relational import row_counts
+from stockwright.operators.relational import labelled, row_counts, slice_by, stack
 from stockwright.plans.network import Network
 from stockwright.session import in_parallel
 from stockwright.sources.schemas import PAIR, SCHEMAS
 from stockwright.sources.staging import stage_forecast
 from stockwright.sources.store import Store
 
+# The report tables of each page, each with the column whose sum serves as its control total.
+PAGES = {
+    "overview": {
+        "executive_kpis": "inventory_value_usd",
+        "otif_monthly_trend": "otif_rate",
+        "inventory_by_abc": "on_hand_value",
+    },
+    "inventory": {
+        "days_of_supply_histogram": "pair_count",
+        "risk_heatmap": "mean_risk",
+        "top_slow_movers": "on_hand_value_usd",
+    },
+    "forecast": {
+        "accuracy_by_category": "mape",
+        "worst_forecasts": "wape",
+        "forecast_series_index": "n",
+        "actual_vs_forecast": "y",
+    },
+    "replenishment": {
+        "replenishment_kpis": "total_savings",
+        "reorder_point_distribution": "median",
+        "top_reorder_candidates": "cost_savings_vs_textbook",
+    },
+    "vendors": {"vendor_leaderboard": "composite_score", "vendors_by_country": "avg_late_rate"},
+    "warehouses": {
+        "network_kpis": "backlog_units_30d",
+        "warehouse_ranking": "on_time_rate_90d",
+        "otif_by_region_month": "otif_rate",
+    },
+}
+
 _NO_POINTS = ", ".join(f"{c} {'string' if c in PAIR else 'double'}" for c in RESULT_COLUMNS)
 
 
@@ -34,7 +69,7 @@ def panels(network: Network, store: Store) -> dict[str, DataFrame]:
     by_method = reports.reorder_points_long(worksheet)
     leaderboard = reports.vendor_leaderboard(marts["vendor_scorecard"], scores)
     return {
-        "executive_kpis": reports.executive_kpis(signals, network.otif_lines),
+        "executive_kpis": reports.executive_kpis_from_marts(signals, marts["otif_summary"]),
         "otif_monthly_trend": reports.otif_monthly_trend(marts["otif_summary"]),
         "inventory_by_abc": reports.inventory_by_abc(health),
         "latest_alerts": latest_alerts(read_alert_log(store)),
@@ -58,8 +93,42 @@ def panels(network: Network, store: Store) -> dict[str, DataFrame]:
 
 
 def publish_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Store every dashboard panel as ``panel_<name>`` next to the marts it is computed from."""
+    """Store every dashboard panel as ``panel_<name>`` next to the marts it is computed from.
+
+    Of the input folder, only the demand is read.
+    """
     network, store = open_job(spark, data_dir, out_dir)
     tables = {f"panel_{name}": rows for name, rows in panels(network, store).items()}
     stored = in_parallel(spark, [partial(store.publish, *table) for table in tables.items()])
     return row_counts(dict(zip(tables, stored)))
+
+
+def publish_dashboard_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date | None = None
+) -> DataFrame:
+    """Store the marts and decisions for the planners' forecast, and publish the dashboard.
+
+    Returns each report table's page, with its row count and control total as read back.
+    """
+    network, store = open_job(spark, data_dir, out_dir, as_of, reuse=True)
+    store_marts(network, store, MART_TABLES)
+    store.publish(FORECAST, network.raw("planner_forecasts"))
+    folder = store.root.path
+    decide(spark, folder, folder, policy_dir=data_dir, only=[REORDER_POINTS, VENDOR_SCORES])
+    publish_dashboard(spark, data_dir, folder)
+
+    def read_back(name: str, column: str) -> DataFrame:
+        control_total = total(column).cast("double").alias("control_total")
+        return store.read(f"panel_{name}").agg(F.count("*").alias("row_count"), control_total)
+
+    return stack(
+        labelled(read_back(name, column), page=page, table_name=name)
+        for page, tables in PAGES.items()
+        for name, column in tables.items()
+    )
+
+
+def pair_chart(spark: SparkSession, out_dir: str, *, sku_id: str, warehouse_id: str) -> DataFrame:
+    """One pair's published demand and forecasts."""
+    published = Store(spark, out_dir).read("panel_actual_vs_forecast")
+    return slice_by(published, sku_id=[sku_id], warehouse_id=[warehouse_id])

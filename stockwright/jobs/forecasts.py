@@ -6,7 +6,7 @@ predictions, a record of settings and holdout errors per series, and a record of
 
 import logging
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +37,9 @@ class NoForecastError(RuntimeError):
     """Not one series was long enough, or well enough behaved, to be forecast."""
 
 
-def _series(network: Network, settings: ForecastSettings) -> DataFrame:
-    return forecasting.active_series(network.demand, network.skus, settings.top_n)
+def _series(network: Network, settings: ForecastSettings, cutoff: date | None = None) -> DataFrame:
+    known = network.demand.where(F.col("demand_date") <= cutoff) if cutoff else network.demand
+    return forecasting.active_series(known, network.skus, settings.top_n)
 
 
 def logged(store: Store, table: str, *runs: Run) -> DataFrame:
@@ -46,9 +47,12 @@ def logged(store: Store, table: str, *runs: Run) -> DataFrame:
     return store.table(table).read([run.id for run in runs])
 
 
-def fit_and_log(store: Store, series: DataFrame, settings: ForecastSettings, run: Run) -> None:
+def fit_and_log(
+    store: Store, series: DataFrame, settings: ForecastSettings, run: Run, is_issued: bool = False
+) -> None:
     """Fit the series once and add the run to the log. A run that is already there adds nothing."""
-    store.table(FIT_LOG).append_once(run.id, forecasting.fit_models(series, settings))
+    fits = forecasting.fit_models(series, settings).withColumn("model_run_id", F.lit(run.id))
+    store.table(FIT_LOG).append_once(run.id, fits)
     fits = logged(store, FIT_LOG, run)
     batch = fits.agg(
         F.lit(run.id).alias("model_run_id"),
@@ -59,6 +63,7 @@ def fit_and_log(store: Store, series: DataFrame, settings: ForecastSettings, run
         F.lit(settings.top_n).cast("int").alias("top_n"),
         F.lit(settings.model.interval_width).alias("interval_width"),
         F.lit(getattr(settings.holidays, "__name__", "custom")).alias("holidays"),
+        F.lit(is_issued).alias("is_issued"),
     )
     tags = {"run_at": wall_clock(run.at), "external_run_id": F.lit(run.external_id).cast("string")}
     entries = {SERIES_LOG: forecasting.series_records(fits, settings, run.id), BATCH_LOG: batch}
@@ -71,17 +76,23 @@ def fit_and_log(store: Store, series: DataFrame, settings: ForecastSettings, run
     )
 
 
-def store_forecast(
-    network: Network, store: Store, settings: ForecastSettings, run: Run
+def issue_forecast(
+    store: Store, series: DataFrame, settings: ForecastSettings, run: Run
 ) -> DataFrame:
     """Fit, log and publish a forecast. If no series yields one, the old forecast stays."""
-    fit_and_log(store, _series(network, settings), settings, run)
+    fit_and_log(store, series, settings, run, is_issued=True)
     batch = logged(store, BATCH_LOG, run).first()
     log.info("Run %s skipped %d of %d series", run.id, batch.skipped_series, batch.series_count)
     if batch.skipped_series == batch.series_count:
         raise NoForecastError(f"run {run.id} forecast nothing; {SERIES_LOG} says why")
-    forecast = forecasting.horizon_predictions(logged(store, FIT_LOG, run), run.id)
-    return store.publish(FORECAST, forecast)
+    return store.publish(FORECAST, forecasting.horizon_predictions(logged(store, FIT_LOG, run)))
+
+
+def store_forecast(
+    network: Network, store: Store, settings: ForecastSettings, run: Run, cutoff: date | None = None
+) -> DataFrame:
+    """Issue a forecast of a network's series, from its demand up to ``cutoff`` or from all."""
+    return issue_forecast(store, _series(network, settings, cutoff), settings, run)
 
 
 def forecast_top_series(
@@ -92,12 +103,13 @@ def forecast_top_series(
     top_n: int | None = DEFAULT_TOP_N,
     horizon_days: int = HORIZON_DAYS,
     holdout_days: int = HOLDOUT_DAYS,
+    cutoff: date | None = None,
     external_run_id: str | None = None,
 ) -> DataFrame:
     """Store a forecast, with an 80% band, for the pairs with the most recent demand."""
     network, store = open_job(spark, data_dir, out_dir)
     settings = ForecastSettings(top_n, horizon_days, holdout_days)
-    return store_forecast(network, store, settings, Run(external_id=external_run_id))
+    return store_forecast(network, store, settings, Run(external_id=external_run_id), cutoff)
 
 
 def forecast_all_series(
@@ -108,12 +120,13 @@ def forecast_all_series(
     top_n: int | None = None,
     horizon_days: int = HORIZON_DAYS,
     holdout_days: int = HOLDOUT_DAYS,
+    cutoff: date | None = None,
     external_run_id: str | None = None,
 ) -> DataFrame:
     """Store a forecast, with an 80% band, for every pair with recent demand."""
     network, store = open_job(spark, data_dir, out_dir)
     settings = ForecastSettings(top_n, horizon_days, holdout_days)
-    return store_forecast(network, store, settings, Run(external_id=external_run_id))
+    return store_forecast(network, store, settings, Run(external_id=external_run_id), cutoff)
 
 
 def forecast_run_log(

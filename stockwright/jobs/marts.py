@@ -1,11 +1,15 @@
 """Rebuilding the six marts one at a time. Each is replaced in full and registered for SQL."""
 
+from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.jobs.runs import open_job
 from stockwright.plans.network import Network
+from stockwright.session import in_parallel
+from stockwright.sources.store import Store
 
 # The table that each mart is stored as.
 MART_TABLES = {
@@ -26,6 +30,16 @@ CORE_MARTS = {
 }
 
 
+def store_marts(network: Network, store: Store, names: Iterable[str]) -> None:
+    """Replace several marts side by side, with the input folder's forecast where one is needed."""
+    builders = CORE_MARTS | {
+        "forecast_accuracy": lambda n: n.forecast_accuracy(n.forecast),
+        "reorder_recommendations": lambda n: n.reorder_recommendations(n.raw("planner_forecasts")),
+    }
+    marts = {MART_TABLES[name]: builders[name](network) for name in names}
+    in_parallel(store.spark, [partial(store.publish, *mart) for mart in marts.items()])
+
+
 def inventory_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date | None = None
 ) -> DataFrame:

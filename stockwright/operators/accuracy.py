@@ -1,12 +1,12 @@
 """Issued forecasts measured against the demand that followed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.accuracy import bias, interval_coverage, mape, wape
-from stockwright.functions.arithmetic import positive_ratio
+from stockwright.functions.arithmetic import holds, positive_ratio
 from stockwright.operators.demand import daily_demand, recent_history
 from stockwright.operators.relational import (
     change_over_months,
@@ -90,6 +90,34 @@ def degrading_forecasts(
     )
 
 
+def accuracy_by_run(forecast: DataFrame, demand: DataFrame) -> DataFrame:
+    """The mart's measures per run and pair, whether or not any of its days is known yet.
+
+    ``cutoff_date`` is the day before the forecast begins.
+    """
+    run, band = [*PAIR, "model_run_id"], ("forecast_units_lower", "forecast_units_upper")
+    observations, *errors = _error_measures()
+    coverage = interval_coverage(_ACTUAL, *band).alias("coverage_95")
+    observed = forecast_errors(forecast, demand).groupBy(run)
+    measured = observed.agg(observations, F.sum(_ACTUAL).alias(_ACTUAL), *errors, coverage)
+    issued = forecast.groupBy(run).agg(F.date_sub(F.min("forecast_date"), 1).alias("cutoff_date"))
+    scored = issued.join(measured, run, "left").fillna(0, ["observation_count", _ACTUAL])
+    return scored.select("cutoff_date", *measured.columns)
+
+
+def _in_run(run_id: str | None, name: str) -> Column:
+    """Aggregate: the value in a pair's row for one run."""
+    return F.max(F.when(F.col("model_run_id") == run_id, F.col(name)))
+
+
+def _changes(baseline: str | None, candidate: str | None) -> Iterator[Column]:
+    for label, name in {"mape": "mape", "wape": "wape", "bias": "mean_bias"}.items():
+        before, after = _in_run(baseline, name), _in_run(candidate, name)
+        yield before.alias(f"baseline_{label}")
+        yield after.alias(f"candidate_{label}")
+        yield (after - before).alias(f"{label}_change")
+
+
 def compare_runs(
     measured: DataFrame, baseline: str | None, candidate: str | None, shared: Sequence[str] = ()
 ) -> DataFrame:
@@ -99,24 +127,33 @@ def compare_runs(
     change is the candidate's figure minus the baseline's. ``shared`` names columns to keep that
     are the same in both runs.
     """
-    run = F.col("model_run_id")
-    roles = {"baseline": run == baseline, "candidate": run == candidate}
-
-    def of(role: str, name: str) -> Column:
-        return F.max(F.when(roles[role], F.col(name)))
-
-    columns = [of(role, "model_run_id").alias(f"{role}_run_id") for role in roles]
-    for label, name in {"mape": "mape", "wape": "wape", "bias": "mean_bias"}.items():
-        columns += [of(role, name).alias(f"{role}_{label}") for role in roles]
-        columns.append((of("candidate", name) - of("baseline", name)).alias(f"{label}_change"))
     return (
-        measured.where(roles["baseline"] | roles["candidate"])
+        measured.where(F.col("model_run_id").isin(baseline, candidate))
         .groupBy(*PAIR, *shared)
-        .agg(*columns)
+        .agg(
+            _in_run(baseline, "model_run_id").alias("baseline_run_id"),
+            _in_run(candidate, "model_run_id").alias("candidate_run_id"),
+            *_changes(baseline, candidate),
+        )
         .dropna(subset=["baseline_run_id", "candidate_run_id"])
     )
 
 
+def compare_records(records: DataFrame, baseline: str, candidate: str) -> DataFrame:
+    """The same for the log records of two runs, for every pair in either, with its ``status``.
+
+    ``is_degrading`` marks a candidate whose MAPE is over the limit.
+    """
+    return records.groupBy(PAIR).agg(
+        F.lit(baseline).alias("baseline_run_id"),
+        F.lit(candidate).alias("candidate_run_id"),
+        _in_run(baseline, "status").alias("baseline_status"),
+        _in_run(candidate, "status").alias("candidate_status"),
+        *_changes(baseline, candidate),
+        holds(_in_run(candidate, "mape") > MAPE_LIMIT).alias("is_degrading"),
+    )
+
+
 def compare_latest_runs(forecast: DataFrame, demand: DataFrame) -> DataFrame:
     """:func:`compare_runs` of the run that reaches furthest ahead against the one before it."""
     reach = forecast.groupBy("model_run_id").agg(F.max("forecast_date").alias("reach"))

@@ -95,16 +95,16 @@ def holdout_predictions(fits: DataFrame, carried: Sequence[str] = ()) -> DataFra
     return _by_day(fits, *PAIR, *carried).where(F.col("actual_units").isNotNull())
 
 
-def horizon_predictions(fits: DataFrame, run_id: str) -> DataFrame:
-    """The forecast proper: the predictions for the days after the latest demand.
+def horizon_predictions(fits: DataFrame) -> DataFrame:
+    """The forecast proper: logged fits' predictions for the days after the latest demand.
 
     They are not clipped at 0, so a fading series may be forecast below it.
     """
     ahead = F.col("actual_units").isNull() & F.col("yhat").isNotNull()
     return (
-        _by_day(fits, *PAIR)
+        _by_day(fits, *PAIR, "model_run_id")
         .where(ahead)
-        .select("forecast_date", *PAIR, *PREDICTIONS, F.lit(run_id).alias("model_run_id"))
+        .select("forecast_date", *PAIR, *PREDICTIONS, "model_run_id")
     )
 
 

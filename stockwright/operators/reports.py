@@ -38,8 +38,7 @@ WORKSHEET_COLUMNS = [
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def executive_kpis(signals: DataFrame, otif_lines: DataFrame) -> DataFrame:
-    """One row: the value and risk of today's stock, and the service given over all time."""
+def _stock_and_service(signals: DataFrame, service: DataFrame) -> DataFrame:
     value = F.col("on_hand_value_usd")
     stock = signals.agg(
         total(value).alias("inventory_value_usd"),
@@ -47,12 +46,23 @@ def executive_kpis(signals: DataFrame, otif_lines: DataFrame) -> DataFrame:
         F.count_if("needs_reorder").alias("pairs_needing_reorder"),
         total(F.when(F.col("is_slow_moving"), value)).alias("slow_moving_value_usd"),
     )
+    first, *others = stock.columns
+    return side_by_side(stock, service).select(first, *service.columns, *others)
+
+
+def executive_kpis(signals: DataFrame, otif_lines: DataFrame) -> DataFrame:
+    """One row: the value and risk of today's stock, and the service given over all time."""
     service = otif_lines.agg(
         or_else(otif_rate(), 0.0).alias("otif_rate"),
         fill_rate("units_shipped", "units_ordered").alias("fill_rate"),
     )
-    first, *others = stock.columns
-    return side_by_side(stock, service).select(first, *service.columns, *others)
+    return _stock_and_service(signals, service)
+
+
+def executive_kpis_from_marts(signals: DataFrame, otif_mart: DataFrame) -> DataFrame:
+    """The same from the OTIF mart. That keeps no units, so there is no overall fill rate."""
+    rate = F.try_divide(F.sum("otif_count"), F.sum("shipment_count"))
+    return _stock_and_service(signals, otif_mart.agg(or_else(rate, 0.0).alias("otif_rate")))
 
 
 def inventory_by_abc(health: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.operators import accuracy, backtests, demand, diagnostics, forecasting, reports
 from stockwright.operators.fitting import ForecastSettings
 from stockwright.operators.forecasting import DEFAULT_TOP_N
+from stockwright.operators.relational import slice_by
 from stockwright.plans.network import Network
 
 
@@ -69,10 +70,17 @@ def forecast_series_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.forecast_series_index(Network(spark, data_dir).forecast)
 
 
-def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forecast series' last 120 days of demand stacked with its forecasts and bands."""
-    network = Network(spark, data_dir)
-    return accuracy.actual_vs_forecast(network.forecast, network.demand)
+def actual_vs_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sku_id: str | None = None,
+    warehouse_id: str | None = None,
+) -> DataFrame:
+    """The last 120 days of demand stacked with the forecasts and bands, of all or chosen pairs."""
+    network, chosen = Network(spark, data_dir), {"sku_id": sku_id, "warehouse_id": warehouse_id}
+    allowed = {name: [value] for name, value in chosen.items() if value is not None}
+    return accuracy.actual_vs_forecast(slice_by(network.forecast, **allowed), network.demand)
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

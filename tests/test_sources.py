@@ -23,7 +23,7 @@ from stockwright.sources.scratch import (
 )
 from stockwright.sources.store import Store
 from stockwright.streaming.live_tables import stream_weekly_demand
-from tests.support import assert_rows, frame, run_sql, settings, write_tables
+from tests.support import assert_rows, frame, run_sql, write_tables
 
 
 def test_missing_table_or_column_is_named(spark, tmp_path):
