@@ -33,7 +33,8 @@ COMPONENTS = ("trend", *EFFECT_NAMES, "slope_change")
 # How many of the largest series the daily run forecasts.
 DEFAULT_TOP_N = 50
 
-# A bend is reported as a changepoint if, kept up for a year, it shifts demand by this share.
+# A bend is reported as a changepoint if it shifts demand by this share within a year, or by the
+# end of the series if that comes sooner. A last busy day is thus no turn.
 CHANGEPOINT_SHARE = 0.1
 
 
@@ -174,7 +175,8 @@ def _modelled(
 
 
 def _is_material_bend() -> Column:
-    return F.abs("slope_change") * 365 > CHANGEPOINT_SHARE * F.abs("mean")
+    days_in_force = F.least(F.col("days") - F.col("offset"), F.lit(365))
+    return F.abs("slope_change") * days_in_force > CHANGEPOINT_SHARE * F.abs("mean")
 
 
 def decompose_demand(demand: DataFrame, skus: DataFrame, settings: ForecastSettings) -> DataFrame:
@@ -214,10 +216,12 @@ def decompose_demand(demand: DataFrame, skus: DataFrame, settings: ForecastSetti
             F.coalesce("day.trend", "mean").alias("trend"),
             *[or_else(f"day.{name}", 0.0).alias(name) for name in COMPONENTS[1:]],
             "mean",
+            days,
+            offset,
         )
         .withColumn("is_changepoint", _is_material_bend())
         .withColumns({"yhat": yhat, "residual": F.col("y") - yhat})
-        .drop("mean")
+        .drop("mean", "days", "offset")
     )
 
 
@@ -231,15 +235,16 @@ def demand_shifts(demand: DataFrame, skus: DataFrame, settings: ForecastSettings
     bends = F.posexplode("slope_change").alias("offset", "bend")
     return (
         _modelled(demand, skus, settings, ["slope_change"])
-        .select(*PAIR, "first_date", "mean", bends)
+        .select(*PAIR, "first_date", "days", "mean", bends)
         .where(F.col("bend") != 0)
         .withColumn("reverses", direction != F.lag(direction).over(timeline))
         .withColumn("turn", F.count_if("reverses").over(timeline))
-        .groupBy(*PAIR, "mean", "turn")
+        .groupBy(*PAIR, "first_date", "days", "mean", "turn")
         .agg(
-            F.max_by(F.date_add("first_date", "offset"), F.abs("bend")).alias("shift_date"),
+            F.max_by("offset", F.abs("bend")).alias("offset"),
             F.sum("bend").alias("slope_change"),
         )
         .where(_is_material_bend())
+        .withColumn("shift_date", F.date_add("first_date", "offset"))
         .select(*PAIR, "shift_date", "slope_change", F.col("mean").alias("avg_daily_demand"))
     )
