@@ -8,6 +8,7 @@ The package is layered; each layer uses only the ones listed before it.
 - ``plans``: read-only queries over a folder of ERP extracts.
 - ``jobs``: batch runs that store their results.
 - ``streaming``: tables kept current as new extract files arrive.
+- ``llm``: optional operators that prepare text for language models.
 """
 
 __version__ = "0.1.0"
