@@ -54,7 +54,7 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
         return rows
     word = F.pmod(F.xxhash64(*names), F.lit(MAX_BROADCAST_KEYS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(*names).bitwiseAND(63))
-    alike = keys.select(*[F.col(name).try_cast(rows.schema[name].dataType) for name in names])
+    alike = keys.select(*[F.col(name).try_cast(dict(rows.dtypes)[name]) for name in names])
     bitmap = alike.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
