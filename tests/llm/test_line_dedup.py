@@ -79,6 +79,7 @@ def test_equals_brute_force_whether_or_not_buckets_are_tiled(
     spark, monkeypatch, max_edits, tile_chars
 ):
     monkeypatch.setattr("stockwright.llm.line_dedup.TILE_CHARS", tile_chars)
+    monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", tile_chars // 1000)
     chance = random.Random(max_edits)
     lengths = [9, 10, 20, 31, 32, 33, 35, 46, 47, 48, 49, 50, 63, 64, 65, 80, 97]
     bases = [prose(30, length)[:length] for length in lengths] + ["ab" * 24]

@@ -103,6 +103,7 @@ def test_sample_corpus_equals_brute_force(spark, small_dir):
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr("stockwright.llm.near_dedup.TILE_SHINGLES", 6000)
+    monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", 4)
     chance, base = random.Random(0), words(100, "base")
 
     def variant(of, edits):
