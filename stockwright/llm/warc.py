@@ -23,6 +23,8 @@ def register_source(spark: SparkSession) -> None:
     """Make the format ``warc`` available to ``spark.read`` and ``DataFrame.write``."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark looks for Python sources in the calling thread's session, and a new thread has none.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
 def read_warc(

@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from io import BytesIO
 
@@ -149,6 +150,7 @@ def test_sample_pages_equal_their_sql(spark, small_dir):
     assert_matches_sql(archived_pages(spark, small_dir), small_dir, statement)
 
 
-def test_empty_table(spark, out_dir):
-    write_pages(frame(spark, PAGES, []), out_dir)
+def test_empty_table_written_from_another_thread(spark, out_dir):
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(write_pages, frame(spark, PAGES, []), out_dir).result()
     assert read_pages(spark, out_dir).collect() == []
