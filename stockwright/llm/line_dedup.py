@@ -7,6 +7,10 @@ that could be such a segment. Only lines that meet there are compared.
 
 Exact repeats are folded first, and travel as hashes, so a line on every page costs no more than
 any other. No pairs are emitted: a task reports only the lines that have an earlier partner.
+
+A segment that very many different lines share, such as a stock phrase, says little about them. They
+are first compared within tiles only, in linear time. Those that find no partner there are cut into
+finer pieces, and indexed again by their rarest ones, which is just as exact.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,12 +19,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import or_else
 from stockwright.llm.corpus import document_key, spare_name, with_looked_up
 from stockwright.llm.edit_distance import SKETCH_BITS_PER_EDIT, sketch, within_edits
+from stockwright.llm.tiles import grid_cells, in_cells, own_tile, tile_count
 from stockwright.operators.relational import narrowed_to
 from stockwright.sources.scratch import Keep, materialize, working_tables
 
@@ -33,9 +38,11 @@ MIN_CHARS_FOR_EDITS = 32
 _LENGTH_CLASS = 16
 
 # The lines that meet at one key are dealt into tiles of about this many characters, where a line
-# counts as a thousand at least. A task compares two tiles at a time.
+# counts as a thousand at least. A task compares two tiles at a time at most.
 TILE_CHARS = 2_000_000
-_LEAST_LINE_WEIGHT = 1000
+
+# The width of the pieces by which the lines of a crowded key are indexed again.
+_PIECE_CHARS = 8
 
 
 def _is_short(line: Column, min_chars: int) -> Column:
@@ -91,7 +98,7 @@ def _keys(max_edits: int) -> Column:
 
 
 def _distinct_lines(lines: DataFrame, max_edits: int, min_chars_for_edits: int) -> DataFrame:
-    """One row per different line, without its text: an id, its first ``position`` and its keys."""
+    """Per different line, without its text: an id as ``node``, its first ``position`` and keys."""
     keys = F.when(F.col("length") >= min_chars_for_edits, _keys(max_edits))
     # With four bytes to every character, a substring is found without walking up to it.
     return (
@@ -100,21 +107,21 @@ def _distinct_lines(lines: DataFrame, max_edits: int, min_chars_for_edits: int)
         .groupBy("line_hash", "second_hash", "length", "keys")
         .agg(F.min("position").alias("position"))
         .drop("second_hash")
-        .withColumn("line_id", F.monotonically_increasing_id())
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
 def _meetings(distinct: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
     """The lines at each key, or ``bucket``, where one line's probe finds another's segment."""
-    entries = distinct.select("line_id", "length", F.posexplode("keys").alias("place", "bucket"))
-    weight = F.least(F.greatest("length", F.lit(_LEAST_LINE_WEIGHT)), F.lit(TILE_CHARS))
+    entries = distinct.select("node", "length", F.posexplode("keys").alias("place", "bucket"))
+    tiles = tile_count("length", TILE_CHARS).alias("tiles")
     buckets = keep(
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("lines"), F.min("place").alias("place"), F.sum(weight).alias("sum"))
+        .agg(F.count("*").alias("lines"), F.min("place").alias("place"), tiles)
         .where((F.col("lines") > 1) & (F.col("place") <= max_edits))
-        .select("bucket", F.ceil(F.col("sum") / TILE_CHARS).alias("tiles"))
+        .select("bucket", "tiles")
     )
-    entries = narrowed_to(entries.select("line_id", "bucket"), buckets.select("bucket"))
+    entries = narrowed_to(entries.select("node", "bucket"), buckets.select("bucket"))
     return entries.join(buckets, "bucket")
 
 
@@ -131,36 +138,91 @@ def _later_similar(lines: Sequence[str], max_edits: int) -> Iterator[int]:
             yield index
 
 
-def _near_repeats(lines: DataFrame, distinct: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
-    """The ``line_id`` of each distinct line that is within ``max_edits`` of an earlier one."""
-    meetings = keep(_meetings(distinct, max_edits, keep))
-    wanted = distinct.select("line_id", "line_hash", "position")
-    wanted = keep(wanted.join(meetings, "line_id", "left_semi"))
-    texts = narrowed_to(lines, wanted.select("line_hash")).join(wanted, "position")
-    texts = keep(texts.select("line_id", "position", "line").distinct())
+def _verified(cells: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """The ``node`` of each line that is within ``max_edits`` of an earlier one of its ``cell``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         found = []
         for _, members in groupby(rows, itemgetter(0)):
-            _, line_ids, in_order = zip(*members)
-            found += (line_ids[index] for index in _later_similar(in_order, max_edits))
-        yield pa.record_batch({"line_id": pa.array(found, pa.int64())})
+            _, nodes, in_order = zip(*members)
+            found += (nodes[index] for index in _later_similar(in_order, max_edits))
+        yield pa.record_batch({"node": pa.array(found, pa.int64())})
 
-    own_tile = F.pmod(F.xxhash64("line_id"), "tiles") + 1
-    cell = F.xxhash64("bucket", F.least(own_tile, "tile"), F.greatest(own_tile, "tile"))
     return (
-        texts.join(meetings, "line_id")
-        .withColumn("tile", F.explode(F.sequence(F.lit(1), "tiles")))
-        .select(cell.alias("cell"), "line_id", "line", "position")
+        texts.join(cells, "node")
+        .select("cell", "node", "line", "position")
         .repartition("cell")
         .sortWithinPartitions("cell", "position")
         .drop("position")
-        .mapInArrow(verify, "line_id long")
+        .mapInArrow(verify, "node long")
         .distinct()
     )
 
 
+def _cells_of_rare_pieces(
+    texts: DataFrame, settled: DataFrame, max_edits: int, width: int, keep: Keep
+) -> DataFrame:
+    """Cells in which each line that is not ``settled`` meets all of ``texts`` that are like it.
+
+    An edit spoils one piece of ``width`` characters at most. So of any ``max_edits + 1`` pieces of
+    a line, a similar line holds one within ``max_edits`` places, and the rarest will do.
+    """
+    length, piece = F.col("length"), F.col("piece")
+
+    def length_class(longer: int) -> Column:
+        return F.floor((length + longer) / _LENGTH_CLASS)
+
+    def key(of_class: Column, shift: int) -> Column:
+        substring = F.substring("utf32", 4 * (piece * width + shift) + 1, F.lit(4 * width))
+        return F.xxhash64(of_class, piece, substring)
+
+    last_piece = ((length + max_edits) / width).cast("int") - 1
+    pieces = texts.select(
+        "node", F.length("line").alias("length"), F.encode("line", "UTF-32").alias("utf32")
+    ).withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+
+    classes = F.sequence(length_class(-max_edits), length_class(max_edits))
+    shifted = F.array(*[key(F.col("class"), shift) for shift in range(-max_edits, max_edits + 1)])
+    probes = pieces.withColumn("class", F.explode(classes)).select(
+        "node", "length", F.explode(F.array_distinct(shifted)).alias("bucket")
+    )
+    shared = keep(probes.groupBy("bucket").count().where(F.col("count") > 1))
+
+    by_rarity = Window.partitionBy("node").orderBy(F.asc_nulls_first("count"), "bucket")
+    seekers = keep(
+        pieces.where((piece + 1) * width <= length)
+        .select("node", "length", key(length_class(0), 0).alias("bucket"))
+        .join(shared, "bucket", "left")
+        .withColumn("rank", F.row_number().over(by_rarity))
+        .where((F.col("rank") <= max_edits + 1) & F.col("count").isNotNull())
+        .join(settled, "node", "left_anti")
+    )
+    sought = keep(seekers.select("bucket").distinct())
+    members = keep(narrowed_to(probes, sought))
+    return grid_cells(seekers, members, tile_count("length", TILE_CHARS))
+
+
+def _near_repeats(
+    lines: DataFrame, distinct: DataFrame, max_edits: int, least_chars: int, keep: Keep
+) -> DataFrame:
+    """The ``node`` of each distinct line that is within ``max_edits`` of an earlier one, stored."""
+    meetings = keep(_meetings(distinct, max_edits, keep))
+    wanted = distinct.select("node", "line_hash", "position")
+    wanted = keep(wanted.join(meetings, "node", "left_semi"))
+    texts = narrowed_to(lines, wanted.select("line_hash")).join(wanted, "position")
+    texts = keep(texts.select("node", "position", "line").distinct())
+    near = keep(_verified(in_cells(meetings, own_tile("tiles")), texts, max_edits))
+
+    crowded = meetings.where(F.col("tiles") > 1)
+    if not crowded.count():
+        return near
+    texts = keep(texts.join(crowded, "node", "left_semi"))
+    width = min(_PIECE_CHARS, least_chars // (max_edits + 1))
+    cells = _cells_of_rare_pieces(texts, near, max_edits, width, keep)
+    return keep(near.union(_verified(cells, texts, max_edits)).distinct())
+
+
 def dedup_lines(
     docs: DataFrame,
     max_edits: int = MAX_EDITS,
@@ -179,14 +241,16 @@ def dedup_lines(
     ordered by their hash. Repeated rows are one document, so each gets the same result. Lines of
     any length are compared whole, and an empty table gives an empty result.
     """
-    if max_edits < 0:
-        raise ValueError("the number of edits must not be negative")
+    if not 0 <= max_edits <= _LENGTH_CLASS:
+        raise ValueError(f"the number of edits must be from 0 to {_LENGTH_CLASS}")
+    if min_chars_for_edits <= max_edits:
+        raise ValueError("a line that may be edited must have more characters than edits")
     lines = _lines(docs, min_chars)
     with working_tables(docs.sparkSession) as keep:
         distinct = keep(_distinct_lines(lines, max_edits, min_chars_for_edits))
-        near = keep(_near_repeats(lines, distinct, max_edits, keep)).withColumn("near", F.lit(True))
+        near = _near_repeats(lines, distinct, max_edits, min_chars_for_edits, keep)
         verdicts = materialize(
-            distinct.join(near, "line_id", "left")
+            distinct.join(near.withColumn("near", F.lit(True)), "node", "left")
             .groupBy(F.col("position.key").alias("key"))
             .agg(
                 F.collect_list(F.when(F.isnull("near"), F.col("position.number"))).alias("unique"),

@@ -21,6 +21,7 @@ from xxhash import xxh3_128_digest
 from stockwright.llm.components import LINK_SCHEMA, connected_components, united
 from stockwright.llm.corpus import document_key, spare_name
 from stockwright.llm.superminhash import band_keys, band_layout
+from stockwright.llm.tiles import every_tile, grid_cells, in_cells, own_tile, tile_count
 from stockwright.llm.words import bounds_of, shingle_sets, text_slices
 from stockwright.operators.relational import narrowed_to
 from stockwright.sources.scratch import Keep, materialize, working_tables
@@ -34,7 +35,6 @@ MISS_RATE = 1e-5
 
 # A tile holds about this many shingles, where a text counts as a thousand at least.
 TILE_SHINGLES = 600_000
-_LEAST_TEXT_WEIGHT = 1000
 
 _SHINGLES_PER_PRODUCT = 4096
 
@@ -100,25 +100,7 @@ def _verified_links(
 
 
 def _tile_count() -> Column:
-    """Aggregate: into how many tiles the rows must be dealt."""
-    weight = F.least(F.greatest("n_shingles", F.lit(_LEAST_TEXT_WEIGHT)), F.lit(TILE_SHINGLES))
-    return F.ceil(F.sum(weight) / TILE_SHINGLES)
-
-
-def _own_tile(count: str) -> Column:
-    return F.array(F.pmod(F.xxhash64("bucket", "node"), count) + 1)
-
-
-def _every_tile(count: str) -> Column:
-    return F.sequence(F.lit(1), count)
-
-
-def _in_cells(members: DataFrame, *sides: Column) -> DataFrame:
-    """Put each member of a bucket into one cell per combination of the tiles in ``sides``."""
-    names = [f"side_{number}" for number in range(len(sides))]
-    for name, tiles in zip(names, sides):
-        members = members.withColumn(name, F.explode(tiles))
-    return members.select(F.xxhash64("bucket", *names).alias("cell"), "node")
+    return tile_count("n_shingles", TILE_SHINGLES)
 
 
 def _shared_buckets(sets: DataFrame, keep: Keep) -> DataFrame:
@@ -177,15 +159,6 @@ def _outsiders(members: DataFrame) -> DataFrame:
     return members.join(largest, "bucket").where(F.col("group") != F.col("largest.group"))
 
 
-def _remaining_cells(members: DataFrame, outsiders: DataFrame) -> DataFrame:
-    """Cells in which every outsider meets every member of its bucket."""
-    shapes = members.groupBy("bucket").agg(_tile_count().alias("columns"))
-    shapes = shapes.join(outsiders.groupBy("bucket").agg(_tile_count().alias("rows")), "bucket")
-    across = _in_cells(outsiders.join(shapes, "bucket"), _own_tile("rows"), _every_tile("columns"))
-    down = _in_cells(members.join(shapes, "bucket"), _every_tile("rows"), _own_tile("columns"))
-    return across.union(down)
-
-
 def _groups(
     docs: DataFrame, sets: DataFrame, shingle_words: int, threshold: Fraction, keep: Keep
 ) -> DataFrame:
@@ -197,8 +170,8 @@ def _groups(
     texts = keep(texts.select("node", "n_shingles", "text").distinct())
 
     is_leader = F.col("node") == F.col("leader")
-    tiles = F.when(is_leader, _every_tile("tiles")).otherwise(_own_tile("tiles"))
-    links = _verified_links(_in_cells(members, tiles), texts, shingle_words, threshold)
+    tiles = F.when(is_leader, every_tile("tiles")).otherwise(own_tile("tiles"))
+    links = _verified_links(in_cells(members, tiles), texts, shingle_words, threshold)
     groups = connected_components(links, keep)
 
     crowded = members.where(F.col("tiles") > 1)
@@ -212,7 +185,7 @@ def _groups(
     # Texts that merely share a passage fill buckets too. Counting shingles rules them out.
     texts = keep(texts.join(crowded, "node", "left_semi"))
     crowded = keep(crowded.join(_hopeful(texts, shingle_words, threshold), "node"))
-    cells = _remaining_cells(crowded, keep(_outsiders(crowded)))
+    cells = grid_cells(keep(_outsiders(crowded)), crowded, _tile_count())
     links = _verified_links(cells, texts, shingle_words, threshold)
     return connected_components(groups.union(links), keep)
 

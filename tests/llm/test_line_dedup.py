@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stockwright.llm import line_dedup
 from stockwright.llm.edit_distance import SKETCH_BITS_PER_EDIT, sketch, within_edits
 from stockwright.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm.samples import assert_passed_through, documents, prose, with_clashing_columns
@@ -74,7 +75,7 @@ def test_banded_distance_on_long_lines():
         assert distance == 0 or not within_edits(line, other, distance - 1)
 
 
-@pytest.mark.parametrize("max_edits, tile_chars", [(3, 2_000_000), (2, 3000)])
+@pytest.mark.parametrize("max_edits, tile_chars", [(3, 2_000_000), (2, 3000), (4, 1000)])
 def test_equals_brute_force_whether_or_not_buckets_are_tiled(
     spark, monkeypatch, max_edits, tile_chars
 ):
@@ -92,6 +93,32 @@ def test_equals_brute_force_whether_or_not_buckets_are_tiled(
     assert sum(row.n_similar for row in result) > 50
 
 
+def test_lines_that_share_a_stock_phrase_are_not_all_compared(spark, monkeypatch):
+    seats, verified = [], line_dedup._verified
+
+    def counting(cells, *rest):
+        seats.append(cells.count())
+        return verified(cells, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    monkeypatch.setattr(line_dedup, "TILE_CHARS", 20_000)
+    phrase, chance = "This item was sent to you by one of our readers: ", random.Random(1)
+    lines = [phrase + prose(20, number)[:55] for number in range(3000)]
+    copies = [edited(line, chance.randint(1, 3), chance) for line in lines[:200]]
+
+    kept = drop_repeated_lines(documents(spark, enumerate(lines + copies)))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(lines)))
+    # A line goes to one cell for each of its six keys. All pairs of tiles would take 160 for each.
+    within_tiles, by_rare_pieces = seats
+    assert within_tiles <= 6 * len(lines + copies) and by_rare_pieces < len(lines)
+
+
+@pytest.mark.parametrize("limits", [(-1, 10, 32), (17, 10, 32), (3, 1, 3)])
+def test_limits_that_the_index_cannot_serve_are_refused(spark, limits):
+    with pytest.raises(ValueError, match="edits"):
+        dedup_lines(documents(spark, []), *limits)
+
+
 def test_odd_rows(spark):
     line, other, long = prose(12, "a"), prose(12, "b"), prose(60_000, "long")
     rows = [
