@@ -3,55 +3,68 @@
 Each is an interpolated Kneser-Ney model (Chen and Goodman, 1998). Two models fitted apart would
 differ by chance on every rare expression, and that noise would drown the few words that matter.
 So a class keeps its own count of an expression only as far as the documents show that it is typical
-of the marked class. For everything else both use the same pooled count, which cancels in the ratio.
+of toxic text. For everything else both use the same pooled count, which cancels in the ratio.
 
-Arrays with two columns have the ordinary class first and the marked class second.
+Spark counts and fits, so the models may have any size. Because of what cancels, the ratio of their
+likelihoods needs only a small part of them: see :func:`ratio_weights`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from math import log
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stockwright.llm.words import SPLIT_AT_PUNCTUATION, word_pieces
+from stockwright.functions.arithmetic import or_else, total
+from stockwright.llm.words import SPLIT_AT_PUNCTUATION, sorted_distinct, text_slices, word_pieces
+from stockwright.sources.scratch import Keep
+
+CLASSES = ("ordinary", "toxic")
 
 # Tokens are pieces of words, so that inflected forms share their stem, and scripts without spaces
 # fall into short tokens too. A bigram is a long word or a two-word phrase.
 _PIECE_BYTES = 6
 
-# A token is a number of 31 bits above the one for the start of a text. A bigram has its first token
-# in the upper half of 64 bits.
+# A token is a number of 31 bits above the one for the start of a text. An n-gram has its first
+# token in the upper half of 64 bits and its second in the lower half; either may be absent.
 TOKEN_BITS = 32
 TOKEN_MASK = (1 << TOKEN_BITS) - 1
 _START = 1
 
+# Weights are whole numbers, so that their sum does not depend on the order of adding.
+WEIGHT_PER_NAT = 1 << 20
+
+# What each bigram gives to the lower order. One that is in a single document gives all it has.
 _DISCOUNT = 0.75
 
-# A typical expression is taken to multiply the odds of the marked class by this factor.
+# A typical expression is taken to multiply the odds of the toxic class by this factor.
 _CONTRAST = 8.0
 # The prior log odds against being typical: of a token, of a bigram, and of one whose first token
-# is.
+# is this many times as frequent in toxic text as in all.
 _TOKEN_DOUBT, _BIGRAM_DOUBT, _SEQUEL_DOUBT = 5.0, 9.0, 3.0
+_OPENER_FACTOR = 1.5
+# Up to these log odds, about one in twenty, an expression is not typical at all.
+_LEAST_LOG_ODDS = -3.0
 
 
-class Counts(NamedTuple):
-    """The frequent n-grams of a corpus, with totals that include the rare ones."""
-
-    tokens: np.ndarray
-    # The documents of each class that hold the token.
-    token_documents: np.ndarray
-    # How many different tokens come before it, and how often one comes after it.
-    predecessors: np.ndarray
-    successions: np.ndarray
-    bigrams: np.ndarray
-    bigram_documents: np.ndarray
-    token_types: int
-    bigram_types: int
+class Models(NamedTuple):
+    """Token ``second`` follows ``first`` with the probability ``own / total + backoff * lower``.
 
+    Each of these four values is a struct with a field per class.
+    """
 
-# Lookup tables by name. Their last row holds the values of all n-grams that are not listed.
-Models = dict[str, pd.DataFrame]
+    # Per ``second``: ``lower``. All tokens that are not listed count as one, with ``unknown``.
+    unigrams: DataFrame
+    unknown: dict[str, float]
+    # Per ``first``: ``total`` and ``backoff``, which is 1 for a token that is not listed.
+    contexts: DataFrame
+    # Per ``first`` and ``second``: ``own``, which is 0 for a bigram that is not listed.
+    bigrams: DataFrame
 
 
 def bigrams_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,66 +77,169 @@ def bigrams_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return previous[:-1] << TOKEN_BITS | tokens, bounds
 
 
-def _table(keys: np.ndarray, values: np.ndarray, otherwise: float | np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame(np.vstack([values, np.full(2, otherwise)]), np.append(keys, -1))
-
-
-def _look_up(table: pd.DataFrame, keys: np.ndarray) -> np.ndarray:
-    return table.to_numpy().take(table.index.get_indexer(keys), axis=0)
-
-
-def _class_factors(
-    documents: np.ndarray, shares: np.ndarray, doubt: float | np.ndarray, shared: float | np.ndarray
-) -> np.ndarray:
-    """What turns pooled counts into each class's: its own rate if typical, else ``shared``."""
-    shares_if_typical = shares * [1, _CONTRAST] / (shares @ [1, _CONTRAST])
-    log_odds = documents @ np.log(shares_if_typical / shares) - doubt
-    typical = (1 + np.tanh(log_odds / 2))[:, None] / 2
-    own = (documents + shares / 2) / (documents.sum(axis=1, keepdims=True) + 0.5) / shares
-    return typical * own + (1 - typical) * shared
-
-
-def fit_models(counts: Counts) -> Models:
-    """Both models. The mass of the n-grams that are not listed goes to the next lower order."""
-    per_class = counts.token_documents.sum(axis=0) + 1
-    shares = per_class / per_class.sum()
-    token_factors = _class_factors(counts.token_documents, shares, _TOKEN_DOUBT, 1.0)
-
-    continuations = counts.predecessors[:, None] * token_factors
-    unlisted = counts.bigram_types - counts.predecessors.sum() + 1
-    unigram = np.maximum(continuations - _DISCOUNT, 0) / (continuations.sum(axis=0) + unlisted)
-    uniform = (1 - unigram.sum(axis=0)) / (counts.token_types + 1)
-
-    factors = _table(counts.tokens, token_factors, 1.0)
-    first, second = counts.bigrams >> TOKEN_BITS, counts.bigrams & TOKEN_MASK
-    doubt = np.where(_look_up(factors, first)[:, 1] > 1.5, _SEQUEL_DOUBT, _BIGRAM_DOUBT)
-    pooled = counts.bigram_documents.sum(axis=1, keepdims=True)
-    own = pooled * _class_factors(counts.bigram_documents, shares, doubt, _look_up(factors, second))
-
-    context = factors.index.get_indexer(first)
-    totals = np.repeat(counts.successions[:, None], 2, axis=1).astype(float)
-    np.add.at(totals, context, own - pooled)
-    bigram = np.maximum(own - _DISCOUNT, 0) / totals[context]
-    backoff = np.ones_like(totals)
-    np.subtract.at(backoff, context, bigram)
-    return {
-        "unigram": _table(counts.tokens, unigram + uniform, uniform),
-        "backoff": _table(counts.tokens, backoff, 1.0),
-        "bigram": _table(counts.bigrams, bigram, 0.0),
-    }
-
-
-def probabilities(models: Models, bigrams: np.ndarray) -> np.ndarray:
-    """For each bigram and class, how likely its second token is after its first."""
-    backoff = _look_up(models["backoff"], bigrams >> TOKEN_BITS)
-    unigram = _look_up(models["unigram"], bigrams & TOKEN_MASK)
-    return _look_up(models["bigram"], bigrams) + backoff * unigram
-
-
-def log_likelihood_ratios(models: Models, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the marked minus the ordinary log-likelihood, and its number of tokens."""
-    bigrams, bounds = bigrams_of(texts)
-    ordinary, marked = probabilities(models, bigrams).T
-    lengths = np.diff(bounds)
-    owners = np.repeat(np.arange(len(texts)), lengths)
-    return np.bincount(owners, np.log(marked / ordinary), len(texts)), lengths
+def weighed_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per token, in slices: the index of its text, and a row of the three n-grams that weigh it."""
+    done = 0
+    for some in text_slices(pc.utf8_lower(texts)):
+        bigrams, bounds = bigrams_of(some)
+        owners = np.repeat(np.arange(done, done + len(some)), np.diff(bounds))
+        yield owners, np.column_stack([bigrams, bigrams & TOKEN_MASK, bigrams & ~TOKEN_MASK])
+        done += len(some)
+
+
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        held = []
+        for some in text_slices(pc.utf8_lower(batch["text"])):
+            bigrams, bounds = bigrams_of(some)
+            for own in np.split(bigrams, bounds[1:-1]):
+                held.append(sorted_distinct(np.concatenate([own, own & TOKEN_MASK])))
+        numbers, ngrams = pd.factorize(np.concatenate(held))
+        labels = np.repeat(batch["toxic"].to_numpy(), [len(own) for own in held])
+        counts = [np.bincount(numbers[labels == label], minlength=len(ngrams)) for label in (0, 1)]
+        yield pa.record_batch([ngrams, *counts], ["ngram", *CLASSES])
+
+
+def count_ngrams(examples: DataFrame) -> DataFrame:
+    """Per token and bigram, how many rows of ``text`` and ``toxic`` in each class hold it."""
+    return (
+        examples.mapInArrow(_document_counts, "ngram long, ordinary long, toxic long")
+        .repartition("ngram")
+        .groupBy("ngram")
+        .agg(*[F.sum(name).alias(name) for name in CLASSES])
+    )
+
+
+def _per_class(value: Callable[[str], Column]) -> Column:
+    return F.struct(*[value(name).alias(name) for name in CLASSES])
+
+
+def _with_factor(counts: DataFrame, shares: Mapping[str, float], doubt: Column) -> DataFrame:
+    """Move ``factor``, which turns a pooled count into each class's, to the rates that were seen.
+
+    It moves as far as the expression is likely to be typical. ``is_typical`` says if it did at all.
+    """
+    documents = F.col("documents")
+    dilution = log(shares["ordinary"] + _CONTRAST * shares["toxic"])
+    log_odds = F.col("toxic") * log(_CONTRAST) - documents * dilution - doubt
+    is_typical = (documents > 1) & (log_odds > _LEAST_LOG_ODDS)
+    belief = F.when(is_typical, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+
+    def moved(name: str) -> Column:
+        seen = (F.col(name) + shares[name] / 2) / (documents + 0.5) / shares[name]
+        return belief * seen + (1 - belief) * or_else(f"factor.{name}", 1.0)
+
+    return counts.withColumns({"is_typical": is_typical, "factor": _per_class(moved)})
+
+
+def _repeated_bigrams(
+    bigrams: DataFrame, typical_tokens: DataFrame, shares: Mapping[str, float]
+) -> DataFrame:
+    """Each class's ``own`` discounted count of the bigrams that are in several documents.
+
+    For one that is not typical itself, that is the pooled count, scaled like its second token.
+    """
+
+    def discounted(name: str) -> Column:
+        factor, pooled = F.col("factor")[name], F.col("documents")
+        of_class = F.greatest(factor * pooled - _DISCOUNT, F.lit(0.0))
+        return F.when(F.col("is_typical"), of_class).otherwise(factor * (pooled - _DISCOUNT))
+
+    openers = typical_tokens.where(F.col("factor.toxic") > _OPENER_FACTOR)
+    openers = openers.select(F.col("second").alias("first"), F.lit(_SEQUEL_DOUBT).alias("doubt"))
+    repeated = bigrams.where(F.col("documents") > 1)
+    repeated = repeated.join(typical_tokens, "second", "left").join(openers, "first", "left")
+    return _with_factor(repeated, shares, or_else("doubt", _BIGRAM_DOUBT)).select(
+        "first", "second", "documents", "is_typical", _per_class(discounted).alias("own")
+    )
+
+
+def _contexts(bigrams: DataFrame, repeated: DataFrame, scales: Mapping[str, float]) -> DataFrame:
+    """Each first token's ``total`` count, and the share of it that is its ``backoff``.
+
+    A class scales what the discounts spare just as it scales the counts of the lower order.
+    """
+    discount = F.when(F.col("documents") > 1, _DISCOUNT).otherwise(1.0)
+    pooled = bigrams.groupBy("first").agg(
+        F.sum(discount).alias("spared"), F.sum("documents").alias("documents")
+    )
+    kept = repeated.groupBy("first").agg(_per_class(lambda name: F.sum(f"own.{name}")).alias("own"))
+    spared = {name: F.col("spared") * scale for name, scale in scales.items()}
+    return (
+        kept.join(pooled, "first")
+        .withColumn("total", _per_class(lambda name: F.col("own")[name] + spared[name]))
+        .withColumn("backoff", _per_class(lambda name: spared[name] / F.col("total")[name]))
+        .select("first", "documents", "total", "backoff")
+    )
+
+
+def fit_models(ngrams: DataFrame, keep: Keep) -> Models:
+    """Both models, from a stored result of :func:`count_ngrams`."""
+    counts = ngrams.select(
+        F.shiftright("ngram", TOKEN_BITS).alias("first"),
+        F.col("ngram").bitwiseAND(TOKEN_MASK).alias("second"),
+        (F.col("ordinary") + F.col("toxic")).alias("documents"),
+        *CLASSES,
+    )
+    is_bigram = F.col("first") > 0
+    # A token is in every document that has one of its bigrams, so the largest count is its own.
+    tokens = keep(
+        counts.groupBy("second").agg(
+            F.count_if(is_bigram).alias("predecessors"),
+            *[F.max(name).alias(name) for name in ("documents", *CLASSES)],
+        )
+    )
+    # Each sum has one more, for the unknown token.
+    bigram_types, sizes = tokens.agg(
+        total("predecessors") + 1, _per_class(lambda name: total(name) + 1)
+    ).first()
+    shares = {name: sizes[name] / sum(sizes) for name in CLASSES}
+
+    tokens = _with_factor(
+        tokens.withColumn("factor", _per_class(lambda _: F.lit(1.0))), shares, F.lit(_TOKEN_DOUBT)
+    )
+    continuations = {name: F.col("predecessors") * F.col("factor")[name] for name in CLASSES}
+    (masses,) = tokens.agg(_per_class(lambda name: total(continuations[name]) + 1)).first()
+    lower = _per_class(lambda name: continuations[name] / masses[name])
+
+    bigrams, typical = counts.where(is_bigram), tokens.where("is_typical")
+    repeated = keep(_repeated_bigrams(bigrams, keep(typical.select("second", "factor")), shares))
+    scales = {name: masses[name] / bigram_types for name in CLASSES}
+    return Models(
+        unigrams=tokens.select("second", "documents", "is_typical", lower.alias("lower")),
+        unknown={name: 1 / masses[name] for name in CLASSES},
+        contexts=keep(_contexts(bigrams, repeated, scales)),
+        bigrams=repeated,
+    )
+
+
+def ratio_weights(models: Models) -> tuple[DataFrame, int]:
+    """The toxic minus the ordinary log-likelihood, as a sum of weights.
+
+    Returns rows of ``ngram``, ``documents`` and ``weight``, and a weight that every token has. To
+    that, a token adds those of its :func:`weighed_ngrams` that are listed. The weight of all others
+    is exactly 0: a bigram that is not typical has the same ratio as its backoff.
+    """
+    base = log(models.unknown["toxic"] / models.unknown["ordinary"])
+
+    def weights(rows: DataFrame, ngram: Column, values: Column, less: float = 0.0) -> DataFrame:
+        nats = F.log(values["toxic"] / values["ordinary"]) - less
+        weight = F.rint(nats * WEIGHT_PER_NAT).cast("long")
+        return rows.select(ngram.alias("ngram"), "documents", weight.alias("weight"))
+
+    def gain_over_backoff(name: str) -> Column:
+        backed_off = F.col("backoff")[name] * F.col("lower")[name]
+        return 1 + F.col("own")[name] / F.col("total")[name] / backed_off
+
+    first, second = F.shiftleft("first", TOKEN_BITS), F.col("second")
+    phrases = (
+        models.bigrams.where("is_typical")
+        .join(models.contexts.drop("documents"), "first")
+        .join(models.unigrams.select("second", "lower"), "second")
+    )
+    listed = (
+        weights(models.unigrams.where("is_typical"), second, F.col("lower"), less=base)
+        .union(weights(models.contexts, first, F.col("backoff")))
+        .union(weights(phrases, first + second, _per_class(gain_over_backoff)))
+    )
+    return listed, round(base * WEIGHT_PER_NAT)

@@ -2,7 +2,10 @@
 
 Spark counts the n-grams of all labelled documents, per class. A text's *margin* is its
 log-likelihood under the toxic model minus that under the ordinary one, per token, and a logistic
-curve turns the margin into the probability of the label. Scoring shuffles nothing.
+curve turns the margin into the probability of the label.
+
+That difference is a sum of weights of n-grams. They are broadcast, so scoring shuffles nothing. If
+there are too many for that, the rarest are looked up by a join instead, with the same result.
 """
 
 from collections.abc import Iterator
@@ -11,22 +14,26 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.arithmetic import total
-from stockwright.llm import kneser_ney
-from stockwright.llm.kneser_ney import TOKEN_BITS, TOKEN_MASK, bigrams_of, log_likelihood_ratios
-from stockwright.llm.words import sorted_distinct, text_slices
+from stockwright.functions.arithmetic import or_else
+from stockwright.llm.corpus import spare_name, with_looked_up
+from stockwright.llm.kneser_ney import (
+    WEIGHT_PER_NAT,
+    count_ngrams,
+    fit_models,
+    ratio_weights,
+    weighed_ngrams,
+)
 from stockwright.operators.relational import narrowed_to
-from stockwright.sources.scratch import Keep, working_tables
+from stockwright.sources.scratch import materialize, working_tables
 
 THRESHOLD = 0.3
 
-# The models list this many tokens and this many bigrams at most, which take about 35 MB.
-MAX_NGRAMS = 500_000
+# The weights of this many n-grams take about 25 MB in each task.
+MAX_BROADCAST_NGRAMS = 500_000
 
 # Every text counts as this many tokens longer, so that one word does not condemn a short one.
 _NEUTRAL_TOKENS = 30
@@ -35,102 +42,94 @@ _NEUTRAL_TOKENS = 30
 # that a few extreme texts do not bend the logistic curve.
 _MARGIN_UNIT = 0.01
 
-_CLASSES = ("ordinary", "toxic")
+
+@dataclass(frozen=True)
+class Weights:
+    """What each token adds to a text's log-likelihood ratio, and what its n-grams add."""
+
+    per_token: int
+    # A pandas Series, by n-gram.
+    frequent: Broadcast
+    # The ``ngram`` and ``weight`` of all others, if there are any.
+    rare: DataFrame | None
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the curve from their margin to a probability."""
+    """The ratio of the two language models, and the curve from their margin to a probability."""
 
-    language_models: Broadcast
+    weights: Weights
     slope: float
     intercept: float
 
-    def score(self) -> Column:
-        """How likely the column ``text`` is toxic. Null, like a text without words, scores 0."""
-        log_odds = _margin(self.language_models) * self.slope + self.intercept
-        return F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
-
 
-def _margin(language_models: Broadcast) -> Column:
-    @F.arrow_udf("double")
-    def margin(texts: pa.Array) -> pa.Array:
-        margins = []
-        for some in text_slices(pc.utf8_lower(texts)):
-            ratios, lengths = log_likelihood_ratios(language_models.value, some)
-            per_token = ratios / (lengths + _NEUTRAL_TOKENS)
-            margins.append(pa.array(np.arcsinh(per_token / _MARGIN_UNIT), mask=lengths == 0))
-        return pa.concat_arrays(margins)
-
-    return margin("text")
-
-
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, how many documents of each class hold each token and each bigram."""
-    for batch in batches:
-        held = []
-        for some in text_slices(pc.utf8_lower(batch["text"])):
-            bigrams, bounds = bigrams_of(some)
-            for own in np.split(bigrams, bounds[1:-1]):
-                held.append(sorted_distinct(np.concatenate([own, own & TOKEN_MASK])))
-        numbers, ngrams = pd.factorize(np.concatenate(held))
-        labels = np.repeat(batch["toxic"].to_numpy(), [len(own) for own in held])
-        counts = [np.bincount(numbers[labels == label], minlength=len(ngrams)) for label in (0, 1)]
-        yield pa.record_batch([ngrams, *counts], ["ngram", *_CLASSES])
-
-
-def _most_frequent(ngrams: DataFrame, frequency: Column, limit: int) -> tuple[int, int]:
-    """The lowest frequency, from 2, that at most ``limit`` n-grams reach, and their number."""
-    classes = ngrams.groupBy(F.floor(4 * F.log2(frequency))).agg(F.max(frequency), F.count("*"))
-    lowest, seen = 2, 0
+def _distributed(weights: DataFrame, per_token: int, limit: int) -> Weights:
+    """Broadcast the most frequent of some stored weights, ``limit`` at most, and keep the rest."""
+    documents = F.col("documents")
+    classes = weights.groupBy(F.floor(4 * F.log2(documents))).agg(F.max(documents), F.count("*"))
+    cut, seen = 0, 0
     for highest, count in sorted((row[1:] for row in classes.collect()), reverse=True):
         seen += count
         if seen > limit:
-            lowest = max(lowest, highest + 1)
-    return lowest, seen
-
-
-def count_ngrams(examples: DataFrame, max_ngrams: int, keep: Keep) -> kneser_ney.Counts:
-    """Count the n-grams of all rows of ``text`` and ``toxic``, and fetch the most frequent ones."""
-    ngram, documents = F.col("ngram"), F.col("ordinary") + F.col("toxic")
-    ngrams = keep(
-        examples.mapInArrow(_document_counts, "ngram long, ordinary long, toxic long")
-        .repartition("ngram")
-        .groupBy("ngram")
-        .agg(*[F.sum(name).alias(name) for name in _CLASSES])
-    )
-    bigrams = ngrams.where(ngram > TOKEN_MASK)
-    as_first = bigrams.select(F.shiftright(ngram, TOKEN_BITS), documents)
-    as_second = bigrams.select(ngram.bitwiseAND(TOKEN_MASK), F.lit(1))
-    tokens = keep(
-        ngrams.where(ngram <= TOKEN_MASK)
-        .unionByName(as_first.toDF("ngram", "successions"), allowMissingColumns=True)
-        .unionByName(as_second.toDF("ngram", "predecessors"), allowMissingColumns=True)
-        .groupBy("ngram")
-        .agg(*[total(name).alias(name) for name in (*_CLASSES, "successions", "predecessors")])
-    )
-
-    # By this measure a token is as frequent as any bigram that has it, and so is listed with it.
-    uses = F.greatest(documents, "successions")
-    least_uses, token_types = _most_frequent(tokens, uses, max_ngrams)
-    least_documents, bigram_types = _most_frequent(bigrams, documents, max_ngrams)
-    tokens, bigrams = (
-        rows.toArrow().sort_by("ngram").to_pandas()
-        for rows in (
-            tokens.where(uses >= least_uses),
-            bigrams.where(documents >= max(least_uses, least_documents)),
-        )
-    )
-    return kneser_ney.Counts(
-        tokens=tokens["ngram"].to_numpy(),
-        token_documents=tokens[list(_CLASSES)].to_numpy(),
-        predecessors=tokens["predecessors"].to_numpy(),
-        successions=tokens["successions"].to_numpy(),
-        bigrams=bigrams["ngram"].to_numpy(),
-        bigram_documents=bigrams[list(_CLASSES)].to_numpy(),
-        token_types=token_types,
-        bigram_types=bigram_types,
-    )
+            cut = highest
+            break
+    fetched = weights.where(documents > cut).select("ngram", "weight").toArrow()
+    frequent = pd.Series(fetched["weight"].to_numpy(), fetched["ngram"].to_numpy())
+    rare = materialize(weights.where(documents <= cut).select("ngram", "weight")) if cut else None
+    return Weights(per_token, weights.sparkSession.sparkContext.broadcast(frequent), rare)
+
+
+def _text_key() -> Column:
+    return F.struct(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low"))
+
+
+def _rare_sums(docs: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFrame:
+    """Per different text with any, by ``key``, the ``weight`` of its n-grams in ``rare``.
+
+    Frequent n-grams never reach the join, and copies of a text are folded, so it has no hot key.
+    """
+
+    def unlisted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for owners, ngrams in weighed_ngrams(batch["text"]):
+                held = pd.DataFrame(
+                    {"owner": owners.repeat(ngrams.shape[1]), "ngram": ngrams.ravel()}
+                )
+                held = held[frequent.value.index.get_indexer(held["ngram"]) < 0]
+                rows, *counts = held.value_counts(sort=False).reset_index().to_numpy(np.int64).T
+                yield pa.record_batch([batch["key"].take(rows), *counts], ["key", "ngram", "times"])
+
+    texts = docs.select(_text_key().alias("key"), "text")
+    held = texts.mapInArrow(unlisted, "key struct<high long, low long>, ngram long, times long")
+    found = narrowed_to(held, rare.select("ngram")).distinct().join(rare, "ngram")
+    weight = F.sum(F.col("times") * F.col("weight")).alias("weight")
+    return materialize(found.groupBy("key").agg(weight))
+
+
+def _with_margin(docs: DataFrame, weights: Weights, name: str) -> DataFrame:
+    """Add the margin of ``text`` under a name. It is null for a text without words."""
+    per_token, frequent = weights.per_token, weights.frequent
+
+    @F.arrow_udf("double")
+    def margin(texts: pa.Array, rare_sums: pa.Array) -> pa.Array:
+        sums, lengths = rare_sums.to_numpy().astype(float), np.zeros(len(texts))
+        for owners, ngrams in weighed_ngrams(texts):
+            listed = sum(frequent.value.reindex(own, fill_value=0).to_numpy() for own in ngrams.T)
+            sums += np.bincount(owners, per_token + listed, len(texts))
+            lengths += np.bincount(owners, minlength=len(texts))
+        nats = sums / WEIGHT_PER_NAT / (lengths + _NEUTRAL_TOKENS)
+        return pa.array(np.arcsinh(nats / _MARGIN_UNIT), mask=lengths == 0)
+
+    if weights.rare is None:
+        return docs.withColumn(name, margin("text", F.lit(0)))
+    joined, found = with_looked_up(docs, _text_key(), _rare_sums(docs, frequent, weights.rare))
+    return joined.withColumn(name, margin("text", or_else(F.col(found)["weight"], 0))).drop(found)
+
+
+def _with_score(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
+    log_odds = F.col(name) * model.slope + model.intercept
+    probability = or_else(1 / (1 + F.exp(-log_odds)), 0.0)
+    return _with_margin(docs, model.weights, name).withColumn(name, probability)
 
 
 def _logistic_curve(margins: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> list[float]:
@@ -149,48 +148,49 @@ def _logistic_curve(margins: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_ngrams: int = MAX_NGRAMS
+    docs: DataFrame, labels: DataFrame, max_broadcast_ngrams: int = MAX_BROADCAST_NGRAMS
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    ``max_ngrams`` bounds what is fetched and broadcast: rarer n-grams are counted too, but are left
-    to the backoff. Copies of a text count once, and as toxic if any label says so. Null ids, null
-    texts and other labels are passed over. Without a toxic example, all texts score near 0.
+    Copies of a text count once, and as toxic if any label says so. Null ids, null texts and other
+    labels are passed over. Without a toxic example, all texts score near 0.
+    ``max_broadcast_ngrams`` bounds what is fetched and broadcast, and changes no score.
     """
-    spark = docs.sparkSession
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     marked = marked.where(F.col("toxic").isin(0, 1))
     any_toxic = F.max("toxic").alias("toxic")
     marked = marked.groupBy("doc_id").agg(any_toxic)
     texts = narrowed_to(docs.select("doc_id", "text").dropna(), marked.select("doc_id"))
 
-    with working_tables(spark) as keep:
+    with working_tables(docs.sparkSession) as keep:
         examples = keep(texts.join(marked, "doc_id").groupBy("text").agg(any_toxic))
-        fitted = kneser_ney.fit_models(count_ngrams(examples, max_ngrams, keep))
-        language_models = spark.sparkContext.broadcast(fitted)
+        listed, per_token = ratio_weights(fit_models(keep(count_ngrams(examples)), keep))
+        weights = _distributed(keep(listed), per_token, max_broadcast_ngrams)
         # The logarithmic scale leaves room for a few thousand rounded margins.
         histogram = (
-            examples.select(F.round(_margin(language_models), 2).alias("margin"), "toxic")
-            .groupBy("margin")
+            _with_margin(examples, weights, "margin")
+            .groupBy(F.round("margin", 2).alias("margin"))
             .agg(F.sum("toxic"), F.count("*"))
             .collect()
         )
     seen = np.array(sorted(row for row in histogram if row.margin is not None)).reshape(-1, 3)
     if not seen[:, 1].any():
-        return ToxicityModel(language_models, 0.0, -20.0)
-    return ToxicityModel(language_models, *_logistic_curve(*seen.T))
+        return ToxicityModel(weights, 0.0, -20.0)
+    return ToxicityModel(weights, *_logistic_curve(*seen.T))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Only the whole text is looked at, so equal texts score alike whatever their other columns hold.
-    Null and texts without words score 0. Every row is returned, repeated or not.
+    Null and texts without words score 0. Every row is returned, repeated or not, and an empty table
+    gives an empty result.
     """
-    scored = docs.withColumn("score", model.score())
+    scored = _with_score(docs, model, "score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that :func:`with_toxicity` predicts 0 for, unchanged."""
-    return docs.where(model.score() < threshold)
+    score = spare_name(docs, "score")
+    return _with_score(docs, model, score).where(F.col(score) < threshold).drop(score)

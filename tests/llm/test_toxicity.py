@@ -4,11 +4,20 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stockwright.llm.kneser_ney import TOKEN_BITS, bigrams_of, fit_models, probabilities
+from stockwright.llm.kneser_ney import (
+    TOKEN_BITS,
+    WEIGHT_PER_NAT,
+    bigrams_of,
+    count_ngrams,
+    fit_models,
+    ratio_weights,
+    weighed_ngrams,
+)
 from stockwright.llm.queries import toxicity_scores
-from stockwright.llm.toxicity import count_ngrams, drop_toxic, train_toxicity_model, with_toxicity
+from stockwright.llm.toxicity import drop_toxic, train_toxicity_model, with_toxicity
 from stockwright.sources.scratch import working_tables
 from tests.llm.samples import (
     assert_passed_through,
@@ -44,20 +53,68 @@ def model(spark):
     return train_toxicity_model(docs.selectExpr("*", "1 AS toxic"), with_clashing_columns(marks))
 
 
-@pytest.mark.parametrize("max_ngrams", [100_000, 200])
-def test_counts_are_bounded_and_each_context_gives_a_distribution(spark, max_ngrams):
+def token_pairs(text):
+    return [divmod(one, 1 << TOKEN_BITS) for one in bigrams_of([text.encode()])[0].tolist()]
+
+
+@pytest.fixture(scope="module")
+def language_models(spark):
     with working_tables(spark) as keep:
-        counts = count_ngrams(frame(spark, "text string, toxic int", EXAMPLES), max_ngrams, keep)
-    held = Counter(one for text, _ in EXAMPLES for one in set(bigrams_of([text.encode()])[0]))
-    assert counts.bigram_types == len(held)
-    assert counts.bigram_documents.sum(axis=1).tolist() == [held[one] for one in counts.bigrams]
-    assert 0 < len(counts.tokens) <= max_ngrams and 0 < len(counts.bigrams) <= max_ngrams
-
-    models, unlisted = fit_models(counts), counts.token_types + 1 - len(counts.tokens)
-    for context in {0, *(counts.bigrams >> TOKEN_BITS).tolist()}:
-        chances = probabilities(models, context << TOKEN_BITS | np.append(counts.tokens, 0))
-        assert (chances > 0).all()
-        assert chances[:-1].sum(axis=0) + unlisted * chances[-1] == pytest.approx([1, 1])
+        yield fit_models(keep(count_ngrams(frame(spark, "text string, toxic int", EXAMPLES))), keep)
+
+
+@pytest.fixture(scope="module")
+def chances(language_models):
+    """Gives, per class, how likely each of some tokens is after another."""
+    unigrams, unknown, contexts, bigrams = language_models
+    lower = {row.second: tuple(row.lower) for row in unigrams.collect()}
+    mixing = {row.first: np.array([row.total, row.backoff]) for row in contexts.collect()}
+    own = {(row.first, row.second): row.own for row in bigrams.collect()}
+
+    def after(first, seconds):
+        total, backoff = mixing.get(first, (1, 1))
+        counts = np.array([own.get((first, second), (0, 0)) for second in seconds])
+        shares = np.array([lower.get(second) or [*unknown.values()] for second in seconds])
+        return counts / total + shares * backoff
+
+    return after
+
+
+def test_counts_are_whole_and_each_context_gives_a_distribution(language_models, chances):
+    held = Counter(pair for text, _ in EXAMPLES for pair in set(token_pairs(text)))
+    listed = {(row.first, row.second): row.documents for row in language_models.bigrams.collect()}
+    assert listed == {pair: count for pair, count in held.items() if count > 1}
+
+    predecessors = Counter(second for _, second in held)
+    for row in language_models.unigrams.where("NOT is_typical").collect():
+        shared = [predecessors[row.second] * one for one in language_models.unknown.values()]
+        assert list(row.lower) == pytest.approx(shared)
+    for context in {0, *(first for first, _ in listed)}:
+        following = chances(context, [0, *predecessors])
+        assert (following > 0).all() and following.sum(axis=0) == pytest.approx([1, 1])
+
+
+def test_weights_add_up_to_the_log_likelihood_ratio(language_models, chances):
+    listed, per_token = ratio_weights(language_models)
+    weights = Counter({row.ngram: row.weight for row in listed.collect()})
+    for text in [*(text for text, _ in EXAMPLES[:40]), "never seen, go away grumbo grumbo"]:
+        ordinary, toxic = np.vstack([chances(first, [last]) for first, last in token_pairs(text)]).T
+        [(_, ngrams)] = weighed_ngrams(pa.array([text]))
+        sums = np.array([per_token + sum(weights[one] for one in row) for row in ngrams.tolist()])
+        assert sums / WEIGHT_PER_NAT == pytest.approx(np.log(toxic / ordinary), abs=1e-5)
+
+
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model):
+    texts, labels = zip(*EXAMPLES)
+    given = documents(spark, enumerate(texts)), frame(spark, LABELS, enumerate(labels))
+    joining = train_toxicity_model(*given, max_broadcast_ngrams=4)
+    assert 0 < len(joining.weights.frequent.value) <= 4 < joining.weights.rare.count()
+
+    rows = [*enumerate(texts[:50]), (0, texts[0]), (None, "go away " * 9), (60, None), (60, "")]
+    docs = with_clashing_columns(documents(spark, rows))
+    found, expected = (with_toxicity(docs, one).collect() for one in (joining, model))
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert with_toxicity(documents(spark, [(1, None)]), joining).first().score == 0
 
 
 def test_words_phrases_and_odd_rows(spark, model):
