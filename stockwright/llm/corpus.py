@@ -42,6 +42,11 @@ def document_key() -> Column:
     )
 
 
+def text_key() -> Column:
+    """A 128-bit hash of ``text``, which all copies of a document share."""
+    return F.struct(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low"))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

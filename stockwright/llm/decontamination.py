@@ -2,23 +2,26 @@
 
 Items and documents are normalised alike: A-Z become a-z, and words are joined by single spaces. The
 automaton holds every window of a few consecutive words of every item, so one pass over a text finds
-all of them, however many there are. Hits are mapped back to offsets in the original text. The
-documents are not shuffled.
+all of them, however many there are. Hits are mapped back to offsets in the original text. The scan
+shuffles nothing.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stockwright.llm.corpus import spare_name
+from stockwright.llm.corpus import spare_name, text_key, with_looked_up
 from stockwright.llm.words import SPLIT_AT_PUNCTUATION, text_slices
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import materialize, working_tables
 
 WINDOW_WORDS = 10
 
@@ -85,8 +88,12 @@ def scan_text(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list[
     ]
 
 
-def _scan(docs: DataFrame, items: Iterable[_Item], window_words: int) -> Column:
-    automaton = docs.sparkSession.sparkContext.broadcast(build_automaton(items, window_words))
+def _broadcast_automaton(docs: DataFrame, items: Iterable[_Item], window_words: int) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast(build_automaton(items, window_words))
+
+
+def _scan(automaton: Broadcast) -> Column:
+    """The ``n_words`` and ``passages`` of ``text``."""
 
     @F.arrow_udf(from_arrow_type(_SCAN))
     def scan(texts: pa.Array) -> pa.Array:
@@ -113,6 +120,24 @@ def _item_parts(
     yield part
 
 
+def _passages_of_parts(
+    docs: DataFrame, parts: Iterable[list[_Item]], window_words: int
+) -> DataFrame:
+    """Per different text with any, by ``key``, its ``passages`` from some parts of a benchmark.
+
+    A pass stores only what it finds, never the texts, and its automaton goes before the next comes.
+    """
+    with working_tables(docs.sparkSession) as keep:
+        passes = []
+        for part in parts:
+            automaton = _broadcast_automaton(docs, part, window_words)
+            found = docs.select(text_key(), _scan(automaton)["passages"]).toDF("key", "passages")
+            passes.append(keep(found.where(F.size("passages") > 0).distinct()))
+            automaton.destroy()
+        passages = F.flatten(F.collect_list("passages")).alias("passages")
+        return materialize(reduce(DataFrame.union, passes).groupBy("key").agg(passages))
+
+
 def _covered_words(passages: Column) -> Column:
     """How many words lie in any of some passages that are ordered by their first word."""
 
@@ -140,21 +165,23 @@ def with_contamination(
     ``end`` in code points of the original text, both from 0 and without the end, and its
     ``item_ids``.
 
-    A benchmark of more than ``max_automaton_bytes`` is taken in parts, with one pass over the
-    documents for each. Only passages from different parts can overlap.
+    A benchmark of more than ``max_automaton_bytes`` is taken in parts. The texts are read once for
+    each, and one join adds what the further parts find. Only passages from different parts can
+    overlap.
 
     Null, in a document or an item, has no words. An item with a null id hits words but is not
     listed, and items with the same id are listed once. Every row is returned, repeated or not, and
     only its text is looked at. An empty benchmark contaminates nothing.
     """
-    found, more = spare_name(docs, "found"), spare_name(docs, "more")
+    found = spare_name(docs, "found")
     parts = _item_parts(benchmark, columns, max_automaton_bytes)
-    scanned = docs.withColumn(found, _scan(docs, next(parts), window_words))
+    scanned = docs.withColumn(found, _scan(_broadcast_automaton(docs, next(parts), window_words)))
     passages = F.col(found)["passages"]
-    for part in parts:
-        merged = F.sort_array(F.concat(passages, F.col(more)["passages"]))
-        scanned = materialize(scanned).withColumn(more, _scan(docs, part, window_words))
-        scanned = scanned.withColumn(found, F.col(more).withField("passages", merged)).drop(more)
+    if second := next(parts, None):
+        further = _passages_of_parts(docs, chain([second], parts), window_words)
+        scanned, more = with_looked_up(scanned, text_key(), further)
+        merged = F.coalesce(F.sort_array(F.concat(passages, F.col(more)["passages"])), passages)
+        scanned = scanned.withColumn(found, F.col(found).withField("passages", merged)).drop(more)
     return scanned.withColumns(
         {
             "n_words": F.col(found)["n_words"],

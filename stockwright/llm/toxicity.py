@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import or_else
-from stockwright.llm.corpus import spare_name, with_looked_up
+from stockwright.llm.corpus import spare_name, text_key, with_looked_up
 from stockwright.llm.kneser_ney import (
     WEIGHT_PER_NAT,
     count_ngrams,
@@ -79,10 +79,6 @@ def _distributed(weights: DataFrame, per_token: int, limit: int) -> Weights:
     return Weights(per_token, weights.sparkSession.sparkContext.broadcast(frequent), rare)
 
 
-def _text_key() -> Column:
-    return F.struct(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low"))
-
-
 def _rare_sums(docs: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFrame:
     """Per different text with any, by ``key``, the ``weight`` of its n-grams in ``rare``.
 
@@ -99,7 +95,7 @@ def _rare_sums(docs: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFra
                 rows, *counts = held.value_counts(sort=False).reset_index().to_numpy(np.int64).T
                 yield pa.record_batch([batch["key"].take(rows), *counts], ["key", "ngram", "times"])
 
-    texts = docs.select(_text_key().alias("key"), "text")
+    texts = docs.select(text_key().alias("key"), "text")
     held = texts.mapInArrow(unlisted, "key struct<high long, low long>, ngram long, times long")
     found = narrowed_to(held, rare.select("ngram")).distinct().join(rare, "ngram")
     weight = F.sum(F.col("times") * F.col("weight")).alias("weight")
@@ -122,7 +118,7 @@ def _with_margin(docs: DataFrame, weights: Weights, name: str) -> DataFrame:
 
     if weights.rare is None:
         return docs.withColumn(name, margin("text", F.lit(0)))
-    joined, found = with_looked_up(docs, _text_key(), _rare_sums(docs, frequent, weights.rare))
+    joined, found = with_looked_up(docs, text_key(), _rare_sums(docs, frequent, weights.rare))
     return joined.withColumn(name, margin("text", or_else(F.col(found)["weight"], 0))).drop(found)
 
 
