@@ -53,23 +53,13 @@ def fingerprints(
         F.xxhash64(term).alias("term_hash"),
         F.least(F.octet_length(term), F.lit(MAX_TERM_WEIGHT)).cast("long").alias("term_weight"),
     )
-    # One sum counts the votes for two bits, in its two halves; that is room for 60 million words.
-    half = BITS // 2
-    two_bits = 1 << half | 1
     tallies = terms.groupBy(*keys, text_hash).agg(
-        F.sum("term_weight").alias("all_votes"),
         *[
-            F.expr(f"sum((shiftright(term_hash, {bit}) & {two_bits}) * term_weight) votes_{bit}")
-            for bit in range(half)
-        ],
+            F.expr(f"sum((2 * getbit(term_hash, {bit}) - 1) * term_weight) AS votes_{bit}")
+            for bit in range(BITS)
+        ]
     )
-    bits = [
-        F.expr(
-            f"if(2 * (shiftright(votes_{bit % half}, {bit // half * half}) & {(1 << half) - 1})"
-            f" > all_votes, shiftleft(1L, {bit}), 0L)"
-        )
-        for bit in range(BITS)
-    ]
+    bits = [F.expr(f"if(votes_{bit} > 0, shiftleft(1L, {bit}), 0L)") for bit in range(BITS)]
     return tallies.select(*keys, reduce(Column.bitwiseOR, bits).alias("fingerprint"))
 
 
