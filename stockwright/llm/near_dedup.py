@@ -190,23 +190,10 @@ def _groups(
     return connected_components(groups.union(links), keep)
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    threshold: float = THRESHOLD,
-    miss_rate: float = MISS_RATE,
+def _first_of_groups(
+    docs: DataFrame, shingle_words: int, threshold: float, miss_rate: float
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and the document's ``key``.
-
-    Words end at ASCII white space, and A-Z count as a-z. A text's set has its distinct runs of
-    ``shingle_words`` words, as 64-bit hashes, or one shingle if it has fewer words. Texts are
-    linked if their sets have a Jaccard similarity of ``threshold`` or more. ``component_id`` is the
-    smallest id that links lead to, and ``kept`` marks the rows that have this id.
-
-    Null and texts without words have no shingles and no links. Repeated rows each get the same
-    result, and different texts under one id are grouped each by itself. A null id is larger than
-    any other, so it names a group only if that has no other. An empty table gives an empty result.
-    """
+    """Per row: its ``key``, ``n_shingles`` and the key of the ``first`` document of its group."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     sketch = _sketch(shingle_words, *band_layout(threshold, miss_rate))
@@ -223,25 +210,48 @@ def near_duplicate_groups(
         )
         groups = _groups(docs, sets, shingle_words, exact_threshold, keep)
         grouped = _with_group(sets, groups)
-        smallest = grouped.groupBy("group").agg(F.min("key.doc_id").alias("smallest"))
-        named = grouped.join(smallest, "group").select("digest", "smallest")
-        doc_id, component_id = F.col("key.doc_id"), F.coalesce("smallest", "key.doc_id")
-        return materialize(
-            sketches.join(named, "digest", "left").select(
-                doc_id,
-                "n_shingles",
-                component_id.alias("component_id"),
-                doc_id.eqNullSafe(component_id).alias("kept"),
-                "key",
-            )
-        )
+        firsts = grouped.groupBy("group").agg(F.min("key").alias("first"))
+        named = grouped.join(firsts, "group").select("digest", "first")
+        columns = "key", "n_shingles", F.coalesce("first", "key").alias("first")
+        return materialize(sketches.join(named, "digest", "left").select(*columns))
+
+
+def near_duplicate_groups(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    miss_rate: float = MISS_RATE,
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and the document's ``key``.
+
+    Words end at ASCII white space, and A-Z count as a-z. A text's set has its distinct runs of
+    ``shingle_words`` words, as 64-bit hashes, or one shingle if it has fewer words. Texts are
+    linked if their sets have a Jaccard similarity of ``threshold`` or more. ``component_id`` is the
+    smallest id that links lead to, and ``kept`` marks the rows that have this id.
+
+    Null and texts without words have no shingles and no links. Repeated rows each get the same
+    result, and different texts under one id are grouped each by itself. A null id is larger than
+    any other, so it names a group only if that has no other. An empty table gives an empty result.
+    """
+    return _first_of_groups(docs, shingle_words, threshold, miss_rate).select(
+        "key.doc_id",
+        "n_shingles",
+        F.col("first.doc_id").alias("component_id"),
+        F.col("key.doc_id").eqNullSafe(F.col("first.doc_id")).alias("kept"),
+        "key",
+    )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, unchanged; one of each repeated row."""
+    """Exactly one row, unchanged, of each of the :func:`near_duplicate_groups`.
+
+    It has the group's smallest id. Where different texts tie for that, or all ids are null, the
+    hash of the text decides. A document without words is a group by itself, and stays.
+    """
     key = spare_name(docs, "key")
-    kept = near_duplicate_groups(docs, shingle_words, threshold).where("kept").select("key")
+    grouped = _first_of_groups(docs, shingle_words, threshold, MISS_RATE)
+    kept = grouped.where(F.col("key") == F.col("first")).select("key")
     keyed = docs.withColumn(key, document_key())
     return keyed.join(kept.toDF(key), key, "left_semi").dropDuplicates([key]).drop(key)

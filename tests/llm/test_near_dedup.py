@@ -152,3 +152,9 @@ def test_threshold_and_odd_rows(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_one_document_of_a_group_stays_even_where_ids_tie_or_are_null(spark):
+    rows = [(doc_id, f"{prose(100, doc_id)} {end}") for doc_id in (1, None) for end in "abc"]
+    kept = drop_near_duplicates(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.doc_id for row in kept] == [None, 1] and set(kept) <= set(rows)
