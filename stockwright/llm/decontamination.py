@@ -1,35 +1,39 @@
 """Finding passages of benchmark items in documents, with one Aho-Corasick automaton.
 
-Items and documents are normalised alike: A-Z become a-z, and words are joined by single spaces. The
-automaton holds every window of a few consecutive words of every item, so one pass over a text finds
-all of them, however many there are. Hits are mapped back to offsets in the original text. The scan
-shuffles nothing.
+Items and documents are normalised alike: A-Z become a-z, words end at ASCII punctuation and space,
+and each word becomes its number in the benchmark's vocabulary. The automaton holds every window of
+a few consecutive words of every item, so one pass over a text finds all of them, however many there
+are. Hits are mapped back to offsets in the original text. The scan shuffles nothing.
 """
 
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import chain
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
-import ahocorasick
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stockwright.llm.corpus import spare_name, text_key, with_looked_up
-from stockwright.llm.words import SPLIT_AT_PUNCTUATION, text_slices
-from stockwright.sources.scratch import materialize, working_tables
+from stockwright.functions.arithmetic import or_else, total
+from stockwright.llm.automaton import NO_WORD, WindowAutomaton
+from stockwright.llm.corpus import spare_name
+from stockwright.llm.words import (
+    SPLIT_AT_PUNCTUATION,
+    Words,
+    bounds_of,
+    split_words,
+    text_slices,
+)
 
 WINDOW_WORDS = 10
 
-# The automaton for this much item text takes up to 400 MB in each task.
-MAX_AUTOMATON_BYTES = 1_000_000
+# The automaton for this much prose takes about 350 MB in each task.
+MAX_BENCHMARK_BYTES = 32_000_000
 
-# The words of an original text: runs of ASCII letters, digits and all that is not ASCII.
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
+# A word takes two bytes at least, so the automaton can number the words of this much text.
+_ADDRESSABLE_BYTES = 1 << 28
 
 _PASSAGE = pa.struct(
     {
@@ -42,119 +46,86 @@ _PASSAGE = pa.struct(
 )
 _SCAN = pa.struct({"n_words": pa.int64(), "passages": pa.list_(_PASSAGE)})
 
-# An item's id and one of its texts in UTF-8.
-_Item = tuple[str | None, bytes]
-
-
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(SPLIT_AT_PUNCTUATION).split()
-
-
-def _spaced(words: Sequence[bytes]) -> str:
-    """One character per byte, and a space around every word, so that only whole words match."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def build_automaton(items: Iterable[_Item], window_words: int) -> ahocorasick.Automaton:
-    """An automaton whose values are a window's number of words and the ids of its items."""
-    holders = defaultdict(set)
-    for item_id, text in items:
-        if words := _words(text):
-            for start in range(max(len(words) - window_words, 0) + 1):
-                holders[_spaced(words[start : start + window_words])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in holders.items():
-        automaton.add_word(window, (window.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def scan_text(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list[tuple]]:
-    """A text's number of words, and its passages: the runs of words in overlapping windows."""
-    words = _words(text)
-    spaced, runs, end_word, counted = _spaced(words), [], 0, 1
-    for last, (width, item_ids) in automaton.iter(spaced) if len(automaton) else ():
-        end_word, counted = end_word + spaced.count(" ", counted, last + 1), last + 1
-        first_word, holders = end_word - width, {item_ids}
-        while runs and runs[-1][1] > first_word:
-            earlier_first, _, earlier_holders = runs.pop()
-            earlier_holders |= holders
-            first_word, holders = min(first_word, earlier_first), earlier_holders
-        runs.append((first_word, end_word, holders))
-    offsets = [word.span() for word in _WORD.finditer(text.decode())] if runs else []
-    return len(words), [
-        (first, end, offsets[first][0], offsets[end - 1][1], sorted(set().union(*holders)))
-        for first, end, holders in runs
-    ]
-
-
-def _broadcast_automaton(docs: DataFrame, items: Iterable[_Item], window_words: int) -> Broadcast:
-    return docs.sparkSession.sparkContext.broadcast(build_automaton(items, window_words))
 
-
-def _scan(automaton: Broadcast) -> Column:
+class BenchmarkTooLargeError(ValueError):
+    """The automaton of a benchmark would not fit the memory of a task."""
+
+
+class Scanner:
+    """The vocabulary and automaton of some items' texts. Words are known by 64-bit hashes."""
+
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, window_words: int) -> None:
+        hashes, sizes = [np.zeros(0, np.uint64)], []
+        for some in text_slices(texts):
+            words = split_words(some, SPLIT_AT_PUNCTUATION)
+            hashes.append(words.hashes())
+            sizes += np.diff(words.text_bounds).tolist()
+        ids, vocabulary = pd.factorize(np.concatenate(hashes))
+        self._item_ids, self._vocabulary = item_ids, pd.Index(vocabulary)
+        self._automaton = WindowAutomaton(ids, bounds_of(sizes), window_words)
+
+    def scan(self, texts: Sequence[bytes]) -> list[tuple[int, list[tuple]]]:
+        """Per text, its number of words and its passages: the runs of overlapping windows."""
+        words = split_words(texts, SPLIT_AT_PUNCTUATION)
+        origins = bounds_of([len(text) + 1 for text in texts]) + 1
+        # In UTF-8, every byte of a character but the first starts with the bits 10.
+        trailing = np.flatnonzero(np.frombuffer(words.joined, np.uint8) >> 6 == 2)
+        found = [(size, []) for size in np.diff(words.text_bounds).tolist()]
+        for owner, first, end, item_ids in self._passages(words):
+            offsets = np.array([origins[owner], words.starts[first], words.ends[end - 1]])
+            origin, start, stop = (offsets - np.searchsorted(trailing, offsets)).tolist()
+            before = int(words.text_bounds[owner])
+            passage = first - before, end - before, start - origin, stop - origin, item_ids
+            found[owner][1].append(passage)
+        return found
+
+    def _passages(self, words: Words) -> Iterator[tuple[int, int, int, list[str]]]:
+        """The index of each passage's text, its range among all the words, and its items."""
+        ids = self._vocabulary.get_indexer(words.hashes())
+        text_ends = words.text_bounds[1:]
+        starts, ends, windows = self._automaton.matches(np.insert(ids, text_ends, NO_WORD))
+        owners = np.searchsorted(text_ends + np.arange(len(text_ends)), starts)
+        reach = np.maximum.accumulate(np.append(0, ends))
+        openers = np.flatnonzero(starts >= reach[:-1]).tolist()
+        for first, end in pairwise([*openers, len(starts)]):
+            holders = self._item_ids.take(self._automaton.holders(windows[first:end]))
+            item_ids, owner = sorted(holders.drop_null().unique().to_pylist()), int(owners[first])
+            yield owner, int(starts[first]) - owner, int(reach[end]) - owner, item_ids
+
+
+def _item_texts(benchmark: DataFrame, columns: Sequence[str], max_bytes: int) -> list[pa.Array]:
+    """The ids and texts of the items, fetched once their size is known to be within the bound."""
+    texts = F.explode(F.array(*[F.col(name).cast("string") for name in columns])).alias("content")
+    items = benchmark.select(F.col("item_id").cast("string"), texts).where("content != ''")
+    row_bytes = F.octet_length("content") + or_else(F.octet_length("item_id"), 0)
+    (size,) = items.agg(total(row_bytes)).first()
+    if size > (limit := min(max_bytes, _ADDRESSABLE_BYTES)):
+        raise BenchmarkTooLargeError(
+            f"the benchmark has {size:,} bytes and the limit is {limit:,}; a task needs about ten "
+            "times the benchmark's size, so raise max_benchmark_bytes only with its memory"
+        )
+    return [column.combine_chunks() for column in items.toArrow().columns]
+
+
+def _scan(docs: DataFrame, scanner: Scanner) -> Column:
     """The ``n_words`` and ``passages`` of ``text``."""
+    shared = docs.sparkSession.sparkContext.broadcast(scanner)
 
     @F.arrow_udf(from_arrow_type(_SCAN))
     def scan(texts: pa.Array) -> pa.Array:
-        found = [scan_text(automaton.value, text) for some in text_slices(texts) for text in some]
+        found = [one for some in text_slices(texts) for one in shared.value.scan(some)]
         return pa.array(found, _SCAN)
 
     # Spark would otherwise scan a text once for a filter on the result, and again for the result.
     return scan.asNondeterministic()("text")
 
 
-def _item_parts(
-    benchmark: DataFrame, columns: Sequence[str], max_bytes: int
-) -> Iterator[list[_Item]]:
-    """The items' texts in one or more parts, each of a single text or ``max_bytes`` at most."""
-    texts = F.explode(F.array(*[F.col(name).cast("binary") for name in columns])).alias("content")
-    items = benchmark.select(F.col("item_id").cast("string"), texts).dropna(subset="content")
-    part, size = [], 0
-    for item_id, text in items.distinct().toLocalIterator():
-        if part and size + len(text) > max_bytes:
-            yield part
-            part, size = [], 0
-        part.append((item_id, bytes(text)))
-        size += len(text)
-    yield part
-
-
-def _passages_of_parts(
-    docs: DataFrame, parts: Iterable[list[_Item]], window_words: int
-) -> DataFrame:
-    """Per different text with any, by ``key``, its ``passages`` from some parts of a benchmark.
-
-    A pass stores only what it finds, never the texts, and its automaton goes before the next comes.
-    """
-    with working_tables(docs.sparkSession) as keep:
-        passes = []
-        for part in parts:
-            automaton = _broadcast_automaton(docs, part, window_words)
-            found = docs.select(text_key(), _scan(automaton)["passages"]).toDF("key", "passages")
-            passes.append(keep(found.where(F.size("passages") > 0).distinct()))
-            automaton.destroy()
-        passages = F.flatten(F.collect_list("passages")).alias("passages")
-        return materialize(reduce(DataFrame.union, passes).groupBy("key").agg(passages))
-
-
-def _covered_words(passages: Column) -> Column:
-    """How many words lie in any of some passages that are ordered by their first word."""
-
-    def extend(so_far: Column, passage: Column) -> Column:
-        reach = F.greatest(so_far["reach"], passage["end_word"])
-        words = so_far["words"] + reach - F.greatest(so_far["reach"], passage["first_word"])
-        return F.struct(reach.alias("reach"), words.alias("words"))
-
-    return F.aggregate(passages, F.expr("struct(0L AS reach, 0L AS words)"), extend)["words"]
-
-
 def with_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     columns: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Add to each document which of its words repeat a window of a benchmark item.
 
@@ -163,34 +134,28 @@ def with_contamination(
     columns are ``n_words``, ``n_hit`` (the words inside a window), ``contaminated``, ``item_ids``
     (sorted as strings) and ``passages``. Each passage has its range of words, its ``start`` and
     ``end`` in code points of the original text, both from 0 and without the end, and its
-    ``item_ids``.
+    ``item_ids``. Columns with these names are replaced, and all others pass through.
 
-    A benchmark of more than ``max_automaton_bytes`` is taken in parts. The texts are read once for
-    each, and one join adds what the further parts find. Only passages from different parts can
-    overlap.
+    The automaton is broadcast, so a benchmark of more than ``max_benchmark_bytes`` raises a
+    :class:`BenchmarkTooLargeError` before anything is fetched.
 
-    Null, in a document or an item, has no words. An item with a null id hits words but is not
-    listed, and items with the same id are listed once. Every row is returned, repeated or not, and
-    only its text is looked at. An empty benchmark contaminates nothing.
+    Null, in a document or an item, has no words, and texts of any length are scanned whole. An item
+    with a null id hits words but is not listed, and items with the same id are listed once. Every
+    row is returned, repeated or not, and only its text is looked at. An empty benchmark
+    contaminates nothing, and an empty table of documents gives an empty result.
     """
+    scanner = Scanner(*_item_texts(benchmark, columns, max_benchmark_bytes), window_words)
     found = spare_name(docs, "found")
-    parts = _item_parts(benchmark, columns, max_automaton_bytes)
-    scanned = docs.withColumn(found, _scan(_broadcast_automaton(docs, next(parts), window_words)))
     passages = F.col(found)["passages"]
-    if second := next(parts, None):
-        further = _passages_of_parts(docs, chain([second], parts), window_words)
-        scanned, more = with_looked_up(scanned, text_key(), further)
-        merged = F.coalesce(F.sort_array(F.concat(passages, F.col(more)["passages"])), passages)
-        scanned = scanned.withColumn(found, F.col(found).withField("passages", merged)).drop(more)
-    return scanned.withColumns(
-        {
-            "n_words": F.col(found)["n_words"],
-            "n_hit": _covered_words(passages),
-            "contaminated": F.size(passages) > 0,
-            "item_ids": F.sort_array(F.array_distinct(F.flatten(passages["item_ids"]))),
-            "passages": passages,
-        }
-    ).drop(found)
+    lengths = F.transform(passages, lambda passage: passage["end_word"] - passage["first_word"])
+    added = {
+        "n_words": F.col(found)["n_words"],
+        "n_hit": F.aggregate(lengths, F.lit(0).cast("long"), lambda words, more: words + more),
+        "contaminated": F.size(passages) > 0,
+        "item_ids": F.sort_array(F.array_distinct(F.flatten(passages["item_ids"]))),
+        "passages": passages,
+    }
+    return docs.withColumn(found, _scan(docs, scanner)).withColumns(added).drop(found)
 
 
 def drop_contaminated(
@@ -198,8 +163,9 @@ def drop_contaminated(
     benchmark: DataFrame,
     columns: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
-    """The rows in which :func:`with_contamination` finds nothing, unchanged."""
+    """The rows in which :func:`with_contamination` finds nothing, with all columns unchanged."""
     rows = docs.select("text", F.struct("*").alias("row"))
-    marked = with_contamination(rows, benchmark, columns, window_words)
+    marked = with_contamination(rows, benchmark, columns, window_words, max_benchmark_bytes)
     return marked.where(~F.col("contaminated")).select("row.*")

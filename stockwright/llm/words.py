@@ -17,13 +17,40 @@ _SLICE_BYTES = 1 << 21
 _SPACE = ord(" ")
 
 
-def _folding(separators: bytes) -> bytes:
-    return bytes(_SPACE if byte in separators else byte for byte in range(256)).lower()
+def _spacing(separators: bytes) -> bytes:
+    return bytes(_SPACE if byte in separators else byte for byte in range(256))
 
 
-# Tables for ``bytes.translate`` that lower-case A-Z and turn whatever ends a word into a space.
-SPLIT_AT_SPACE = _folding(b" \t\n\v\f\r")
-SPLIT_AT_PUNCTUATION = _folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+# Tables for ``bytes.translate`` that turn whatever ends a word into a space. All but the first
+# also lower-case A-Z.
+SPLIT_KEEPING_CASE = _spacing(b" \t\n\v\f\r")
+SPLIT_AT_SPACE = SPLIT_KEEPING_CASE.lower()
+SPLIT_AT_PUNCTUATION = _spacing(bytes(b for b in range(128) if not chr(b).isalnum())).lower()
+
+
+class Words(NamedTuple):
+    """The words of some texts, as byte ranges of one buffer that has a space before each text."""
+
+    joined: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    # Per text, the index of its first word, and then the number of all words.
+    text_bounds: np.ndarray
+
+    def owners(self) -> np.ndarray:
+        """Per word, the index of its text."""
+        return np.repeat(np.arange(len(self.text_bounds) - 1), np.diff(self.text_bounds))
+
+    def strings(self) -> pa.Array:
+        """The words themselves."""
+        offsets, letters = bounds_of(self.ends - self.starts), self.joined.translate(None, b" ")
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
+        return pa.Array.from_buffers(pa.large_string(), len(self.starts), buffers)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        pieces = _pieces(self, 8)
+        return np.add.reduceat(pieces.hashes, pieces.word_bounds[:-1])
 
 
 class Pieces(NamedTuple):
@@ -36,13 +63,21 @@ class Pieces(NamedTuple):
     text_bounds: np.ndarray
 
 
+def slices_of(texts: pa.Array | pa.ChunkedArray, size: int = _SLICE_BYTES) -> list[slice]:
+    """Consecutive ranges of the texts that each hold about ``size`` bytes."""
+    numbers = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // size
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
+    return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(texts)])]
+
+
+def utf8_of(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """The texts in UTF-8. Null is empty."""
+    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+
+
 def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
     """The texts in UTF-8, a few megabytes at a time but each one whole. Null is empty."""
-    encoded = texts.cast(pa.large_binary()).fill_null(b"")
-    slice_numbers = np.cumsum(pc.binary_length(encoded).to_numpy()) // _SLICE_BYTES
-    starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
-    for start, stop in zip(starts, [*starts[1:], len(encoded)]):
-        yield encoded[start:stop].to_pylist()
+    return (utf8_of(texts[part]) for part in slices_of(texts))
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -57,19 +92,35 @@ def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says, one range after the other."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """Like ``np.unique``, and several times as fast on the hashes of one text."""
     values = np.sort(values)
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def word_pieces(texts: Sequence[bytes], folding: bytes, width: int) -> Pieces:
-    """Cut each word into pieces of ``width`` bytes, 8 at most, hashed with their place in it."""
+def split_words(texts: Sequence[bytes], folding: bytes) -> Words:
+    """Find the words of the texts, by one of the ``SPLIT_`` tables."""
     joined = b" ".join([b"", *texts, b" " * 8]).translate(folding)
     in_word = np.frombuffer(joined, np.uint8) != _SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
+    text_bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
+    return Words(joined, starts, ends, text_bounds)
+
 
+def word_pieces(texts: Sequence[bytes], folding: bytes, width: int) -> Pieces:
+    """Cut each word into pieces of ``width`` bytes, 8 at most, hashed with their place in it."""
+    return _pieces(split_words(texts, folding), width)
+
+
+def _pieces(words: Words, width: int) -> Pieces:
+    joined, starts, ends, text_bounds = words
     counts = -((starts - ends) // width)
     word_bounds = bounds_of(counts)
     place = np.arange(word_bounds[-1]) - np.repeat(word_bounds[:-1], counts)
@@ -79,8 +130,6 @@ def word_pieces(texts: Sequence[bytes], folding: bytes, width: int) -> Pieces:
     content = eight_bytes_from[first_byte] << surplus_bits.view(np.uint64)
     hashes = scrambled(content + (place + 1).view(np.uint64) * GOLDEN_GAMMA)
     hashes += surplus_bits.view(np.uint64)
-
-    text_bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
     return Pieces(hashes, word_bounds, text_bounds)
 
 
@@ -90,9 +139,8 @@ def shingle_sets(texts: Sequence[bytes], shingle_words: int) -> list[np.ndarray]
     Words end at ASCII white space, and A-Z count as a-z. A text of fewer words is one shingle, and
     one without words has none.
     """
-    pieces = word_pieces(texts, SPLIT_AT_SPACE, 8)
-    words = np.add.reduceat(pieces.hashes, pieces.word_bounds[:-1])
-    counts = np.diff(pieces.text_bounds)
+    split = split_words(texts, SPLIT_AT_SPACE)
+    words, counts = split.hashes(), np.diff(split.text_bounds)
 
     # Zeros after each text fill up a short text's shingle, and keep the next text out of it.
     gaps = np.arange(len(texts)) * shingle_words
@@ -102,6 +150,6 @@ def shingle_sets(texts: Sequence[bytes], shingle_words: int) -> list[np.ndarray]
     for offset in range(shingle_words):
         shingles = shingles * GOLDEN_GAMMA + spaced[offset : offset + len(shingles)]
 
-    starts = pieces.text_bounds[:-1] + gaps
+    starts = split.text_bounds[:-1] + gaps
     stops = starts + np.maximum(counts - shingle_words + 1, counts > 0)
     return [sorted_distinct(shingles[start:stop]) for start, stop in zip(starts, stops)]
