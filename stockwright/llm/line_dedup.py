@@ -1,5 +1,9 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
+One rule holds for lines of every length: two are similar if a few edits turn one into the other,
+and these touch no more than a small share of the shorter. By default that is three edits and a
+tenth, so ``yes`` is not like ``no``, while a mistyped heading is like the right one.
+
 The near repeats come from a segment-partition join (Pass-Join; Li et al., 2011). A line is split
 into one segment more than the edits allowed, so a similar line must hold one of them unchanged and
 nearly in place. Lines are indexed by their segments, and probe the index with the few substrings
@@ -14,6 +18,7 @@ finer pieces, and indexed again by their rarest ones, which is just as exact.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
@@ -29,13 +34,9 @@ from stockwright.llm.tiles import grid_cells, in_cells, own_tile, tile_count
 from stockwright.operators.relational import narrowed_to
 from stockwright.sources.scratch import Keep, materialize, working_tables
 
-MAX_EDITS = 3
-MIN_CHARS = 10
-MIN_CHARS_FOR_EDITS = 32
-
-# Lines whose lengths round down to the same multiple of this have segments of the same width, and
-# share an index. A line thus probes one index or two, instead of one per possible length.
-_LENGTH_CLASS = 16
+# Lines whose lengths agree in so many leading bits have segments of the same width, and share an
+# index. A long line thus probes one index or two, instead of one per possible length.
+_LENGTH_BITS = 4
 
 # The lines that meet at one key are dealt into tiles of about this many characters, where a line
 # counts as a thousand at least. A task compares two tiles at a time at most.
@@ -45,13 +46,32 @@ TILE_CHARS = 2_000_000
 _PIECE_CHARS = 8
 
 
-def _is_short(line: Column, min_chars: int) -> Column:
-    """Characters take time to count, and most lines have too many bytes to be short."""
-    return (F.octet_length(line) < 4 * min_chars) & (F.length(line) < min_chars)
+@dataclass(frozen=True)
+class Similarity:
+    """Two lines may differ by one edit per ``chars_per_edit`` of the shorter, ``max_edits`` in all."""
+
+    max_edits: int = 3
+    chars_per_edit: int = 10
+
+    def __post_init__(self) -> None:
+        if self.max_edits < 0 or self.chars_per_edit < 2:
+            raise ValueError(f"edits cannot be negative or touch over half of a line: {self}")
+
+    def edits(self, length: Column) -> Column:
+        """The edits allowed between a line of this length and one that is no shorter."""
+        return F.least(_div(length, self.chars_per_edit), F.lit(self.max_edits))
+
+
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return (dividend / divisor).cast("int")
+
 
+def _is_blank(line: Column) -> Column:
+    return ~line.rlike(r"\S")
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Every line that is long enough to count, with its ``position`` and a 128-bit hash."""
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank, with its ``position`` and a 128-bit hash."""
     numbered = docs.select(document_key().alias("key"), "text").select(
         "key", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
@@ -61,49 +81,72 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
         F.xxhash64(F.lit(1), "line").alias("second_hash"),
         F.length("line").alias("length"),
         "line",
-    ).where(~_is_short(F.col("line"), min_chars))
+    ).where(~_is_blank(F.col("line")))
+
+
+def _index_of(length: Column, rule: Similarity) -> Column:
+    """The index that holds lines of a length: its ``least`` length, ``edits`` and segment ``width``."""
+    step = F.pow(2, F.greatest(F.length(F.bin(length)) - _LENGTH_BITS, F.lit(0))).cast("int")
+    least = length - length % step
+    edits = rule.edits(least + step - 1)
+    return F.struct(least.alias("least"), edits.alias("edits"), _div(least, edits + 1).alias("width"))
+
 
+def _indexes_between(first: Column, last: Column, rule: Similarity) -> Column:
+    """The indexes for the lengths from ``first`` to ``last``, in that order."""
+    return F.array_distinct(F.transform(F.sequence(first, last), lambda n: _index_of(n, rule)))
 
-def _index_key(length_class: Column, segment: int, shift: int, max_edits: int) -> Column:
-    """The key of the substring ``shift`` places from where lines of a class have a segment.
+
+def _segment_key(index: Column, segment: Column, shift: Column) -> Column:
+    """The key of the substring ``shift`` places from where the lines of an index have a segment.
 
     The first half of the segments is placed from the start of the line, and the rest from its end.
     """
-    width = (length_class * _LENGTH_CLASS / (max_edits + 1)).cast("int")
-    start = width * segment
-    if 2 * segment > max_edits:
-        start = F.col("length") - width * (max_edits + 1 - segment)
+    edits, width = index["edits"], index["width"]
+    from_end = F.col("length") - width * (edits + 1 - segment)
+    start = F.when(2 * segment > edits, from_end).otherwise(width * segment)
     substring = F.substring("utf32", 4 * (start + shift) + 1, 4 * width)
-    return F.xxhash64(length_class, F.lit(segment), substring)
+    return F.xxhash64(index["least"], segment, substring)
 
 
-def _keys(max_edits: int) -> Column:
+def _keys(rule: Similarity) -> Column:
     """The keys of a line: first those of its own segments, then those that it probes with.
 
     Some unchanged segment has no more edits on either side than segments, which bounds its shift.
-    Of two lines in different classes, the longer probes the index of the shorter.
+    Of two lines in different indexes, the longer probes that of the shorter.
     """
-    own_class = F.floor(F.col("length") / _LENGTH_CLASS)
-    class_below = F.floor((F.col("length") - max_edits) / _LENGTH_CLASS)
-    places = [
-        (segment, shift)
-        for shift in sorted(range(-max_edits, max_edits + 1), key=abs)
-        for segment in range(abs(shift), max_edits + 1 - abs(shift))
-    ]
-    own, below = (
-        [_index_key(length_class, *place, max_edits) for place in places]
-        for length_class in (own_class, class_below)
-    )
-    return F.when(class_below < own_class, F.array(*own, *below)).otherwise(F.array(*own))
 
+    def places(edits: int) -> Column:
+        return F.lit(
+            [
+                [segment, shift]
+                for shift in sorted(range(-edits, edits + 1), key=abs)
+                for segment in range(abs(shift), edits + 1 - abs(shift))
+            ]
+        )
+
+    def keys_in(index: Column) -> Column:
+        own = F.get(F.array(*map(places, range(rule.max_edits + 1))), index["edits"])
+        return F.transform(own, lambda place: _segment_key(index, place[0], place[1]))
 
-def _distinct_lines(lines: DataFrame, max_edits: int, min_chars_for_edits: int) -> DataFrame:
+    length = F.col("length")
+    indexes = _indexes_between(length, length - rule.edits(length), rule)
+    return F.flatten(F.transform(indexes, keys_in))
+
+
+def _with_utf32(lines: DataFrame) -> DataFrame:
+    """With four bytes to every character, a substring is found without walking up to it.
+
+    Coming from a generator, the encoding is not repeated in each expression that uses it.
+    """
+    return lines.withColumn("utf32", F.explode(F.array(F.encode("line", "UTF-32"))))
+
+
+def _distinct_lines(lines: DataFrame, rule: Similarity) -> DataFrame:
     """Per different line, without its text: an id as ``node``, its first ``position`` and keys."""
-    keys = F.when(F.col("length") >= min_chars_for_edits, _keys(max_edits))
-    # With four bytes to every character, a substring is found without walking up to it.
     return (
-        lines.withColumn("utf32", F.encode("line", "UTF-32"))
-        .withColumn("keys", keys)
+        _with_utf32(lines)
+        .withColumn("keys", _keys(rule))
         .groupBy("line_hash", "second_hash", "length", "keys")
         .agg(F.min("position").alias("position"))
         .drop("second_hash")
@@ -111,42 +154,47 @@ def _distinct_lines(lines: DataFrame, max_edits: int, min_chars_for_edits: int)
     )
 
 
-def _meetings(distinct: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
+def _meetings(distinct: DataFrame, rule: Similarity, keep: Keep) -> DataFrame:
     """The lines at each key, or ``bucket``, where one line's probe finds another's segment."""
-    entries = distinct.select("node", "length", F.posexplode("keys").alias("place", "bucket"))
+    entries = distinct.withColumn("edits", _index_of(F.col("length"), rule)["edits"]).select(
+        "node", "length", "edits", F.posexplode("keys").alias("place", "bucket")
+    )
+    has_segment = F.bool_or(F.col("place") <= F.col("edits")).alias("has_segment")
     tiles = tile_count("length", TILE_CHARS).alias("tiles")
     buckets = keep(
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("lines"), F.min("place").alias("place"), tiles)
-        .where((F.col("lines") > 1) & (F.col("place") <= max_edits))
+        .agg(F.count("*").alias("lines"), has_segment, tiles)
+        .where((F.col("lines") > 1) & F.col("has_segment"))
         .select("bucket", "tiles")
     )
     entries = narrowed_to(entries.select("node", "bucket"), buckets.select("bucket"))
     return entries.join(buckets, "bucket")
 
 
-def _later_similar(lines: Sequence[str], max_edits: int) -> Iterator[int]:
-    """The indexes of the lines that are within ``max_edits`` of a different one before them."""
+def _later_similar(lines: Sequence[str], rule: Similarity) -> Iterator[int]:
+    """The indexes of the lines that are similar to a different one before them."""
     lengths = np.array([len(line) for line in lines])
+    limits = np.minimum(lengths // rule.chars_per_edit, rule.max_edits)
     sketches = np.array([sketch(line) for line in lines], np.uint64)
     for index, line in enumerate(lines[1:], 1):
+        edits = np.minimum(limits[:index], limits[index])
         flipped = np.bitwise_count(sketches[:index] ^ sketches[index])
-        possible = abs(lengths[:index] - len(line)) <= max_edits
-        possible &= flipped <= SKETCH_BITS_PER_EDIT * max_edits
-        earlier = (lines[other] for other in np.flatnonzero(possible))
-        if any(other != line and within_edits(line, other, max_edits) for other in earlier):
+        possible = abs(lengths[:index] - len(line)) <= edits
+        possible &= flipped <= SKETCH_BITS_PER_EDIT * edits
+        earlier = ((lines[other], int(edits[other])) for other in np.flatnonzero(possible))
+        if any(other != line and within_edits(line, other, limit) for other, limit in earlier):
             yield index
 
 
-def _verified(cells: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """The ``node`` of each line that is within ``max_edits`` of an earlier one of its ``cell``."""
+def _verified(cells: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The ``node`` of each line that is similar to an earlier one of its ``cell``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         found = []
         for _, members in groupby(rows, itemgetter(0)):
             _, nodes, in_order = zip(*members)
-            found += (nodes[index] for index in _later_similar(in_order, max_edits))
+            found += (nodes[index] for index in _later_similar(in_order, rule))
         yield pa.record_batch({"node": pa.array(found, pa.int64())})
 
     return (
@@ -161,94 +209,80 @@ def _verified(cells: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _cells_of_rare_pieces(
-    texts: DataFrame, settled: DataFrame, max_edits: int, width: int, keep: Keep
+    texts: DataFrame, settled: DataFrame, rule: Similarity, keep: Keep
 ) -> DataFrame:
     """Cells in which each line that is not ``settled`` meets all of ``texts`` that are like it.
 
-    An edit spoils one piece of ``width`` characters at most. So of any ``max_edits + 1`` pieces of
-    a line, a similar line holds one within ``max_edits`` places, and the rarest will do.
+    An edit spoils one piece at most. So of any pieces of a line that outnumber its edits, a similar
+    line holds one nearly in place, and the rarest will do.
     """
-    length, piece = F.col("length"), F.col("piece")
-
-    def length_class(longer: int) -> Column:
-        return F.floor((length + longer) / _LENGTH_CLASS)
-
-    def key(of_class: Column, shift: int) -> Column:
-        substring = F.substring("utf32", 4 * (piece * width + shift) + 1, F.lit(4 * width))
-        return F.xxhash64(of_class, piece, substring)
-
-    last_piece = ((length + max_edits) / width).cast("int") - 1
-    pieces = texts.select(
-        "node", F.length("line").alias("length"), F.encode("line", "UTF-32").alias("utf32")
-    ).withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+    length, edits, piece = F.col("length"), F.col("edits"), F.col("piece")
+    width = F.least("index.width", F.lit(_PIECE_CHARS))
+    encoded = _with_utf32(texts).withColumn("length", F.length("line"))
+    encoded = encoded.select("node", length, rule.edits(length).alias("edits"), "utf32")
+
+    def pieces(slack: Column) -> DataFrame:
+        """The pieces that lines up to ``slack`` longer or shorter may have in common with a line."""
+        indexes = _indexes_between(length - slack, length + slack, rule)
+        start = piece * width + F.col("shift")
+        content = F.substring("utf32", 4 * start + 1, 4 * width)
+        return (
+            encoded.withColumn("index", F.explode(indexes))
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), _div(length + slack, width) - 1)))
+            .withColumn("shift", F.explode(F.sequence(-slack, slack)))
+            .where(start.between(0, length - width))
+            .select("node", length, edits, F.xxhash64("index.least", piece, content).alias("bucket"))
+        )
 
-    classes = F.sequence(length_class(-max_edits), length_class(max_edits))
-    shifted = F.array(*[key(F.col("class"), shift) for shift in range(-max_edits, max_edits + 1)])
-    probes = pieces.withColumn("class", F.explode(classes)).select(
-        "node", "length", F.explode(F.array_distinct(shifted)).alias("bucket")
-    )
+    probes = pieces(edits)
     shared = keep(probes.groupBy("bucket").count().where(F.col("count") > 1))
-
     by_rarity = Window.partitionBy("node").orderBy(F.asc_nulls_first("count"), "bucket")
     seekers = keep(
-        pieces.where((piece + 1) * width <= length)
-        .select("node", "length", key(length_class(0), 0).alias("bucket"))
+        pieces(F.lit(0))
         .join(shared, "bucket", "left")
         .withColumn("rank", F.row_number().over(by_rarity))
-        .where((F.col("rank") <= max_edits + 1) & F.col("count").isNotNull())
+        .where((F.col("rank") <= edits + 1) & F.col("count").isNotNull())
         .join(settled, "node", "left_anti")
     )
     sought = keep(seekers.select("bucket").distinct())
-    members = keep(narrowed_to(probes, sought))
+    members = keep(narrowed_to(probes, sought).distinct())
     return grid_cells(seekers, members, tile_count("length", TILE_CHARS))
 
 
-def _near_repeats(
-    lines: DataFrame, distinct: DataFrame, max_edits: int, least_chars: int, keep: Keep
-) -> DataFrame:
-    """The ``node`` of each distinct line that is within ``max_edits`` of an earlier one, stored."""
-    meetings = keep(_meetings(distinct, max_edits, keep))
+def _near_repeats(lines: DataFrame, distinct: DataFrame, rule: Similarity, keep: Keep) -> DataFrame:
+    """The ``node`` of each distinct line that is similar to an earlier one, stored."""
+    meetings = keep(_meetings(distinct, rule, keep))
     wanted = distinct.select("node", "line_hash", "position")
     wanted = keep(wanted.join(meetings, "node", "left_semi"))
     texts = narrowed_to(lines, wanted.select("line_hash")).join(wanted, "position")
     texts = keep(texts.select("node", "position", "line").distinct())
-    near = keep(_verified(in_cells(meetings, own_tile("tiles")), texts, max_edits))
+    near = keep(_verified(in_cells(meetings, own_tile("tiles")), texts, rule))
 
     crowded = meetings.where(F.col("tiles") > 1)
     if not crowded.count():
         return near
     texts = keep(texts.join(crowded, "node", "left_semi"))
-    width = min(_PIECE_CHARS, least_chars // (max_edits + 1))
-    cells = _cells_of_rare_pieces(texts, near, max_edits, width, keep)
-    return keep(near.union(_verified(cells, texts, max_edits)).distinct())
+    cells = _cells_of_rare_pieces(texts, near, rule, keep)
+    return keep(near.union(_verified(cells, texts, rule)).distinct())
 
 
-def dedup_lines(
-    docs: DataFrame,
-    max_edits: int = MAX_EDITS,
-    min_chars: int = MIN_CHARS,
-    min_chars_for_edits: int = MIN_CHARS_FOR_EDITS,
-) -> DataFrame:
-    """Take out of ``text`` each line that is within ``max_edits`` of an earlier line anywhere.
+def dedup_lines(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """Take out of ``text`` each line that is equal or similar to an earlier line anywhere.
 
-    Lines end at line feeds and are ordered by ``doc_id``, then by their place in the text. Those
-    under ``min_chars`` characters, such as blank lines and headings, always stay, and those under
-    ``min_chars_for_edits`` match only exactly. The added columns count a text's lines: ``n_lines``
-    in all, ``n_repeated`` and ``n_similar`` that went as exact and as near repeats, and
-    ``n_unique`` that were compared and stay.
+    Lines end at line feeds and are ordered by ``doc_id``, then by their place in the text. Those of
+    ASCII white space alone are layout, and stay. The added columns count a text's lines:
+    ``n_lines`` in all, ``n_repeated`` and ``n_similar`` that went as exact and as near repeats, and
+    ``n_unique`` that are not blank and stay. Columns with these names are replaced, and all others
+    pass through.
 
     A null text stays null and has no lines. Null ids come last, and different texts with one id are
     ordered by their hash. Repeated rows are one document, so each gets the same result. Lines of
     any length are compared whole, and an empty table gives an empty result.
     """
-    if not 0 <= max_edits <= _LENGTH_CLASS:
-        raise ValueError(f"the number of edits must be from 0 to {_LENGTH_CLASS}")
-    if min_chars_for_edits <= max_edits:
-        raise ValueError("a line that may be edited must have more characters than edits")
-    lines = _lines(docs, min_chars)
+    lines = _lines(docs)
     with working_tables(docs.sparkSession) as keep:
-        distinct = keep(_distinct_lines(lines, max_edits, min_chars_for_edits))
-        near = _near_repeats(lines, distinct, max_edits, min_chars_for_edits, keep)
+        distinct = keep(_distinct_lines(lines, rule))
+        near = _near_repeats(lines, distinct, rule, keep)
         verdicts = materialize(
             distinct.join(near.withColumn("near", F.lit(True)), "node", "left")
             .groupBy(F.col("position.key").alias("key"))
@@ -261,34 +295,34 @@ def dedup_lines(
     judged, verdict = with_looked_up(docs, document_key(), verdicts)
     split = spare_name(judged, "lines")
     unique = F.coalesce(F.col(verdict)["unique"], F.array())
-    short = F.array_compact(
-        F.transform(split, lambda line, number: F.when(_is_short(line, min_chars), number))
+    blank = F.array_compact(
+        F.transform(split, lambda line, number: F.when(_is_blank(line), number))
     )
     staying = F.transform(
-        F.sort_array(F.concat(unique, short)), lambda number: F.get(split, number)
+        F.sort_array(F.concat(unique, blank)), lambda number: F.get(split, number)
     )
-    n_lines, n_unique, n_short = (
-        or_else(F.array_size(numbers), 0).cast("long") for numbers in (split, unique, short)
+    n_lines, n_unique, n_blank = (
+        or_else(F.array_size(numbers), 0).cast("long") for numbers in (split, unique, blank)
     )
     n_similar = or_else(F.col(verdict)["n_similar"], 0)
     results = {
         "text": F.array_join(staying, "\n"),
         "n_lines": n_lines,
-        "n_repeated": n_lines - n_short - n_unique - n_similar,
+        "n_repeated": n_lines - n_blank - n_unique - n_similar,
         "n_similar": n_similar,
         "n_unique": n_unique,
     }
     return judged.withColumn(split, F.split("text", "\n")).withColumns(results).drop(verdict, split)
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """:func:`dedup_lines` with the input's columns only, and ``n_chars`` corrected if it is there.
 
-    A document of which nothing but short lines is left, such as a copy, goes altogether. One that
+    A document of which nothing but blank lines is left, such as a copy, goes altogether. One that
     had no other lines in the first place, or no text, stays.
     """
     rest = F.struct(docs.colRegex("`(?!text$).*`")).alias("rest")
-    cleaned = dedup_lines(docs.select("doc_id", "text", rest), max_edits)
+    cleaned = dedup_lines(docs.select("doc_id", "text", rest), rule)
     emptied = (F.col("n_unique") == 0) & (F.col("n_repeated") + F.col("n_similar") > 0)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.where(~emptied).select(

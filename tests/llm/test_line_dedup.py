@@ -3,14 +3,17 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockwright.llm import line_dedup
 from stockwright.llm.edit_distance import SKETCH_BITS_PER_EDIT, sketch, within_edits
-from stockwright.llm.line_dedup import dedup_lines, drop_repeated_lines
+from stockwright.llm.line_dedup import Similarity, dedup_lines, drop_repeated_lines
+from stockwright.llm.queries import deduplicated_lines
 from tests.llm.samples import assert_passed_through, documents, prose, with_clashing_columns
+from tests.support import arrow_table
 
 
 def edit_distance(first, second):
@@ -31,32 +34,39 @@ def edited(line, edits, chance):
     return line
 
 
-def brute_force(texts, max_edits):
+def are_similar(line, other, rule):
+    edits = min(rule.max_edits, min(len(line), len(other)) // rule.chars_per_edit)
+    return (Counter(line) - Counter(other)).total() <= edits and edit_distance(line, other) <= edits
+
+
+def brute_force(texts, rule):
     seen, results = [], []
     for text in texts:
         staying, counts = [], Counter()
         for line in text.split("\n"):
-            if len(line) < 10:
-                verdict = "short"
+            if not line.strip():
+                verdict = "blank"
             elif line in seen:
                 verdict = "repeated"
             else:
-                rivals = (
-                    other
-                    for other in seen
-                    if min(len(line), len(other)) >= 32
-                    and (Counter(line) - Counter(other)).total() <= max_edits
-                )
-                near = any(edit_distance(line, other) <= max_edits for other in rivals)
+                near = any(are_similar(line, other, rule) for other in seen)
                 verdict = "similar" if near else "unique"
                 seen.append(line)
             counts[verdict] += 1
-            staying += [line] * (verdict in ("short", "unique"))
+            staying += [line] * (verdict in ("blank", "unique"))
         tally = counts.total(), counts["repeated"], counts["similar"], counts["unique"]
         results.append(("\n".join(staying), *tally))
     return results
 
 
+def texts_of_edited_lines(lengths, copies, seed):
+    chance = random.Random(seed)
+    bases = [prose(40, length)[:length] for length in lengths] + ["ab" * 24]
+    lines = [edited(base, chance.randint(0, 4), chance) for base in bases for _ in range(copies)]
+    chance.shuffle(lines)
+    return ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)]
+
+
 @settings(max_examples=1500, deadline=None)
 @given(st.text("abé", max_size=14), st.text("abé", max_size=14), st.integers(0, 6))
 def test_banded_distance_equals_the_full_table(first, second, limit):
@@ -75,24 +85,35 @@ def test_banded_distance_on_long_lines():
         assert distance == 0 or not within_edits(line, other, distance - 1)
 
 
-@pytest.mark.parametrize("max_edits, tile_chars", [(3, 2_000_000), (2, 3000), (4, 1000)])
-def test_equals_brute_force_whether_or_not_buckets_are_tiled(
-    spark, monkeypatch, max_edits, tile_chars
-):
+def test_the_query_equals_brute_force_on_lines_of_1_to_40_characters(spark, tmp_path):
+    texts = texts_of_edited_lines(range(1, 41), 12, seed=0)
+    table = arrow_table("doc_id bigint, text string", enumerate(texts))
+    pq.write_table(table, tmp_path / "documents.parquet")
+    result = deduplicated_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(row)[1:] for row in result] == brute_force(texts, Similarity())
+    assert sum(row.n_similar for row in result) > 100
+
+
+@pytest.mark.parametrize(
+    "rule, tile_chars",
+    [(Similarity(), 2_000_000), (Similarity(2, 2), 3000), (Similarity(4, 7), 1000)],
+)
+def test_equals_brute_force_whether_or_not_buckets_are_tiled(spark, monkeypatch, rule, tile_chars):
     monkeypatch.setattr("stockwright.llm.line_dedup.TILE_CHARS", tile_chars)
     monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", tile_chars // 1000)
-    chance = random.Random(max_edits)
-    lengths = [9, 10, 20, 31, 32, 33, 35, 46, 47, 48, 49, 50, 63, 64, 65, 80, 97]
-    bases = [prose(30, length)[:length] for length in lengths] + ["ab" * 24]
-    lines = [edited(base, chance.randint(0, 4), chance) for base in bases for _ in range(14)]
-    chance.shuffle(lines)
-    texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)]
-
-    result = dedup_lines(documents(spark, enumerate(texts)), max_edits).orderBy("doc_id").collect()
-    assert [tuple(row)[1:] for row in result] == brute_force(texts, max_edits)
+    lengths = [1, 2, 4, 7, 9, 10, 15, 16, 20, 21, 29, 31, 32, 35, 47, 48, 63, 64, 65, 80, 128]
+    texts = texts_of_edited_lines(lengths, 12, rule.max_edits)
+    result = dedup_lines(documents(spark, enumerate(texts)), rule).orderBy("doc_id").collect()
+    assert [tuple(row)[1:] for row in result] == brute_force(texts, rule)
     assert sum(row.n_similar for row in result) > 50
 
 
+def test_short_lines_go_by_the_same_rule_and_a_unique_one_keeps_its_document(spark):
+    texts = ["Home\nyes\nRead more…", "Home\nno\nRead more!", "Home\n \nyes", "\n"]
+    kept = drop_repeated_lines(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert kept == [(0, texts[0]), (1, "no"), (3, "\n")]
+
+
 def test_lines_that_share_a_stock_phrase_are_not_all_compared(spark, monkeypatch):
     seats, verified = [], line_dedup._verified
 
@@ -113,10 +134,10 @@ def test_lines_that_share_a_stock_phrase_are_not_all_compared(spark, monkeypatch
     assert within_tiles <= 6 * len(lines + copies) and by_rare_pieces < len(lines)
 
 
-@pytest.mark.parametrize("limits", [(-1, 10, 32), (17, 10, 32), (3, 1, 3)])
-def test_limits_that_the_index_cannot_serve_are_refused(spark, limits):
+@pytest.mark.parametrize("limits", [(-1, 10), (3, 1)])
+def test_rules_that_the_index_cannot_serve_are_refused(limits):
     with pytest.raises(ValueError, match="edits"):
-        dedup_lines(documents(spark, []), *limits)
+        Similarity(*limits)
 
 
 def test_odd_rows(spark):
