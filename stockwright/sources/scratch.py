@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,11 @@ from stockwright.sources.files import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, the value that each running write found. The first is the session's own, and is put
+# back last, whichever write ends last.
+_SETTINGS_BEFORE: dict[str, list[str]] = {}
+_CLEANUP_LOCK = Lock()
+
 # Computes rows now, and returns them as read back from shared storage.
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -35,18 +41,37 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("append").parquet(path)
+def _written(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
+    limits = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.mode("append").options(**limits).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage.
 
     They are written as Parquet, so later steps read only the columns they need, and Spark picks
-    join strategies by the true size instead of an estimate.
+    join strategies by the true size instead of an estimate. For very large rows, ``rows_per_file``
+    bounds what a reader holds at once.
     """
-    return _written(rows, scratch_folder(rows.sparkSession).path)
+    return _written(rows, scratch_folder(rows.sparkSession).path, rows_per_file)
+
+
+@contextmanager
+def _cleaning_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have shuffle files removed early, until the last thread that asked for it is done."""
+    session = spark._jsparkSession.sessionUUID()
+    with _CLEANUP_LOCK:
+        waiting = _SETTINGS_BEFORE.setdefault(session, [])
+        waiting.append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _CLEANUP_LOCK:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, waiting.pop())
+            if not waiting:
+                del _SETTINGS_BEFORE[session]
 
 
 @contextmanager
@@ -60,12 +85,8 @@ def working_tables(spark: SparkSession) -> Iterator[Keep]:
     folder, steps = scratch_folder(spark), count()
 
     def keep(rows: DataFrame) -> DataFrame:
-        before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-        try:
+        with _cleaning_shuffles(spark):
             return _written(rows, f"{folder.path}/{next(steps)}")
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
     try:
         yield keep
