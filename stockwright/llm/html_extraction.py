@@ -1,20 +1,28 @@
 """Extracting the main text of web pages by removing the template of their site.
 
-Every block element's subtree is hashed, Spark counts the hashes per host, and the subtrees that
-recur on many pages of a host are deleted from them. Counting cannot see furniture that differs from
-page to page, such as adverts and comments, nor that of a host with one page. What the markup itself
-calls furniture therefore goes too.
+Every block element's subtree is hashed twice, with its text and as a bare shape. Spark counts the
+hashes per host, and the subtrees that recur on many pages of a host are deleted from them: by their
+text, such as a motto, or by their shape, such as a menu or advert with changing words. The shape of
+the article recurs too, so a shape counts only on the pages where it lies outside the article.
+
+Counting cannot see the furniture of a host with few pages, nor what is rare on its host. Of what it
+leaves, whatever the markup itself calls furniture therefore goes too.
 """
 
-from collections.abc import Collection
+from collections.abc import Iterator, Mapping
+from enum import IntEnum
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from pyspark.sql.pandas.types import from_arrow_type
 
 from stockwright.llm.corpus import spare_name, with_looked_up
-from stockwright.llm.html_tree import Page, Zone
+from stockwright.llm.html_article import Article
+from stockwright.llm.html_markup import Mark
+from stockwright.llm.html_tree import Element, Page, hash_of
 from stockwright.llm.words import text_slices
 from stockwright.sources.scratch import materialize, working_tables
 
@@ -23,115 +31,217 @@ MIN_PAGES = 3
 MIN_SHARE = 0.01
 
 # Prose is quoted and copied too, so inside an article it takes far more.
-MIN_PAGES_IN_ARTICLE = 8
-MIN_SHARE_IN_ARTICLE = 0.7
+MIN_SHARE_IN_LIKELY_ARTICLE = 0.25
+MIN_PAGES_IN_DECLARED_ARTICLE = 8
+MIN_SHARE_IN_DECLARED_ARTICLE = 0.7
+
+# A shape must lie outside the article on this share of the pages that have it.
+MIN_SHARE_OUTSIDE = 0.7
+
+# The templates of the hosts with the most pages are broadcast, up to both of these numbers.
+MAX_BROADCAST_HOSTS = 1000
+MAX_BROADCAST_HASHES = 500_000
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]+\]|[^/?#:\s]+)"
 
+_HASHES = pa.list_(pa.int64())
+_OUTLINE = pa.struct({"content": pa.int64(), "counted": _HASHES, "exempt": _HASHES})
+_EXTRACT = pa.struct(
+    {"text": pa.string(), "n_template_blocks": pa.int64(), "n_marked_blocks": pa.int64()}
+)
 
-def host_of(url: str) -> Column:
-    """The host of an address in lower case, without user and port; null if it has none."""
-    return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
+class Place(IntEnum):
+    """Where an element lies. The higher the place, the more it takes to delete the element."""
 
-def main_text(
-    page: Page, template: Collection[int] = (), sitewide: Collection[int] = ()
-) -> tuple[str, int]:
-    """What is left of a page without some subtrees, and how many blocks went with them.
+    OUTSIDE = 1
+    IN_LIKELY_ARTICLE = 2
+    IN_DECLARED_ARTICLE = 3
+    AROUND_ARTICLE = 4
 
-    Inside the article only the ``sitewide`` subtrees are deleted. If the page marks an article, or
-    else a main part, nothing outside it is kept.
-    """
-    deleted = [False]
-    for element in page.elements[1:]:
-        recurring = sitewide if element.zone > Zone.UNMARKED else template
-        deleted.append(deleted[element.parent] or element.subtree in recurring)
-    left = [(page.elements[index].zone, text) for index, text in page.blocks if not deleted[index]]
-    surest = max(element.zone for element in page.elements)
-    return "\n".join(text for zone, text in left if zone == surest), len(page.blocks) - len(left)
 
+# Per hash that recurs on a host, the highest place at which it is deleted.
+Template = Mapping[int, int]
 
-def _outline() -> Column:
-    """The hashes of the subtrees of ``html``, and one of the text that the page is about."""
 
-    @F.arrow_udf("content long, subtrees array<long>")
-    def outline(pages: pa.Array) -> pa.Array:
-        contents, subtrees = [], []
-        for page in (Page(html.decode()) for some in text_slices(pages) for html in some):
-            contents.append(xxh3_64_intdigest(main_text(page)[0].encode()) >> 1)
-            subtrees.append(sorted({element.subtree for element in page.elements} - {None}))
-        fields = [pa.array(contents, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(fields, ["content", "subtrees"])
+class Extract(NamedTuple):
+    """A page's main text, and how many blocks the template and then the markup took away."""
+
+    text: str
+    n_template_blocks: int
+    n_marked_blocks: int
+
+
+def host_of(url: str) -> Column:
+    """The host of an address in lower case, without user and port; null if it has none."""
+    return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
-    return outline("html")
+
+def _placed(page: Page, article: Article) -> Iterator[tuple[Element, Place]]:
+    """Every element, parents first, with its place."""
+    within, around = set(article.containers), set()
+    for element in article.containers:
+        while element not in around:
+            around.add(element)
+            element = page.elements[element.parent]
+    inside = Place.IN_DECLARED_ARTICLE if article.is_declared else Place.IN_LIKELY_ARTICLE
+    for element in page.elements:
+        if element in around:
+            yield element, Place.AROUND_ARTICLE
+        elif page.elements[element.parent] in within:
+            within.add(element)
+            yield element, inside
+        else:
+            yield element, Place.OUTSIDE
+
+
+def _is_marked(element: Element, place: Place, article: Article) -> bool:
+    """Whether the markup speaks against an element. It never does against the article's own."""
+    _, mark, role = element.markup
+    if place == Place.OUTSIDE:
+        return article.is_declared or mark > Mark.NONE or article.is_mostly_links(element)
+    if place == Place.AROUND_ARTICLE or article.holds_most_prose(element):
+        return False
+    return mark > Mark.NONE or role == "article"
+
+
+def main_text(page: Page, template: Template | None = None) -> Extract:
+    """What is left of a page without its site's template, and then without its marked furniture."""
+    template = template or {}
+    article, counted, marked, framing = Article(page, template), set(), set(), set()
+    for index, (element, place) in enumerate(_placed(page, article)):
+        reach = max(template.get(element.subtree, 0), template.get(element.shape, 0))
+        if reach >= place or element.parent in counted:
+            counted.add(index)
+        elif element.parent in marked or page.trusts_markup and _is_marked(element, place, article):
+            marked.add(index)
+        elif place == Place.AROUND_ARTICLE and article.is_declared:
+            framing.add(element)
+    framing.difference_update(article.containers)
+
+    left = [(index, text) for index, text in page.blocks if index not in counted]
+    kept = [text for at, text in left if at not in marked and page.elements[at] not in framing]
+    return Extract("\n".join(kept), len(page.blocks) - len(left), len(left) - len(kept))
+
+
+def outline(page: Page) -> tuple[int, list[int], list[int]]:
+    """A hash of what the page is about, the hashes that count on it, and its article's shapes."""
+    counted, exempt, article = set(), set(), Article(page)
+    for element, place in _placed(page, article):
+        if element.shape is not None:
+            counted.add(element.subtree)
+            (counted if place == Place.OUTSIDE else exempt).add(element.shape)
+    about = hash_of(*(part for one in article.containers for part in one.content))
+    if page.trusts_markup:
+        about = hash_of(main_text(page).text)
+    return about, sorted(counted - exempt), sorted(exempt)
+
+
+def _outlines(trust_markup: bool) -> Column:
+    @F.arrow_udf(from_arrow_type(_OUTLINE))
+    def outlines(pages: pa.Array) -> pa.Array:
+        parsed = (Page(html.decode(), trust_markup) for some in text_slices(pages) for html in some)
+        return pa.array([outline(page) for page in parsed], _OUTLINE)
+
+    return outlines("html")
 
 
 def site_templates(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
+    pages: DataFrame,
+    min_pages: int = MIN_PAGES,
+    min_share: float = MIN_SHARE,
+    trust_markup: bool = True,
 ) -> DataFrame:
-    """Per ``host`` that has one, the hashes of its ``template``, and the ``sitewide`` among them.
+    """Per ``host`` that has one, its ``template``: a map from each hash to a :class:`Place`.
 
     Copies of a page count once, so that an article does not become a template by being mirrored.
-    However large a host is, its list is at most ``1 / min_share`` times as long as that of its
+    However large a host is, its template has at most ``1 / min_share`` times the hashes of its
     average page. The result is computed now, and can be stored and applied to later crawls.
     """
+
+    def on_at_least(count: int, share: float) -> Column:
+        return (F.col("pages") >= count) & (F.col("pages") >= share * F.col("host_pages"))
+
+    in_declared = on_at_least(MIN_PAGES_IN_DECLARED_ARTICLE, MIN_SHARE_IN_DECLARED_ARTICLE)
+    reach = (
+        F.when(in_declared, Place.IN_DECLARED_ARTICLE.value)
+        .when(on_at_least(min_pages, MIN_SHARE_IN_LIKELY_ARTICLE), Place.IN_LIKELY_ARTICLE.value)
+        .otherwise(Place.OUTSIDE.value)
+    )
     hosted = pages.select(host_of("url").alias("host"), "html").dropna()
     with working_tables(pages.sparkSession) as keep:
         different = keep(
-            hosted.select("host", _outline().alias("outline"))
+            hosted.select("host", _outlines(trust_markup).alias("outline"))
             .groupBy("host", "outline.content")
-            .agg(F.min("outline.subtrees").alias("subtrees"))
+            .agg(F.min("outline").alias("outline"))
+            .select("host", "outline.counted", "outline.exempt")
         )
         host_sizes = different.groupBy("host").agg(F.count("*").alias("host_pages"))
-        counts = different.select("host", F.explode("subtrees").alias("subtree"))
-        counts = counts.groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-
-        def on_at_least(pages: int, share: float) -> Column:
-            return (F.col("pages") >= pages) & (F.col("pages") >= share * F.col("host_pages"))
-
-        sitewide = F.when(on_at_least(MIN_PAGES_IN_ARTICLE, MIN_SHARE_IN_ARTICLE), F.col("subtree"))
+        hashes = F.posexplode(F.concat("counted", "exempt")).alias("number", "hash")
         return materialize(
-            counts.join(host_sizes, "host")
+            different.select("host", F.size("counted").alias("n_counted"), hashes)
+            .groupBy("host", "hash")
+            .agg(F.expr("count_if(number < n_counted) AS pages"), F.count("*").alias("seen"))
+            .where(F.col("pages") >= MIN_SHARE_OUTSIDE * F.col("seen"))
+            .join(host_sizes, "host")
             .where(on_at_least(min_pages, min_share))
             .groupBy("host")
-            .agg(
-                F.collect_list("subtree").alias("template"),
-                F.collect_list(sitewide).alias("sitewide"),
-            )
+            .agg(F.map_from_entries(F.collect_list(F.struct("hash", reach))).alias("template"))
         )
 
 
-def with_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Add to rows of ``url`` and ``html`` the main ``text``, ``n_chars`` and ``n_template_blocks``.
+def _largest_hosts(pages: DataFrame, templates: DataFrame) -> dict[str, Template]:
+    """The templates, even if empty, of as many of the largest hosts as may be broadcast."""
+    sizes = pages.groupBy(host_of("url").alias("host")).count().dropna()
+    sizes = sizes.join(templates.select("host", F.size("template").alias("hashes")), "host", "left")
+    largest = sizes.orderBy(F.desc("count"), "host").take(MAX_BROADCAST_HOSTS)
+    totals = accumulate(row.hashes or 0 for row in largest)
+    hosts = [row.host for row, so_far in zip(largest, totals) if so_far <= MAX_BROADCAST_HASHES]
+    fetched = templates.where(F.col("host").isin(hosts)).select("host", "template").collect()
+    return dict.fromkeys(hosts, {}) | dict(fetched)
+
+
+def with_main_text(
+    pages: DataFrame, templates: DataFrame | None = None, trust_markup: bool = True
+) -> DataFrame:
+    """Add to rows of ``url`` and ``html`` the fields of their :class:`Extract`, and ``n_chars``.
 
     The text has one line per block, in page order. ``templates`` defaults to the
-    :func:`site_templates` of these pages. A null or empty page gives an empty text. A page whose
-    address is null or has no host has no template. Pages of any length and depth are read whole.
-    Every row is returned, repeated or not, and an empty table gives an empty result.
+    :func:`site_templates` of these pages. Without ``trust_markup``, they alone decide what goes.
+    The templates of the largest hosts are broadcast; if there are others, those are joined, and the
+    pages of the largest hosts are spread evenly over that join.
+
+    A null or empty page gives an empty text. A page whose address is null or has no host has no
+    template. Pages of any length and depth are read whole, and of rival articles with equal prose
+    the first is taken. Every row is returned, repeated or not, and an empty table gives an empty
+    result. Columns with the added names are replaced, and all others pass through.
     """
-
-    @F.arrow_udf("text string, n_template_blocks long")
-    def extract(pages: pa.Array, templates: pa.Array) -> pa.Array:
-        found = []
-        for html, template, sitewide in zip(pages, *templates.flatten()):
-            hashes = [
-                set(own.values.to_numpy().tolist()) for own in (template, sitewide) if own.is_valid
-            ]
-            found.append(main_text(Page(html.as_py() or ""), *hashes))
-        return pa.array(found, pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()}))
-
-    templates = site_templates(pages) if templates is None else templates
-    by_host = templates.select(F.col("host").alias("key"), "template", "sitewide")
-    joined, template = with_looked_up(pages, host_of("url"), by_host)
-    result = spare_name(joined, "result")
-    return (
-        joined.withColumn(result, extract("html", template))
-        .withColumns(
-            {
-                "text": F.col(result)["text"],
-                "n_chars": F.length(F.col(result)["text"]).cast("long"),
-                "n_template_blocks": F.col(result)["n_template_blocks"],
-            }
-        )
-        .drop(template, result)
-    )
+    if templates is None:
+        templates = site_templates(pages, trust_markup=trust_markup)
+    largest, host = _largest_hosts(pages, templates), host_of("url")
+    shared = pages.sparkSession.sparkContext.broadcast(largest)
+
+    @F.arrow_udf(from_arrow_type(_EXTRACT))
+    def extract(pages: pa.Array, hosts: pa.Array, joined: pa.Array) -> pa.Array:
+        found, current_host, template = [], None, None
+        for html, own_host, own in zip(pages, hosts.to_pylist(), joined):
+            if own_host != current_host:
+                current_host = own_host
+                template = dict(own.as_py()) if own.is_valid else shared.value.get(own_host)
+            found.append(main_text(Page(html.as_py() or "", trust_markup), template))
+        return pa.array(found, _EXTRACT)
+
+    result, others = spare_name(pages, "result"), templates.where(~F.col("host").isin(*largest))
+    if others.isEmpty():
+        extracted = pages.withColumn(result, extract("html", host, F.lit(None).cast("int")))
+    else:
+        by_host = others.select(F.col("host").alias("key"), "template")
+        no_host = F.concat(F.lit("/"), F.hash("url", "html").cast("string"))
+        key = F.when(host.isNull() | host.isin(*largest), no_host).otherwise(host)
+        joined, name = with_looked_up(pages, key, by_host)
+        extracted = joined.withColumn(
+            result, extract("html", host, F.col(name)["template"])
+        ).drop(name)
+    added = {name: F.col(result)[name] for name in Extract._fields}
+    added["n_chars"] = F.length(added["text"]).cast("long")
+    return extracted.withColumns(added).drop(result)

@@ -3,11 +3,12 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from enum import IntEnum
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
+from stockwright.llm.html_markup import HEADINGS, Mark, Markup, read_markup
+
 # A comment, an element whose content is not markup or never shown, a tag, or a declaration. Each
 # also ends with the page, so that no match is ever tried twice.
 _MARKUP = re.compile(
@@ -17,121 +18,145 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# The elements, roles and parts of class names or ids that mark a page's furniture.
-_FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer form menu nav select svg video".split()
-)
-_FURNITURE_ROLES = set(
-    "alert banner complementary contentinfo dialog menu navigation search".split()
+# The elements that a page is laid out with, the other block elements, and those without content.
+LAYOUT_TAGS = set(
+    "article aside center div footer form header main nav section table tbody td tr".split()
 )
-_FURNITURE_NAMES = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies footer masthead menu nav navbar navigation newsletter notice pagination popup promo "
-    "related replies share sidebar social sponsor sponsored subscribe".split()
-)
-# A class that starts like this, such as "has-sidebar", says nothing about the element itself.
-_STATE_PREFIXES = set("category has layout no tag with".split())
-
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _OTHER_BLOCK_TAGS = (
-    "address article blockquote caption center dd details div dl dt fieldset figcaption figure "
-    "header hgroup legend li main ol p pre section summary table tbody td tfoot th thead tr ul"
+    "address blockquote caption dd details dialog dl dt fieldset figcaption figure hgroup legend "
+    "li menu ol p pre summary tfoot th thead ul"
 )
-_BLOCK_TAGS = {*_FURNITURE_TAGS, *_HEADINGS, *_OTHER_BLOCK_TAGS.split()}
+_BLOCK_TAGS = {*LAYOUT_TAGS, *HEADINGS, *_OTHER_BLOCK_TAGS.split()}
+_EMPTY_TAGS = set("area base body col embed head html img input link meta source track wbr".split())
 # The open elements that a start tag ends, beside a paragraph, which every block ends.
 _ENDED_BY = {
     "li": {"li"},
     **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
     **dict.fromkeys(("td", "th"), {"td", "th"}),
     "tr": {"td", "th", "tr"},
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
 
-class Zone(IntEnum):
-    """What the markup says about a part of the page; the higher, the surer it is the main text."""
+def hash_of(*parts: object) -> int:
+    """A hash that fits a signed long."""
+    return xxh3_64_intdigest("\n".join(map(str, parts)).encode()) >> 1
 
-    FURNITURE = 0
-    UNMARKED = 1
-    MAIN = 2
-    ARTICLE = 3
 
-
-@dataclass
+@dataclass(eq=False)
 class Element:
-    """A block element. Its ``subtree`` hashes the tags and text in it, and is None without text."""
+    """A block element. If it has text, its subtree is hashed in two ways.
+
+    ``subtree`` stands for its tags and text. ``shape`` leaves the text out: it stands for the
+    ``path`` of labels that leads to the element, and for the ``structure`` of what kinds of
+    elements lie within. A menu or an advert keeps its shape when its words change.
+    """
 
     tag: str
-    parent: int
-    zone: Zone
-    content: list[str] = field(default_factory=list)
+    markup: Markup
+    parent: int = 0
+    path: int = 0
+    # Those that have text.
+    children: list["Element"] = field(default_factory=list)
+    content: list[str | int] = field(default_factory=list)
+    # The characters of its own blocks, and how many of them are in links.
+    chars: int = 0
+    link_chars: int = 0
+    structure: int | None = None
     subtree: int | None = None
+    shape: int | None = None
 
 
-def _marked_zone(tag: str, attributes: str, around: Zone) -> Zone | None:
-    """The zone that a start tag opens, if any."""
-    given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    role = given.get("role", "").lower()
-    if tag == "main" or role == "main":
-        return max(around, Zone.MAIN)
-    if tag in _FURNITURE_TAGS or tag == "header" and around < Zone.MAIN:
-        return Zone.FURNITURE
-    if given:
-        names = f"{given.get('class', '')} {'' if tag in _HEADINGS else given.get('id', '')}"
-        for name in names.split():
-            parts = [part.lower() for part in _NAME_PART.findall(name)]
-            if _FURNITURE_NAMES.intersection(parts) and parts[0] not in _STATE_PREFIXES:
-                return Zone.FURNITURE
-        invisible = "hidden" in given or _INVISIBLE.search(given.get("style", ""))
-        if invisible or role in _FURNITURE_ROLES:
-            return Zone.FURNITURE
-    return Zone.ARTICLE if "article" in (tag, role) and around > Zone.FURNITURE else None
+@dataclass
+class _Inline:
+    """An open inline element, and how many block elements and tags of its kind are open around."""
+
+    tag: str
+    block_depth: int
+    nesting: int = 1
 
 
 class Page:
     """A page's ``elements``, parents first, and its ``blocks`` of text with their element's index.
 
-    Character references are decoded, and white space inside a block becomes one space. Inline tags
-    leave no trace, and a line break ends a block. Missing end tags are supplied, and stray ones are
-    passed over.
+    Character references are decoded, and white space inside a block becomes one space. A line break
+    ends a block. Inline tags leave no trace, nor does the text of those marked as furniture.
+    Missing end tags are supplied, and stray ones are passed over. Without ``trust_markup``, no
+    element is taken for furniture or for an article on its own word.
     """
 
-    def __init__(self, html: str) -> None:
-        self.elements = [Element("", 0, Zone.UNMARKED)]
+    def __init__(self, html: str, trust_markup: bool = True) -> None:
+        self.elements = [Element("", Markup(""))]
         self.blocks: list[tuple[int, str]] = []
-        self._open, self._open_tags = [0], Counter()
-        text, *rest = _MARKUP.split(html.removeprefix("\ufeff"))
+        self.trusts_markup = trust_markup
+        self._open, self._open_tags, self._paths = [0], Counter(), Counter()
+        self._open_articles, self._pending = 0, []
+        self._link: _Inline | None = None
+        self._furniture: _Inline | None = None
+
+        text, *rest = _MARKUP.split(html.removeprefix("﻿"))
+        self._add_text(text)
         for is_end, tag, attributes, following in zip(*(rest[group::5] for group in range(1, 5))):
-            tag = tag and tag.lower()
-            if tag in _BLOCK_TAGS or tag in ("br", "hr"):
-                self._add_block(text)
-                text = ""
-                if is_end:
-                    self._end(tag)
-                elif tag in _BLOCK_TAGS and not (tag == "svg" and attributes.endswith("/")):
-                    self._start(tag, attributes)
-            text += following
-        self._add_block(text)
+            if tag:
+                self._add_tag(tag.lower(), attributes, bool(is_end))
+            self._add_text(following)
+        self._end_block()
         while len(self._open) > 1:
             self._close()
 
-    def _add_block(self, raw: str) -> None:
-        if raw and (text := " ".join(unescape(raw).split())):
+    def _read(self, tag: str, attributes: str) -> Markup:
+        markup = read_markup(tag, attributes, self._open_articles > 0)
+        return markup if self.trusts_markup else Markup(markup.label)
+
+    def _add_text(self, raw: str) -> None:
+        if raw and not self._furniture:
+            self._pending.append(raw)
+            if self._link:
+                self.elements[self._open[-1]].link_chars += len(_normalised(raw))
+
+    def _end_block(self) -> None:
+        if self._pending and (text := _normalised("".join(self._pending))):
+            element = self.elements[self._open[-1]]
             self.blocks.append((self._open[-1], text))
-            self.elements[self._open[-1]].content.append(text)
+            element.content.append(text)
+            element.chars += len(text)
+        self._pending.clear()
+
+    def _add_tag(self, tag: str, attributes: str, is_end: bool) -> None:
+        if tag in _BLOCK_TAGS or tag in ("br", "hr"):
+            self._end_block()
+            if is_end:
+                self._end(tag)
+            elif tag in _BLOCK_TAGS:
+                self._start(tag, attributes)
+        elif tag not in _EMPTY_TAGS and (tag == "a" or not attributes.endswith("/")):
+            self._add_inline_tag(tag, attributes, is_end)
+
+    def _add_inline_tag(self, tag: str, attributes: str, is_end: bool) -> None:
+        if tag == "a":
+            self._link = _Inline(tag, len(self._open)) if "href" in attributes.lower() else None
+        if self._furniture and self._furniture.tag == tag:
+            self._furniture.nesting += -1 if is_end else 1
+            self._furniture = self._furniture if self._furniture.nesting else None
+        elif not (self._furniture or is_end):
+            # In highlighted code, a name such as "comment" is about the code.
+            needed = Mark.CERTAIN if self._open_tags["pre"] else Mark.NAMED
+            if self._read(tag, attributes).mark >= needed:
+                self._furniture = _Inline(tag, len(self._open))
 
     def _start(self, tag: str, attributes: str) -> None:
         ended = _ENDED_BY.get(tag, ())
         while (parent := self.elements[self._open[-1]]).tag == "p" or parent.tag in ended:
             self._close()
-        zone = _marked_zone(tag, attributes, parent.zone)
-        self.elements.append(Element(tag, self._open[-1], parent.zone if zone is None else zone))
+        markup = self._read(tag, attributes)
+        # Parts of the layout with the same label are told apart by their order.
+        self._paths[parent, markup.label] += tag in LAYOUT_TAGS
+        path = hash_of(parent.path, markup.label, self._paths[parent, markup.label])
+        self.elements.append(Element(tag, markup, self._open[-1], path))
         self._open.append(len(self.elements) - 1)
         self._open_tags[tag] += 1
+        self._open_articles += bool(markup.role)
 
     def _end(self, tag: str) -> None:
         still_open = self._open_tags[tag] - 1
@@ -141,7 +166,20 @@ class Page:
     def _close(self) -> None:
         element = self.elements[self._open.pop()]
         self._open_tags[element.tag] -= 1
+        self._open_articles -= bool(element.markup.role)
+        if self._link and self._link.block_depth > len(self._open):
+            self._link = None
+        if self._furniture and self._furniture.block_depth > len(self._open):
+            self._furniture = None
         if element.content:
-            outline = "\n".join([element.tag, *element.content])
-            element.subtree = xxh3_64_intdigest(outline.encode()) >> 1
-            self.elements[element.parent].content.append(f"<{element.subtree}>")
+            kinds = sorted({child.structure for child in element.children})
+            element.structure = hash_of(element.markup.label, *kinds)
+            element.shape = hash_of(element.path, element.structure)
+            element.subtree = hash_of(element.tag, *element.content)
+            parent = self.elements[element.parent]
+            parent.children.append(element)
+            parent.content.append(element.subtree)
+
+
+def _normalised(raw: str) -> str:
+    return " ".join(unescape(raw).split())

@@ -1,13 +1,22 @@
 """Templates and furniture go, and the article stays as it is. All pages here are made up."""
 
 import re
+from collections import Counter, defaultdict
 from html import unescape
+from itertools import chain
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stockwright.llm.html_extraction import host_of, main_text, site_templates, with_main_text
+from stockwright.llm.html_extraction import (
+    host_of,
+    main_text,
+    outline,
+    site_templates,
+    with_main_text,
+)
 from stockwright.llm.html_tree import Page
 from stockwright.llm.queries import page_texts
 from tests.llm.samples import assert_passed_through, prose, stored_rows, with_clashing_columns
@@ -38,18 +47,50 @@ PAGES = "page_id bigint, url string, html string"
         ),
         ("<article></article><p>outside", ""),
         ("<svg/>a<svg><text>x</text></svg>", "a"),
+        ('<article class="post comments-open"><p>Body</p></article>', "Body"),
+        ('<div class="content-sidebar-wrap"><article><p>Body</p></article></div>', "Body"),
+        (
+            '<div class="content-sidebar-wrap"><p>Body</p><div class=sidebar>More</div></div>',
+            "Body",
+        ),
+        ('<div class="sidebar"><article class="post sponsored"><p>Body</article></div>', "Body"),
+        ('<form id="aspnetForm"><article><p>Body</p></article></form>', "Body"),
+        ('<h1>T</h1><form id="aspnetForm"><p>Body</p></form>', "T\nBody"),
+        (
+            '<main><h1>T</h1><p>Body</p></main><div class="more"><article>Teaser</article></div>',
+            "T\nBody",
+        ),
+        (
+            '<article><p>A longer start<section id="related-work">a</section>'
+            '<section id="market-share">b</section><div class="share-buttons">c</div></article>',
+            "A longer start\na\nb",
+        ),
+        ('<article><p>Body <span class="ad">BUY</span><span hidden>x</span></p></article>', "Body"),
+        ("<p>a <i class=ad><i>x</i>y</i> <button>z</button>b<p>c <b hidden>x<p>d", "a b\nc\nd"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ('<div id="header">Site</div><div><p>Body</p></div>', "Body"),
+        ('<div class=post><div class="post-header"><h1>T</h1></div><div>Body</div>', "T\nBody"),
+        ("<article><p>Body</p><article><p>A much longer comment</p></article></article>", "Body"),
+        ("<article><article><p>Body</p></article></article>", "Body"),
+        (
+            "<div><p>Body</p></div><div id=comments><article>A longer comment</article></div>",
+            "Body",
+        ),
+        ("<main><h1>Blog</h1><article>One</article><article>Two</article></main>", "One\nTwo"),
+        ("<div><a href=/>Home</a> <a href=/a>About</a></div><div><p>Body</p></div>", "Body"),
+        ("<div class=ad>Nothing but an advert</div>", ""),
     ],
 )
 def test_single_page(html, text):
     assert main_text(Page(html))[0] == text
 
 
-SOUP = "< > </ <p> </p> <li <div> </div> <!-- --> = ' x & <script <main>".split()
+SOUP = "< > </ <p> </p> <li <div> </div> <!-- --> = ' x & <script <main> <article> <form>".split()
 
 
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(parts):
-    text, _ = main_text(Page(" ".join(parts)))
+    text = main_text(Page(" ".join(parts))).text
     assert all(line and line == line.strip() for line in text.splitlines())
 
 
@@ -69,7 +110,9 @@ def unmarked_page(body, visitor=0):
     return f"{top}<div><p>{body}</p><p>Our motto</p></div>"
 
 
-def test_only_what_recurs_on_the_same_host_is_deleted(spark):
+@pytest.mark.parametrize("broadcast_hosts", [0, 1, 9])
+def test_only_what_recurs_on_the_same_host_is_deleted(spark, monkeypatch, broadcast_hosts):
+    monkeypatch.setattr("stockwright.llm.html_extraction.MAX_BROADCAST_HOSTS", broadcast_hosts)
     cases = [
         (f"http://a.example/{n}", unmarked_page(prose(9, n), n), prose(9, n)) for n in range(3)
     ]
@@ -93,6 +136,44 @@ def test_only_what_recurs_on_the_same_host_is_deleted(spark):
     )
 
 
+def page_with_changing_furniture(number, body_words, comment_words):
+    """The page and its article. No tag or class tells them apart, and no block of text recurs."""
+    title, *body = (prose(size, (number, size)) for size in (3, body_words, body_words + 1))
+    menu = "".join(f"<li>{word}</li>" for word in prose(2 + number % 3, (number, "menu")).split())
+    html = (
+        f"<div class=x1><ul>{menu}</ul></div><div><div class=k>{prose(5, (number, 'ad'))}</div>"
+        f"<div class=q><h2>{title}</h2><p>{body[0]}</p><p>{body[1]}</p></div>"
+        f"<div class=z><p>{prose(comment_words, (number, 'comment'))}</p></div></div>"
+    )
+    return html, "\n".join([title, *body])
+
+
+@pytest.mark.parametrize("trust_markup", [False, True])
+def test_counting_shapes_removes_unmarked_furniture_whose_words_vary(spark, trust_markup):
+    sizes = [(30, 8)] * 10 + [(4, 200), (1, 4)]
+    cases = [page_with_changing_furniture(number, *size) for number, size in enumerate(sizes)]
+    pages = frame(spark, PAGES, [(n, "//a.example", html) for n, (html, _) in enumerate(cases)])
+    found = with_main_text(pages, trust_markup=trust_markup).select("text", "n_marked_blocks")
+    assert_rows(found, [(text, 0) for _, text in cases])
+
+
+def test_templates_equal_a_recount_in_plain_python(spark, sample_dir):
+    by_host = defaultdict(dict)
+    for url, html in stored_rows(sample_dir, "pages", "url", "html"):
+        about, *hashes = outline(Page(html))
+        pages = by_host[urlsplit(url).hostname]
+        pages[about] = min(hashes, pages.get(about, hashes))
+    expected = defaultdict(dict)
+    for host, pages in by_host.items():
+        counted, exempt = (Counter(chain(*side)) for side in zip(*pages.values()))
+        for one, count in counted.items():
+            if count >= max(3, 0.01 * len(pages), 0.7 * (count + exempt[one])):
+                in_articles = count >= 0.25 * len(pages), count >= max(8, 0.7 * len(pages))
+                expected[host][one] = 1 + sum(in_articles)
+    templates = site_templates(spark.read.parquet(f"{sample_dir}/pages.parquet"))
+    assert len(expected) > 20 and dict(templates.collect()) == expected
+
+
 def test_odd_rows(spark):
     long, url = prose(100_000, "long"), "http://a.example/"
     rows = [(1, url, None), (2, url, ""), (None, None, "𝄞"), (3, url, "<p>x"), (3, url, "<p>x")]
@@ -108,14 +189,27 @@ def test_odd_rows(spark):
     assert_passed_through(found)
 
 
-def test_sample_pages_give_their_articles(spark, sample_dir):
+@pytest.fixture(scope="module")
+def sample_articles(sample_dir):
     expected = []
     for page_id, url, html in stored_rows(sample_dir, "pages", "page_id", "url", "html"):
         article = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
         blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))
-    assert_rows(page_texts(spark, sample_dir).drop("n_template_blocks"), expected)
+    return expected
+
+
+def test_sample_pages_give_their_articles(spark, sample_dir, sample_articles):
+    found = page_texts(spark, sample_dir).collect()
+    assert_rows([row[:4] for row in found], sample_articles)
+    assert sum(row.n_marked_blocks == 0 for row in found) > 0.8 * len(found)
+
+
+def test_counting_alone_finds_most_sample_articles(spark, sample_dir, sample_articles):
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    found = with_main_text(pages, trust_markup=False).select("page_id", "url", "text", "n_chars")
+    assert len(set(found.collect()) & set(sample_articles)) > 0.7 * len(sample_articles)
 
 
 def test_empty_table(spark):
