@@ -13,12 +13,15 @@ REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text"),
     "pages": ("page_id", "url", "html"),
     "benchmark": ("item_id", "text"),
-    "labels": ("doc_id", "toxic"),
+    "labels": ("doc_id",),
 }
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Over how many keys a salted join spreads the rows of one.
+SALTS = 256
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<table>.parquet`` with all its columns; a missing required one is an error."""
@@ -65,3 +68,14 @@ def with_looked_up(rows: DataFrame, key: Column, table: DataFrame) -> tuple[Data
     found = table.select(F.col("key").alias(key_name), F.struct(*table.drop("key").columns))
     joined = rows.withColumn(key_name, key).join(found.toDF(key_name, name), key_name, "left")
     return joined.drop(key_name), name
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join on ``key`` in which no task gets all the rows of one key.
+
+    The rows are salted by a column in which they differ. A row of ``table`` is copied only to the
+    salts that its key comes with, so a rare key costs one copy.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(copies, [key, "salt"], "left").drop("salt")
