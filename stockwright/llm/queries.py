@@ -13,6 +13,9 @@ from stockwright.llm.language_id import train_language_model, with_language
 from stockwright.llm.line_dedup import dedup_lines
 from stockwright.llm.mixing import plan_mix, rotating_weights
 from stockwright.llm.near_dedup import near_duplicate_groups
+from stockwright.llm.periodic_runs import with_runs
+from stockwright.llm.quality import train_quality_model, with_quality
+from stockwright.llm.search import build_index, search
 from stockwright.llm.secret_scan import GENERIC_RULES, with_secrets
 from stockwright.llm.toxicity import ToxicityModel, train_toxicity_model, with_toxicity
 from stockwright.llm.warc import read_pages, write_pages
@@ -21,8 +24,9 @@ from stockwright.sources.scratch import materialize, scratch_folder
 # The weights that the sources get in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 
-# What :func:`archived_pages` returns, in DuckDB's dialect.
+# What :func:`archived_pages` and :func:`best_matches` return, in DuckDB's dialect.
 ARCHIVED_PAGES_SQL = (files(__package__) / "sql/archived_pages.sql").read_text()
+BEST_MATCHES_SQL = (files(__package__) / "sql/best_matches.sql").read_text()
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     extracted = with_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", "n_chars", "n_template_blocks")
+    counts = "n_chars", "n_template_blocks", "n_marked_blocks"
+    return extracted.select("page_id", "url", "text", *counts)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +122,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and how many others are within three bits of it."""
     return with_neighbours(materialize(fingerprints(_texts(spark, data_dir))))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(build_index(_texts(spark, data_dir)), read_table(spark, data_dir, "benchmark"))
+
+
+def collapsed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's periodic runs, and its text without their repeats."""
+    return with_runs(_texts(spark, data_dir)).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, by a model that has not seen the held-out labels.
+
+    Its only metadata is the recorded length, so that it judges no language or source as a whole.
+    """
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    metadata = [name for name in docs.columns if name == "n_chars"]
+    scored = with_quality(docs, train_quality_model(docs, labels.where(~is_held_out()), metadata))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

@@ -2,7 +2,11 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from pathlib import Path
+from zlib import crc32
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +18,7 @@ _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu za".split()
 # Names that the operators use for their own working columns, and some that need quoting.
 CLASHING_NAMES = (
     "key Looked_Up lookup_key lines rest row found more result shares origin lot weight "
-    "node bucket block words hash place position a.b"
+    "node bucket block words hash place position a.b version is_own stays count salt shard"
 ).split()
 
 
@@ -48,5 +52,25 @@ def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*stored.to_pydict().values()))
 
 
+def copy_with_changed_columns(data_dir: str, folder: Path, **values: object) -> str:
+    """Copy the documents and labels, with other values in some columns of the held-out rows."""
+    for table in ("documents", "labels"):
+        stored = pq.read_table(f"{data_dir}/{table}.parquet")
+        rows = [
+            row | values if crc32(b"%d" % row["doc_id"]) % 4 == 2 else row
+            for row in stored.to_pylist()
+        ]
+        pq.write_table(pa.Table.from_pylist(rows, stored.schema), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def run_corpus_sql(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of DuckDB SQL over a folder's documents and benchmark."""
+    connection = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        connection.read_parquet(f"{data_dir}/{table}.parquet").to_view(table)
+    return connection.sql(statement).fetchall()
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
