@@ -7,10 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.llm.corpus import salted_lookup
 from stockwright.sources.scratch import Keep
 
 LINK_SCHEMA = "node long, parent long"
 
+# A task unites so many links at a time, in about 150 MB.
+LINKS_PER_PORTION = 1_000_000
+
 
 def united(left: np.ndarray, right: np.ndarray) -> pa.Table:
     """Replace links between ids by one from each ``node`` to the smallest id it reaches."""
@@ -26,10 +30,29 @@ def united(left: np.ndarray, right: np.ndarray) -> pa.Table:
     return pa.table({"node": ids[below], "parent": ids[parents[below]]})
 
 
-def _unite_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        links = pa.Table.from_batches(held)
-        yield from united(links["node"].to_numpy(), links["parent"].to_numpy()).to_batches()
+def _unite_in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unite a bounded number of links at a time.
+
+    The link of the highest node goes on to the next portion. So if the links come sorted by node,
+    each node is left with a single parent.
+    """
+
+    def unite(held: list[pa.RecordBatch]) -> pa.Table:
+        return united(*(ends.to_numpy() for ends in pa.Table.from_batches(held).columns))
+
+    held = []
+    for batch in batches:
+        held.append(pa.record_batch(batch.columns, ["node", "parent"]))
+        if sum(map(len, held)) >= LINKS_PER_PORTION:
+            links = unite(held)
+            yield from links[:-1].to_batches()
+            held = links[-1:].to_batches()
+    if held:
+        yield from unite(held).to_batches()
+
+
+def _folded(links: DataFrame) -> DataFrame:
+    return links.mapInArrow(_unite_in_portions, LINK_SCHEMA)
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -43,15 +66,18 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     """From links between ``node`` and ``parent``, the smallest id that each node reaches.
 
     That id is the node's ``parent`` in the result, and has no row itself. A pass unites the links
-    within each partition, then points each link at its parent's parent. These are the small-star
-    and large-star steps of Kiveris et al. (2014): links never multiply, the passes grow only with
-    the logarithm of a component's size, and no task gets a whole component.
+    of each node, then points each link at its parent's parent. These are the small-star and
+    large-star steps of Kiveris et al. (2014): links never multiply, the passes grow only with the
+    logarithm of a component's size, and no task gets a whole component.
+
+    Nor does a task get all links of a hub. They are united where they lie before they are shuffled
+    by node, and the join by parent is salted.
     """
     while True:
-        links = keep(links.repartition("node").mapInArrow(_unite_partition, LINK_SCHEMA))
+        by_node = _folded(links.select("node", "parent")).repartition("node")
+        links = keep(_folded(by_node.sortWithinPartitions("node")))
         if _is_settled(links):
             return links
         above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        links = links.join(above, "parent", "left").select(
-            "node", F.coalesce("grandparent", "parent").alias("parent")
-        )
+        links = salted_lookup(links, above, "parent", spread_by="node")
+        links = links.withColumn("parent", F.coalesce("grandparent", "parent"))

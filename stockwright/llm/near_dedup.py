@@ -5,9 +5,9 @@
 2. Texts that agree in a band share a bucket, and are compared there on their full sets.
 3. Union-find turns the links into groups.
 
-A task compares a bounded *cell* of texts and returns a spanning forest, never all pairs. A crowded
-bucket is dealt into tiles, each of which also gets the bucket's first text, so a large group of
-copies is united in linear time. What that leaves apart is settled exactly in a second pass.
+A task compares a bounded *cell* of texts and returns a spanning forest, never all pairs. At first a
+text goes to a single cell, with the least text of all its buckets, so a large group of copies is
+united in linear time. The buckets that this leaves divided are settled exactly in a second pass.
 """
 
 from fractions import Fraction
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from stockwright.llm.components import LINK_SCHEMA, connected_components, united
-from stockwright.llm.corpus import document_key, spare_name
+from stockwright.llm.corpus import document_key, salted_lookup, spare_name
 from stockwright.llm.superminhash import band_keys, band_layout
 from stockwright.llm.tiles import every_tile, grid_cells, in_cells, own_tile, tile_count
 from stockwright.llm.words import bounds_of, shingle_sets, text_slices
@@ -36,6 +36,9 @@ MISS_RATE = 1e-5
 # A tile holds about this many shingles, where a text counts as a thousand at least.
 TILE_SHINGLES = 600_000
 
+# Comparing a text with up to so many tiles costs less than counting its shingles.
+_FEW_TILES = 3
+
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -104,7 +107,7 @@ def _tile_count() -> Column:
 
 
 def _shared_buckets(sets: DataFrame, keep: Keep) -> DataFrame:
-    """The members of the buckets that have several, with the bucket's ``leader`` and ``tiles``.
+    """The members of the buckets that have several, with the least of them as ``leader``.
 
     Close copies meet in most bands. Of buckets with the same members, one is enough.
     """
@@ -115,12 +118,11 @@ def _shared_buckets(sets: DataFrame, keep: Keep) -> DataFrame:
             F.count("*").alias("size"),
             F.min("node").alias("leader"),
             F.bit_xor(F.xxhash64("node")).alias("roster"),
-            _tile_count().alias("tiles"),
         )
         .where(F.col("size") > 1)
-        .groupBy("size", "leader", "roster", "tiles")
+        .groupBy("size", "leader", "roster")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", "leader", "tiles")
+        .select("bucket", "leader")
     )
     return narrowed_to(members, buckets.select("bucket")).join(buckets, "bucket")
 
@@ -152,68 +154,123 @@ def _with_group(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return nodes.join(groups, "node", "left").withColumn("group", F.coalesce("parent", "node"))
 
 
-def _outsiders(members: DataFrame) -> DataFrame:
-    """The members that are not in the largest ``group`` of their bucket."""
-    largest = members.groupBy("bucket", "group").count()
-    largest = largest.groupBy("bucket").agg(F.max(F.struct("count", "group")).alias("largest"))
-    return members.join(largest, "bucket").where(F.col("group") != F.col("largest.group"))
+def _cells_by_leader(members: DataFrame) -> DataFrame:
+    """One cell for each text, where it meets its least leader and others that have the same."""
+    followers = members.groupBy("node", "n_shingles").agg(F.min("leader").alias("bucket"))
+    followers = followers.where(F.col("node") != F.col("bucket"))
+    shapes = followers.groupBy("bucket").agg(_tile_count().alias("tiles"))
+    leaders = in_cells(shapes.withColumn("node", F.col("bucket")), every_tile("tiles"))
+    return in_cells(followers.join(shapes, "bucket"), own_tile("tiles")).union(leaders)
+
+
+def _divided(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the buckets with more than one ``group``, of which ``main`` is the largest."""
+    grouped = _with_group(members, groups).select("bucket", "node", "n_shingles", "group")
+    sizes = grouped.groupBy("bucket", "group").count().groupBy("bucket")
+    mains = sizes.agg(
+        F.expr("max(struct(count, group)).group AS main"), F.expr("count(*) AS parts")
+    )
+    return grouped.join(mains.where("parts > 1").drop("parts"), "bucket")
+
+
+def _outsider_tiles(divided: DataFrame) -> DataFrame:
+    """Per ``main`` group, how many ``tiles`` the others in its buckets fill."""
+    outsiders = divided.where("group != main").select("main", "node", "n_shingles").distinct()
+    return outsiders.groupBy("main").agg(_tile_count().alias("tiles"))
+
+
+def _cells_of_outsiders(divided: DataFrame, keep: Keep) -> DataFrame:
+    """Cells in which each text outside a bucket's main group meets all members of the bucket.
+
+    The outsiders of one main group travel in parties of a tile each. A member meets a party once,
+    in however many bands they agree.
+    """
+    party = F.xxhash64("main", F.pmod(F.xxhash64("node"), "tiles"))
+    outsiders = divided.where("group != main").join(_outsider_tiles(divided), "main")
+    outsiders = keep(outsiders.withColumn("party", party))
+    met = divided.join(outsiders.select("bucket", "party").distinct(), "bucket")
+    seekers, members = (
+        keep(side.select(F.col("party").alias("bucket"), "node", "n_shingles").distinct())
+        for side in (outsiders, met)
+    )
+    return grid_cells(seekers, members, _tile_count()).distinct()
 
 
 def _groups(
-    docs: DataFrame, sets: DataFrame, shingle_words: int, threshold: Fraction, keep: Keep
+    texts: DataFrame, sets: DataFrame, shingle_words: int, threshold: Fraction, keep: Keep
 ) -> DataFrame:
     """The connected components of the distinct sets, as ``node`` and ``parent``."""
     members = keep(_shared_buckets(sets, keep))
-    wanted = keep(sets.join(members, "node", "left_semi").select("node", "n_shingles", "key"))
-    texts = docs.select(document_key().alias("key"), "text")
-    texts = narrowed_to(texts, wanted.select("key")).join(wanted, "key")
+    wanted = keep(sets.join(members, "node", "left_semi").select("node", "n_shingles", "version"))
+    texts = narrowed_to(texts, wanted.select("version")).join(wanted, "version")
     texts = keep(texts.select("node", "n_shingles", "text").distinct())
 
-    is_leader = F.col("node") == F.col("leader")
-    tiles = F.when(is_leader, every_tile("tiles")).otherwise(own_tile("tiles"))
-    links = _verified_links(in_cells(members, tiles), texts, shingle_words, threshold)
+    links = _verified_links(keep(_cells_by_leader(members)), texts, shingle_words, threshold)
     groups = connected_components(links, keep)
-
-    crowded = members.where(F.col("tiles") > 1)
-    if not crowded.count():
-        return groups
-    crowded = _with_group(crowded, groups)
-    divided = crowded.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("divided"))
-    crowded = keep(crowded.join(divided.where("divided"), "bucket"))
-    if not crowded.count():
+    divided = keep(_divided(members, groups))
+    if divided.isEmpty():
         return groups
+
     # Texts that merely share a passage fill buckets too. Counting shingles rules them out.
-    texts = keep(texts.join(crowded, "node", "left_semi"))
-    crowded = keep(crowded.join(_hopeful(texts, shingle_words, threshold), "node"))
-    cells = grid_cells(keep(_outsiders(crowded)), crowded, _tile_count())
-    links = _verified_links(cells, texts, shingle_words, threshold)
+    crowded = keep(_outsider_tiles(divided).where(F.col("tiles") > _FEW_TILES))
+    if not crowded.isEmpty():
+        suspects = texts.join(divided.join(crowded, "main"), "node", "left_semi")
+        hopeful = _hopeful(keep(suspects), shingle_words, threshold)
+        sifted = divided.join(crowded, "main", "left_semi").join(hopeful, "node", "left_semi")
+        divided = keep(divided.join(crowded, "main", "left_anti").unionByName(sifted))
+    links = _verified_links(
+        keep(_cells_of_outsiders(divided, keep)), texts, shingle_words, threshold
+    )
     return connected_components(groups.union(links), keep)
 
 
+def _links_of_versions(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the set of each other version of a document and that of its own text."""
+    nodes = salted_lookup(sketches, sets.select("digest", "node"), "digest", spread_by="key")
+    own, others = (nodes.where(side).select("key", "node") for side in ("is_own", "NOT is_own"))
+    return others.join(own.distinct().toDF("key", "parent"), "key").select(
+        "node", "parent"
+    ).dropna()
+
+
 def _first_of_groups(
-    docs: DataFrame, shingle_words: int, threshold: float, miss_rate: float
+    docs: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    miss_rate: float,
+    versions: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: its ``key``, ``n_shingles`` and the key of the ``first`` document of its group."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     sketch = _sketch(shingle_words, *band_layout(threshold, miss_rate))
     exact_threshold = Fraction(threshold).limit_denominator(10_000)
+    texts = docs.select(document_key().alias("key"), "text", F.lit(True).alias("is_own"))
+    if versions is not None:
+        texts = texts.union(versions.select("key", "text", F.lit(False)))
+    variant = F.when(~F.col("is_own"), F.xxhash64("text")).alias("variant")
+    texts = texts.withColumn("version", F.struct("key", variant))
 
     with working_tables(docs.sparkSession) as keep:
-        sketches = docs.select(document_key().alias("key"), sketch.alias("sketch"))
-        sketches = keep(sketches.select("key", "sketch.*"))
+        sketches = keep(texts.withColumn("sketch", sketch).select("version", "is_own", "sketch.*"))
         sets = keep(
             sketches.where(F.col("n_shingles") > 0)
             .groupBy("digest", "n_shingles", "buckets")
-            .agg(F.min("key").alias("key"))
+            .agg(F.min("version").alias("version"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        groups = _groups(docs, sets, shingle_words, exact_threshold, keep)
-        grouped = _with_group(sets, groups)
+        sketches = sketches.select("version.key", "is_own", "n_shingles", "digest")
+        groups = _groups(texts, sets, shingle_words, exact_threshold, keep)
+        if versions is not None:
+            groups = connected_components(groups.union(_links_of_versions(sketches, sets)), keep)
+
+        grouped = keep(_with_group(sets, groups).select("digest", "group", "version.key"))
         firsts = grouped.groupBy("group").agg(F.min("key").alias("first"))
-        named = grouped.join(firsts, "group").select("digest", "first")
-        columns = "key", "n_shingles", F.coalesce("first", "key").alias("first")
-        return materialize(sketches.join(named, "digest", "left").select(*columns))
+        named = salted_lookup(grouped.drop("key"), firsts, "group", spread_by="digest")
+        found = salted_lookup(sketches.where("is_own"), named, "digest", spread_by="key")
+        return materialize(
+            found.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
+        )
 
 
 def near_duplicate_groups(
@@ -231,7 +288,8 @@ def near_duplicate_groups(
 
     Null and texts without words have no shingles and no links. Repeated rows each get the same
     result, and different texts under one id are grouped each by itself. A null id is larger than
-    any other, so it names a group only if that has no other. An empty table gives an empty result.
+    any other, so it names a group only if that has no other. Texts of any length are compared
+    whole, other columns are not read, and an empty table gives an empty result.
     """
     return _first_of_groups(docs, shingle_words, threshold, miss_rate).select(
         "key.doc_id",
@@ -243,15 +301,28 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    versions: DataFrame | None = None,
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each of the :func:`near_duplicate_groups`.
+    """Exactly one row, with all columns unchanged, of each of the :func:`near_duplicate_groups`.
 
     It has the group's smallest id. Where different texts tie for that, or all ids are null, the
     hash of the text decides. A document without words is a group by itself, and stays.
+
+    ``versions`` may give other texts of the documents, such as those from before a cleaning, as
+    ``text`` and the document's ``key``. Documents are then linked if any of their texts are.
     """
     key = spare_name(docs, "key")
-    grouped = _first_of_groups(docs, shingle_words, threshold, MISS_RATE)
-    kept = grouped.where(F.col("key") == F.col("first")).select("key")
-    keyed = docs.withColumn(key, document_key())
-    return keyed.join(kept.toDF(key), key, "left_semi").dropDuplicates([key]).drop(key)
+    grouped = _first_of_groups(docs, shingle_words, threshold, MISS_RATE, versions)
+    stays = (F.col("key") == F.col("first")).alias("stays")
+    counts = grouped.groupBy(F.col("key").alias(key), stays).count()
+    affected = materialize(counts.where("NOT stays OR count > 1"))
+
+    keyed, repeated = docs.withColumn(key, document_key()), affected.where("stays").select(key)
+    kept = keyed.join(affected, key, "left_anti")
+    if not repeated.isEmpty():
+        once = narrowed_to(keyed, repeated).join(repeated, key, "left_semi").dropDuplicates([key])
+        kept = kept.unionByName(once)
+    return kept.drop(key)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stockwright.llm import components, near_dedup
 from stockwright.llm.components import connected_components
 from stockwright.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from stockwright.llm.queries import near_duplicates
@@ -81,11 +83,15 @@ def test_bands_keep_to_the_miss_rate(threshold):
     assert (1 - threshold**slots) ** bands <= 1e-5
 
 
-def test_components_of_a_long_chain_and_a_hub_over_many_partitions(spark):
+@pytest.mark.parametrize("portion", [7, 10_000])
+def test_components_of_a_long_chain_and_a_hub_over_many_partitions(spark, monkeypatch, portion):
+    monkeypatch.setattr(components, "LINKS_PER_PORTION", portion)
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": portion}
     chain = random.Random(0).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *[(9999, spoke) for spoke in range(1000, 1200)], (-5, -5)]
     with (
         support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        support.settings(spark, small_batches),
         working_tables(spark) as keep,
     ):
         found = connected_components(
@@ -95,6 +101,43 @@ def test_components_of_a_long_chain_and_a_hub_over_many_partitions(spark):
         support.assert_rows(found, expected.items())
 
 
+def test_a_hub_has_one_link_per_partition_when_it_is_shuffled(spark):
+    spokes = spark.range(0, 50_000, numPartitions=5).selectExpr("99999L AS node", "id AS parent")
+    assert components._folded(spokes).where("node = 99999").count() == 5
+
+
+def test_every_pair_just_above_the_threshold_is_found_and_none_just_below(spark):
+    chance, rows, similarities = random.Random(0), [], []
+    for number in range(4500):
+        text = words(chance.randint(30, 300), number)
+        copy = list(text)
+        for at in chance.sample(range(len(text)), round(len(text) * chance.uniform(0.016, 0.024))):
+            copy[at] = f"changed{at}"
+        rows += [(2 * number, " ".join(text)), (2 * number + 1, " ".join(copy))]
+        one, other = (shingles_of(own, 5) for _, own in rows[-2:])
+        similarities.append(Fraction(len(one & other), len(one | other)))
+    assert sum(Fraction(4, 5) <= own <= Fraction(17, 20) for own in similarities) > 2500
+    found = near_duplicate_groups(documents(spark, rows)).where("NOT kept")
+    linked = [number for number, own in enumerate(similarities) if own >= Fraction(4, 5)]
+    support.assert_rows(
+        found.select("doc_id", "component_id"), [(2 * n + 1, 2 * n) for n in linked]
+    )
+
+
+def test_a_large_group_of_near_copies_ships_each_text_about_once(spark, monkeypatch):
+    seats, verified = [], near_dedup._verified_links
+
+    def counting(cells, *rest):
+        seats.append(cells.count())
+        return verified(cells, *rest)
+
+    monkeypatch.setattr(near_dedup, "_verified_links", counting)
+    base = words(200, "base")
+    rows = [(n, " ".join([*base[: n % 200], f"x{n}", *base[n % 200 :]])) for n in range(3000)]
+    assert drop_near_duplicates(documents(spark, rows)).collect() == rows[:1]
+    assert sum(seats) < 1.1 * len(rows)
+
+
 def test_sample_corpus_equals_brute_force(spark, small_dir):
     expected = brute_force(stored_rows(small_dir, "documents", "doc_id", "text"), 4)
     assert not all(kept for *_, kept in expected)
