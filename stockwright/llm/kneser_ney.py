@@ -1,17 +1,19 @@
 """A pair of bigram language models, one per class, that back off to shared counts.
 
-Each is an interpolated Kneser-Ney model (Chen and Goodman, 1998). Two models fitted apart would
-differ by chance on every rare expression, and that noise would drown the few words that matter.
-So a class keeps its own count of an expression only as far as the documents show that it is typical
-of toxic text. For everything else both use the same pooled count, which cancels in the ratio.
+Each is an interpolated Kneser-Ney model (Chen and Goodman, 1998) with three levels:
 
-Spark counts and fits, so the models may have any size. Because of what cancels, the ratio of their
-likelihoods needs only a small part of them: see :func:`ratio_weights`.
+1. A class's own counts of bigrams, discounted.
+2. Its own continuation counts of tokens, which are what the discounts spared, discounted again.
+3. What both classes spared of each token, shared between them.
+
+A rare expression is discounted away in both classes, so it gets its probability from the shared
+counts and cancels in the ratio of the likelihoods. That ratio therefore needs only the n-grams
+above the discount. Spark counts and fits, so there may be any number of them.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from math import log
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pandas as pd
@@ -21,17 +23,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import or_else, total
-from stockwright.llm.words import SPLIT_AT_PUNCTUATION, sorted_distinct, text_slices, word_pieces
+from stockwright.llm.words import (
+    SPLIT_AT_PUNCTUATION,
+    slices_of,
+    sorted_distinct,
+    text_slices,
+    word_pieces,
+)
 from stockwright.sources.scratch import Keep
 
-CLASSES = ("ordinary", "toxic")
+Count = TypeVar("Count", Column, np.ndarray)
 
-# Tokens are pieces of words, so that inflected forms share their stem, and scripts without spaces
-# fall into short tokens too. A bigram is a long word or a two-word phrase.
-_PIECE_BYTES = 6
+# By label.
+CLASSES = ("ordinary", "toxic")
 
-# A token is a number of 31 bits above the one for the start of a text. An n-gram has its first
-# token in the upper half of 64 bits and its second in the lower half; either may be absent.
+# A token is a hash of 31 bits above the number for the start of a text. An n-gram has its first
+# token in the upper half of 64 bits and its second in the lower half; either or both may be absent.
 TOKEN_BITS = 32
 TOKEN_MASK = (1 << TOKEN_BITS) - 1
 _START = 1
@@ -39,207 +46,162 @@ _START = 1
 # Weights are whole numbers, so that their sum does not depend on the order of adding.
 WEIGHT_PER_NAT = 1 << 20
 
-# What each bigram gives to the lower order. One that is in a single document gives all it has.
-_DISCOUNT = 0.75
+# The n-grams of this much text are counted together before they are shuffled.
+_COUNTED_BYTES = 12 << 20
 
-# A typical expression is taken to multiply the odds of the toxic class by this factor.
-_CONTRAST = 8.0
-# The prior log odds against being typical: of a token, of a bigram, and of one whose first token
-# is this many times as frequent in toxic text as in all.
-_TOKEN_DOUBT, _BIGRAM_DOUBT, _SEQUEL_DOUBT = 5.0, 9.0, 3.0
-_OPENER_FACTOR = 1.5
-# Up to these log odds, about one in twenty, an expression is not typical at all.
-_LEAST_LOG_ODDS = -3.0
 
+class Tokens(NamedTuple):
+    """How a text is read. Its words are put in lower case and cut into pieces of ``piece_bytes``.
 
-class Models(NamedTuple):
-    """Token ``second`` follows ``first`` with the probability ``own / total + backoff * lower``.
+    Inflected forms thus share their stem, and scripts without spaces fall into short tokens too.
+    Without ``repeats``, training counts a bigram once per text, so that a text that is stuck on a
+    phrase does not speak for its class. Scoring always takes every token.
+    """
 
-    Each of these four values is a struct with a field per class.
+    piece_bytes: int
+    repeats: bool
+
+    def bigrams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per token, in slices: the index of its text, and the bigram that ends in it."""
+        done = 0
+        for some in text_slices(pc.utf8_lower(texts)):
+            pieces = word_pieces(some, SPLIT_AT_PUNCTUATION, self.piece_bytes)
+            tokens = np.maximum((pieces.hashes >> TOKEN_BITS + 1).view(np.int64), _START + 1)
+            bounds, previous = pieces.word_bounds[pieces.text_bounds], np.append(_START, tokens)
+            previous[bounds] = _START
+            owners = np.arange(done, done + len(some)).repeat(np.diff(bounds))
+            yield owners, previous[:-1] << TOKEN_BITS | tokens
+            done += len(some)
+
+    def counted_bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the :meth:`bigrams` that training counts, all at once."""
+        owners, bigrams = map(np.concatenate, zip(*self.bigrams(texts)))
+        if self.repeats:
+            return owners, bigrams
+        by_text = np.split(bigrams, np.searchsorted(owners, np.arange(1, len(texts))))
+        by_text = [sorted_distinct(own) for own in by_text]
+        return np.arange(len(texts)).repeat([len(own) for own in by_text]), np.concatenate(by_text)
+
+
+class Smoothing(NamedTuple):
+    """How much of a count is discounted.
+
+    The smaller class loses ``discount``, and the larger as much more as it is larger. Each also
+    loses ``contrast`` times what the other's rate would give it. With 0 that is plain absolute
+    discounting; more keeps chance differences of topic and language between the classes out of the
+    ratio.
     """
 
-    # Per ``second``: ``lower``. All tokens that are not listed count as one, with ``unknown``.
-    unigrams: DataFrame
-    unknown: dict[str, float]
-    # Per ``first``: ``total`` and ``backoff``, which is 1 for a token that is not listed.
-    contexts: DataFrame
-    # Per ``first`` and ``second``: ``own``, which is 0 for a bigram that is not listed.
-    bigrams: DataFrame
-
-
-def bigrams_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The bigram that ends in each token of the texts, and where those of each text start."""
-    pieces = word_pieces(texts, SPLIT_AT_PUNCTUATION, _PIECE_BYTES)
-    tokens = np.maximum((pieces.hashes >> TOKEN_BITS + 1).view(np.int64), _START + 1)
-    bounds = pieces.word_bounds[pieces.text_bounds]
-    previous = np.concatenate([[_START], tokens])
-    previous[bounds] = _START
-    return previous[:-1] << TOKEN_BITS | tokens, bounds
-
-
-def weighed_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per token, in slices: the index of its text, and a row of the three n-grams that weigh it."""
-    done = 0
-    for some in text_slices(pc.utf8_lower(texts)):
-        bigrams, bounds = bigrams_of(some)
-        owners = np.repeat(np.arange(done, done + len(some)), np.diff(bounds))
-        yield owners, np.column_stack([bigrams, bigrams & TOKEN_MASK, bigrams & ~TOKEN_MASK])
-        done += len(some)
-
-
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        held = []
-        for some in text_slices(pc.utf8_lower(batch["text"])):
-            bigrams, bounds = bigrams_of(some)
-            for own in np.split(bigrams, bounds[1:-1]):
-                held.append(sorted_distinct(np.concatenate([own, own & TOKEN_MASK])))
-        numbers, ngrams = pd.factorize(np.concatenate(held))
-        labels = np.repeat(batch["toxic"].to_numpy(), [len(own) for own in held])
-        counts = [np.bincount(numbers[labels == label], minlength=len(ngrams)) for label in (0, 1)]
-        yield pa.record_batch([ngrams, *counts], ["ngram", *CLASSES])
-
-
-def count_ngrams(examples: DataFrame) -> DataFrame:
-    """Per token and bigram, how many rows of ``text`` and ``toxic`` in each class hold it."""
-    return (
-        examples.mapInArrow(_document_counts, "ngram long, ordinary long, toxic long")
-        .repartition("ngram")
-        .groupBy("ngram")
-        .agg(*[F.sum(name).alias(name) for name in CLASSES])
-    )
+    discount: float
+    contrast: float
 
+    def of_class(self, label: int, counts: Sequence[Count], sizes: Sequence[float]) -> Count:
+        """A class's discount, from an expression's count in each class and their sizes."""
+        rate = counts[1 - label] * (self.contrast / sizes[1 - label]) + self.discount / min(sizes)
+        return rate * sizes[label]
 
-def _per_class(value: Callable[[str], Column]) -> Column:
-    return F.struct(*[value(name).alias(name) for name in CLASSES])
 
+def ngrams_of(bigrams: np.ndarray) -> np.ndarray:
+    """Rows of the bigrams, of their second tokens alone, and of their first tokens alone."""
+    return np.stack([bigrams, bigrams & TOKEN_MASK, bigrams & ~TOKEN_MASK])
 
-def _with_factor(counts: DataFrame, shares: Mapping[str, float], doubt: Column) -> DataFrame:
-    """Move ``factor``, which turns a pooled count into each class's, to the rates that were seen.
 
-    It moves as far as the expression is likely to be typical. ``is_typical`` says if it did at all.
+def count_ngrams(texts: DataFrame, tokens: Tokens, parts: Sequence[str]) -> DataFrame:
+    """Per ``ngram``, how often the rows of each ``part`` have it, in a column named by ``parts``.
+
+    The empty n-gram, 0, counts all tokens.
     """
-    documents = F.col("documents")
-    dilution = log(shares["ordinary"] + _CONTRAST * shares["toxic"])
-    log_odds = F.col("toxic") * log(_CONTRAST) - documents * dilution - doubt
-    is_typical = (documents > 1) & (log_odds > _LEAST_LOG_ODDS)
-    belief = F.when(is_typical, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
 
-    def moved(name: str) -> Column:
-        seen = (F.col(name) + shares[name] / 2) / (documents + 0.5) / shares[name]
-        return belief * seen + (1 - belief) * or_else(f"factor.{name}", 1.0)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portions = (own[at] for own in batches for at in slices_of(own["text"], _COUNTED_BYTES))
+        for portion in portions:
+            owners, bigrams = tokens.counted_bigrams(portion["text"])
+            part = portion["part"].to_numpy()[owners]
+            for ngrams in (*ngrams_of(bigrams), np.zeros_like(bigrams)):
+                numbers, distinct = pd.factorize(ngrams)
+                size = len(distinct)
+                cells = np.bincount(part * size + numbers, minlength=len(parts) * size)
+                yield pa.record_batch([distinct, *np.split(cells, len(parts))], ["ngram", *parts])
 
-    return counts.withColumns({"is_typical": is_typical, "factor": _per_class(moved)})
+    schema = ", ".join(f"{name} long" for name in ("ngram", *parts))
+    partial = texts.mapInArrow(count, schema).repartition("ngram")
+    return partial.groupBy("ngram").agg(*[F.sum(name).alias(name) for name in parts])
 
 
-def _repeated_bigrams(
-    bigrams: DataFrame, typical_tokens: DataFrame, shares: Mapping[str, float]
-) -> DataFrame:
-    """Each class's ``own`` discounted count of the bigrams that are in several documents.
+def _per_class(value: Callable[[str], Column]) -> Column:
+    return F.struct(*[value(name).alias(name) for name in CLASSES])
 
-    For one that is not typical itself, that is the pooled count, scaled like its second token.
-    """
 
-    def discounted(name: str) -> Column:
-        factor, pooled = F.col("factor")[name], F.col("documents")
-        of_class = F.greatest(factor * pooled - _DISCOUNT, F.lit(0.0))
-        return F.when(F.col("is_typical"), of_class).otherwise(factor * (pooled - _DISCOUNT))
-
-    openers = typical_tokens.where(F.col("factor.toxic") > _OPENER_FACTOR)
-    openers = openers.select(F.col("second").alias("first"), F.lit(_SEQUEL_DOUBT).alias("doubt"))
-    repeated = bigrams.where(F.col("documents") > 1)
-    repeated = repeated.join(typical_tokens, "second", "left").join(openers, "first", "left")
-    return _with_factor(repeated, shares, or_else("doubt", _BIGRAM_DOUBT)).select(
-        "first", "second", "documents", "is_typical", _per_class(discounted).alias("own")
-    )
+def _sums(column: str) -> Column:
+    return _per_class(lambda name: total(F.col(column)[name]))
 
 
-def _contexts(bigrams: DataFrame, repeated: DataFrame, scales: Mapping[str, float]) -> DataFrame:
-    """Each first token's ``total`` count, and the share of it that is its ``backoff``.
+def ratio_weights(counts: DataFrame, smoothing: Smoothing, keep: Keep) -> tuple[DataFrame, int]:
+    """Fit both models, and state the toxic minus the ordinary log-likelihood as a sum of weights.
 
-    A class scales what the discounts spare just as it scales the counts of the lower order.
+    ``counts`` has ``ngram`` and a count per class; n-grams within the discount may be left out. The
+    result is rows of ``ngram``, ``frequency`` and ``weight``, and a weight that every token has. To
+    that, a token adds those of its :func:`ngrams_of` that are listed.
     """
-    discount = F.when(F.col("documents") > 1, _DISCOUNT).otherwise(1.0)
-    pooled = bigrams.groupBy("first").agg(
-        F.sum(discount).alias("spared"), F.sum("documents").alias("documents")
-    )
-    kept = repeated.groupBy("first").agg(_per_class(lambda name: F.sum(f"own.{name}")).alias("own"))
-    spared = {name: F.col("spared") * scale for name, scale in scales.items()}
-    return (
-        kept.join(pooled, "first")
-        .withColumn("total", _per_class(lambda name: F.col("own")[name] + spared[name]))
-        .withColumn("backoff", _per_class(lambda name: spared[name] / F.col("total")[name]))
-        .select("first", "documents", "total", "backoff")
-    )
-
-
-def fit_models(ngrams: DataFrame, keep: Keep) -> Models:
-    """Both models, from a stored result of :func:`count_ngrams`."""
-    counts = ngrams.select(
+    counts = counts.select(
+        "ngram",
         F.shiftright("ngram", TOKEN_BITS).alias("first"),
         F.col("ngram").bitwiseAND(TOKEN_MASK).alias("second"),
-        (F.col("ordinary") + F.col("toxic")).alias("documents"),
-        *CLASSES,
+        sum(map(F.col, CLASSES)).alias("frequency"),
+        _per_class(F.col).alias("count"),
     )
-    is_bigram = F.col("first") > 0
-    # A token is in every document that has one of its bigrams, so the largest count is its own.
-    tokens = keep(
-        counts.groupBy("second").agg(
-            F.count_if(is_bigram).alias("predecessors"),
-            *[F.max(name).alias(name) for name in ("documents", *CLASSES)],
+    # Each class counts the unknown token once.
+    sizes = [size + 1 for size in counts.where("ngram = 0").agg(_sums("count")).first()[0]]
+
+    def discounted(name: str) -> Column:
+        discount = smoothing.of_class(
+            CLASSES.index(name), [F.col("count")[c] for c in CLASSES], sizes
         )
+        return F.greatest(F.col("count")[name] - discount, F.lit(0.0))
+
+    has_own = sum(F.col("own")[name] for name in CLASSES) > 0
+    bigrams = counts.where("first > 0 AND second > 0").withColumn("own", _per_class(discounted))
+    bigrams = keep(bigrams.where(has_own))
+
+    spared = _per_class(lambda name: F.col("count")[name] - or_else(F.col("kept")[name], 0))
+    by_first, by_second = (
+        bigrams.groupBy(token).agg(_sums("own").alias("kept")) for token in ("first", "second")
     )
-    # Each sum has one more, for the unknown token.
-    bigram_types, sizes = tokens.agg(
-        total("predecessors") + 1, _per_class(lambda name: total(name) + 1)
-    ).first()
-    shares = {name: sizes[name] / sum(sizes) for name in CLASSES}
-
-    tokens = _with_factor(
-        tokens.withColumn("factor", _per_class(lambda _: F.lit(1.0))), shares, F.lit(_TOKEN_DOUBT)
+    contexts = counts.where("second = 0").join(by_first, "first").withColumn("spared", spared)
+    unigrams = counts.where("first = 0 AND second > 0").join(by_second, "second", "left")
+    unigrams = unigrams.withColumn("count", spared).withColumn("own", _per_class(discounted))
+    unigrams = keep(unigrams.where(has_own | F.col("kept").isNotNull()))
+
+    in_bigrams, in_unigrams = unigrams.agg(_sums("kept"), _sums("own")).first()
+    continuations = {name: size - in_bigrams[name] for name, size in zip(CLASSES, sizes)}
+    given = {name: continuations[name] - in_unigrams[name] for name in CLASSES}
+    shared = sum(F.col("count")[name] - F.col("own")[name] for name in CLASSES) / sum(
+        given.values()
     )
-    continuations = {name: F.col("predecessors") * F.col("factor")[name] for name in CLASSES}
-    (masses,) = tokens.agg(_per_class(lambda name: total(continuations[name]) + 1)).first()
-    lower = _per_class(lambda name: continuations[name] / masses[name])
-
-    bigrams, typical = counts.where(is_bigram), tokens.where("is_typical")
-    repeated = keep(_repeated_bigrams(bigrams, keep(typical.select("second", "factor")), shares))
-    scales = {name: masses[name] / bigram_types for name in CLASSES}
-    return Models(
-        unigrams=tokens.select("second", "documents", "is_typical", lower.alias("lower")),
-        unknown={name: 1 / masses[name] for name in CLASSES},
-        contexts=keep(_contexts(bigrams, repeated, scales)),
-        bigrams=repeated,
+    lower = _per_class(
+        lambda name: (F.col("own")[name] + given[name] * shared) / continuations[name]
     )
+    unigrams = unigrams.withColumn("lower", lower)
+    bigrams = bigrams.join(contexts.select("first", "spared"), "first")
+    bigrams = bigrams.join(unigrams.select("second", "lower"), "second")
+
+    def weights(rows: DataFrame, factor: Callable[[str], Column]) -> DataFrame:
+        nats = F.log(factor("toxic") / factor("ordinary"))
+        return rows.select(
+            "ngram", "frequency", F.rint(nats * WEIGHT_PER_NAT).cast("long").alias("weight")
+        )
 
-
-def ratio_weights(models: Models) -> tuple[DataFrame, int]:
-    """The toxic minus the ordinary log-likelihood, as a sum of weights.
-
-    Returns rows of ``ngram``, ``documents`` and ``weight``, and a weight that every token has. To
-    that, a token adds those of its :func:`weighed_ngrams` that are listed. The weight of all others
-    is exactly 0: a bigram that is not typical has the same ratio as its backoff.
-    """
-    base = log(models.unknown["toxic"] / models.unknown["ordinary"])
-
-    def weights(rows: DataFrame, ngram: Column, values: Column, less: float = 0.0) -> DataFrame:
-        nats = F.log(values["toxic"] / values["ordinary"]) - less
-        weight = F.rint(nats * WEIGHT_PER_NAT).cast("long")
-        return rows.select(ngram.alias("ngram"), "documents", weight.alias("weight"))
+    def backoff(name: str) -> Column:
+        return or_else(F.try_divide(f"spared.{name}", f"count.{name}"), 1)
 
     def gain_over_backoff(name: str) -> Column:
-        backed_off = F.col("backoff")[name] * F.col("lower")[name]
-        return 1 + F.col("own")[name] / F.col("total")[name] / backed_off
-
-    first, second = F.shiftleft("first", TOKEN_BITS), F.col("second")
-    phrases = (
-        models.bigrams.where("is_typical")
-        .join(models.contexts.drop("documents"), "first")
-        .join(models.unigrams.select("second", "lower"), "second")
-    )
+        backed_off = F.col("spared")[name] * F.col("lower")[name]
+        return 1 + or_else(F.try_divide(f"own.{name}", backed_off), 0)
+
+    to_shared = {name: given[name] / continuations[name] for name in CLASSES}
     listed = (
-        weights(models.unigrams.where("is_typical"), second, F.col("lower"), less=base)
-        .union(weights(models.contexts, first, F.col("backoff")))
-        .union(weights(phrases, first + second, _per_class(gain_over_backoff)))
+        weights(unigrams.where(has_own), lambda name: F.col("lower")[name] / to_shared[name])
+        .union(weights(contexts, backoff))
+        .union(weights(bigrams, gain_over_backoff))
     )
-    return listed, round(base * WEIGHT_PER_NAT)
+    return listed, round(log(to_shared["toxic"] / to_shared["ordinary"]) * WEIGHT_PER_NAT)

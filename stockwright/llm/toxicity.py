@@ -2,7 +2,8 @@
 
 Spark counts the n-grams of all labelled documents, per class. A text's *margin* is its
 log-likelihood under the toxic model minus that under the ordinary one, per token, and a logistic
-curve turns the margin into the probability of the label.
+curve turns the margin into the probability of the label. The width of the tokens and the discounts
+are chosen by cross-validation among the given labels.
 
 That difference is a sum of weights of n-grams. They are broadcast, so scoring shuffles nothing. If
 there are too many for that, the rarest are looked up by a join instead, with the same result.
@@ -15,17 +16,28 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import or_else
 from stockwright.llm.corpus import spare_name, text_key, with_looked_up
+from stockwright.llm.examples import bounded_sample, labelled_texts
 from stockwright.llm.kneser_ney import (
+    CLASSES,
     WEIGHT_PER_NAT,
+    Smoothing,
+    Tokens,
     count_ngrams,
-    fit_models,
+    ngrams_of,
     ratio_weights,
-    weighed_ngrams,
+)
+from stockwright.llm.toxicity_tuning import (
+    FOLDS,
+    SMOOTHING_CHOICES,
+    TOKEN_CHOICES,
+    cross_validate,
+    logistic_curve,
+    margins_of,
 )
 from stockwright.operators.relational import narrowed_to
 from stockwright.sources.scratch import materialize, working_tables
@@ -35,18 +47,15 @@ THRESHOLD = 0.3
 # The weights of this many n-grams take about 25 MB in each task.
 MAX_BROADCAST_NGRAMS = 500_000
 
-# Every text counts as this many tokens longer, so that one word does not condemn a short one.
-_NEUTRAL_TOKENS = 30
-
-# Margins are on a scale that is linear up to this many nats per token and logarithmic beyond, so
-# that a few extreme texts do not bend the logistic curve.
-_MARGIN_UNIT = 0.01
+# The settings are chosen on a sample of this much labelled text, in about 300 MB per task.
+MAX_TUNING_BYTES = 8_000_000
 
 
 @dataclass(frozen=True)
 class Weights:
     """What each token adds to a text's log-likelihood ratio, and what its n-grams add."""
 
+    tokens: Tokens
     per_token: int
     # A pandas Series, by n-gram.
     frequent: Broadcast
@@ -59,27 +68,28 @@ class ToxicityModel:
     """The ratio of the two language models, and the curve from their margin to a probability."""
 
     weights: Weights
+    smoothing: Smoothing
     slope: float
     intercept: float
 
 
-def _distributed(weights: DataFrame, per_token: int, limit: int) -> Weights:
+def _distributed(weights: DataFrame, tokens: Tokens, per_token: int, limit: int) -> Weights:
     """Broadcast the most frequent of some stored weights, ``limit`` at most, and keep the rest."""
-    documents = F.col("documents")
-    classes = weights.groupBy(F.floor(4 * F.log2(documents))).agg(F.max(documents), F.count("*"))
+    frequency = F.col("frequency")
+    classes = weights.groupBy(F.floor(4 * F.log2(frequency))).agg(F.max(frequency), F.count("*"))
     cut, seen = 0, 0
     for highest, count in sorted((row[1:] for row in classes.collect()), reverse=True):
         seen += count
         if seen > limit:
             cut = highest
             break
-    fetched = weights.where(documents > cut).select("ngram", "weight").toArrow()
+    fetched = weights.where(frequency > cut).select("ngram", "weight").toArrow()
     frequent = pd.Series(fetched["weight"].to_numpy(), fetched["ngram"].to_numpy())
-    rare = materialize(weights.where(documents <= cut).select("ngram", "weight")) if cut else None
-    return Weights(per_token, weights.sparkSession.sparkContext.broadcast(frequent), rare)
+    rare = materialize(weights.where(frequency <= cut).select("ngram", "weight")) if cut else None
+    return Weights(tokens, per_token, weights.sparkSession.sparkContext.broadcast(frequent), rare)
 
 
-def _rare_sums(docs: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFrame:
+def _rare_sums(docs: DataFrame, tokens: Tokens, frequent: Broadcast, rare: DataFrame) -> DataFrame:
     """Per different text with any, by ``key``, the ``weight`` of its n-grams in ``rare``.
 
     Frequent n-grams never reach the join, and copies of a text are folded, so it has no hot key.
@@ -87,10 +97,9 @@ def _rare_sums(docs: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFra
 
     def unlisted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for owners, ngrams in weighed_ngrams(batch["text"]):
-                held = pd.DataFrame(
-                    {"owner": owners.repeat(ngrams.shape[1]), "ngram": ngrams.ravel()}
-                )
+            for owners, bigrams in tokens.bigrams(batch["text"]):
+                ngrams = ngrams_of(bigrams).ravel()
+                held = pd.DataFrame({"owner": np.resize(owners, len(ngrams)), "ngram": ngrams})
                 held = held[frequent.value.index.get_indexer(held["ngram"]) < 0]
                 rows, *counts = held.value_counts(sort=False).reset_index().to_numpy(np.int64).T
                 yield pa.record_batch([batch["key"].take(rows), *counts], ["key", "ngram", "times"])
@@ -104,21 +113,21 @@ def _rare_sums(docs: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFra
 
 def _with_margin(docs: DataFrame, weights: Weights, name: str) -> DataFrame:
     """Add the margin of ``text`` under a name. It is null for a text without words."""
-    per_token, frequent = weights.per_token, weights.frequent
+    tokens, per_token, frequent = weights.tokens, weights.per_token, weights.frequent
 
     @F.arrow_udf("double")
     def margin(texts: pa.Array, rare_sums: pa.Array) -> pa.Array:
         sums, lengths = rare_sums.to_numpy().astype(float), np.zeros(len(texts))
-        for owners, ngrams in weighed_ngrams(texts):
-            listed = sum(frequent.value.reindex(own, fill_value=0).to_numpy() for own in ngrams.T)
-            sums += np.bincount(owners, per_token + listed, len(texts))
+        for owners, bigrams in tokens.bigrams(texts):
+            listed = (frequent.value.reindex(own, fill_value=0) for own in ngrams_of(bigrams))
+            sums += np.bincount(owners, per_token + sum(map(np.asarray, listed)), len(texts))
             lengths += np.bincount(owners, minlength=len(texts))
-        nats = sums / WEIGHT_PER_NAT / (lengths + _NEUTRAL_TOKENS)
-        return pa.array(np.arcsinh(nats / _MARGIN_UNIT), mask=lengths == 0)
+        return pa.array(margins_of(sums / WEIGHT_PER_NAT, lengths), mask=lengths == 0)
 
     if weights.rare is None:
         return docs.withColumn(name, margin("text", F.lit(0)))
-    joined, found = with_looked_up(docs, text_key(), _rare_sums(docs, frequent, weights.rare))
+    rare_sums = _rare_sums(docs, tokens, frequent, weights.rare)
+    joined, found = with_looked_up(docs, text_key(), rare_sums)
     return joined.withColumn(name, margin("text", or_else(F.col(found)["weight"], 0))).drop(found)
 
 
@@ -128,59 +137,65 @@ def _with_score(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
     return _with_margin(docs, model.weights, name).withColumn(name, probability)
 
 
-def _logistic_curve(margins: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> list[float]:
-    """The slope and intercept that best predict how many of the texts at each margin are toxic.
-
-    A standard normal prior keeps them finite where the classes do not overlap.
-    """
-    inputs, weights = np.stack([margins, np.ones_like(margins)]), np.zeros(2)
-    for _ in range(200):
-        predicted = (1 + np.tanh(weights @ inputs / 2)) / 2
-        gradient = inputs @ (texts * predicted - toxic) + weights
-        curvature = (inputs * texts * predicted * (1 - predicted)) @ inputs.T + np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
-        weights -= step / max(1, np.abs(step).max())
-    return weights.tolist()
+def _calibration(unseen: DataFrame, weights: Weights) -> list[float]:
+    """The logistic curve for labelled texts that the weights were not learned from."""
+    # The logarithmic scale leaves room for a few thousand rounded margins.
+    histogram = (
+        _with_margin(unseen, weights, "margin")
+        .groupBy(F.round("margin", 2).alias("margin"))
+        .agg(F.sum("label"), F.count("*"))
+        .collect()
+    )
+    counted = sorted(row for row in histogram if row.margin is not None)
+    return logistic_curve(*np.array(counted).reshape(-1, 3).T)
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_broadcast_ngrams: int = MAX_BROADCAST_NGRAMS
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: tuple[Tokens, Smoothing] | None = None,
+    max_tuning_bytes: int = MAX_TUNING_BYTES,
+    max_broadcast_ngrams: int = MAX_BROADCAST_NGRAMS,
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    Copies of a text count once, and as toxic if any label says so. Null ids, null texts and other
-    labels are passed over. Without a toxic example, all texts score near 0.
-    ``max_broadcast_ngrams`` bounds what is fetched and broadcast, and changes no score.
-    """
-    marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    marked = marked.where(F.col("toxic").isin(0, 1))
-    any_toxic = F.max("toxic").alias("toxic")
-    marked = marked.groupBy("doc_id").agg(any_toxic)
-    texts = narrowed_to(docs.select("doc_id", "text").dropna(), marked.select("doc_id"))
+    Unless ``settings`` are given, they are cross-validated on a sample of ``max_tuning_bytes``. The
+    counts cover all labelled texts, whole. The curve is fitted on a quarter of them, as the models
+    of the other three see it. ``max_broadcast_ngrams`` bounds what is fetched and broadcast, and
+    changes no score.
 
+    Copies of a text count once, and as toxic if any label says so. Null ids, null texts, other
+    labels and other columns are passed over. Without a toxic example, all texts score near 0.
+    """
     with working_tables(docs.sparkSession) as keep:
-        examples = keep(texts.join(marked, "doc_id").groupBy("text").agg(any_toxic))
-        listed, per_token = ratio_weights(fit_models(keep(count_ngrams(examples)), keep))
-        weights = _distributed(keep(listed), per_token, max_broadcast_ngrams)
-        # The logarithmic scale leaves room for a few thousand rounded margins.
-        histogram = (
-            _with_margin(examples, weights, "margin")
-            .groupBy(F.round("margin", 2).alias("margin"))
-            .agg(F.sum("toxic"), F.count("*"))
-            .collect()
-        )
-    seen = np.array(sorted(row for row in histogram if row.margin is not None)).reshape(-1, 3)
-    if not seen[:, 1].any():
-        return ToxicityModel(weights, 0.0, -20.0)
-    return ToxicityModel(weights, *_logistic_curve(*seen.T))
+        fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
+        examples = keep(labelled_texts(docs, labels, "toxic").withColumn("fold", fold))
+        if settings is None:
+            losses = cross_validate(keep(bounded_sample(examples, max_tuning_bytes)))
+            settings = min(losses, key=losses.get, default=(TOKEN_CHOICES[0], SMOOTHING_CHOICES[0]))
+        tokens, smoothing = settings
+
+        def fitted(counts: DataFrame) -> Weights:
+            listed, per_token = ratio_weights(counts, smoothing, keep)
+            return _distributed(keep(listed), tokens, per_token, max_broadcast_ngrams)
+
+        is_aside, parts = F.col("fold") == 0, [*CLASSES, *(f"{name}_aside" for name in CLASSES)]
+        parted = examples.withColumn("part", F.col("label") + 2 * is_aside.cast("long"))
+        counts = count_ngrams(parted, tokens, parts)
+        counts = keep(counts.where(sum(map(F.col, parts)) > smoothing.discount))
+        curve = [0.0, -20.0]
+        if not examples.where("label = 1").isEmpty():
+            curve = _calibration(examples.where(is_aside), fitted(counts))
+        of_all = {name: F.col(name) + F.col(f"{name}_aside") for name in CLASSES}
+        return ToxicityModel(fitted(counts.withColumns(of_all)), smoothing, *curve)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
-    Only the whole text is looked at, so equal texts score alike whatever their other columns hold.
-    Null and texts without words score 0. Every row is returned, repeated or not, and an empty table
-    gives an empty result.
+    Only the text is looked at, whole however long it is, so equal texts score alike. Null and texts
+    without words score 0. Every row is returned, repeated or not, and an empty table gives an empty
+    result. Columns with the added names are replaced, and all others pass through.
     """
     scored = _with_score(docs, model, "score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

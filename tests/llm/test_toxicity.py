@@ -1,33 +1,28 @@
-"""The language models are distributions, and tell toxic texts that they have not seen."""
+"""The scores are those of two plain Kneser-Ney models, and tell toxic texts that they never saw."""
 
+import re
 from collections import Counter
+from itertools import pairwise
+from math import asinh, exp, log
 from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockwright.llm.kneser_ney import (
-    TOKEN_BITS,
-    WEIGHT_PER_NAT,
-    bigrams_of,
-    count_ngrams,
-    fit_models,
-    ratio_weights,
-    weighed_ngrams,
-)
+from stockwright.llm.kneser_ney import Smoothing, Tokens
 from stockwright.llm.queries import toxicity_scores
 from stockwright.llm.toxicity import drop_toxic, train_toxicity_model, with_toxicity
-from stockwright.sources.scratch import working_tables
+from stockwright.llm.toxicity_tuning import SMOOTHING_CHOICES, out_of_fold_margins
 from tests.llm.samples import (
     assert_passed_through,
+    copy_with_changed_columns,
     documents,
     plan_of,
     prose,
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -53,55 +48,102 @@ def model(spark):
     return train_toxicity_model(docs.selectExpr("*", "1 AS toxic"), with_clashing_columns(marks))
 
 
-def token_pairs(text):
-    return [divmod(one, 1 << TOKEN_BITS) for one in bigrams_of([text.encode()])[0].tolist()]
+class PlainModels:
+    """Both language models in dictionaries, fitted to the texts themselves."""
+
+    def __init__(self, examples, tokens, smoothing):
+        self.tokens = tokens
+        self.counts = [Counter(), Counter()]
+        for text, label in examples:
+            bigrams = self.bigrams(text)
+            self.counts[label].update(bigrams if tokens.repeats else set(bigrams))
+        sizes = [counts.total() + 1 for counts in self.counts]
+
+        def spared(counts, label):
+            least = smoothing.discount * sizes[label] / min(sizes)
+            factor = smoothing.contrast * sizes[label] / sizes[1 - label]
+            cuts = {key: least + factor * counts[1 - label][key] for key in counts[label]}
+            return counts[label] & Counter(cuts)
+
+        def by(side, counts):
+            sums = Counter()
+            for bigram, count in counts.items():
+                sums[bigram[side]] += count
+            return sums
+
+        self.spared = [spared(self.counts, label) for label in (0, 1)]
+        self.contexts = [(by(0, self.counts[label]), by(0, self.spared[label])) for label in (0, 1)]
+        self.continuations = [by(1, own) + Counter([None]) for own in self.spared]
+        self.given = [spared(self.continuations, label) for label in (0, 1)]
+        self.shared = self.given[0] + self.given[1]
+        self.masses = [own.total() for own in self.given]
+        self.totals = [own.total() for own in self.continuations]
+
+    def bigrams(self, text):
+        width, words = self.tokens.piece_bytes, re.findall(
+            rb"[0-9a-z\x80-\xff]+", text.lower().encode()
+        )
+        pieces = [
+            (at, word[at : at + width]) for word in words for at in range(0, len(word), width)
+        ]
+        return list(pairwise(["start", *pieces]))
+
+    def probability(self, label, first, second):
+        token = second if second in self.shared else None
+        shared = self.masses[label] * self.shared[token] / sum(self.masses)
+        kept = self.continuations[label][token] - self.given[label][token]
+        lower = (kept + shared) / self.totals[label]
+        total, backoff = (sums[first] for sums in self.contexts[label])
+        own = self.counts[label][first, second] - self.spared[label][first, second]
+        return (own + backoff * lower) / total if total else lower
+
+    def margin(self, text):
+        ratios = [
+            log(self.probability(1, *one) / self.probability(0, *one)) for one in self.bigrams(text)
+        ]
+        return asinh(sum(ratios) / len(ratios) / 0.01)
 
 
 @pytest.fixture(scope="module")
-def language_models(spark):
-    with working_tables(spark) as keep:
-        yield fit_models(keep(count_ngrams(frame(spark, "text string, toxic int", EXAMPLES))), keep)
+def sample_examples(sample_dir):
+    """A hundred labelled texts: few enough that no two of their tokens have the same hash."""
+    texts = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
+    labels = sorted(stored_rows(sample_dir, "labels", "toxic", "doc_id"))
+    return list({texts[doc_id]: label for label, doc_id in labels}.items())[::4]
 
 
-@pytest.fixture(scope="module")
-def chances(language_models):
-    """Gives, per class, how likely each of some tokens is after another."""
-    unigrams, unknown, contexts, bigrams = language_models
-    lower = {row.second: tuple(row.lower) for row in unigrams.collect()}
-    mixing = {row.first: np.array([row.total, row.backoff]) for row in contexts.collect()}
-    own = {(row.first, row.second): row.own for row in bigrams.collect()}
-
-    def after(first, seconds):
-        total, backoff = mixing.get(first, (1, 1))
-        counts = np.array([own.get((first, second), (0, 0)) for second in seconds])
-        shares = np.array([lower.get(second) or [*unknown.values()] for second in seconds])
-        return counts / total + shares * backoff
-
-    return after
-
-
-def test_counts_are_whole_and_each_context_gives_a_distribution(language_models, chances):
-    held = Counter(pair for text, _ in EXAMPLES for pair in set(token_pairs(text)))
-    listed = {(row.first, row.second): row.documents for row in language_models.bigrams.collect()}
-    assert listed == {pair: count for pair, count in held.items() if count > 1}
-
-    predecessors = Counter(second for _, second in held)
-    for row in language_models.unigrams.where("NOT is_typical").collect():
-        shared = [predecessors[row.second] * one for one in language_models.unknown.values()]
-        assert list(row.lower) == pytest.approx(shared)
-    for context in {0, *(first for first, _ in listed)}:
-        following = chances(context, [0, *predecessors])
-        assert (following > 0).all() and following.sum(axis=0) == pytest.approx([1, 1])
-
-
-def test_weights_add_up_to_the_log_likelihood_ratio(language_models, chances):
-    listed, per_token = ratio_weights(language_models)
-    weights = Counter({row.ngram: row.weight for row in listed.collect()})
-    for text in [*(text for text, _ in EXAMPLES[:40]), "never seen, go away grumbo grumbo"]:
-        ordinary, toxic = np.vstack([chances(first, [last]) for first, last in token_pairs(text)]).T
-        [(_, ngrams)] = weighed_ngrams(pa.array([text]))
-        sums = np.array([per_token + sum(weights[one] for one in row) for row in ngrams.tolist()])
-        assert sums / WEIGHT_PER_NAT == pytest.approx(np.log(toxic / ordinary), abs=1e-5)
+@pytest.mark.parametrize(
+    "settings",
+    [(Tokens(8, True), Smoothing(1.0, 0.0)), (Tokens(4, False), Smoothing(3.0, 2.0))],
+    ids=["textbook", "contrasting"],
+)
+def test_scores_equal_those_of_plain_models(spark, sample_examples, settings):
+    known = sample_examples[::3] + sample_examples[1::3]
+    plain, (texts, labels) = PlainModels(known, *settings), zip(*known)
+    for label, context in [(0, "start"), (0, (0, b"the")), (1, (0, b"the")), (1, "never seen")]:
+        following = [plain.probability(label, context, token) for token in plain.shared]
+        assert sum(following) == pytest.approx(1)
+
+    given = documents(spark, enumerate(texts)), frame(spark, LABELS, enumerate(labels))
+    model = train_toxicity_model(*given, settings)
+    scored = with_toxicity(frame(spark, "text string, label int", sample_examples), model)
+    for row in scored.collect():
+        expected = 1 / (1 + exp(-model.slope * plain.margin(row.text) - model.intercept))
+        assert row.score == pytest.approx(expected, abs=1e-4)
+
+
+def test_cross_validation_scores_a_fold_by_plain_models_of_the_others(sample_examples):
+    examples, tokens = sample_examples, Tokens(6, False)
+    texts, labels = zip(*examples)
+    sample = pa.table({"text": texts, "label": labels, "fold": [n % 4 for n in range(len(texts))]})
+    others = [example for number, example in enumerate(examples) if number % 4 != 1]
+    for smoothing, margins in zip(
+        SMOOTHING_CHOICES, out_of_fold_margins(sample, tokens), strict=True
+    ):
+        plain = PlainModels(others, tokens, smoothing)
+        assert margins[1::4] == pytest.approx(
+            [plain.margin(text) for text in texts[1::4]], abs=1e-9
+        )
 
 
 def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model):
@@ -146,9 +188,12 @@ def test_empty_tables(spark, model):
     assert with_toxicity(documents(spark, [(1, "grumbo")]), untaught).first().score < 0.001
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
+def test_held_out_accuracy_owes_nothing_to_those_labels(spark, sample_dir, tmp_path):
     labels = dict(stored_rows(sample_dir, "labels", "doc_id", "toxic"))
     rows = toxicity_scores(spark, sample_dir).collect()
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     outcomes = Counter((labels.get(row.doc_id), row.predicted) for row in rows if row.held_out)
     assert outcomes[1, 1] >= outcomes[1, 0] and outcomes[0, 1] <= 0.03 * outcomes[0, 0]
+
+    changed = copy_with_changed_columns(sample_dir, tmp_path, toxic=1, lang="xx", source="other")
+    assert_rows(toxicity_scores(spark, changed), rows)
