@@ -18,8 +18,8 @@ BITS = 64
 SHINGLE_WORDS = 3
 RADIUS = 3
 
-# A term weighs as much as it has bytes, since longer terms are rarer, but no more than this.
-MAX_TERM_WEIGHT = 32
+# A word, or one character of what is too long to be a word, as in text without spaces.
+_WORD = r"(?<!\S)\S{1,24}+(?!\S)|\S"
 
 # Each table is keyed by this many blocks. At radius 3 that makes 20 tables with keys of 32 bits.
 _KEY_BLOCKS = 3
@@ -34,14 +34,15 @@ def fingerprints(
     """The ``keys`` of each document and the 64-bit ``fingerprint`` of its whole ``text``.
 
     Its terms are the runs of ``shingle_words`` words in lower case, or all words if there are
-    fewer. Each occurrence of a term votes, with the term's weight, for the bits that are set in its
-    hash and against the others. A bit is set if it has more votes for than against, so a tie clears
-    it. The fingerprint depends on the text alone.
+    fewer. Where more than 24 characters go without a space, each is a word. Each occurrence of a
+    term votes for the bits that are set in its hash and against the others. It has as many votes as
+    bytes, since longer terms are rarer. A bit is set if it has more votes for than against, so a
+    tie clears it. The fingerprint depends on the text alone, however long that is.
 
     Null and texts without words have the fingerprint 0. Rows that agree in keys and text give one
-    row, and keys may be null. An empty table gives an empty result.
+    row, and keys may be null. Other columns are not read, and an empty table gives an empty result.
     """
-    words = F.array_remove(F.split(F.lower(or_else("text", "")), r"\s"), "")
+    words = F.regexp_extract_all(F.lower(or_else("text", "")), F.lit(_WORD), 0)
     text_hash, sequence, place = (spare_name(docs, name) for name in ("hash", "words", "place"))
     texts = docs.select(*keys, F.xxhash64("text").alias(text_hash), words.alias(sequence))
     places = F.sequence(F.lit(0), F.greatest(F.size(sequence) - shingle_words, F.lit(0)))
@@ -51,7 +52,7 @@ def fingerprints(
         *keys,
         text_hash,
         F.xxhash64(term).alias("term_hash"),
-        F.least(F.octet_length(term), F.lit(MAX_TERM_WEIGHT)).cast("long").alias("term_weight"),
+        F.octet_length(term).cast("long").alias("term_weight"),
     )
     tallies = terms.groupBy(*keys, text_hash).agg(
         *[

@@ -23,10 +23,12 @@ def distance(first, second):
 
 
 def simhash(text):
-    split, votes = (text or "").lower().encode().split(), [0] * 64
+    split, votes = [], [0] * 64
+    for word in (text or "").lower().split():
+        split += [word] if len(word) <= 24 else word
     for start in range(max(len(split) - 3, 0) + 1):
-        term = b" ".join(split[start : start + 3])
-        bits, weight = xxh64_intdigest(term, seed=42), min(len(term), 32)
+        term = " ".join(split[start : start + 3]).encode()
+        bits, weight = xxh64_intdigest(term, seed=42), len(term)
         votes = [vote + (weight if bits >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
     return signed(sum(1 << bit for bit in range(64) if votes[bit] > 0))
 
@@ -35,6 +37,7 @@ def test_equals_a_plain_vote_on_odd_rows(spark):
     texts = [
         None, "", " \n", "one", "Two  WORDS", "aa bb cc dd", "Été 𝄞 " * 9, prose(30_000, "long")
     ]
+    texts += [f"a {'𝄞' * 24} {'𝄞b' * 12}c d", "x" * 25]
     rows = [*enumerate(texts), (3, "one"), (3, "other"), (None, prose(50, 1))]
     result = fingerprints(with_clashing_columns(documents(spark, rows)))
     assert_rows(result, {(doc_id, simhash(text)) for doc_id, text in rows})
@@ -42,6 +45,17 @@ def test_equals_a_plain_vote_on_odd_rows(spark):
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
 
 
+def test_one_changed_character_barely_moves_a_text_without_spaces(spark):
+    chance, rows = random.Random(0), []
+    for number in range(100):
+        text = "".join(chr(chance.randrange(0x4E00, 0x5A00)) for _ in range(2000))
+        at = chance.randrange(len(text))
+        rows += [(number, text), (~number, f"{text[:at]}?{text[at + 1 :]}")]
+    prints = dict(fingerprints(documents(spark, rows)).collect())
+    assert sum(distance(prints[number], prints[~number]) <= 3 for number in range(100)) >= 95
+    assert all(distance(prints[number], prints[number + 1]) > 15 for number in range(99))
+
+
 @pytest.mark.parametrize("radius, tile", [(3, 2000), (5, 7), (0, 2000)])
 def test_search_equals_brute_force(spark, monkeypatch, radius, tile):
     monkeypatch.setattr("stockwright.llm.fingerprints.TILE_FINGERPRINTS", tile)
