@@ -48,7 +48,7 @@ _PIECE_CHARS = 8
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two lines may differ by one edit per ``chars_per_edit`` of the shorter, ``max_edits`` in all."""
+    """Lines may differ by one edit per ``chars_per_edit`` of the shorter, up to ``max_edits``."""
 
     max_edits: int = 3
     chars_per_edit: int = 10
@@ -85,11 +85,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _index_of(length: Column, rule: Similarity) -> Column:
-    """The index that holds lines of a length: its ``least`` length, ``edits`` and segment ``width``."""
+    """The index for lines of a length: its ``least`` length, ``edits`` and segment ``width``."""
     step = F.pow(2, F.greatest(F.length(F.bin(length)) - _LENGTH_BITS, F.lit(0))).cast("int")
     least = length - length % step
     edits = rule.edits(least + step - 1)
-    return F.struct(least.alias("least"), edits.alias("edits"), _div(least, edits + 1).alias("width"))
+    return F.struct(
+        least.alias("least"), edits.alias("edits"), _div(least, edits + 1).alias("width")
+    )
 
 
 def _indexes_between(first: Column, last: Column, rule: Similarity) -> Column:
@@ -222,7 +224,7 @@ def _cells_of_rare_pieces(
     encoded = encoded.select("node", length, rule.edits(length).alias("edits"), "utf32")
 
     def pieces(slack: Column) -> DataFrame:
-        """The pieces that lines up to ``slack`` longer or shorter may have in common with a line."""
+        """The pieces that lines up to ``slack`` longer or shorter may share with a line."""
         indexes = _indexes_between(length - slack, length + slack, rule)
         start = piece * width + F.col("shift")
         content = F.substring("utf32", 4 * start + 1, 4 * width)
@@ -231,7 +233,9 @@ def _cells_of_rare_pieces(
             .withColumn("piece", F.explode(F.sequence(F.lit(0), _div(length + slack, width) - 1)))
             .withColumn("shift", F.explode(F.sequence(-slack, slack)))
             .where(start.between(0, length - width))
-            .select("node", length, edits, F.xxhash64("index.least", piece, content).alias("bucket"))
+            .select(
+                "node", length, edits, F.xxhash64("index.least", piece, content).alias("bucket")
+            )
         )
 
     probes = pieces(edits)
@@ -328,3 +332,31 @@ def drop_repeated_lines(docs: DataFrame, rule: Similarity = Similarity()) -> Dat
     return cleaned.where(~emptied).select(
         [changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns]
     )
+
+
+def texts_before_removal(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """For each document that has lost lines, its ``key`` and its ``text`` in ``originals``, stored.
+
+    The original has the document's id and every one of its lines. An id that is null, or that
+    several texts share in either table, names no original.
+    """
+
+    def sole_texts(rows: DataFrame, name: str) -> DataFrame:
+        line_hashes = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
+        outline = F.struct(document_key().alias("key"), line_hashes.alias("lines"))
+        outlines = rows.select("doc_id", "text").dropna().select("doc_id", outline.alias(name))
+        least = outlines.groupBy("doc_id").agg(
+            F.min(name).alias(name), F.max(f"{name}.key").alias("last")
+        )
+        return least.where(F.col(name)["key"] == F.col("last")).select("doc_id", name)
+
+    with working_tables(docs.sparkSession) as keep:
+        shortened = keep(
+            sole_texts(docs, "now")
+            .join(sole_texts(originals, "before"), "doc_id")
+            .where("now.key != before.key AND size(array_except(now.lines, before.lines)) = 0")
+            .select(F.col("before.key").alias("original"), "now.key")
+        )
+        texts = originals.select(document_key().alias("original"), "text")
+        texts = narrowed_to(texts, shortened.select("original")).join(shortened, "original")
+        return materialize(texts.select("key", "text"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import or_else, total
-from stockwright.llm.corpus import WORD, with_looked_up
+from stockwright.llm.corpus import WORD, spare_name, with_looked_up
 from stockwright.operators.ranking import with_rank
 from stockwright.sources.scratch import materialize, working_tables
 
@@ -92,8 +92,9 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight is not taken, and one listed
     twice gets the larger weight. A text without words, or null, has size 0 and is not taken. Each
-    of some repeated rows counts, and they are all taken equally often. Ids may be null. An empty
-    table gives an empty result.
+    of some repeated rows counts, and they are all taken equally often. Ids may be null. A text of
+    any length is counted and taken whole. Columns with the added names are replaced, all others
+    pass through, and an empty table gives an empty result.
     """
     if scale < 0 or max_epochs < 1:
         raise ValueError("the scale must not be negative, and at least one epoch must be allowed")
@@ -132,3 +133,13 @@ def repeated(planned: DataFrame) -> DataFrame:
     """The mix itself: each row of :func:`plan_mix` once per copy, numbered from 1 in ``epoch``."""
     taken = planned.where(F.col("copies") > 0)
     return taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
+
+
+def mixed(docs: DataFrame, weights: DataFrame, **options: float) -> DataFrame:
+    """The :func:`repeated` rows of a :func:`plan_mix`, with every one of their own columns intact.
+
+    Only ``epoch`` is added, with underscores appended if the documents have a column of that name.
+    """
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    epoch = F.col("epoch").alias(spare_name(docs, "epoch"))
+    return repeated(plan_mix(rows, weights, **options)).select("row.*", epoch)

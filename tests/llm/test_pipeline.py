@@ -1,25 +1,39 @@
 """Each stage of the pipeline catches what is planted for it, and leaves clean documents alone."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stockwright.llm.corpus import read_table
+from stockwright.llm.near_dedup import drop_near_duplicates
 from stockwright.sources.scratch import materialize
-from tests.llm.samples import assert_passed_through, prose, with_clashing_columns
+from tests.llm.samples import assert_passed_through, documents, prose, with_clashing_columns
 from tests.support import arrow_table
 
 FOOTER = "This line stands at the foot of many documents."
 ITEM = prose(12, "item")
+LINES = [prose(60, f"line {number}") for number in range(12)]
+EDITED_LINES = [f"{line} changed" if number % 3 else line for number, line in enumerate(LINES)]
 
 # All texts are made up; "grumbo" stands in for abuse.
 CLEAN = {number: f"{prose(80, number)}\n{FOOTER}" for number in range(100)}
-ODD = {100: None, 101: "", None: prose(80, "no id")}
+ODD = {100: None, 101: "", None: prose(80, "no id"), 102: "\n".join(LINES), 103: "ok"}
 PLANTED = {
-    "toxicity": {n: f"{prose(40, n)} grumbo {prose(40, -n)}\n{FOOTER}" for n in range(200, 220)},
+    "toxicity": {
+        n: f"{prose(40, n)} grumbo {prose(40, -n)} grumbo\n{FOOTER}" for n in range(200, 220)
+    },
     "line_dedup": {300: CLEAN[1], 301: f"x{CLEAN[2]}"},
-    "near_dedup": {400: f"some more words {CLEAN[3]}"},
+    "near_dedup": {
+        400: f"some more words {CLEAN[3]}",
+        401: "\n".join(EDITED_LINES),
+        402: "\n".join([*LINES, "One more line, and the only one left."]),
+    },
     "decontamination": {500: f"{prose(40, 500)} {ITEM.upper()}"},
 }
+TEXTS = [row for part in (CLEAN, ODD, *PLANTED.values()) for row in part.items()]
 
 
 def write_corpus(folder, texts):
@@ -29,17 +43,17 @@ def write_corpus(folder, texts):
             [(n, text, None, ["a", "b", None][(n or 0) % 3], len(text or "")) for n, text in texts],
         ),
         "labels": arrow_table(
-            "doc_id bigint, toxic int", [(n, int(n in PLANTED["toxicity"])) for n, _ in texts]
+            "doc_id bigint, toxic int", [(n, int(n in PLANTED["toxicity"])) for n, _ in TEXTS]
         ),
-        "benchmark": arrow_table("item_id bigint, text string", [(1, ITEM)] if texts else []),
+        "benchmark": arrow_table("item_id bigint, text string", [(1, ITEM)]),
     }
     for name, table in tables.items():
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(table if texts else table[:0], folder / f"{name}.parquet")
     return str(folder)
 
 
 def test_each_stage_drops_just_what_was_planted_for_it(spark, tmp_path):
-    texts = [row for part in (CLEAN, ODD, *PLANTED.values()) for row in part.items()]
+    texts = [*TEXTS, (600, prose(100_000, "long"))]
     folder = write_corpus(tmp_path, [*texts, texts[5]])
     docs = given = with_clashing_columns(read_table(spark, folder, "documents"))
     left = {doc_id for doc_id, _ in texts}
@@ -51,13 +65,43 @@ def test_each_stage_drops_just_what_was_planted_for_it(spark, tmp_path):
         assert {row.doc_id for row in docs.collect()} == left
 
     kept = docs.collect()
-    assert len(kept) == len(left) and [
-        row.doc_id for row in kept if FOOTER in (row.text or "")
-    ] == [0]
-    mixed = mix(spark, docs, folder).collect()
+    assert len(kept) == len(left)
+    assert [row.doc_id for row in kept if FOOTER in (row.text or "")] == [0]
+
+    own_names = ["taken", "size", "target", "copies", "epoch"]
+    mixed = mix(spark, docs.withColumns(dict.fromkeys(own_names, F.lit("own"))), folder).collect()
     assert_passed_through(mixed)
-    for source, share in {"a": 5 / 8, "b": 2 / 8, None: 1 / 8}.items():
-        assert abs(sum(row.source == source for row in mixed) - share * len(mixed)) < 2
+    assert {row[name] for row in mixed for name in own_names} == {"own"}
+    assert {row.epoch_ for row in mixed} == {1, 2, 3}
+    assert texts[-1] in {(row.doc_id, row.text) for row in mixed}
+
+
+def test_a_whole_run_mixes_the_clean_documents_by_weight(spark, tmp_path):
+    mixed = corpus_pipeline.run(spark, write_corpus(tmp_path, TEXTS)).collect()
+    assert {row.doc_id for row in mixed} <= CLEAN.keys() | ODD.keys()
+    words = Counter()
+    for row in mixed:
+        words[row.source] += len(row.text.split())
+    shares = {source: count / words.total() for source, count in words.items()}
+    assert shares == pytest.approx({"a": 5 / 8, "b": 2 / 8, None: 1 / 8}, abs=0.02)
+
+
+def test_removing_lines_hides_no_near_copy_of_the_sample_corpus(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    shortened = materialize(corpus_pipeline.remove_repeated_lines(spark, docs, sample_dir))
+    kept = corpus_pipeline.remove_near_duplicates(spark, shortened, sample_dir)
+    after_lines, after_both, alone = (
+        {row.doc_id for row in rows.select("doc_id").collect()}
+        for rows in (shortened, kept, drop_near_duplicates(docs))
+    )
+    assert after_both == after_lines & alone != after_lines
+
+
+def test_other_documents_with_the_ids_of_the_folders_are_judged_by_their_own_text(spark, tmp_path):
+    folder = write_corpus(tmp_path, TEXTS)
+    rows = [(102, prose(50, "one")), (401, prose(50, "other"))]
+    kept = corpus_pipeline.remove_near_duplicates(spark, documents(spark, rows), folder)
+    assert sorted(kept.collect()) == rows
 
 
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
