@@ -1,15 +1,16 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the documents that the one before it kept, and the folder of input tables. All but
-the last return rows with the columns that they were given.
+the last return rows with the columns that they were given. Every stage reads texts of any length
+whole, passes further columns through whatever their names, and turns an empty table into one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.llm.corpus import read_table
 from stockwright.llm.decontamination import drop_contaminated
-from stockwright.llm.line_dedup import drop_repeated_lines
-from stockwright.llm.mixing import plan_mix, repeated, rotating_weights
+from stockwright.llm.line_dedup import drop_repeated_lines, texts_before_removal
+from stockwright.llm.mixing import mixed, rotating_weights
 from stockwright.llm.near_dedup import drop_near_duplicates
 from stockwright.llm.queries import SOURCE_WEIGHTS, toxicity_model
 from stockwright.llm.toxicity import drop_toxic
@@ -17,29 +18,53 @@ from stockwright.sources.scratch import materialize, working_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels takes for toxic."""
+    """Drop the documents that a model of the folder's labels takes for toxic.
+
+    Only the text decides, so repeated rows stay or go together and other columns may be null. Null
+    and empty texts stay, and a score exactly at the threshold counts as toxic.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that came before, and drop the documents that consisted of such lines."""
+    """Take out the lines that came before, and drop the documents that consisted of such lines.
+
+    A line stays in the document with the smallest id. Null ids come last, and the hash of the text
+    breaks a tie. Repeated rows are cut alike, null and empty texts stay, and ``n_chars`` is redone.
+    """
     return drop_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share 80% of their five-word shingles."""
-    return drop_near_duplicates(docs)
+    """Keep one of each group of documents that share 80% of their five-word shingles.
+
+    Removing lines strips a near copy of just what it shared with its original. So documents are
+    compared both as they are and as they stand in the folder, and such a remnant goes too.
+
+    The smallest id stays. Null ids come last, and the hash of the text breaks a tie. Of repeated
+    rows one stays. A null or empty text is like no other, and stays.
+    """
+    originals = texts_before_removal(docs, read_table(spark, sf_dir, "documents"))
+    return drop_near_duplicates(docs, versions=originals)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten words of an item of the folder's benchmark."""
+    """Drop the documents that repeat ten words of an item of the folder's benchmark.
+
+    Only the text decides, so there are no ties, repeated rows stay or go together, and other
+    columns may be null. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it, with the copies numbered in ``epoch``."""
-    planned = plan_mix(docs, rotating_weights(docs, SOURCE_WEIGHTS))
-    return repeated(planned).drop("taken")
+    """Return each document as often as the mix takes it, with the copies numbered in ``epoch``.
+
+    If the documents have an ``epoch`` of their own, the new one is ``epoch_``. Null is a source
+    like any other, and ids may be null or tie. Repeated rows each count, and are taken equally
+    often. Null and empty texts add no words, and are not taken.
+    """
+    return mixed(docs, rotating_weights(docs, SOURCE_WEIGHTS))
 
 
 STAGES = [
