@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pytest
 
+from stockwright.catalog import entry_points
+from stockwright.sources.schemas import SCHEMAS
 from tests.awkward_tables import awkward_tables
 from tests.support import start_session, write_tables
 
@@ -49,3 +51,14 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a query, with any options, on the given tables; all others are empty."""
+
+    def query(name, options=None, **tables):
+        folder = write_tables(tmp_path, dict.fromkeys(SCHEMAS, []) | tables)
+        return entry_points()[name](spark, folder, **options or {})
+
+    return query
