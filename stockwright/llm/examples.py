@@ -1,4 +1,7 @@
-"""The labelled texts that a classifier learns from, and bounded samples of them."""
+"""The labelled texts that a classifier learns from, and bounded samples of them.
+
+Labels are matched, copies folded and samples drawn by keys alone. Only the chosen texts move.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,40 +9,46 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.llm.corpus import document_key
 from stockwright.operators.relational import narrowed_to
 
 # In a sample, a text counts as this large at least, which bounds the number of rows too.
 _LEAST_BYTES = 500
 
 
-def labelled_texts(
-    docs: DataFrame, labels: DataFrame, name: str, carried: Sequence[str] = ()
-) -> DataFrame:
-    """Each different ``text`` that column ``name`` of ``labels`` marks 0 or 1, as its ``label``.
+def labelled_keys(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """Per different text that column ``name`` of ``labels`` marks 0 or 1: its ``label`` and size.
 
-    Copies count once, and with 1 if any of their labels says so. Of each ``carried`` column they
-    get the least value. Null ids, null texts and other labels are passed over.
+    The size is in ``bytes``, and ``key`` is that of a document with the text. Copies count once,
+    and with 1 if any of their labels says so. Null ids, null texts and other labels are passed
+    over.
     """
     label = F.max("label").alias("label")
     marked = labels.select("doc_id", F.col(name).try_cast("int").alias("label"))
     marked = marked.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(label)
-    texts = docs.select("doc_id", "text", *carried).dropna(subset=["doc_id", "text"])
-    texts = narrowed_to(texts, marked.select("doc_id")).join(marked, "doc_id")
-    return texts.groupBy("text").agg(label, *[F.min(column).alias(column) for column in carried])
+    keys = docs.select("doc_id", document_key().alias("key"), F.octet_length("text").alias("bytes"))
+    copies = keys.dropna().join(marked, "doc_id").groupBy("key.text_hash", "bytes")
+    return copies.agg(F.min("key").alias("key"), label).drop("text_hash")
 
 
-def bounded_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
-    """Random rows of a stored result of :func:`labelled_texts`, with ``max_bytes`` of text at most.
+def bounded_sample(keys: DataFrame, max_bytes: int) -> DataFrame:
+    """Random rows of a stored result of :func:`labelled_keys`, for ``max_bytes`` of text at most.
 
     The same texts always give the same sample. One that would fill over an eighth of it is not
     drawn.
     """
-    draw = F.xxhash64(F.lit("sample"), "text")
-    size = F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES))
-    eligible = examples.where(8 * size <= max_bytes)
-    first = eligible.select(draw.alias("draw"), size).orderBy("draw").take(
-        max_bytes // _LEAST_BYTES
-    )
+    draw = F.xxhash64(F.lit("sample"), "key.text_hash")
+    size = F.greatest("bytes", F.lit(_LEAST_BYTES))
+    eligible = keys.where(size <= max_bytes // 8)
+    in_order = eligible.select(draw.alias("draw"), size).orderBy("draw")
+    first = in_order.take(max_bytes // _LEAST_BYTES)
     totals = accumulate(size for _, size in first)
     fitting = [row.draw for row, so_far in zip(first, totals) if so_far <= max_bytes]
     return eligible.where(draw <= max(fitting, default=None))
+
+
+def with_texts(keys: DataFrame, docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Add ``text`` and the ``carried`` columns to stored keys; of repeated rows, the least."""
+    names = ["text", *carried]
+    texts = narrowed_to(docs.select(document_key().alias("key"), *names), keys.select("key"))
+    return texts.groupBy("key").agg(*[F.min(name).alias(name) for name in names]).join(keys, "key")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from stockwright.llm.examples import bounded_sample, labelled_texts
+from stockwright.llm.examples import bounded_sample, labelled_keys, with_texts
 from stockwright.llm.factorization import RANK, FactorizationMachine, SparseRows, fit_machine
 from stockwright.llm.quality_features import WORD_BITS, text_features
 from stockwright.llm.words import bounds_of, slices_of, utf8_of
@@ -130,8 +130,8 @@ def train_quality_model(
     """
     rows = docs.select("doc_id", "text", _metadata(docs, metadata).alias("metadata"))
     with working_tables(docs.sparkSession) as keep:
-        examples = keep(labelled_texts(rows, labels, "quality", ["metadata"]))
-        sample = bounded_sample(examples, max_sample_bytes).toArrow()
+        drawn = bounded_sample(keep(labelled_keys(docs, labels, "quality")), max_sample_bytes)
+        sample = with_texts(drawn, rows, ["metadata"]).select("text", "metadata", "label").toArrow()
     fitted = _fit(sample, rank) if len(sample) else None
     return QualityModel(tuple(metadata), docs.sparkSession.sparkContext.broadcast(fitted))
 

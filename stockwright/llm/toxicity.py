@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import or_else
 from stockwright.llm.corpus import spare_name, text_key, with_looked_up
-from stockwright.llm.examples import bounded_sample, labelled_texts
+from stockwright.llm.examples import bounded_sample, labelled_keys, with_texts
 from stockwright.llm.kneser_ney import (
     CLASSES,
     WEIGHT_PER_NAT,
@@ -169,7 +169,8 @@ def train_toxicity_model(
     """
     with working_tables(docs.sparkSession) as keep:
         fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
-        examples = keep(labelled_texts(docs, labels, "toxic").withColumn("fold", fold))
+        keys = keep(labelled_keys(docs, labels, "toxic"))
+        examples = keep(with_texts(keys, docs).withColumn("fold", fold))
         if settings is None:
             losses = cross_validate(keep(bounded_sample(examples, max_tuning_bytes)))
             settings = min(losses, key=losses.get, default=(TOKEN_CHOICES[0], SMOOTHING_CHOICES[0]))

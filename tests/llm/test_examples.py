@@ -1,22 +1,22 @@
 """Labelled texts are told once each, and a sample of them keeps to its bound."""
 
-from stockwright.llm.examples import bounded_sample, labelled_texts
+from stockwright.llm.examples import bounded_sample, labelled_keys, with_texts
 from tests.llm.samples import documents, prose
 from tests.support import assert_rows, frame
 
 
 def test_copies_count_once_and_unusable_labels_not_at_all(spark):
-    docs = documents(
-        spark, [(1, "a"), (2, "a"), (3, ""), (3, ""), (4, None), (None, "b"), (5, "c")]
-    )
+    rows = [(1, "a"), (2, "a"), (3, ""), (3, ""), (4, None), (None, "b"), (5, "c")]
     marks = [(1, 0), (2, 1), (3, 0), (3, None), (4, 1), (None, 1), (5, 2), (6, 1)]
-    labels = frame(spark, "doc_id bigint, toxic int", marks)
-    assert_rows(labelled_texts(docs, labels, "toxic"), [("a", 1), ("", 0)])
+    docs, labels = documents(spark, rows), frame(spark, "doc_id bigint, toxic int", marks)
+    examples = with_texts(labelled_keys(docs, labels, "toxic"), docs)
+    assert_rows(examples.select("text", "label"), [("a", 1), ("", 0)])
 
 
 def test_a_sample_nearly_fills_its_bound_whatever_the_order_of_the_rows(spark):
-    rows = documents(spark, [(n, prose(100 + n, n)) for n in range(300)] + [(300, "x" * 30_000)])
-    sample = bounded_sample(rows, 50_000).collect()
-    assert 47_000 < sum(len(row.text) for row in sample) <= 50_000
-    assert_rows(bounded_sample(rows.repartition(5), 50_000), sample)
-    assert bounded_sample(rows, 10**6).count() == 301 and bounded_sample(rows, 10).count() == 0
+    docs = documents(spark, [(n, prose(100 + n, n)) for n in range(300)] + [(300, "x" * 30_000)])
+    keys = labelled_keys(docs, docs.selectExpr("doc_id", "1 AS quality"), "quality")
+    sample = bounded_sample(keys, 50_000)
+    assert 47_000 < sum(len(row.text) for row in with_texts(sample, docs).collect()) <= 50_000
+    assert_rows(bounded_sample(keys.repartition(5), 50_000), sample)
+    assert bounded_sample(keys, 10**6).count() == 301 and bounded_sample(keys, 10).count() == 0
