@@ -90,7 +90,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A score is the language's mean probability over all bytes of the text, so a text in two
     languages shows both. Ties go to the language that sorts first. Null, a text without a letter,
     and any text under a model without languages get :data:`UNDETERMINED`, a score of 0 and no
-    shares. Every row is returned, repeated or not, and only its text is looked at.
+    shares. Every row is returned, repeated or not, and only its text is looked at, whole however
+    long it is. Columns with the added names are replaced, all others pass through, and an empty
+    table gives an empty result.
     """
     weights = model.weights
 

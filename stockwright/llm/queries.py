@@ -61,7 +61,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages, by default in scratch space, and list what reading the archives gives."""
-    folder = out_dir or scratch_folder(spark).qualified().path
+    folder = out_dir or scratch_folder(spark).path
     write_pages(read_table(spark, data_dir, "pages"), folder)
     size, digest = F.length("payload").cast("long"), F.sha2("payload", 256)
     pages = read_pages(spark, folder, payload_bytes=size, payload_digest=digest)

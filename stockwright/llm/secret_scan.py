@@ -151,7 +151,8 @@ def with_secrets(
     Offsets count code points from 0, and the end is exclusive. Spans are ordered by start, then by
     rule; those of different rules may overlap. ``index`` is a stored :func:`trigram_index` of these
     documents. Null and empty texts have no spans. Every row is returned, and ids may be null or
-    repeat. An empty table gives an empty result.
+    repeat. Texts of any length are scanned whole. A column ``spans`` is replaced, all others pass
+    through, and an empty table gives an empty result.
     """
     if not rules:
         raise ValueError("there must be at least one rule")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import or_else
 from stockwright.llm.warc_source import BLOCK_COLUMNS, HEADER_COLUMNS, WarcDataSource
+from stockwright.sources.files import Location
 from stockwright.sources.scratch import materialize, working_tables
 
 # A smaller payload takes less room than the headers that would refer to it.
@@ -27,6 +28,11 @@ def register_source(spark: SparkSession) -> None:
     spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """A path without a scheme means the cluster's default file system, not each machine's disk."""
+    return Location(spark, path).qualified().path
+
+
 def read_warc(
     spark: SparkSession, path: str, where: Column | str = "true", *, blocks: bool = True
 ) -> DataFrame:
@@ -38,7 +44,7 @@ def read_warc(
     """
     register_source(spark)
     records = spark.read.load(
-        path,
+        _qualified(spark, path),
         format="warc",
         schema=f"{HEADER_COLUMNS}, {BLOCK_COLUMNS}" if blocks else HEADER_COLUMNS,
         minPartitions=spark.sparkContext.defaultParallelism,
@@ -67,7 +73,8 @@ def write_pages(
 
     Null html is an empty payload. A null id or address leaves its header out, and line breaks in an
     address are percent-encoded. A null id is larger than any other. All rows that tie for the
-    smallest id are responses, and repeated rows share a record id. An empty table writes no file.
+    smallest id are responses, and repeated rows share a record id. A page of any length is one
+    record. Other columns are not read, and an empty table writes no file.
     """
     register_source(pages.sparkSession)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -108,7 +115,7 @@ def write_pages(
             F.map_from_arrays(F.lit(list(headers)), F.array(*headers.values())).alias("headers"),
             F.when(is_revisit, http_head).otherwise(F.concat(http_head, "payload")).alias("block"),
         )
-        records.write.format("warc").mode("append").save(path)
+        records.write.format("warc").mode("append").save(_qualified(pages.sparkSession, path))
 
 
 def read_pages(spark: SparkSession, path: str, **contents: Column) -> DataFrame:

@@ -8,13 +8,14 @@ from stockwright.llm.language_id import train_language_model, with_language
 from stockwright.llm.queries import predicted_languages
 from tests.llm.samples import (
     assert_passed_through,
+    copy_with_changed_columns,
     documents,
     plan_of,
     prose,
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 LABELLED = "text string, lang string"
 
@@ -88,8 +89,38 @@ def test_empty_tables(spark, model):
     assert with_language(documents(spark, [(1, "word")]), untaught).first().lang_pred == "und"
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
+def states_byte_by_byte(weights, direction, window):
+    read = weights["embedding"].reshape(3, 2, 257, -1)[:, direction].astype(float)
+    state = np.zeros(read.shape[-1])
+    for byte in window:
+        carried = [state @ matrix for matrix in weights["recurrent"][:, direction]]
+        reset, update = (
+            1 / (1 + np.exp(-2 * (read[gate, byte] + carried[gate]))) for gate in (0, 1)
+        )
+        state = update * state + (1 - update) * np.tanh(read[2, byte] + reset * carried[2])
+        yield state
+
+
+def test_shares_equal_those_of_a_network_run_byte_by_byte(spark, model):
+    texts = ["a", prose(60, 1, SYLLABLES["up"]) + prose(9, 2, SYLLABLES["down"]), "ç" * 48]
+    ahead, behind = model.weights["output"]
+    for row in with_language(documents(spark, enumerate(texts)), model).collect():
+        content, labels = row.text.encode(), []
+        for start in range(0, len(content), gru.WINDOW_BYTES):
+            window = content[start : start + gru.WINDOW_BYTES]
+            backward = list(states_byte_by_byte(model.weights, 1, window[::-1]))
+            for one, other in zip(states_byte_by_byte(model.weights, 0, window), backward[::-1]):
+                odds = np.exp(one @ ahead + other @ behind + model.weights["bias"])
+                labels.append(odds / odds.sum())
+        expected = dict(zip(model.languages, np.mean(labels, axis=0)))
+        assert row.lang_shares == pytest.approx(expected, abs=1e-4)
+
+
+def test_held_out_accuracy_owes_nothing_to_those_labels(spark, sample_dir, tmp_path):
     languages = dict(stored_rows(sample_dir, "documents", "doc_id", "lang"))
     rows = predicted_languages(spark, sample_dir).collect()
     right = [row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]
     assert len(rows) == len(languages) and np.mean(right) >= 0.97
+
+    changed = copy_with_changed_columns(sample_dir, tmp_path, lang="xx", source="other")
+    assert_rows(predicted_languages(spark, changed), rows)

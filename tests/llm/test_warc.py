@@ -4,10 +4,13 @@ import gzip
 import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from hashlib import sha256
+from http.client import parse_headers
 from io import BytesIO
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import datasource as source
 from pyspark.sql.types import StructType
 
@@ -20,7 +23,7 @@ from stockwright.llm.warc_format import (
     split_block,
 )
 from stockwright.llm.warc_source import WarcReader, WarcWriter
-from tests.llm.samples import plan_of, prose, with_clashing_columns
+from tests.llm.samples import plan_of, prose, stored_rows, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, frame
 
 PAGES = "page_id bigint, url string, html string"
@@ -154,3 +157,44 @@ def test_empty_table_written_from_another_thread(spark, out_dir):
     with ThreadPoolExecutor(1) as pool:
         pool.submit(write_pages, frame(spark, PAGES, []), out_dir).result()
     assert read_pages(spark, out_dir).collect() == []
+
+
+def test_archives_hold_what_an_independent_parser_expects(spark, small_dir, tmp_path):
+    pages = sorted(stored_rows(small_dir, "pages", "page_id", "url", "html"))
+    pages += [(9000 + number, url, html) for number, (_, url, html) in enumerate(pages[:5])]
+    write_pages(frame(spark, PAGES, pages), str(tmp_path))
+
+    records = {}
+    for archive in tmp_path.glob("*.warc.gz"):
+        with gzip.open(archive) as stream:
+            while version := stream.readline():
+                fields = parse_headers(stream)
+                block = stream.read(int(fields["Content-Length"]))
+                assert version == b"WARC/1.1\r\n" and stream.read(4) == b"\r\n\r\n"
+                records[int(fields["Page-Id"])] = fields, block.partition(b"\r\n\r\n")[2]
+
+    assert len(records) == len(pages)
+    first_ids = {}
+    for page_id, url, html in pages:
+        (fields, payload), first_id = records[page_id], first_ids.setdefault(html, page_id)
+        assert fields["WARC-Target-URI"] == url
+        assert fields["WARC-Payload-Digest"] == f"sha256:{sha256(html.encode()).hexdigest()}"
+        assert (fields["WARC-Type"], fields["WARC-Refers-To"], payload) == (
+            ("response", None, html.encode())
+            if first_id == page_id
+            else ("revisit", records[first_id][0]["WARC-Record-ID"], b"")
+        )
+
+
+def test_a_path_without_a_scheme_reaches_the_executors_in_full(spark, tmp_path, monkeypatch):
+    write_pages(frame(spark, PAGES, [(1, "http://a", "x")]), str(tmp_path / "a b"))
+    assert read_pages(spark, str(tmp_path / "a b")).first().html == "x"
+
+    given = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, path: given.append(path))
+    monkeypatch.setattr(
+        DataFrameReader, "load", lambda _, path, **options: given.append(path) or spark.range(0)
+    )
+    write_pages(frame(spark, PAGES, []), "/crawl")
+    read_warc(spark, "/crawl")
+    assert given == ["file:/crawl"] * 2
