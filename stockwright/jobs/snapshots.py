@@ -1,9 +1,10 @@
 """Keeping the stored type-2 histories of vendor terms and SKU prices."""
 
 from collections import Counter
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.calendar import wall_clock
@@ -25,15 +26,36 @@ HISTORIES = {VENDOR_HISTORY: VENDOR_TERMS, SKU_HISTORY: SKU_PRICES}
 
 
 class LateExtractError(ValueError):
-    """Rows have come late, and the extracts after them are not at hand to redo the history."""
+    """Old rows have changed, and the extracts after them are not at hand to redo the history."""
 
 
-def _oldest_change(merged: Counter, delivered: Counter) -> datetime | None:
-    """The first day whose rows differ in number from those that were merged, if there is one."""
-    changed = [day for day in delivered if delivered[day] != merged[day]]
+@dataclass
+class _Tally:
+    """Per day of extracts, the number of rows and the sum of their hashes, which ignores order."""
+
+    rows: Counter = field(default_factory=Counter)
+    checksums: Counter = field(default_factory=Counter)
+
+
+def _tallies(extracts: DataFrame, is_new: Column) -> tuple[_Tally, _Tally]:
+    """The tally of the rows that an earlier merge should have seen, and that of the new ones."""
+    # A hash passes over nulls, so each value comes with a mark of whether it is one.
+    values = [part for name in sorted(extracts.columns) for part in (name, F.isnull(name))]
+    checksum = F.sum(F.shiftrightunsigned(F.xxhash64(*values), 1).cast("decimal(28, 0)"))
+    days = extracts.groupBy(F.to_date("extracted_at"), is_new).agg(F.count("*"), checksum)
+    tallies = _Tally(), _Tally()
+    for day, newer, rows, hashes in days.collect():
+        tallies[newer].rows[day.isoformat()] = rows
+        tallies[newer].checksums[day.isoformat()] = int(hashes)
+    return tallies
+
+
+def _oldest_change(merged: _Tally, delivered: _Tally) -> datetime | None:
+    """The first day whose rows differ from those that were merged, if there is one."""
+    changed = [day for day, own in delivered.checksums.items() if own != merged.checksums[day]]
     if not changed:
         return None
-    if lacking := [day for day in merged - delivered if day >= min(changed)]:
+    if lacking := [day for day in merged.rows - delivered.rows if day >= min(changed)]:
         raise LateExtractError(f"the rows of {min(changed)} need all extracts of {sorted(lacking)}")
     return datetime.fromisoformat(min(changed))
 
@@ -41,30 +63,33 @@ def _oldest_change(merged: Counter, delivered: Counter) -> datetime | None:
 def merge_extracts(store: Store, history: str, extracts: DataFrame, through: datetime) -> None:
     """Merge the extracts taken up to ``through`` into a stored history.
 
-    The history records how far it has got and how many rows each day had, so repeating a merge
-    changes nothing. If rows have come late, it is redone from their day. That needs all extracts
-    from then on; older ones may have been archived.
+    The history records how far it has got and a checksum of each day's rows, so repeating a merge
+    changes nothing. If rows have come late or been corrected, it is redone from their day. That
+    needs all extracts from then on; older ones may have been archived.
     """
     table, tracking, taken = store.table(history), HISTORIES[history], F.col("extracted_at")
-    progress = table.mark() or {"through": through.isoformat(), "rows": {}}
-    reached, merged = datetime.fromisoformat(progress["through"]), Counter(progress["rows"])
+    progress = table.mark() or {"through": through.isoformat()}
+    reached = datetime.fromisoformat(progress["through"])
+    merged = _Tally(Counter(progress.get("rows")), Counter(progress.get("checksums")))
     through, is_new = max(through, reached), taken > wall_clock(reached)
     due = extracts.where(taken <= wall_clock(through))
-    passed, new = Counter(), Counter()
-    for day, newer, rows in due.groupBy(F.to_date(taken), is_new).count().collect():
-        (new if newer else passed)[day.isoformat()] = rows
+    passed, new = _tallies(due, is_new)
 
     if not table.exists():
         versions = build_history(due, tracking)
     elif since := _oldest_change(merged, passed):
         settled = table.read().where(F.col("valid_from") < wall_clock(since))
         versions = revise_history(settled, due.where(taken >= wall_clock(since)), tracking)
-    elif new:
+    elif new.rows:
         versions = merge_history(table.read(), due.where(is_new), tracking)
     else:
         return
-    rows = Counter({**merged, **passed}) + new
-    table.replace(versions, mark={"through": through.isoformat(), "rows": rows})
+    progress = {
+        "through": through.isoformat(),
+        "rows": Counter({**merged.rows, **passed.rows}) + new.rows,
+        "checksums": Counter({**merged.checksums, **passed.checksums}) + new.checksums,
+    }
+    table.replace(versions, mark=progress)
 
 
 def snapshot_master(network: Network, store: Store, history: str, run_at: datetime) -> None:

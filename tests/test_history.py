@@ -107,3 +107,39 @@ def test_late_rows_and_a_late_snapshot_take_their_place(spark, tmp_path, out_dir
         assert_matches_sql(job(spark, folder, out_dir), folder, sql_definitions()[name])
     with pytest.raises(snapshots.LateExtractError):
         job(spark, write_tables(tmp_path / "alone", {table: [late_row]}), out_dir)
+
+
+@pytest.mark.parametrize(
+    "name, table, key, one, other",
+    [
+        ("sku_pricing_history", "sku_extracts", "sku_id", "unit_cost", "selling_price"),
+        (
+            "vendor_contract_history",
+            "vendor_extracts",
+            "vendor_id",
+            "defect_rate",
+            "lead_time_variance_days",
+        ),
+    ],
+)
+def test_corrections_that_keep_the_row_count_give_the_history_of_a_single_run(
+    spark, tmp_path, out_dir, name, table, key, one, other
+):
+    def extracts(**of_february):
+        return [
+            {key: own, "extracted_at": datetime(2025, month, 1)}
+            | (of_february if (own, month) == ("a", 2) else {one: 1.0})
+            for own in "ab"
+            for month in (1, 2, 3, 4)
+        ]
+
+    job = getattr(snapshots, name)
+    deliveries = [({one: 1.0}, 2), ({one: 2.0}, 4), ({other: 2.0}, 4), ({one: 1.0}, 2)]
+    for number, (values, versions) in enumerate(deliveries):
+        folder = write_tables(tmp_path / str(number), {table: extracts(**values)})
+        history = job(spark, folder, out_dir)
+        assert history.count() == versions
+        assert_matches_sql(history, folder, sql_definitions()[name])
+
+    reordered = write_tables(tmp_path / "reordered", {table: extracts(**values)[::-1]})
+    assert job(spark, reordered, out_dir).inputFiles() == history.inputFiles()
