@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 import stockwright
 from stockwright.functions.calendar import HolidayCalendar, holiday_days, us_federal_holidays
 from stockwright.functions.demand_model import ModelSettings, calendar_effects, fit_series
+from stockwright.functions.shift_model import SHIFT_OUTPUTS, find_shifts
 from stockwright.operators.demand import HOLDOUT_DAYS, MIN_TRAINING_DAYS
 
 # The fitting code travels with its tasks, so the package need not be installed on the executors.
@@ -36,13 +37,17 @@ _SERIES_PER_FIT = 64
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """What a forecast run covers. ``top_n=None`` means every active pair."""
+    """What a forecast run covers. ``top_n=None`` means every active pair.
+
+    Without ``seasonal_models``, seasonal SKUs get the same model as the others.
+    """
 
     top_n: int | None = None
     horizon_days: int = HORIZON_DAYS
     holdout_days: int = HOLDOUT_DAYS
     model: ModelSettings = ModelSettings()
     holidays: HolidayCalendar = us_federal_holidays
+    seasonal_models: bool = True
 
     def __post_init__(self) -> None:
         if self.horizon_days < 1 or self.holdout_days < 0:
@@ -54,7 +59,9 @@ def has_yearly_terms(settings: ForecastSettings) -> Column:
     return F.col("is_seasonal") & (F.col("days") >= settings.holdout_days + YEARLY_TRAINING_DAYS)
 
 
-def _fit_alike(series: pa.RecordBatch, settings: ForecastSettings) -> dict[str, np.ndarray]:
+def _fit_alike(
+    series: pa.RecordBatch, settings: ForecastSettings, outputs: Sequence[str]
+) -> dict[str, np.ndarray]:
     """The models' daily values for series that agree in the :data:`_LAYOUT` columns."""
     first, days, multiplicative, yearly = (series[name][0].as_py() for name in _LAYOUT)
     stop = first + days + settings.horizon_days
@@ -62,6 +69,8 @@ def _fit_alike(series: pa.RecordBatch, settings: ForecastSettings) -> dict[str,
     effects = calendar_effects(np.arange(first, stop), holidays, yearly)
     units = series["units"].flatten().to_numpy().reshape(-1, days)
     history = units[:, : days - settings.holdout_days].astype(float)
+    if tuple(outputs) == SHIFT_OUTPUTS:
+        return find_shifts(history, effects, multiplicative)
     return fit_series(history, effects, multiplicative, settings.model)
 
 
@@ -76,7 +85,7 @@ def _with_fits(
     values = dict.fromkeys(outputs, np.empty((len(series), 0)))
     try:
         if kept_days.any():
-            values = _fit_alike(series, settings)
+            values = _fit_alike(series, settings, outputs)
     except (np.linalg.LinAlgError, OverflowError):
         if len(series) > 1:
             alone = (series.slice(row, 1) for row in range(len(series)))
@@ -96,7 +105,8 @@ def with_model_values(
 ) -> DataFrame:
     """Add an array per output, for the last ``past_days`` and the horizon; empty if not fitted.
 
-    ``units`` is cut down to those past days, whose number may depend only on the series' length.
+    The outputs are either some of the demand model's, or those of the search for shifts. ``units``
+    is cut down to those past days, whose number may depend only on the series' length.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.accuracy import bias, mape, wape
 from stockwright.functions.arithmetic import array_total, holds, or_else
 from stockwright.functions.calendar import wall_clock
 from stockwright.functions.demand_model import CHANGEPOINTS, EFFECT_NAMES
+from stockwright.functions.shift_model import SHIFT_OUTPUTS
 from stockwright.operators.accuracy import MAPE_LIMIT, WATCH_DAYS
 from stockwright.operators.demand import (
     ACTIVE_DAYS,
@@ -33,8 +34,8 @@ COMPONENTS = ("trend", *EFFECT_NAMES, "slope_change")
 # How many of the largest series the daily run forecasts.
 DEFAULT_TOP_N = 50
 
-# A bend is reported as a changepoint if it shifts demand by this share within a year, or by the
-# end of the series if that comes sooner. A last busy day is thus no turn.
+# A step or bend is reported if it shifts demand by this share within a year, or by the end of the
+# series if that comes sooner. A last busy day is thus no turn.
 CHANGEPOINT_SHARE = 0.1
 
 
@@ -63,6 +64,7 @@ def fit_models(
     ``carried`` names further columns to keep.
     """
     holdout = settings.holdout_days
+    series = series.withColumn("is_seasonal", F.col("is_seasonal") & settings.seasonal_models)
     status = (
         F.when(F.size("yhat") > 0, "fitted")
         .when(F.col("days") < holdout + MIN_TRAINING_DAYS, "skipped")
@@ -226,25 +228,23 @@ def decompose_demand(demand: DataFrame, skus: DataFrame, settings: ForecastSetti
 
 
 def demand_shifts(demand: DataFrame, skus: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """One row per material turn of a pair's trend, dated where it bends the most.
+    """One row per material shift of a pair's demand, with its ``shift_date`` and ``kind``.
 
-    A model spreads one turn over neighbouring changepoints, so successive bends in the same
-    direction are added up. A product that is discontinued has no turn for that.
+    A ``step`` moves the daily demand by ``level_change`` from that day on. A ``turn`` changes the
+    trend's daily growth by ``slope_change``. A product that is discontinued has no shift for that.
     """
-    timeline, direction = Window.partitionBy(PAIR).orderBy("offset"), F.signum("bend")
-    bends = F.posexplode("slope_change").alias("offset", "bend")
+    is_step = F.abs("level_change") > CHANGEPOINT_SHARE * F.abs("mean")
+    by_day = F.posexplode(F.arrays_zip(*SHIFT_OUTPUTS)).alias("offset", "shift")
     return (
-        _modelled(demand, skus, settings, ["slope_change"])
-        .select(*PAIR, "first_date", "days", "mean", bends)
-        .where(F.col("bend") != 0)
-        .withColumn("reverses", direction != F.lag(direction).over(timeline))
-        .withColumn("turn", F.count_if("reverses").over(timeline))
-        .groupBy(*PAIR, "first_date", "days", "mean", "turn")
-        .agg(
-            F.max_by("offset", F.abs("bend")).alias("offset"),
-            F.sum("bend").alias("slope_change"),
+        _modelled(demand, skus, settings, SHIFT_OUTPUTS)
+        .select(*PAIR, "first_date", "days", "mean", by_day)
+        .select("*", "shift.*")
+        .where(is_step | _is_material_bend())
+        .select(
+            *PAIR,
+            F.date_add("first_date", "offset").alias("shift_date"),
+            F.when(is_step, "step").otherwise("turn").alias("kind"),
+            *SHIFT_OUTPUTS,
+            F.col("mean").alias("avg_daily_demand"),
         )
-        .where(_is_material_bend())
-        .withColumn("shift_date", F.date_add("first_date", "offset"))
-        .select(*PAIR, "shift_date", "slope_change", F.col("mean").alias("avg_daily_demand"))
     )

@@ -60,7 +60,7 @@ def demand_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each pair's demand trend turned, and how much its daily growth changed."""
+    """When each pair's demand stepped to a new level or its trend turned, and by how much."""
     network = Network(spark, data_dir)
     return forecasting.demand_shifts(network.demand, network.skus, ForecastSettings(holdout_days=0))
 
