@@ -17,6 +17,7 @@ from stockwright.jobs import (
     intake,
     mart_decisions,
     marts,
+    promotion,
     shipment_batches,
     snapshots,
 )
@@ -38,6 +39,7 @@ _JOBS = (
     snapshots,
     forecasts,
     forecast_log,
+    promotion,
     decisions,
     mart_decisions,
     intake,

@@ -9,9 +9,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from stockwright.catalog import entry_points
+from stockwright.functions.calendar import CALENDARS, HolidayCalendar
+from stockwright.functions.demand_model import ModelSettings
 from stockwright.jobs.dashboard import pair_chart
 from stockwright.jobs.forecast_log import compare_runs, list_degrading_models, restore_forecast
 from stockwright.jobs.mart_decisions import DECISIONS, decide
+from stockwright.jobs.promotion import rank_runs
 from stockwright.jobs.serving import publish_views, sql, stored_folders
 from stockwright.operators.vendors import Weights
 from stockwright.session import build_session
@@ -26,9 +29,21 @@ def _weights(text: str) -> Weights:
     return Weights(overshoot, lateness, defects, variability)
 
 
+def _model(text: str) -> ModelSettings:
+    settings = (setting.split("=") for setting in text.split(","))
+    return ModelSettings(**{name: float(value) for name, value in settings})
+
+
+def _calendar(name: str) -> HolidayCalendar:
+    if name not in CALENDARS:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(CALENDARS)}")
+    return CALENDARS[name]
+
+
 _ON_STORED_RESULTS = (
     decide,
     compare_runs,
+    rank_runs,
     restore_forecast,
     list_degrading_models,
     pair_chart,
@@ -46,6 +61,8 @@ _OPTIONS = {
     "top_n": {"type": _series_count, "help": "how many series to forecast, or 'all'"},
     "horizon_days": {"type": int, "help": "days to forecast"},
     "holdout_days": {"type": int, "help": "latest days kept from the models to measure them"},
+    "model": {"type": _model, "help": "such as changepoint_prior_scale=0.5,interval_width=0.9"},
+    "holidays": {"type": _calendar, "help": " or ".join(CALENDARS)},
     "external_run_id": {"help": "the scheduler's id of this run, for the run log"},
     "weights": {"type": _weights, "help": "overshoot,lateness,defects,variability"},
     "service_level": {"type": float, "help": "one level for all pairs instead of their class's"},
@@ -58,6 +75,7 @@ _OPTIONS = {
     "candidates": {"type": int, "help": "how many reorder points to try for each pair"},
     "cutoff": {"type": date.fromisoformat, "help": "the last day of demand to learn from"},
     "run_id": {"help": "the id of a logged forecast run"},
+    "run_ids": {"nargs": "+", "help": "the ids of the logged runs to choose from"},
     "baseline_run_id": {"help": "the id of the logged run to compare with"},
     "candidate_run_id": {"help": "the id of the logged run to judge"},
     "until": {"type": datetime.fromisoformat, "help": "the end of the week; by default now"},

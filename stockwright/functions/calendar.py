@@ -53,6 +53,11 @@ def us_trading_calendar(year: int) -> dict[str, list[date]]:
     }
 
 
+CALENDARS: Mapping[str, HolidayCalendar] = {
+    calendar.__name__: calendar for calendar in (us_federal_holidays, us_trading_calendar)
+}
+
+
 def holiday_days(calendar: HolidayCalendar, first: int, last: int) -> list[list[int]]:
     """Each holiday's days in the years from day ``first`` to ``last``, all counted from 1970."""
     days = defaultdict(list)

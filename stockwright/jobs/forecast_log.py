@@ -16,7 +16,8 @@ ISSUED_ACCURACY = "issued_forecast_accuracy"
 _SETTINGS = ("seasonality_mode", "yearly_seasonality", "changepoint_prior_scale")
 
 
-def _entries(store: Store, table: str, *run_ids: str) -> DataFrame:
+def entries(store: Store, table: str, *run_ids: str) -> DataFrame:
+    """What one of the log's tables holds of some runs. An unknown run is an error."""
     log = store.table(table)
     if unknown := set(run_ids) - log.folders().keys():
         raise MissingInputError(f"{log.location.path} has no run {', '.join(sorted(unknown))}")
@@ -27,15 +28,15 @@ def compare_runs(
     spark: SparkSession, out_dir: str, *, baseline_run_id: str, candidate_run_id: str
 ) -> DataFrame:
     """The holdout errors of two logged runs side by side, for every pair in either."""
-    records = _entries(Store(spark, out_dir), SERIES_LOG, baseline_run_id, candidate_run_id)
+    records = entries(Store(spark, out_dir), SERIES_LOG, baseline_run_id, candidate_run_id)
     return accuracy.compare_records(records, baseline_run_id, candidate_run_id)
 
 
 def restore_forecast(spark: SparkSession, out_dir: str, *, run_id: str) -> DataFrame:
     """A logged run's forecast exactly as it was made, with the settings of each series' model."""
     store = Store(spark, out_dir)
-    forecast = forecasting.horizon_predictions(_entries(store, FIT_LOG, run_id))
-    settings = _entries(store, SERIES_LOG, run_id).select(*PAIR, *_SETTINGS)
+    forecast = forecasting.horizon_predictions(entries(store, FIT_LOG, run_id))
+    settings = entries(store, SERIES_LOG, run_id).select(*PAIR, *_SETTINGS)
     return forecast.join(settings, PAIR).select(*forecast.columns, *_SETTINGS)
 
 

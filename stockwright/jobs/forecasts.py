@@ -12,7 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.calendar import us_trading_calendar, wall_clock
+from stockwright.functions.calendar import (
+    HolidayCalendar,
+    us_federal_holidays,
+    us_trading_calendar,
+    wall_clock,
+)
+from stockwright.functions.demand_model import ModelSettings
 from stockwright.jobs.runs import Run, open_job
 from stockwright.operators import forecasting
 from stockwright.operators.accuracy import compare_runs
@@ -64,6 +70,9 @@ def fit_and_log(
         F.lit(settings.model.interval_width).alias("interval_width"),
         F.lit(getattr(settings.holidays, "__name__", "custom")).alias("holidays"),
         F.lit(is_issued).alias("is_issued"),
+        F.lit(float(settings.model.changepoint_prior_scale)).alias("changepoint_prior_scale"),
+        F.lit(float(settings.model.changepoint_range)).alias("changepoint_range"),
+        F.lit(settings.seasonal_models).alias("seasonal_models"),
     )
     tags = {"run_at": wall_clock(run.at), "external_run_id": F.lit(run.external_id).cast("string")}
     entries = {SERIES_LOG: forecasting.series_records(fits, settings, run.id), BATCH_LOG: batch}
@@ -103,12 +112,14 @@ def forecast_top_series(
     top_n: int | None = DEFAULT_TOP_N,
     horizon_days: int = HORIZON_DAYS,
     holdout_days: int = HOLDOUT_DAYS,
+    model: ModelSettings = ModelSettings(),
+    holidays: HolidayCalendar = us_federal_holidays,
     cutoff: date | None = None,
     external_run_id: str | None = None,
 ) -> DataFrame:
     """Store a forecast, with an 80% band, for the pairs with the most recent demand."""
     network, store = open_job(spark, data_dir, out_dir)
-    settings = ForecastSettings(top_n, horizon_days, holdout_days)
+    settings = ForecastSettings(top_n, horizon_days, holdout_days, model, holidays)
     return store_forecast(network, store, settings, Run(external_id=external_run_id), cutoff)
 
 
@@ -120,12 +131,14 @@ def forecast_all_series(
     top_n: int | None = None,
     horizon_days: int = HORIZON_DAYS,
     holdout_days: int = HOLDOUT_DAYS,
+    model: ModelSettings = ModelSettings(),
+    holidays: HolidayCalendar = us_federal_holidays,
     cutoff: date | None = None,
     external_run_id: str | None = None,
 ) -> DataFrame:
     """Store a forecast, with an 80% band, for every pair with recent demand."""
     network, store = open_job(spark, data_dir, out_dir)
-    settings = ForecastSettings(top_n, horizon_days, holdout_days)
+    settings = ForecastSettings(top_n, horizon_days, holdout_days, model, holidays)
     return store_forecast(network, store, settings, Run(external_id=external_run_id), cutoff)
 
 
@@ -152,11 +165,16 @@ def degrading_models(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return poor.select("model_run_id", *PAIR, "abc_class", "mape", "wape", "mean_bias")
 
 
-def _experiment(store: Store, *arms: tuple[DataFrame, ForecastSettings]) -> DataFrame:
+def log_trials(store: Store, series: DataFrame, *arms: ForecastSettings) -> list[Run]:
+    """Fit the same stored series under each of some settings, and log each as a run."""
+    runs = [Run() for _ in arms]
+    in_parallel(store.spark, [partial(fit_and_log, store, series, *one) for one in zip(arms, runs)])
+    return runs
+
+
+def _experiment(store: Store, series: DataFrame, *arms: ForecastSettings) -> DataFrame:
     """Log a baseline and a candidate as two batches, and compare them series by series."""
-    baseline, candidate = runs = [Run() for _ in arms]
-    fits = [partial(fit_and_log, store, *arm, run) for arm, run in zip(arms, runs)]
-    in_parallel(store.spark, fits)
+    baseline, candidate = runs = log_trials(store, series, *arms)
     records = logged(store, SERIES_LOG, *runs).where(F.col("status") == "fitted")
     return compare_runs(records, baseline.id, candidate.id, shared=["holdout_units"])
 
@@ -171,8 +189,7 @@ def seasonality_experiment(
     network, store = open_job(spark, data_dir, out_dir)
     settings = ForecastSettings()
     seasonal = materialize(_series(network, settings).where(has_yearly_terms(settings)))
-    plain = seasonal.withColumn("is_seasonal", F.lit(False))
-    compared = _experiment(store, (seasonal, settings), (plain, settings))
+    compared = _experiment(store, seasonal, settings, replace(settings, seasonal_models=False))
     return compared.select(*PAIR, "holdout_units", "baseline_wape", "candidate_wape", "wape_change")
 
 
@@ -187,5 +204,5 @@ def trading_calendar_experiment(
     federal = ForecastSettings()
     trading = replace(federal, holidays=us_trading_calendar)
     series = materialize(_series(network, federal))
-    compared = _experiment(store, (series, federal), (series, trading))
+    compared = _experiment(store, series, federal, trading)
     return compared.drop("baseline_run_id", "candidate_run_id")

@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 
 from stockwright import cli
+from stockwright.functions.calendar import us_trading_calendar
+from stockwright.functions.demand_model import ModelSettings
 from stockwright.jobs import serving
 from stockwright.operators.vendors import Weights
 from stockwright.plans.network import business_day
@@ -29,6 +31,14 @@ def test_options_are_typed_and_the_business_day_is_today():
     assert parse("score_vendors --data-dir in --weights 1,0,0,.5").weights == Weights(1, 0, 0, 0.5)
 
 
+def test_forecasts_take_a_calendar_and_model_settings():
+    line = "forecast_all_series --data-dir in --model interval_width=0.9 --holidays "
+    options = parse(line + "us_trading_calendar")
+    assert (options.holidays, options.model) == (us_trading_calendar, ModelSettings(0.05, 0.9))
+    with pytest.raises(SystemExit):
+        parse(line + "lunar")
+
+
 def test_help_lists_the_commands():
     assert "Store OTIF and fill rates" in cli.build_parser().format_help()
 
