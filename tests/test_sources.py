@@ -1,6 +1,7 @@
 """Reading extracts, CSV round trips and scratch space."""
 
 import math
+from contextlib import ExitStack
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from stockwright.jobs.intake import export_csv_samples, load_policies
 from stockwright.plans import demand_planning, staged
 from stockwright.plans.network import Network
+from stockwright.sources import scratch
 from stockwright.sources.csv_files import read_csv, write_csv
 from stockwright.sources.extracts import read_source
 from stockwright.sources.schemas import ERP_TABLES, MissingInputError
@@ -23,7 +25,7 @@ from stockwright.sources.scratch import (
 )
 from stockwright.sources.store import Store
 from stockwright.streaming.live_tables import stream_weekly_demand
-from tests.support import assert_rows, frame, run_sql, write_tables
+from tests.support import assert_rows, frame, run_sql, settings, write_tables
 
 
 def test_missing_table_or_column_is_named(spark, tmp_path):
@@ -157,6 +159,16 @@ def test_working_tables_go_at_the_end_of_their_block(spark):
     assert result.count() == 3
 
 
+def test_overlapping_writes_leave_the_cleanup_setting_as_it_was(spark):
+    setting = scratch._SHUFFLE_CLEANUP_SETTING
+    with settings(spark, {setting: "false"}), ExitStack() as longer:
+        with scratch._cleaning_shuffles(spark):
+            longer.enter_context(scratch._cleaning_shuffles(spark))
+        assert spark.conf.get(setting) == "true"
+        longer.close()
+        assert spark.conf.get(setting) == "false"
+
+
 def test_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:///scratch"})
