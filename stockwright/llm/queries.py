@@ -24,9 +24,12 @@ from stockwright.sources.scratch import materialize, scratch_folder
 # The weights that the sources get in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 
-# What :func:`archived_pages` and :func:`best_matches` return, in DuckDB's dialect.
-ARCHIVED_PAGES_SQL = (files(__package__) / "sql/archived_pages.sql").read_text()
-BEST_MATCHES_SQL = (files(__package__) / "sql/best_matches.sql").read_text()
+# What the queries of these names return, in DuckDB's dialect.
+_SQL = files(__package__) / "sql"
+ARCHIVED_PAGES_SQL = (_SQL / "archived_pages.sql").read_text()
+BENCHMARK_OVERLAP_SQL = (_SQL / "benchmark_overlap.sql").read_text()
+BEST_MATCHES_SQL = (_SQL / "best_matches.sql").read_text()
+NEAR_DUPLICATES_SQL = (_SQL / "near_duplicates.sql").read_text()
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from stockwright.llm import components, near_dedup
 from stockwright.llm.components import connected_components
 from stockwright.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from stockwright.llm.queries import near_duplicates
+from stockwright.llm.queries import NEAR_DUPLICATES_SQL, near_duplicates
 from stockwright.llm.superminhash import band_layout, signatures
 from stockwright.llm.words import GOLDEN_GAMMA, scrambled, shingle_sets
 from stockwright.sources.scratch import working_tables
@@ -22,6 +22,7 @@ from tests.llm.samples import (
     assert_passed_through,
     documents,
     prose,
+    run_corpus_sql,
     stored_rows,
     with_clashing_columns,
     words,
@@ -144,6 +145,11 @@ def test_sample_corpus_equals_brute_force(spark, small_dir):
     support.assert_rows(near_duplicates(spark, small_dir), expected)
 
 
+def test_a_larger_sample_equals_the_sql(spark, sample_dir):
+    expected = run_corpus_sql(sample_dir, NEAR_DUPLICATES_SQL)
+    support.assert_rows(near_duplicates(spark, sample_dir), expected)
+
+
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr("stockwright.llm.near_dedup.TILE_SHINGLES", 6000)
     monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", 4)
