@@ -5,7 +5,7 @@ stopped. ``files_per_batch`` limits the size of a micro-batch, and ``interval``
 running instead of returning once it has caught up.
 """
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from stockwright.operators.history import SKU_PRICES, VENDOR_TERMS
 from stockwright.sources import staging
 from stockwright.sources.extracts import read_source, stream_source
 from stockwright.sources.scratch import working_tables
-from stockwright.sources.store import Store
+from stockwright.sources.store import Store, Table
 from stockwright.streaming import merges
 from stockwright.streaming.sink import follow
 
@@ -28,15 +28,19 @@ def stream_otif_monthly(
 ) -> DataFrame:
     """Keep each warehouse's monthly OTIF rate current as shipments arrive.
 
-    The orders are taken as they are when the stream starts, and sorted by id once, so that a batch
-    reads only the part that holds its own. Restart the stream to take in newer orders.
+    The orders are taken as they are when the stream starts. They are sorted by id once, when the
+    first shipments come, so that a batch reads only the part that holds its own. Restart the stream
+    to take in newer orders.
     """
     orders = staging.stage_orders(read_source(spark, data_dir, "fact_orders"))
     arrivals = stream_source(spark, data_dir, "fact_shipments", files_per_batch)
     table = Store(spark, out_dir).table("live_otif_monthly")
     with working_tables(spark) as keep:
-        lookup = keep(orders.select("order_id", "units_ordered").orderBy("order_id"))
-        merge = partial(merges.merge_otif, orders=lookup)
+        lookup = cache(lambda: keep(orders.select("order_id", "units_ordered").orderBy("order_id")))
+
+        def merge(table: Table, shipments: DataFrame, number: int) -> None:
+            merges.merge_otif(table, shipments, number, orders=lookup())
+
         return follow(staging.stage_shipments(arrivals), table, merge, interval)
 
 
