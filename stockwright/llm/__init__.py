@@ -3,8 +3,9 @@
 The operators take and return DataFrames; ``queries`` applies each to a folder of tables.
 
 - Collecting: ``warc``, ``html_extraction``.
-- Classifying: ``language_id``, ``toxicity``.
-- Scanning: ``secret_scan``, ``decontamination``.
+- Classifying: ``language_id``, ``toxicity``, ``quality``.
+- Scanning: ``secret_scan``, ``decontamination``, ``periodic_runs``.
+- Searching: ``search``.
 - Deduplicating: ``line_dedup``, ``near_dedup``, ``fingerprints``.
 - Sampling: ``mixing``.
 
