@@ -1,6 +1,5 @@
 """Finding the elements that contain a page's article, by where its prose lies."""
 
-from collections import Counter
 from collections.abc import Container
 
 from stockwright.llm.html_markup import HEADINGS, Mark
@@ -28,7 +27,7 @@ class Article:
     def __init__(self, page: Page, template: Container[int] = ()) -> None:
         self._page, self._template = page, template
         # What lies within a declared article counts for that alone, and not for those around it.
-        self._prose, self._links, self._titled = Counter(), Counter(), set()
+        self._prose, self._links, self._titled = {}, {}, set()
         for element in reversed(page.elements):
             self._measure(element)
 

@@ -100,9 +100,8 @@ def _is_marked(element: Element, place: Place, article: Article) -> bool:
     _, mark, role = element.markup
     if place == Place.OUTSIDE:
         return article.is_declared or mark > Mark.NONE or article.is_mostly_links(element)
-    if place == Place.AROUND_ARTICLE or article.holds_most_prose(element):
-        return False
-    return mark > Mark.NONE or role == "article"
+    is_suspect = (mark > Mark.NONE or role == "article") and place != Place.AROUND_ARTICLE
+    return is_suspect and not article.holds_most_prose(element)
 
 
 def main_text(page: Page, template: Template | None = None) -> Extract:
@@ -126,14 +125,15 @@ def main_text(page: Page, template: Template | None = None) -> Extract:
 
 def outline(page: Page) -> tuple[int, list[int], list[int]]:
     """A hash of what the page is about, the hashes that count on it, and its article's shapes."""
-    counted, exempt, article = set(), set(), Article(page)
-    for element, place in _placed(page, article):
+    counted, exempt, aside = set(), set(), set()
+    for index, (element, place) in enumerate(_placed(page, Article(page))):
         if element.shape is not None:
             counted.add(element.subtree)
             (counted if place == Place.OUTSIDE else exempt).add(element.shape)
-    about = hash_of(*(part for one in article.containers for part in one.content))
-    if page.trusts_markup:
-        about = hash_of(main_text(page).text)
+        is_marked = element.markup.mark and place != Place.AROUND_ARTICLE
+        if is_marked or place == Place.OUTSIDE or element.parent in aside:
+            aside.add(index)
+    about = hash_of("\n".join(text for index, text in page.blocks if index not in aside))
     return about, sorted(counted - exempt), sorted(exempt)
 
 
@@ -239,9 +239,8 @@ def with_main_text(
         no_host = F.concat(F.lit("/"), F.hash("url", "html").cast("string"))
         key = F.when(host.isNull() | host.isin(*largest), no_host).otherwise(host)
         joined, name = with_looked_up(pages, key, by_host)
-        extracted = joined.withColumn(
-            result, extract("html", host, F.col(name)["template"])
-        ).drop(name)
+        template = F.col(name)["template"]
+        extracted = joined.withColumn(result, extract("html", host, template)).drop(name)
     added = {name: F.col(result)[name] for name in Extract._fields}
     added["n_chars"] = F.length(added["text"]).cast("long")
     return extracted.withColumns(added).drop(result)

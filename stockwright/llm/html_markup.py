@@ -5,6 +5,7 @@ from enum import IntEnum
 from typing import NamedTuple
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|role|style)\b", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -12,6 +13,7 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 # The elements and roles of a page's furniture.
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer menu nav select svg video".split())
+_TELLING_TAGS = {*_FURNITURE_TAGS, "article", "form", "header", "main"}
 _FURNITURE_ROLES = set(
     "alert banner complementary contentinfo dialog menu navigation search".split()
 )
@@ -67,6 +69,8 @@ def _mark_of_name(parts: set[str], in_article: bool) -> Mark:
 
 def read_markup(tag: str, attributes: str, in_article: bool) -> Markup:
     """Judge a start tag. A header inside an article is the article's own, and no furniture."""
+    if tag not in _TELLING_TAGS and not (attributes and _TELLING_ATTRIBUTE.search(attributes)):
+        return Markup(tag)
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading is made from its words.
     names = f"{given.get('class', '')} {'' if tag in HEADINGS else given.get('id', '')}".split()
@@ -84,6 +88,5 @@ def read_markup(tag: str, attributes: str, in_article: bool) -> Markup:
         mark = max([Mark.HINTED if tag == "form" else Mark.NONE, *marks])
         mark = min(mark, Mark.HINTED) if names_article else mark
     label = " ".join([tag, *sorted(set().union(*names))])
-    return Markup(
-        label, mark, next((own for own in (role, tag) if own in ("main", "article")), None)
-    )
+    declared = next((own for own in (role, tag) if own in ("main", "article")), None)
+    return Markup(label, mark, declared)

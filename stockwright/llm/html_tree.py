@@ -39,9 +39,9 @@ _ENDED_BY = {
 }
 
 
-def hash_of(*parts: object) -> int:
+def hash_of(text: str) -> int:
     """A hash that fits a signed long."""
-    return xxh3_64_intdigest("\n".join(map(str, parts)).encode()) >> 1
+    return xxh3_64_intdigest(text.encode()) >> 1
 
 
 @dataclass(eq=False)
@@ -59,7 +59,7 @@ class Element:
     path: int = 0
     # Those that have text.
     children: list["Element"] = field(default_factory=list)
-    content: list[str | int] = field(default_factory=list)
+    content: list[str] = field(default_factory=list)
     # The characters of its own blocks, and how many of them are in links.
     chars: int = 0
     link_chars: int = 0
@@ -95,12 +95,13 @@ class Page:
         self._link: _Inline | None = None
         self._furniture: _Inline | None = None
 
-        text, *rest = _MARKUP.split(html.removeprefix("﻿"))
+        text, *rest = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(text)
         for is_end, tag, attributes, following in zip(*(rest[group::5] for group in range(1, 5))):
             if tag:
                 self._add_tag(tag.lower(), attributes, bool(is_end))
-            self._add_text(following)
+            if following:
+                self._add_text(following)
         self._end_block()
         while len(self._open) > 1:
             self._close()
@@ -110,7 +111,7 @@ class Page:
         return markup if self.trusts_markup else Markup(markup.label)
 
     def _add_text(self, raw: str) -> None:
-        if raw and not self._furniture:
+        if not self._furniture:
             self._pending.append(raw)
             if self._link:
                 self.elements[self._open[-1]].link_chars += len(_normalised(raw))
@@ -150,9 +151,11 @@ class Page:
         while (parent := self.elements[self._open[-1]]).tag == "p" or parent.tag in ended:
             self._close()
         markup = self._read(tag, attributes)
-        # Parts of the layout with the same label are told apart by their order.
-        self._paths[parent, markup.label] += tag in LAYOUT_TAGS
-        path = hash_of(parent.path, markup.label, self._paths[parent, markup.label])
+        path = hash_of(f"{parent.path} {markup.label}")
+        if tag in LAYOUT_TAGS:
+            # Parts of the layout with the same label are told apart by their order.
+            self._paths[path] += 1
+            path += self._paths[path]
         self.elements.append(Element(tag, markup, self._open[-1], path))
         self._open.append(len(self.elements) - 1)
         self._open_tags[tag] += 1
@@ -172,13 +175,13 @@ class Page:
         if self._furniture and self._furniture.block_depth > len(self._open):
             self._furniture = None
         if element.content:
-            kinds = sorted({child.structure for child in element.children})
-            element.structure = hash_of(element.markup.label, *kinds)
-            element.shape = hash_of(element.path, element.structure)
-            element.subtree = hash_of(element.tag, *element.content)
+            kinds = element.children and sorted({child.structure for child in element.children})
+            element.structure = hash_of(f"{element.markup.label} {kinds}")
+            element.shape = (element.path ^ element.structure) >> 1
+            element.subtree = hash_of("\n".join([element.tag, *element.content]))
             parent = self.elements[element.parent]
             parent.children.append(element)
-            parent.content.append(element.subtree)
+            parent.content.append(f"<{element.subtree}>")
 
 
 def _normalised(raw: str) -> str:
