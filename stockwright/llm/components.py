@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.corpus import salted_lookup
+from stockwright.llm.corpus import spread_join
 from stockwright.sources.scratch import Keep
 
 LINK_SCHEMA = "node long, parent long"
@@ -71,7 +71,7 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     logarithm of a component's size, and no task gets a whole component.
 
     Nor does a task get all links of a hub. They are united where they lie before they are shuffled
-    by node, and the join by parent is salted.
+    by node, and the join by parent is broadcast or salted.
     """
     while True:
         by_node = _folded(links.select("node", "parent")).repartition("node")
@@ -79,5 +79,5 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
         if _is_settled(links):
             return links
         above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        links = salted_lookup(links, above, "parent", spread_by="node")
+        links = spread_join(links, keep(above), "parent", "left")
         links = links.withColumn("parent", F.coalesce("grandparent", "parent"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import holds
+from stockwright.operators import relational
 from stockwright.session import tune
 from stockwright.sources.extracts import source_path
 from stockwright.sources.schemas import require_columns
@@ -20,7 +21,7 @@ REQUIRED_COLUMNS = {
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Over how many keys a salted join spreads the rows of one.
-SALTS = 256
+SALTS = 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -70,12 +71,21 @@ def with_looked_up(rows: DataFrame, key: Column, table: DataFrame) -> tuple[Data
     return joined.drop(key_name), name
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """A left join on ``key`` in which no task gets all the rows of one key.
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table of ids and numbers has few enough rows to be broadcast."""
+    return stored.count() <= relational.MAX_BROADCAST_KEYS
 
-    The rows are salted by a column in which they differ. A row of ``table`` is copied only to the
-    salts that its key comes with, so a rare key costs one copy.
+
+def spread_join(
+    rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", spread_by: str = "node"
+) -> DataFrame:
+    """Join a stored table of ids and numbers so that no task gets all the ``rows`` of one key.
+
+    A small table is broadcast. Otherwise the rows are salted by a column in which they differ. A
+    stored row is copied only to the salts that its key comes with, so a rare key costs one copy.
     """
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), key, how)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
+    copies = salted.select(key, "salt").distinct().join(stored, key)
+    return salted.join(copies, [key, "salt"], how).drop("salt")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import or_else
-from stockwright.llm.corpus import document_key, spare_name, with_looked_up
+from stockwright.llm.corpus import document_key, spare_name, spread_join, with_looked_up
 from stockwright.llm.edit_distance import SKETCH_BITS_PER_EDIT, sketch, within_edits
 from stockwright.llm.tiles import grid_cells, in_cells, own_tile, tile_count
 from stockwright.operators.relational import narrowed_to
@@ -89,9 +89,8 @@ def _index_of(length: Column, rule: Similarity) -> Column:
     step = F.pow(2, F.greatest(F.length(F.bin(length)) - _LENGTH_BITS, F.lit(0))).cast("int")
     least = length - length % step
     edits = rule.edits(least + step - 1)
-    return F.struct(
-        least.alias("least"), edits.alias("edits"), _div(least, edits + 1).alias("width")
-    )
+    width = _div(least, edits + 1)
+    return F.struct(least.alias("least"), edits.alias("edits"), width.alias("width"))
 
 
 def _indexes_between(first: Column, last: Column, rule: Similarity) -> Column:
@@ -170,7 +169,7 @@ def _meetings(distinct: DataFrame, rule: Similarity, keep: Keep) -> DataFrame:
         .select("bucket", "tiles")
     )
     entries = narrowed_to(entries.select("node", "bucket"), buckets.select("bucket"))
-    return entries.join(buckets, "bucket")
+    return spread_join(entries, buckets, "bucket")
 
 
 def _later_similar(lines: Sequence[str], rule: Similarity) -> Iterator[int]:
@@ -227,15 +226,13 @@ def _cells_of_rare_pieces(
         """The pieces that lines up to ``slack`` longer or shorter may share with a line."""
         indexes = _indexes_between(length - slack, length + slack, rule)
         start = piece * width + F.col("shift")
-        content = F.substring("utf32", 4 * start + 1, 4 * width)
+        bucket = F.xxhash64("index.least", piece, F.substring("utf32", 4 * start + 1, 4 * width))
         return (
             encoded.withColumn("index", F.explode(indexes))
             .withColumn("piece", F.explode(F.sequence(F.lit(0), _div(length + slack, width) - 1)))
             .withColumn("shift", F.explode(F.sequence(-slack, slack)))
             .where(start.between(0, length - width))
-            .select(
-                "node", length, edits, F.xxhash64("index.least", piece, content).alias("bucket")
-            )
+            .select("node", length, edits, bucket.alias("bucket"))
         )
 
     probes = pieces(edits)
@@ -250,7 +247,7 @@ def _cells_of_rare_pieces(
     )
     sought = keep(seekers.select("bucket").distinct())
     members = keep(narrowed_to(probes, sought).distinct())
-    return grid_cells(seekers, members, tile_count("length", TILE_CHARS))
+    return grid_cells(seekers, members, tile_count("length", TILE_CHARS), keep)
 
 
 def _near_repeats(lines: DataFrame, distinct: DataFrame, rule: Similarity, keep: Keep) -> DataFrame:
@@ -344,11 +341,14 @@ def texts_before_removal(docs: DataFrame, originals: DataFrame) -> DataFrame:
     def sole_texts(rows: DataFrame, name: str) -> DataFrame:
         line_hashes = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
         outline = F.struct(document_key().alias("key"), line_hashes.alias("lines"))
-        outlines = rows.select("doc_id", "text").dropna().select("doc_id", outline.alias(name))
-        least = outlines.groupBy("doc_id").agg(
-            F.min(name).alias(name), F.max(f"{name}.key").alias("last")
+        return (
+            rows.select("doc_id", "text")
+            .dropna()
+            .groupBy("doc_id")
+            .agg(F.min(outline).alias(name), F.max(F.xxhash64("text")).alias("last_hash"))
+            .where(f"{name}.key.text_hash = last_hash")
+            .drop("last_hash")
         )
-        return least.where(F.col(name)["key"] == F.col("last")).select("doc_id", name)
 
     with working_tables(docs.sparkSession) as keep:
         shortened = keep(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from stockwright.llm.components import LINK_SCHEMA, connected_components, united
-from stockwright.llm.corpus import document_key, salted_lookup, spare_name
+from stockwright.llm.corpus import document_key, is_small, spare_name, spread_join
 from stockwright.llm.superminhash import band_keys, band_layout
 from stockwright.llm.tiles import every_tile, grid_cells, in_cells, own_tile, tile_count
 from stockwright.llm.words import bounds_of, shingle_sets, text_slices
@@ -86,9 +86,9 @@ def similar_pairs(sets: list[np.ndarray], threshold: Fraction) -> tuple[np.ndarr
 
 
 def _verified_links(
-    cells: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
+    cells: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction, keep: Keep
 ) -> DataFrame:
-    """Links that connect the nodes of each ``cell`` just as all its similar pairs would."""
+    """Stored links that connect the nodes of each ``cell`` just as all its similar pairs would."""
 
     def verify(cell: pa.Table) -> pa.Table:
         nodes = cell["node"].to_numpy()
@@ -98,8 +98,10 @@ def _verified_links(
         left, right = similar_pairs(sets, threshold)
         return united(nodes[left], nodes[right])
 
-    members = cells.join(texts, "node").select("cell", "node", "text")
-    return members.groupBy("cell").applyInArrow(verify, LINK_SCHEMA)
+    cells = keep(cells)
+    cells = F.broadcast(cells) if is_small(cells) else cells
+    members = texts.select("node", "text").join(cells, "node")
+    return keep(members.groupBy("cell").applyInArrow(verify, LINK_SCHEMA))
 
 
 def _tile_count() -> Column:
@@ -124,7 +126,7 @@ def _shared_buckets(sets: DataFrame, keep: Keep) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", "leader")
     )
-    return narrowed_to(members, buckets.select("bucket")).join(buckets, "bucket")
+    return spread_join(narrowed_to(members, buckets.select("bucket")), buckets, "bucket")
 
 
 def _hopeful(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -154,23 +156,22 @@ def _with_group(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return nodes.join(groups, "node", "left").withColumn("group", F.coalesce("parent", "node"))
 
 
-def _cells_by_leader(members: DataFrame) -> DataFrame:
+def _cells_by_leader(members: DataFrame, keep: Keep) -> DataFrame:
     """One cell for each text, where it meets its least leader and others that have the same."""
     followers = members.groupBy("node", "n_shingles").agg(F.min("leader").alias("bucket"))
     followers = followers.where(F.col("node") != F.col("bucket"))
-    shapes = followers.groupBy("bucket").agg(_tile_count().alias("tiles"))
+    shapes = keep(followers.groupBy("bucket").agg(_tile_count().alias("tiles")))
     leaders = in_cells(shapes.withColumn("node", F.col("bucket")), every_tile("tiles"))
-    return in_cells(followers.join(shapes, "bucket"), own_tile("tiles")).union(leaders)
+    return in_cells(spread_join(followers, shapes, "bucket"), own_tile("tiles")).union(leaders)
 
 
-def _divided(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _divided(members: DataFrame, groups: DataFrame, keep: Keep) -> DataFrame:
     """The members of the buckets with more than one ``group``, of which ``main`` is the largest."""
     grouped = _with_group(members, groups).select("bucket", "node", "n_shingles", "group")
     sizes = grouped.groupBy("bucket", "group").count().groupBy("bucket")
-    mains = sizes.agg(
-        F.expr("max(struct(count, group)).group AS main"), F.expr("count(*) AS parts")
-    )
-    return grouped.join(mains.where("parts > 1").drop("parts"), "bucket")
+    main = F.max(F.struct("count", "group"))["group"].alias("main")
+    mains = sizes.agg(main, F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    return spread_join(grouped, keep(mains), "bucket")
 
 
 def _outsider_tiles(divided: DataFrame) -> DataFrame:
@@ -186,14 +187,14 @@ def _cells_of_outsiders(divided: DataFrame, keep: Keep) -> DataFrame:
     in however many bands they agree.
     """
     party = F.xxhash64("main", F.pmod(F.xxhash64("node"), "tiles"))
-    outsiders = divided.where("group != main").join(_outsider_tiles(divided), "main")
+    outsiders = spread_join(divided.where("group != main"), keep(_outsider_tiles(divided)), "main")
     outsiders = keep(outsiders.withColumn("party", party))
-    met = divided.join(outsiders.select("bucket", "party").distinct(), "bucket")
+    met = spread_join(divided, keep(outsiders.select("bucket", "party").distinct()), "bucket")
     seekers, members = (
         keep(side.select(F.col("party").alias("bucket"), "node", "n_shingles").distinct())
         for side in (outsiders, met)
     )
-    return grid_cells(seekers, members, _tile_count()).distinct()
+    return grid_cells(seekers, members, _tile_count(), keep).distinct()
 
 
 def _groups(
@@ -202,35 +203,43 @@ def _groups(
     """The connected components of the distinct sets, as ``node`` and ``parent``."""
     members = keep(_shared_buckets(sets, keep))
     wanted = keep(sets.join(members, "node", "left_semi").select("node", "n_shingles", "version"))
-    texts = narrowed_to(texts, wanted.select("version")).join(wanted, "version")
-    texts = keep(texts.select("node", "n_shingles", "text").distinct())
+    texts = narrowed_to(texts, wanted.select("version")).dropDuplicates(["version"])
+    texts = keep(texts.join(wanted, "version").select("node", "n_shingles", "text"))
 
-    links = _verified_links(keep(_cells_by_leader(members)), texts, shingle_words, threshold)
+    links = _verified_links(_cells_by_leader(members, keep), texts, shingle_words, threshold, keep)
     groups = connected_components(links, keep)
-    divided = keep(_divided(members, groups))
+    divided = keep(_divided(members, groups, keep))
     if divided.isEmpty():
         return groups
 
     # Texts that merely share a passage fill buckets too. Counting shingles rules them out.
     crowded = keep(_outsider_tiles(divided).where(F.col("tiles") > _FEW_TILES))
     if not crowded.isEmpty():
-        suspects = texts.join(divided.join(crowded, "main"), "node", "left_semi")
-        hopeful = _hopeful(keep(suspects), shingle_words, threshold)
-        sifted = divided.join(crowded, "main", "left_semi").join(hopeful, "node", "left_semi")
-        divided = keep(divided.join(crowded, "main", "left_anti").unionByName(sifted))
-    links = _verified_links(
-        keep(_cells_of_outsiders(divided, keep)), texts, shingle_words, threshold
-    )
+        doubtful = keep(spread_join(divided, crowded, "main", "left_semi"))
+        hopeful = _hopeful(texts.join(doubtful, "node", "left_semi"), shingle_words, threshold)
+        sifted = doubtful.join(hopeful, "node", "left_semi")
+        divided = keep(spread_join(divided, crowded, "main", "left_anti").unionByName(sifted))
+    cells = _cells_of_outsiders(divided, keep)
+    links = _verified_links(cells, texts, shingle_words, threshold, keep)
     return connected_components(groups.union(links), keep)
 
 
 def _links_of_versions(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between the set of each other version of a document and that of its own text."""
-    nodes = salted_lookup(sketches, sets.select("digest", "node"), "digest", spread_by="key")
-    own, others = (nodes.where(side).select("key", "node") for side in ("is_own", "NOT is_own"))
-    return others.join(own.distinct().toDF("key", "parent"), "key").select(
-        "node", "parent"
-    ).dropna()
+    own = sketches.where("is_own").select("key", F.col("digest").alias("own")).distinct()
+    pairs = sketches.where("NOT is_own").join(own, "key").select("digest", "own").distinct()
+    nodes = sets.select("digest", "node")
+    linked = pairs.join(nodes, "digest").join(nodes.toDF("own", "parent"), "own")
+    return linked.select("node", "parent")
+
+
+def _firsts(sets: DataFrame, groups: DataFrame, keep: Keep) -> DataFrame:
+    """Per ``digest`` of a set that has copies or a group, the key of the ``first`` document."""
+    roots = groups.select("parent").distinct().select(F.col("parent").alias("node"), "parent")
+    grouped = _with_group(sets, groups.union(roots)).where("parent IS NOT NULL OR copies > 1")
+    grouped = keep(grouped.select("digest", "node", "group", "version.key"))
+    firsts = keep(grouped.groupBy("group").agg(F.min("key").alias("first")))
+    return spread_join(grouped, firsts, "group").select("digest", "first")
 
 
 def _first_of_groups(
@@ -256,21 +265,18 @@ def _first_of_groups(
         sets = keep(
             sketches.where(F.col("n_shingles") > 0)
             .groupBy("digest", "n_shingles", "buckets")
-            .agg(F.min("version").alias("version"))
+            .agg(F.min("version").alias("version"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
         sketches = sketches.select("version.key", "is_own", "n_shingles", "digest")
         groups = _groups(texts, sets, shingle_words, exact_threshold, keep)
         if versions is not None:
-            groups = connected_components(groups.union(_links_of_versions(sketches, sets)), keep)
-
-        grouped = keep(_with_group(sets, groups).select("digest", "group", "version.key"))
-        firsts = grouped.groupBy("group").agg(F.min("key").alias("first"))
-        named = salted_lookup(grouped.drop("key"), firsts, "group", spread_by="digest")
-        found = salted_lookup(sketches.where("is_own"), named, "digest", spread_by="key")
-        return materialize(
-            found.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
-        )
+            links = _links_of_versions(sketches, sets)
+            groups = connected_components(groups.union(links), keep)
+        firsts = keep(_firsts(sets, groups, keep))
+        found = spread_join(sketches.where("is_own"), firsts, "digest", "left", spread_by="key")
+        first = F.coalesce("first", "key").alias("first")
+        return materialize(found.select("key", "n_shingles", first))
 
 
 def near_duplicate_groups(

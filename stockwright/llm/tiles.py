@@ -7,6 +7,9 @@ bucket, and a cell holds one tile or two.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.llm.corpus import spread_join
+from stockwright.sources.scratch import Keep
+
 # A member counts as this large at least, which bounds the number of members in a tile.
 _LEAST_SIZE = 1000
 
@@ -35,10 +38,10 @@ def in_cells(members: DataFrame, *sides: Column) -> DataFrame:
     return members.select(F.xxhash64("bucket", *names).alias("cell"), "node")
 
 
-def grid_cells(seekers: DataFrame, members: DataFrame, count: Column) -> DataFrame:
+def grid_cells(seekers: DataFrame, members: DataFrame, count: Column, keep: Keep) -> DataFrame:
     """Cells in which each seeker meets all members of its bucket, tiled by :func:`tile_count`."""
     shapes = members.groupBy("bucket").agg(count.alias("columns"))
-    shapes = shapes.join(seekers.groupBy("bucket").agg(count.alias("rows")), "bucket")
-    across = in_cells(seekers.join(shapes, "bucket"), own_tile("rows"), every_tile("columns"))
-    down = in_cells(members.join(shapes, "bucket"), every_tile("rows"), own_tile("columns"))
-    return across.union(down)
+    shapes = keep(shapes.join(seekers.groupBy("bucket").agg(count.alias("rows")), "bucket"))
+    seekers, members = (spread_join(side, shapes, "bucket") for side in (seekers, members))
+    across = in_cells(seekers, own_tile("rows"), every_tile("columns"))
+    return across.union(in_cells(members, every_tile("rows"), own_tile("columns")))

@@ -87,6 +87,7 @@ def test_bands_keep_to_the_miss_rate(threshold):
 @pytest.mark.parametrize("portion", [7, 10_000])
 def test_components_of_a_long_chain_and_a_hub_over_many_partitions(spark, monkeypatch, portion):
     monkeypatch.setattr(components, "LINKS_PER_PORTION", portion)
+    monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", portion)
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": portion}
     chain = random.Random(0).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *[(9999, spoke) for spoke in range(1000, 1200)], (-5, -5)]
