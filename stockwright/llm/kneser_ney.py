@@ -101,6 +101,22 @@ class Smoothing(NamedTuple):
         return rate * sizes[label]
 
 
+class Models(NamedTuple):
+    """Token ``second`` follows ``first`` with the probability ``(own + spared * lower) / count``.
+
+    Each of these four values is a struct with a field per class.
+    """
+
+    # Per bigram above the discount: ``own``, which is 0 for all others.
+    bigrams: DataFrame
+    # Per ``first`` of those: ``count`` and ``spared``, which are equal for all others.
+    contexts: DataFrame
+    # Per ``second`` of those, and per token with an ``own`` continuation count: ``lower``.
+    unigrams: DataFrame
+    # Any other token's ``lower`` is its share of the shared counts times this.
+    to_shared: dict[str, float]
+
+
 def ngrams_of(bigrams: np.ndarray) -> np.ndarray:
     """Rows of the bigrams, of their second tokens alone, and of their first tokens alone."""
     return np.stack([bigrams, bigrams & TOKEN_MASK, bigrams & ~TOKEN_MASK])
@@ -136,13 +152,19 @@ def _sums(column: str) -> Column:
     return _per_class(lambda name: total(F.col(column)[name]))
 
 
-def ratio_weights(counts: DataFrame, smoothing: Smoothing, keep: Keep) -> tuple[DataFrame, int]:
-    """Fit both models, and state the toxic minus the ordinary log-likelihood as a sum of weights.
+def _has_own() -> Column:
+    return sum(F.col("own")[name] for name in CLASSES) > 0
 
-    ``counts`` has ``ngram`` and a count per class; n-grams within the discount may be left out. The
-    result is rows of ``ngram``, ``frequency`` and ``weight``, and a weight that every token has. To
-    that, a token adds those of its :func:`ngrams_of` that are listed.
-    """
+
+def _discounted(smoothing: Smoothing, sizes: Sequence[int]) -> Column:
+    """What each class keeps of its ``count``."""
+    counts = [F.col("count")[name] for name in CLASSES]
+    kept = [count - smoothing.of_class(label, counts, sizes) for label, count in enumerate(counts)]
+    return _per_class(lambda name: F.greatest(kept[CLASSES.index(name)], F.lit(0.0)))
+
+
+def fit_models(counts: DataFrame, smoothing: Smoothing, keep: Keep) -> Models:
+    """Both models, from each ``ngram``'s count per class. One within the discount needs no row."""
     counts = counts.select(
         "ngram",
         F.shiftright("ngram", TOKEN_BITS).alias("first"),
@@ -152,44 +174,43 @@ def ratio_weights(counts: DataFrame, smoothing: Smoothing, keep: Keep) -> tuple[
     )
     # Each class counts the unknown token once.
     sizes = [size + 1 for size in counts.where("ngram = 0").agg(_sums("count")).first()[0]]
+    own = _discounted(smoothing, sizes)
+    bigrams = counts.where("first > 0 AND second > 0")
+    bigrams = keep(bigrams.withColumn("own", own).where(_has_own()))
 
-    def discounted(name: str) -> Column:
-        discount = smoothing.of_class(
-            CLASSES.index(name), [F.col("count")[c] for c in CLASSES], sizes
-        )
-        return F.greatest(F.col("count")[name] - discount, F.lit(0.0))
-
-    has_own = sum(F.col("own")[name] for name in CLASSES) > 0
-    bigrams = counts.where("first > 0 AND second > 0").withColumn("own", _per_class(discounted))
-    bigrams = keep(bigrams.where(has_own))
-
-    spared = _per_class(lambda name: F.col("count")[name] - or_else(F.col("kept")[name], 0))
-    by_first, by_second = (
-        bigrams.groupBy(token).agg(_sums("own").alias("kept")) for token in ("first", "second")
-    )
+    kept = _sums("own").alias("kept")
+    by_first, by_second = (bigrams.groupBy(token).agg(kept) for token in ("first", "second"))
+    spared = _per_class(lambda name: F.col("count")[name] - or_else(f"kept.{name}", 0))
     contexts = counts.where("second = 0").join(by_first, "first").withColumn("spared", spared)
-    unigrams = counts.where("first = 0 AND second > 0").join(by_second, "second", "left")
-    unigrams = unigrams.withColumn("count", spared).withColumn("own", _per_class(discounted))
-    unigrams = keep(unigrams.where(has_own | F.col("kept").isNotNull()))
+    unigrams = keep(
+        counts.where("first = 0 AND second > 0")
+        .join(by_second, "second", "left")
+        .withColumn("count", spared)
+        .withColumn("own", own)
+        .where(_has_own() | F.col("kept").isNotNull())
+    )
 
     in_bigrams, in_unigrams = unigrams.agg(_sums("kept"), _sums("own")).first()
-    continuations = {name: size - in_bigrams[name] for name, size in zip(CLASSES, sizes)}
-    given = {name: continuations[name] - in_unigrams[name] for name in CLASSES}
-    shared = sum(F.col("count")[name] - F.col("own")[name] for name in CLASSES) / sum(
-        given.values()
-    )
-    lower = _per_class(
-        lambda name: (F.col("own")[name] + given[name] * shared) / continuations[name]
-    )
-    unigrams = unigrams.withColumn("lower", lower)
-    bigrams = bigrams.join(contexts.select("first", "spared"), "first")
-    bigrams = bigrams.join(unigrams.select("second", "lower"), "second")
+    totals = {name: size - in_bigrams[name] for name, size in zip(CLASSES, sizes)}
+    given = {name: totals[name] - in_unigrams[name] for name in CLASSES}
+    shared_count = sum(F.col("count")[name] - F.col("own")[name] for name in CLASSES)
+    shared = shared_count / sum(given.values())
+    lower = _per_class(lambda name: (F.col("own")[name] + given[name] * shared) / totals[name])
+    to_shared = {name: given[name] / totals[name] for name in CLASSES}
+    return Models(bigrams, contexts, unigrams.withColumn("lower", lower), to_shared)
+
+
+def ratio_weights(models: Models) -> tuple[DataFrame, int]:
+    """The toxic minus the ordinary log-likelihood, as a sum of weights.
+
+    Returns rows of ``ngram``, ``frequency`` and ``weight``, and a weight that every token has. To
+    that, a token adds those of its :func:`ngrams_of` that are listed.
+    """
+    bigrams, contexts, unigrams, to_shared = models
 
     def weights(rows: DataFrame, factor: Callable[[str], Column]) -> DataFrame:
-        nats = F.log(factor("toxic") / factor("ordinary"))
-        return rows.select(
-            "ngram", "frequency", F.rint(nats * WEIGHT_PER_NAT).cast("long").alias("weight")
-        )
+        weight = F.rint(F.log(factor("toxic") / factor("ordinary")) * WEIGHT_PER_NAT)
+        return rows.select("ngram", "frequency", weight.cast("long").alias("weight"))
 
     def backoff(name: str) -> Column:
         return or_else(F.try_divide(f"spared.{name}", f"count.{name}"), 1)
@@ -198,10 +219,11 @@ def ratio_weights(counts: DataFrame, smoothing: Smoothing, keep: Keep) -> tuple[
         backed_off = F.col("spared")[name] * F.col("lower")[name]
         return 1 + or_else(F.try_divide(f"own.{name}", backed_off), 0)
 
-    to_shared = {name: given[name] / continuations[name] for name in CLASSES}
+    phrases = bigrams.join(contexts.select("first", "spared"), "first")
+    phrases = phrases.join(unigrams.select("second", "lower"), "second")
     listed = (
-        weights(unigrams.where(has_own), lambda name: F.col("lower")[name] / to_shared[name])
+        weights(unigrams.where(_has_own()), lambda name: F.col("lower")[name] / to_shared[name])
         .union(weights(contexts, backoff))
-        .union(weights(bigrams, gain_over_backoff))
+        .union(weights(phrases, gain_over_backoff))
     )
     return listed, round(log(to_shared["toxic"] / to_shared["ordinary"]) * WEIGHT_PER_NAT)

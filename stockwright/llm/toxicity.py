@@ -21,24 +21,18 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import or_else
 from stockwright.llm.corpus import spare_name, text_key, with_looked_up
-from stockwright.llm.examples import bounded_sample, labelled_keys, with_texts
+from stockwright.llm.examples import labelled_keys, with_texts
 from stockwright.llm.kneser_ney import (
     CLASSES,
     WEIGHT_PER_NAT,
     Smoothing,
     Tokens,
     count_ngrams,
+    fit_models,
     ngrams_of,
     ratio_weights,
 )
-from stockwright.llm.toxicity_tuning import (
-    FOLDS,
-    SMOOTHING_CHOICES,
-    TOKEN_CHOICES,
-    cross_validate,
-    logistic_curve,
-    margins_of,
-)
+from stockwright.llm.toxicity_tuning import FOLDS, best_settings, logistic_curve, margins_of
 from stockwright.operators.relational import narrowed_to
 from stockwright.sources.scratch import materialize, working_tables
 
@@ -171,13 +165,10 @@ def train_toxicity_model(
         fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
         keys = keep(labelled_keys(docs, labels, "toxic"))
         examples = keep(with_texts(keys, docs).withColumn("fold", fold))
-        if settings is None:
-            losses = cross_validate(keep(bounded_sample(examples, max_tuning_bytes)))
-            settings = min(losses, key=losses.get, default=(TOKEN_CHOICES[0], SMOOTHING_CHOICES[0]))
-        tokens, smoothing = settings
+        tokens, smoothing = settings or best_settings(examples, max_tuning_bytes, keep)
 
         def fitted(counts: DataFrame) -> Weights:
-            listed, per_token = ratio_weights(counts, smoothing, keep)
+            listed, per_token = ratio_weights(fit_models(counts, smoothing, keep))
             return _distributed(keep(listed), tokens, per_token, max_broadcast_ngrams)
 
         is_aside, parts = F.col("fold") == 0, [*CLASSES, *(f"{name}_aside" for name in CLASSES)]

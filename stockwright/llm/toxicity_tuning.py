@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import product
+from math import sqrt
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.llm.examples import bounded_sample
 from stockwright.llm.kneser_ney import Smoothing, Tokens, ngrams_of
+from stockwright.sources.scratch import Keep
 
 FOLDS = 4
 
@@ -107,3 +110,15 @@ def cross_validate(sample: DataFrame) -> dict[tuple[Tokens, Smoothing], float]:
         for choice, own in rows
         for smoothing, loss in zip(SMOOTHING_CHOICES, own)
     }
+
+
+def best_settings(examples: DataFrame, max_bytes: int, keep: Keep) -> tuple[Tokens, Smoothing]:
+    """The settings with the least loss on a sample of stored examples; of equal ones, the first.
+
+    Chance counts grow with the root of the number of texts, so the discount is scaled up by that.
+    """
+    sample = keep(bounded_sample(examples, max_bytes))
+    if not (losses := cross_validate(sample)):
+        return TOKEN_CHOICES[0], SMOOTHING_CHOICES[0]
+    tokens, (discount, contrast) = min(losses, key=losses.get)
+    return tokens, Smoothing(discount * sqrt(examples.count() / sample.count()), contrast)
