@@ -124,9 +124,8 @@ def _paired(index: DataFrame, n_shards: int, weighted: DataFrame) -> DataFrame:
         return shards.join(F.broadcast(blocks), "block")
     n_lanes = ceil(n_shards / _SHARDS_PER_LANE)
     shards = shards.withColumn("lane", F.pmod(F.hash("shard.doc_ids"), F.lit(n_lanes)))
-    return shards.join(
-        blocks.withColumn("lane", each_below(n_lanes)).hint("merge"), ["block", "lane"]
-    )
+    blocks = blocks.withColumn("lane", each_below(n_lanes))
+    return shards.join(blocks.hint("merge"), ["block", "lane"])
 
 
 def _search_shard(shard: Shard, queries: pa.StructArray, rankings: list[Ranking]) -> None:
@@ -161,9 +160,8 @@ def _heaps(paired: DataFrame, size: int) -> DataFrame:
 
 
 def _best(found: DataFrame, size: int, *within: Column) -> DataFrame:
-    order = Window.partitionBy("item_id", *within).orderBy(
-        F.desc("score"), F.asc_nulls_last("doc_id")
-    )
+    best_first = F.desc("score"), F.asc_nulls_last("doc_id")
+    order = Window.partitionBy("item_id", *within).orderBy(*best_first)
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
 
 

@@ -10,12 +10,14 @@ from hypothesis import strategies as st
 
 from stockwright.llm.grammar_runs import RunRule, crossing_stretches
 from stockwright.llm.periodic_runs import longest_run, runs_of, with_runs
+from stockwright.llm.queries import collapsed_runs
 from stockwright.llm.re_pair import Grammar
 from tests.llm.samples import (
     assert_passed_through,
     documents,
     plan_of,
     prose,
+    stored_rows,
     with_clashing_columns,
 )
 
@@ -139,6 +141,13 @@ def test_odd_rows(spark):
     assert_passed_through(found)
 
 
+def test_sample_corpus_equals_brute_force(spark, small_dir):
+    rows = stored_rows(small_dir, "documents", "doc_id", "text")
+    expected = [(doc_id, *brute_force(text)) for doc_id, text in sorted(rows)]
+    assert any(runs for _, _, runs, _ in expected)
+    assert sorted(collapsed_runs(spark, small_dir).collect()) == expected
+
+
 def test_empty_table(spark):
     assert with_runs(documents(spark, [])).collect() == []
 
