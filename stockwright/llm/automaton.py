@@ -7,7 +7,6 @@ are stored, one per position at most. The trie also has the path from every late
 sequence, so a state's failure link merely drops its first word and needs no storage either.
 """
 
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -54,7 +53,8 @@ class WindowAutomaton:
         positions = np.arange(len(self._words))
         labels = self._words[positions + self._fork_depth]
         branches = (labels != NO_WORD) & (self._fork_depth < width)
-        self._edges = np.where(branches, _edge(self._fork, self._fork_depth, labels), ~positions)
+        edges = np.where(branches, _edge(self._fork, self._fork_depth, labels), ~positions)
+        self._edges = pd.Index(edges)
 
         # Per position, a bit for the length of each window that ends just before it.
         self._endings = np.zeros(len(self._words), np.min_scalar_type(1 << width))
@@ -95,10 +95,6 @@ class WindowAutomaton:
             positions = np.where(moving, self._fork[positions], positions)
         return positions
 
-    @cached_property
-    def _edge_index(self) -> pd.Index:
-        return pd.Index(self._edges)
-
     def _advance(self, positions: np.ndarray, depths: np.ndarray, ids: np.ndarray) -> None:
         """Move each state, in place, over one word: by an edge, or else by failure links."""
         unknown = ids == NO_WORD
@@ -107,7 +103,7 @@ class WindowAutomaton:
         while len(lanes):
             position, depth, word = positions[lanes], depths[lanes], ids[lanes]
             spelled = (self._words[position + depth] == word) & (depth < self._width)
-            branch = self._edge_index.get_indexer(_edge(position, depth, word))
+            branch = self._edges.get_indexer(_edge(position, depth, word))
             target = np.where(spelled, position, branch)
             moved = target >= 0
             positions[lanes[moved]], depths[lanes[moved]] = target[moved], depth[moved] + 1

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from stockwright.functions.arithmetic import or_else, total
 from stockwright.llm.automaton import NO_WORD, WindowAutomaton
 from stockwright.llm.corpus import spare_name
+from stockwright.llm.shipping import broadcast_model
 from stockwright.llm.words import (
     SPLIT_AT_PUNCTUATION,
     Words,
@@ -109,7 +110,7 @@ def _item_texts(benchmark: DataFrame, columns: Sequence[str], max_bytes: int) ->
 
 def _scan(docs: DataFrame, scanner: Scanner) -> Column:
     """The ``n_words`` and ``passages`` of ``text``."""
-    shared = docs.sparkSession.sparkContext.broadcast(scanner)
+    shared = broadcast_model(docs.sparkSession, scanner)
 
     @F.arrow_udf(from_arrow_type(_SCAN))
     def scan(texts: pa.Array) -> pa.Array:

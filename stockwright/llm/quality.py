@@ -22,6 +22,7 @@ from pyspark.sql.types import NumericType
 from stockwright.llm.examples import bounded_sample, labelled_keys, with_texts
 from stockwright.llm.factorization import RANK, FactorizationMachine, SparseRows, fit_machine
 from stockwright.llm.quality_features import WORD_BITS, text_features
+from stockwright.llm.shipping import broadcast_model
 from stockwright.llm.words import bounds_of, slices_of, utf8_of
 from stockwright.sources.scratch import working_tables
 
@@ -133,7 +134,7 @@ def train_quality_model(
         drawn = bounded_sample(keep(labelled_keys(docs, labels, "quality")), max_sample_bytes)
         sample = with_texts(drawn, rows, ["metadata"]).select("text", "metadata", "label").toArrow()
     fitted = _fit(sample, rank) if len(sample) else None
-    return QualityModel(tuple(metadata), docs.sparkSession.sparkContext.broadcast(fitted))
+    return QualityModel(tuple(metadata), broadcast_model(docs.sparkSession, fitted))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
