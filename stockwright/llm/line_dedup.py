@@ -247,7 +247,7 @@ def _cells_of_rare_pieces(
     )
     sought = keep(seekers.select("bucket").distinct())
     members = keep(narrowed_to(probes, sought).distinct())
-    return grid_cells(seekers, members, tile_count("length", TILE_CHARS), keep)
+    return grid_cells(seekers, members, "length", TILE_CHARS, keep)
 
 
 def _near_repeats(lines: DataFrame, distinct: DataFrame, rule: Similarity, keep: Keep) -> DataFrame:

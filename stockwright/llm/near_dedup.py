@@ -6,7 +6,7 @@
 3. Union-find turns the links into groups.
 
 A task compares a bounded *cell* of texts and returns a spanning forest, never all pairs. At first a
-text goes to a single cell, with the least text of all its buckets, so a large group of copies is
+text goes to a single cell, with the most central text of its buckets, so a large group of copies is
 united in linear time. The buckets that this leaves divided are settled exactly in a second pass.
 """
 
@@ -21,7 +21,14 @@ from xxhash import xxh3_128_digest
 from stockwright.llm.components import LINK_SCHEMA, connected_components, united
 from stockwright.llm.corpus import document_key, is_small, spare_name, spread_join
 from stockwright.llm.superminhash import band_keys, band_layout
-from stockwright.llm.tiles import every_tile, grid_cells, in_cells, own_tile, tile_count
+from stockwright.llm.tiles import (
+    SMALL_TILES_PER_TILE,
+    every_tile,
+    grid_cells,
+    in_cells,
+    own_tile,
+    tile_count,
+)
 from stockwright.llm.words import bounds_of, shingle_sets, text_slices
 from stockwright.operators.relational import narrowed_to
 from stockwright.sources.scratch import Keep, materialize, working_tables
@@ -36,9 +43,6 @@ MISS_RATE = 1e-5
 # A tile holds about this many shingles, where a text counts as a thousand at least.
 TILE_SHINGLES = 600_000
 
-# Comparing a text with up to so many tiles costs less than counting its shingles.
-_FEW_TILES = 3
-
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -104,29 +108,26 @@ def _verified_links(
     return keep(members.groupBy("cell").applyInArrow(verify, LINK_SCHEMA))
 
 
-def _tile_count() -> Column:
-    return tile_count("n_shingles", TILE_SHINGLES)
+def _small_tile_count() -> Column:
+    return tile_count("n_shingles", TILE_SHINGLES // SMALL_TILES_PER_TILE)
 
 
 def _shared_buckets(sets: DataFrame, keep: Keep) -> DataFrame:
-    """The members of the buckets that have several, with the least of them as ``leader``.
+    """The members of the buckets that have several, with the bucket's ``size``.
 
     Close copies meet in most bands. Of buckets with the same members, one is enough.
     """
-    members = sets.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = keep(
-        members.groupBy("bucket")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("node").alias("leader"),
-            F.bit_xor(F.xxhash64("node")).alias("roster"),
-        )
-        .where(F.col("size") > 1)
-        .groupBy("size", "leader", "roster")
+    entries = sets.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    shared = keep(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    members = keep(spread_join(narrowed_to(entries, shared.select("bucket")), shared, "bucket"))
+    different = keep(
+        members.groupBy("bucket", "size")
+        .agg(F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("roster"))
+        .groupBy("size", "least", "roster")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", "leader")
+        .select("bucket")
     )
-    return spread_join(narrowed_to(members, buckets.select("bucket")), buckets, "bucket")
+    return spread_join(members, different, "bucket")
 
 
 def _hopeful(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -157,10 +158,21 @@ def _with_group(nodes: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _cells_by_leader(members: DataFrame, keep: Keep) -> DataFrame:
-    """One cell for each text, where it meets its least leader and others that have the same."""
-    followers = members.groupBy("node", "n_shingles").agg(F.min("leader").alias("bucket"))
-    followers = followers.where(F.col("node") != F.col("bucket"))
-    shapes = keep(followers.groupBy("bucket").agg(_tile_count().alias("tiles")))
+    """One cell for each text, where it meets its leader and a few others that have the same.
+
+    The leader is the text in its buckets that is in the most and fullest ones. Among edited copies
+    that is the original, or one close to it, which is like more of them than they are like another.
+    """
+    centrality = members.groupBy("node").agg(F.sum("size").alias("centrality"))
+    by_bucket = members.join(centrality, "node").groupBy("bucket")
+    by_bucket = keep(by_bucket.agg(F.max(F.struct("centrality", "node")).alias("leader")))
+    followers = keep(
+        spread_join(members, by_bucket, "bucket")
+        .groupBy("node", "n_shingles")
+        .agg(F.max("leader")["node"].alias("bucket"))
+        .where(F.col("node") != F.col("bucket"))
+    )
+    shapes = keep(followers.groupBy("bucket").agg(_small_tile_count().alias("tiles")))
     leaders = in_cells(shapes.withColumn("node", F.col("bucket")), every_tile("tiles"))
     return in_cells(spread_join(followers, shapes, "bucket"), own_tile("tiles")).union(leaders)
 
@@ -174,10 +186,10 @@ def _divided(members: DataFrame, groups: DataFrame, keep: Keep) -> DataFrame:
     return spread_join(grouped, keep(mains), "bucket")
 
 
-def _outsider_tiles(divided: DataFrame) -> DataFrame:
+def _outsider_tiles(divided: DataFrame, count: Column) -> DataFrame:
     """Per ``main`` group, how many ``tiles`` the others in its buckets fill."""
     outsiders = divided.where("group != main").select("main", "node", "n_shingles").distinct()
-    return outsiders.groupBy("main").agg(_tile_count().alias("tiles"))
+    return outsiders.groupBy("main").agg(count.alias("tiles"))
 
 
 def _cells_of_outsiders(divided: DataFrame, keep: Keep) -> DataFrame:
@@ -187,14 +199,15 @@ def _cells_of_outsiders(divided: DataFrame, keep: Keep) -> DataFrame:
     in however many bands they agree.
     """
     party = F.xxhash64("main", F.pmod(F.xxhash64("node"), "tiles"))
-    outsiders = spread_join(divided.where("group != main"), keep(_outsider_tiles(divided)), "main")
+    shapes = keep(_outsider_tiles(divided, tile_count("n_shingles", TILE_SHINGLES)))
+    outsiders = spread_join(divided.where("group != main"), shapes, "main")
     outsiders = keep(outsiders.withColumn("party", party))
     met = spread_join(divided, keep(outsiders.select("bucket", "party").distinct()), "bucket")
     seekers, members = (
         keep(side.select(F.col("party").alias("bucket"), "node", "n_shingles").distinct())
         for side in (outsiders, met)
     )
-    return grid_cells(seekers, members, _tile_count(), keep).distinct()
+    return grid_cells(seekers, members, "n_shingles", TILE_SHINGLES, keep).distinct()
 
 
 def _groups(
@@ -213,7 +226,7 @@ def _groups(
         return groups
 
     # Texts that merely share a passage fill buckets too. Counting shingles rules them out.
-    crowded = keep(_outsider_tiles(divided).where(F.col("tiles") > _FEW_TILES))
+    crowded = keep(_outsider_tiles(divided, _small_tile_count()).where(F.col("tiles") > 1))
     if not crowded.isEmpty():
         doubtful = keep(spread_join(divided, crowded, "main", "left_semi"))
         hopeful = _hopeful(texts.join(doubtful, "node", "left_semi"), shingle_words, threshold)

@@ -4,20 +4,33 @@ Members are rows with a ``bucket`` and their own id, the ``node``. A tile is a r
 bucket, and a cell holds one tile or two.
 """
 
+from math import sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.arithmetic import total
 from stockwright.llm.corpus import spread_join
 from stockwright.sources.scratch import Keep
 
 # A member counts as this large at least, which bounds the number of members in a tile.
 _LEAST_SIZE = 1000
 
+# Where members are to meet only a few others, their tiles may be so many times smaller. That evens
+# out the tasks, and spares comparisons that are not needed.
+SMALL_TILES_PER_TILE = 20
+
+# Cells are dealt to tasks at random, so it takes a few per task to keep all of them busy.
+_CELLS_PER_TASK = 3
+
+
+def _load(size: str, capacity: int) -> Column:
+    return F.sum(F.least(F.greatest(size, F.lit(_LEAST_SIZE)), F.lit(capacity)))
+
 
 def tile_count(size: str, capacity: int) -> Column:
     """Aggregate: into how many tiles the rows must be dealt for each to hold about ``capacity``."""
-    weight = F.least(F.greatest(size, F.lit(_LEAST_SIZE)), F.lit(capacity))
-    return F.ceil(F.sum(weight) / capacity)
+    return F.ceil(_load(size, capacity) / capacity)
 
 
 def own_tile(count: str) -> Column:
@@ -38,10 +51,28 @@ def in_cells(members: DataFrame, *sides: Column) -> DataFrame:
     return members.select(F.xxhash64("bucket", *names).alias("cell"), "node")
 
 
-def grid_cells(seekers: DataFrame, members: DataFrame, count: Column, keep: Keep) -> DataFrame:
-    """Cells in which each seeker meets all members of its bucket, tiled by :func:`tile_count`."""
-    shapes = members.groupBy("bucket").agg(count.alias("columns"))
-    shapes = keep(shapes.join(seekers.groupBy("bucket").agg(count.alias("rows")), "bucket"))
-    seekers, members = (spread_join(side, shapes, "bucket") for side in (seekers, members))
+def grid_cells(
+    seekers: DataFrame, members: DataFrame, size: str, capacity: int, keep: Keep
+) -> DataFrame:
+    """Cells in which each seeker meets all members of its bucket.
+
+    A tile of seekers holds ``capacity`` at most, and less if that is needed to give every task a
+    few cells. A tile of members holds about as much as one of its seekers.
+    """
+    load = _load(size, capacity).cast("double")
+    sought = seekers.groupBy("bucket").agg(load.alias("seeking"), F.count("*").alias("seekers"))
+    held = members.groupBy("bucket").agg(load.alias("held"), F.count("*").alias("members"))
+    loads = keep(held.join(sought, "bucket"))
+    (area,) = loads.agg(total(F.col("seeking") * F.col("held"))).first()
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    smallest = capacity / SMALL_TILES_PER_TILE
+    side = min(max(sqrt(area / tasks / _CELLS_PER_TASK), smallest), capacity)
+
+    rows = F.ceil(F.col("seeking") / side)
+    column_load = F.greatest(F.col("seeking") / rows, F.lit(smallest))
+    columns = F.least(F.ceil(F.col("held") / column_load), "members")
+    shapes = loads.withColumns({"rows": F.least(rows, "seekers"), "columns": columns})
+    shapes = keep(shapes.select("bucket", "rows", "columns"))
+    seekers, members = (spread_join(own, shapes, "bucket") for own in (seekers, members))
     across = in_cells(seekers, own_tile("rows"), every_tile("columns"))
     return across.union(in_cells(members, every_tile("rows"), own_tile("columns")))
