@@ -115,19 +115,26 @@ def _small_tile_count() -> Column:
 def _shared_buckets(sets: DataFrame, keep: Keep) -> DataFrame:
     """The members of the buckets that have several, with the bucket's ``size``.
 
-    Close copies meet in most bands. Of buckets with the same members, one is enough.
+    Close copies meet in most bands. Of buckets with the same members, one is enough. A bucket that
+    holds only versions of one document is left out, as those are linked anyway.
     """
-    entries = sets.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    document = F.xxhash64("version.key").alias("document")
+    entries = sets.select("node", "n_shingles", document, F.explode("buckets").alias("bucket"))
     shared = keep(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = keep(spread_join(narrowed_to(entries, shared.select("bucket")), shared, "bucket"))
     different = keep(
         members.groupBy("bucket", "size")
-        .agg(F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("roster"))
+        .agg(
+            F.min("node").alias("least"),
+            F.bit_xor(F.xxhash64("node")).alias("roster"),
+            (F.min("document") < F.max("document")).alias("spans_documents"),
+        )
+        .where("spans_documents")
         .groupBy("size", "least", "roster")
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket")
     )
-    return spread_join(members, different, "bucket")
+    return spread_join(members.drop("document"), different, "bucket")
 
 
 def _hopeful(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
