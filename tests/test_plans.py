@@ -20,6 +20,7 @@ from tests.support import assert_matches_sql, assert_rows, settings
 QUERIES = {name: query for name, query in entry_points().items() if ".plans." in query.__module__}
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+EVERY_FILE_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "10m"}
 A_FEW_ROWS_ARE_SKEW = NOTHING_IS_SMALL | {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
@@ -89,6 +90,17 @@ def test_packed_series_are_not_shuffled_to_meet_their_product(spark, awkward_dir
     assert "Exchange" not in re.search("SortMergeJoin(.*?)ObjectHashAggregate", plan, re.DOTALL)[1]
 
 
+@pytest.mark.parametrize("name", ["inventory_value_as_of", "po_contract_as_of"])
+def test_history_is_not_broadcast_for_the_small_size_of_its_files(
+    spark, awkward_dir, plan_of, name
+):
+    with settings(spark, EVERY_FILE_IS_SMALL):
+        result = QUERIES[name](spark, awkward_dir)
+        assert_matches_sql(result, awkward_dir, sql_definitions()[name])
+    plan = plan_of(result)
+    assert "SortMergeJoin" in plan and not re.findall("Broadcast|HashJoin", plan)
+
+
 def test_latest_date_is_looked_up_once(spark, awkward_dir, plan_of, monkeypatch):
     network = Network(spark, awkward_dir)
     latest_date(network.demand, "demand_date")
