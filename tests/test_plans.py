@@ -1,6 +1,7 @@
 """The physical plans have the shape that large and skewed data needs."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -92,8 +93,9 @@ def test_packed_series_are_not_shuffled_to_meet_their_product(spark, awkward_dir
 
 @pytest.mark.parametrize("name", ["inventory_value_as_of", "po_contract_as_of"])
 def test_history_is_not_broadcast_for_the_small_size_of_its_files(
-    spark, awkward_dir, plan_of, name
+    spark, awkward_dir, plan_of, monkeypatch, name
 ):
+    monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", 0)
     with settings(spark, EVERY_FILE_IS_SMALL):
         result = QUERIES[name](spark, awkward_dir)
         assert_matches_sql(result, awkward_dir, sql_definitions()[name])
@@ -101,6 +103,39 @@ def test_history_is_not_broadcast_for_the_small_size_of_its_files(
     assert "SortMergeJoin" in plan and not re.findall("Broadcast|HashJoin", plan)
 
 
+@pytest.mark.parametrize("limit, join", [(12, "SortMergeJoin"), (13, "BroadcastHashJoin")])
+def test_history_is_sized_by_the_months_it_covers(spark, run, plan_of, monkeypatch, limit, join):
+    monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", limit)
+    costs = [
+        {"sku_id": "a", "extracted_at": datetime(2025, month, 1), "unit_cost": float(month)}
+        for month in (1, 12)
+    ]
+    with settings(spark, EVERY_FILE_IS_SMALL):
+        plan = plan_of(run("inventory_value_as_of", sku_extracts=costs))
+    assert set(re.findall(r"\w+Join", plan)) == {join}
+
+
+def test_orders_meet_lasting_and_brief_prices_without_a_broadcast(spark, run, plan_of, monkeypatch):
+    def at(hour):
+        return datetime(2025, 3, 3, hour)
+
+    product = {"sku_id": "a", "category": "tools", "unit_cost": 1.0}
+    prices = [
+        product | {"extracted_at": at(hour), "selling_price": price}
+        for hour, price in ((0, 2.0), (9, 30.0), (12, 400.0))
+    ]
+    orders = [
+        {"order_id": str(hour), "order_date": at(hour), "sku_id": "a", "units_fulfilled": 1}
+        for hour in (8, 9, 11, 12)
+    ]
+    monkeypatch.setattr("stockwright.operators.relational.MAX_BROADCAST_KEYS", 0)
+    with settings(spark, EVERY_FILE_IS_SMALL):
+        margins = run("order_margin_as_of", sku_extracts=prices, fact_orders=orders)
+        assert_rows(margins, [(date(2025, 3, 1), "tools", 4, 4, 462.0, 4.0, 458.0)])
+    plan = plan_of(margins)
+    assert "SortMergeJoin" in plan and not re.findall("Broadcast|HashJoin", plan)
+
+
 def test_latest_date_is_looked_up_once(spark, awkward_dir, plan_of, monkeypatch):
     network = Network(spark, awkward_dir)
     latest_date(network.demand, "demand_date")
