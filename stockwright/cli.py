@@ -92,9 +92,14 @@ _OPTIONS = {
     "statement": {"help": "the Spark SQL to run"},
 }
 
+# Parameters that take a DataFrame, which no option can give.
+_PYTHON_ONLY = ("all_series",)
+
 
 def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataFrame]) -> None:
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
+        if name in _PYTHON_ONLY:
+            continue
         command.add_argument(
             f"--{name.replace('_', '-')}",
             required=parameter.default is parameter.empty,

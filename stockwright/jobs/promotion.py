@@ -4,19 +4,23 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.accuracy import wape
 from stockwright.functions.calendar import CALENDARS, us_trading_calendar
 from stockwright.functions.demand_model import ModelSettings
 from stockwright.jobs.forecast_log import entries
-from stockwright.jobs.forecasts import BATCH_LOG, FIT_LOG, log_trials, store_forecast
+from stockwright.jobs.forecasts import (
+    BATCH_LOG,
+    FIT_LOG,
+    issue_forecast,
+    log_trials,
+    store_forecast,
+)
 from stockwright.jobs.runs import Run, open_job
-from stockwright.operators.fitting import ForecastSettings
-from stockwright.operators.forecasting import active_series, holdout_predictions
-from stockwright.sources.schemas import PAIR
-from stockwright.sources.scratch import materialize
+from stockwright.operators.fitting import ForecastSettings, store_for_fitting
+from stockwright.operators.forecasting import active_series, shared_holdout_predictions
 from stockwright.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -55,10 +59,9 @@ def rank_runs(spark: SparkSession, out_dir: str, *, run_ids: Sequence[str]) -> D
     gains by skipping the hard series.
     """
     run_ids, run = list(dict.fromkeys(run_ids)), F.col("model_run_id")
-    days = holdout_predictions(entries(Store(spark, out_dir), FIT_LOG, *run_ids), ["model_run_id"])
+    fits = entries(Store(spark, out_dir), FIT_LOG, *run_ids)
     return (
-        days.withColumn("runs", F.count("*").over(Window.partitionBy(*PAIR, "forecast_date")))
-        .where(F.col("runs") == len(run_ids))
+        shared_holdout_predictions(fits, len(run_ids))
         .groupBy(run)
         .agg(F.count("*").alias("observation_count"), wape("actual_units", "yhat").alias("wape"))
         .orderBy(F.round("wape", 9), F.array_position(F.lit(run_ids), run))
@@ -66,14 +69,26 @@ def rank_runs(spark: SparkSession, out_dir: str, *, run_ids: Sequence[str]) -> D
 
 
 def promote_best_run(
-    spark: SparkSession, data_dir: str, out_dir: str, *, run_ids: Sequence[str]
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    *,
+    run_ids: Sequence[str],
+    all_series: DataFrame | None = None,
 ) -> DataFrame:
-    """Issue a forecast from today's demand with the settings of the best of some logged runs."""
+    """Issue a forecast from today's demand with the settings of the best of some logged runs.
+
+    A Python caller who already has today's series of all active pairs can pass them as
+    ``all_series``. A forecast of all pairs then need not assemble them again.
+    """
     network, store = open_job(spark, data_dir, out_dir)
     if not (best := rank_runs(spark, out_dir, run_ids=run_ids).first()):
         raise IncomparableRunsError(f"the runs {', '.join(run_ids)} share no held-out day")
     log.info("Promoting the settings of run %s, with a WAPE of %s", best.model_run_id, best.wape)
-    return store_forecast(network, store, logged_settings(store, best.model_run_id), Run())
+    settings = logged_settings(store, best.model_run_id)
+    if all_series is not None and settings.top_n is None:
+        return issue_forecast(store, all_series, settings, Run())
+    return store_forecast(network, store, settings, Run())
 
 
 def forecast_with_best_settings(
@@ -84,9 +99,11 @@ def forecast_with_best_settings(
     Returns that forecast with the settings that made it.
     """
     network, store = open_job(spark, data_dir, out_dir)
-    series = materialize(active_series(network.demand, network.skus, top_n=None))
+    series = store_for_fitting(active_series(network.demand, network.skus, top_n=None))
     run_ids = [run.id for run in log_trials(store, series, *CONTENDERS)]
-    forecast = promote_best_run(spark, data_dir, store.root.path, run_ids=run_ids)
+    forecast = promote_best_run(
+        spark, data_dir, store.root.path, run_ids=run_ids, all_series=series
+    )
     settings = "holidays", "seasonal_models", "changepoint_prior_scale"
     batches = store.read(BATCH_LOG).select("model_run_id", *settings)
     return forecast.join(batches, "model_run_id").select(*forecast.columns, *settings)

@@ -1,12 +1,15 @@
 """The settings that win an experiment are the ones that the next forecast is issued with."""
 
 from dataclasses import replace
+from itertools import groupby
+from unittest.mock import Mock
 
 import pytest
 
 from stockwright.functions.calendar import us_trading_calendar
 from stockwright.jobs import forecasts, promotion
 from stockwright.jobs.runs import Run
+from stockwright.operators import fitting, forecasting
 from stockwright.plans.network import Network
 from stockwright.sources.store import Store
 from tests.support import assert_rows
@@ -43,3 +46,62 @@ def test_runs_that_cannot_be_compared_or_restored_are_not_promoted(spark, tmp_pa
     with pytest.raises(ValueError, match="unknown calendar"):
         promotion.promote_best_run(spark, folder, out_dir, run_ids=[later.id])
     assert store.read(forecasts.FORECAST).first().model_run_id == later.id
+
+
+def test_trials_and_the_issued_forecast_share_one_assembly_of_the_series(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    assemble = Mock(wraps=forecasting.daily_series)
+    monkeypatch.setattr(forecasting, "daily_series", assemble)
+    folder = write_planted(tmp_path / "in", ["rising", "59 days"])
+    assert promotion.forecast_with_best_settings(spark, folder, out_dir).count() == 30
+    assert assemble.call_count == 1
+    batches = Store(spark, out_dir).read(forecasts.BATCH_LOG)
+    assert_rows(batches.select("is_issued", "series_count"), [(False, 2)] * 4 + [(True, 2)])
+
+
+def test_a_winner_for_the_top_series_is_not_issued_for_all_given_ones(spark, tmp_path, out_dir):
+    folder, run = write_planted(tmp_path / "in", ["rising", "constant"]), Run()
+    network, largest = Network(spark, folder), replace(promotion.CONTENDERS[0], top_n=1)
+    forecasts.store_forecast(network, Store(spark, out_dir), largest, run)
+    series = forecasting.active_series(network.demand, network.skus, top_n=None)
+    issued = promotion.promote_best_run(spark, folder, out_dir, run_ids=[run.id], all_series=series)
+    assert_rows(issued.select("sku_id"), [("rising",)] * 30)
+
+
+def test_runs_are_ranked_on_their_shared_days_without_shuffling_single_days(spark, out_dir, capsys):
+    # Per run and SKU, the first held-out day and each day's error on a demand of 10.
+    holdouts = {
+        "early": {"both": (0, [9, 9, 1, 2]), "failed": (0, [9]), "apart": (0, [9]), "a": (0, [9])},
+        "late": {"both": (2, [0, 1, 9]), "failed": (0, []), "apart": (1, [9]), "b": (0, [9])},
+    }
+    schema = "model_run_id string, sku_id string, warehouse_id string, holdout_start date"
+    schema += ", actual_units array<bigint>"
+    schema += "".join(f", {name} array<double>" for name in forecasting.PREDICTIONS)
+    for run_id, by_sku in holdouts.items():
+        fits = []
+        for sku, (first, errors) in by_sku.items():
+            yhat = [10.0 + error for error in errors] + [500.0] * bool(errors)
+            fits.append((run_id, sku, "W", day(first), [10] * len(errors), yhat, yhat, yhat))
+        log = Store(spark, out_dir).table(forecasts.FIT_LOG)
+        log.append_once(run_id, spark.createDataFrame(fits, schema))
+
+    ranked = promotion.rank_runs(spark, out_dir, run_ids=list(holdouts))
+    ranked.explain()
+    assert "Generate" not in capsys.readouterr().out.split("Window", 1)[1]
+    assert ranked.collect() == [("late", 2, 1 / 20), ("early", 2, 3 / 20)]
+
+
+def test_series_that_are_fitted_together_are_stored_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "_SERIES_PER_FILE", 100)
+    series = spark.range(420, numPartitions=8).selectExpr(
+        "id",
+        "date_from_unix_date(int(id % 7)) AS first_date",
+        "90 - id % 7 AS days",
+        "id % 2 = 0 AS is_seasonal",
+    )
+    stored = fitting.store_for_fitting(series)
+    assert_rows(stored, series)
+    files = [spark.read.parquet(path).drop("id").collect() for path in stored.inputFiles()]
+    assert max(map(len, files)) <= 100
+    assert sum(len(list(groupby(rows))) for rows in files) < 14 + len(files)
