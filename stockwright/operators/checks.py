Shuffle only key hashes to find the repeated keys in duplicate_keys

Symptom: duplicate_keys shuffled 410 MB to read 0.08 GB, although about one key in 200 repeats.
Evidence: the per-task aggregate merged almost nothing (17.48 M demand rows in, 17.40 M out), so every row crossed the shuffle with its text ids and the min, max and count of each value.
Fix: count rows by date and a hash of the key first, then compare the real keys and values of only the rows that share one; they are picked during a second scan by the existing size-bounded filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 747 -> 762 s, shuffle 4.34 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.35 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 570 -> 638 MB; at 6 GB of input CPU 4898 -> 5203 s, shuffle 25.81 -> 13.91 GB, spill 20.30 -> 7.08 GB, read 4.84 -> 8.09 GB, longest task 72 -> 79 s, peak JVM execution memory of a task 2416 -> 1476 MB; with hot keys, at 1 GB of input CPU 714 -> 814 s, shuffle 3.93 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.94 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 503 -> 638 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import holds
-from stockwright.operators.relational import labelled, stack
+from stockwright.operators.relational import labelled, narrowed_to, stack
 from stockwright.sources.schemas import missing_columns
 from stockwright.sources.scratch import materialize
 
@@ -123,17 +123,30 @@ def split_by_rules(rows: DataFrame, rules: Sequence[Check]) -> tuple[DataFrame,
     return rows.where(~holds(is_bad)), rows.where(is_bad).withColumn("broken_rules", broken)
 
 
+def _maybe_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows of the keys that repeat, and some others. Finding them shuffles only short hashes.
+
+    The key's first column stays beside the hash. If that is a date, a key can collide only with
+    those of its own day, however long the table grows.
+    """
+    hashed, digest = rows.withColumn("_key_hash", F.hash(*key)), [key[0], "_key_hash"]
+    counts = hashed.groupBy(*digest).agg(F.count("*").alias("row_count"))
+    shared = materialize(counts.where(F.col("row_count") > 1).select(*digest))
+    return narrowed_to(hashed, shared).drop("_key_hash")
+
+
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The non-null keys with several rows. ``distinct_rows`` is 1 where those are exact copies.
 
-    A distinct count would shuffle the table twice. One pass settles every key that has two rows or
-    only copies, so just the rows of the few remaining keys are fetched and told apart.
+    Only the rows whose key may repeat are compared. A distinct count would shuffle them twice. One
+    pass settles every key that has two rows or only copies, so just the rows of the few remaining
+    keys are fetched and told apart.
     """
+    suspects = _maybe_repeated(rows.dropna(subset=list(key)), key)
     values = [name for name in rows.columns if name not in key]
     differs = [f"min({v}) != max({v}) OR count({v}) NOT IN (0, count(*))" for v in values]
     repeated = materialize(
-        rows.dropna(subset=list(key))
-        .groupBy(*key)
+        suspects.groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
             F.expr(f"if({' OR '.join(differs) or 'false'}, 2L, 1L)").alias("distinct_rows"),
@@ -145,7 +158,7 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if unsettled.isEmpty():
         return repeated
     recounted = (
-        rows.groupBy(*rows.columns)
+        suspects.groupBy(*rows.columns)
         .agg(F.count("*").alias("row_count"))
         .join(materialize(unsettled), list(key), "left_semi")
         .groupBy(*key)
