Drop copies in the sorts that inventory_value_as_of needs anyway

Symptom: inventory_value_as_of shuffled 155 MB to read 0.02 GB.
Evidence: counts and price extracts each crossed two shuffles, the first only to drop under 1% of the rows as copies; the counts alone took 40 MB and then 48 MB.
Fix: shuffle the counts once by SKU and month and the extracts once by key, and drop copies where the sort puts them side by side; every type-2 history shares the second part, and the price history is broadcast no more than before.
Effect: at 1 GB of input CPU 599 -> 529 s, shuffle 1.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 2126 -> 1435 s, shuffle 10.96 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.14 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 436 -> 386 MB; with hot keys, at 1 GB of input CPU 506 -> 460 s, shuffle 1.74 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -5,6 +5,8 @@ A version holds from ``valid_from`` up to but not including ``valid_to``; the op
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,16 +32,19 @@ SKU_PRICES = Tracking("sku_id", ("unit_cost", "selling_price", "storage_cost_per
 
 
 def _sightings(extracts: DataFrame) -> DataFrame:
-    """Extract rows without their copies, so that a key has at most one row per extract."""
+    """Extract rows, each dated like the version that it may open."""
     values = [name for name in extracts.columns if name != "extracted_at"]
-    return extracts.select(*values, F.col("extracted_at").alias("valid_from")).distinct()
+    return extracts.select(*values, F.col("extracted_at").alias("valid_from"))
 
 
 def _versions(sightings: DataFrame, tracking: Tracking) -> DataFrame:
-    timeline = Window.partitionBy(tracking.key).orderBy("valid_from")
-    state = F.struct(*tracking.columns)
+    """The sightings that change something. Copies are sorted side by side, so they drop out too."""
+    timeline = Window.partitionBy(tracking.key).orderBy("valid_from", *tracking.columns)
+    # Lagging the columns as one struct would send them through the shuffle a second time.
+    as_before = [F.col(name).eqNullSafe(F.lag(name).over(timeline)) for name in tracking.columns]
+    unchanged = reduce(and_, as_before, F.row_number().over(timeline) > 1)
     return (
-        sightings.withColumn("_unchanged", state.eqNullSafe(F.lag(state).over(timeline)))
+        sightings.withColumn("_unchanged", unchanged)
         .where(~F.col("_unchanged"))
         .drop("_unchanged")
         .withColumn("valid_to", F.lead("valid_from").over(timeline))
@@ -84,8 +89,20 @@ def revise_history(history: DataFrame, extracts: DataFrame, tracking: Tracking)
     return _versions(history.drop("valid_to").unionByName(_sightings(extracts)), tracking)
 
 
+def _distinct_within(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct rows, by the very shuffle and sort that a join on ``keys`` needs."""
+    order = Window.partitionBy(*keys).orderBy(*[name for name in rows.columns if name not in keys])
+    is_first = F.row_number().over(order) == F.rank().over(order)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
 def _with_version(
-    facts: DataFrame, versions: DataFrame, key: str, period: Callable[[str], Column], name: str
+    facts: DataFrame,
+    versions: DataFrame,
+    key: str,
+    period: Callable[[str], Column],
+    name: str,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add, as a struct, the version in force at ``_at``, meeting only those of the same period."""
     values = F.struct(*[column for column in versions.columns if column != key])
@@ -93,6 +110,8 @@ def _with_version(
     filed = versions.select(F.col(key).alias("_key"), covered.alias("_period"), values.alias(name))
     # A sort would work out an expression anew for every comparison.
     placed = facts.withColumn("_at_period", period("_at"))
+    if distinct:
+        placed = _distinct_within(placed, key, "_at_period")
     at, version = F.col("_at"), F.col(name)
     in_force = [
         F.col(key) == F.col("_key"),
@@ -105,7 +124,13 @@ def _with_version(
 
 
 def as_of_join(
-    facts: DataFrame, history: DataFrame, key: str, moment: str, values: Sequence[str]
+    facts: DataFrame,
+    history: DataFrame,
+    key: str,
+    moment: str,
+    values: Sequence[str],
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
     """Give each fact the ``values`` of its key's version at ``moment``; a date means its midnight.
 
@@ -114,6 +139,9 @@ def as_of_join(
     most 32 of them however long the history grows, and a hot key is spread over its months. The
     versions that came and went within a day are filed by the hour; no date can fall into them.
     The filed versions are counted now. Of many, a task holds only its share, and can spill it.
+
+    ``distinct`` drops the copies of a fact without a shuffle of its own. The facts of one key and
+    month then stay in one task.
     """
     last_month = history.agg(month_number(F.max("valid_from"))).scalar()
 
@@ -127,7 +155,7 @@ def as_of_join(
     is_brief = F.expr(f"date(valid_from - {tick}) <=> date(valid_to - {tick})")
     versions = history.select(key, *values, "valid_from", "valid_to")
     timed = facts.withColumn("_at", F.col(moment).cast("timestamp_ntz"))
-    joined = _with_version(timed, versions.where(~is_brief), key, month, "_version")
+    joined = _with_version(timed, versions.where(~is_brief), key, month, "_version", distinct)
     if facts.schema[moment].dataType != DateType():
         joined = _with_version(joined, versions.where(is_brief), key, hour, "_brief")
         joined = joined.withColumn("_version", F.coalesce("_version", "_brief"))

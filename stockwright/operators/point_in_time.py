@@ -50,9 +50,9 @@ def lead_time_shift_by_quarter(orders_with_terms: DataFrame) -> DataFrame:
 
 def inventory_value_as_of(inventory: DataFrame, sku_history: DataFrame) -> DataFrame:
     """Every distinct stock count at the cost and price in force at the start of its day."""
-    counts = inventory.select("snapshot_date", *PAIR, "on_hand_units").distinct()
+    counts = inventory.select("snapshot_date", *PAIR, "on_hand_units")
     cost, price = F.col("unit_cost"), F.col("selling_price")
-    return as_of_join(counts, sku_history, "sku_id", "snapshot_date", _PRICES).select(
+    return as_of_join(counts, sku_history, "sku_id", "snapshot_date", _PRICES, distinct=True).select(
         *counts.columns,
         cost,
         price,

@@ -73,6 +73,32 @@ def test_each_fact_meets_the_version_in_force(spark, rows):
     assert_rows(joined, [(key, at, *in_force(key, midnights[at])) for key, at in facts])
 
 
+def test_copies_open_no_version_and_null_is_a_state_like_any_other(spark):
+    first, second, third = TIMES[:3]
+    rows = [("a", first, "x", None), ("a", second, "y", None), ("a", third, None, 1)]
+    rows += [(None, first, "x", 1), (None, second, "x", None), ("b", None, "x", 1)]
+    expected = [("a", "x", None, first, third), ("a", None, 1, third, None)]
+    expected += [(None, "x", 1, first, second), (None, "x", None, second, None)]
+    expected += [("b", "x", 1, None, None)]
+    assert_rows(build_history(frame(spark, EXTRACTS, rows * 3), PRICE), expected)
+    assert_rows(build_history(frame(spark, EXTRACTS, []), PRICE), [])
+
+
+def test_copies_of_rows_that_contradict_each_other_add_no_version(spark):
+    rows = [("a", TIMES[0], "x", 1), ("a", TIMES[0], "x", 2)] * 3
+    history = build_history(frame(spark, EXTRACTS, rows).coalesce(1), PRICE)
+    assert_rows(history.select("price"), [(1,), (2,)])
+
+
+def test_a_distinct_lookup_drops_only_the_copies(spark):
+    history = build_history(frame(spark, EXTRACTS, [("a", TIMES[0], "x", 1)]), PRICE)
+    days = [None, *[taken.date() for taken in TIMES]]
+    rows = [(key, day, units) for key in ("a", "A", None) for day in days for units in (1, 2, None)]
+    facts = frame(spark, "id string, day date, units int", rows * 2)
+    joined = as_of_join(facts, history, "id", "day", ["price"], distinct=True)
+    assert_rows(joined, as_of_join(facts.distinct(), history, "id", "day", ["price"]))
+
+
 def test_neither_a_repeated_nor_a_failed_merge_changes_the_history(spark, awkward_dir, out_dir):
     versions = sku_pricing_history(spark, awkward_dir, out_dir).collect()
     store, later = Store(spark, out_dir), datetime(2026, 2, 1)

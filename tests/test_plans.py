@@ -11,6 +11,7 @@ from stockwright.catalog import entry_points, sql_definitions
 from stockwright.operators.dimensions import with_dimensions, with_primary_vendor
 from stockwright.operators.forecasting import active_series
 from stockwright.operators.fulfilment import shipment_otif_lines
+from stockwright.operators.history import SKU_PRICES, build_history
 from stockwright.operators.point_in_time import po_contract_as_of
 from stockwright.operators.relational import latest_date, narrowed_to
 from stockwright.operators.vendors import approx_lead_time_percentiles
@@ -115,6 +116,21 @@ def test_history_is_sized_by_the_months_it_covers(spark, run, plan_of, monkeypat
     assert set(re.findall(r"\w+Join", plan)) == {join}
 
 
+def test_counts_are_shuffled_once_to_lose_their_copies_and_meet_their_prices(
+    spark, awkward_dir, plan_of
+):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = plan_of(QUERIES["inventory_value_as_of"](spark, awkward_dir))
+    assert len(re.findall(r"\) Exchange\nInput .*on_hand_units", plan)) == 1
+    assert len(re.findall(r"\) Sort\nInput .*on_hand_units", plan)) == 1
+
+
+def test_history_takes_one_shuffle_of_just_the_extracts_columns(spark, awkward_dir, plan_of):
+    extracts = Network(spark, awkward_dir).sku_extracts
+    plan = plan_of(build_history(extracts, SKU_PRICES))
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == [str(len(extracts.columns))]
+
+
 def test_orders_meet_lasting_and_brief_prices_without_a_broadcast(spark, run, plan_of, monkeypatch):
     def at(hour):
         return datetime(2025, 3, 3, hour)
