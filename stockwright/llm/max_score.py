@@ -15,8 +15,8 @@ from stockwright.llm.postings import Shard
 _FIRST_WINDOW = 128
 _WINDOW_GROWTH = 8
 
-# So many non-essential lists are looked into before the candidates are sifted again.
-_LISTS_PER_STEP = 2
+# The candidates are sifted again after half of the non-essential lists, or after so many.
+_MAX_LISTS_PER_STEP = 16
 
 
 class Ranking:
@@ -87,20 +87,19 @@ def _completed(
     Each is first credited the maximum of its block in every list. Only the blocks of those that
     still reach the threshold are decompressed, which replaces a credit by the true impact.
     """
-    steps = [
-        (lists[at : at + _LISTS_PER_STEP], weights[at : at + _LISTS_PER_STEP])
-        for at in range(0, len(lists), _LISTS_PER_STEP)
-    ]
-    for some, their_weights in steps:
-        scores = scores + their_weights @ shard.block_maxima[shard.blocks_at(some, documents)]
-    for some, their_weights in steps:
+    if len(lists) and len(documents):
+        scores = scores + shard.ceilings(lists, weights, documents)
+    step = min(len(lists) // 2 + 1, _MAX_LISTS_PER_STEP)
+    for at in range(0, len(lists), step):
         documents, scores = documents[scores >= threshold], scores[scores >= threshold]
         if not len(documents):
             break
+        some, their_weights = lists[at : at + step], weights[at : at + step]
         blocks = shard.blocks_at(some, documents)
-        is_new = (np.diff(blocks, prepend=-1) != 0) & (blocks >= 0)
+        is_new = blocks >= 0
+        is_new[:, 1:] &= blocks[:, 1:] != blocks[:, :-1]
         origins, holders, impacts = shard.postings(blocks[is_new])
-        exact = np.zeros((len(some), len(shard.doc_ids)), np.int64)
-        exact[is_new.nonzero()[0][origins], holders] = impacts
-        scores = scores + their_weights @ (exact[:, documents] - shard.block_maxima[blocks])
+        exact = np.zeros(len(shard.doc_ids), np.int64)
+        np.add.at(exact, holders, their_weights[is_new.nonzero()[0]][origins] * impacts)
+        scores = scores + exact[documents] - their_weights @ shard.block_maxima[blocks]
     return documents[scores >= threshold], scores[scores >= threshold]

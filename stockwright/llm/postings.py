@@ -15,6 +15,9 @@ from stockwright.llm.words import SPLIT_AT_PUNCTUATION, bounds_of, ranges, split
 
 BLOCK_POSTINGS = 32
 
+# Decompressing so many blocks along with others costs less than one call for a single block.
+_SHORT_LIST_BLOCKS = 16
+
 SHARD_SCHEMA = pa.schema(
     {
         # Per document, by ascending id.
@@ -89,7 +92,10 @@ def build_shard(
 
 
 class Shard:
-    """Reads a row of :data:`SHARD_SCHEMA`. Documents, lists and blocks are numbered from 0."""
+    """Reads a row of :data:`SHARD_SCHEMA`. Documents, lists and blocks are numbered from 0.
+
+    A block is decompressed when it is first needed, and then serves all later queries.
+    """
 
     def __init__(self, row: pa.StructScalar) -> None:
         def numbers(name: str) -> np.ndarray:
@@ -105,11 +111,19 @@ class Shard:
         lists = np.arange(len(holders)).repeat(n_blocks)
         left = holders[lists] - BLOCK_POSTINGS * ranges(0, n_blocks)
         self._sizes, self._list_bounds = np.minimum(left, BLOCK_POSTINGS), bounds_of(n_blocks)
-        self._skips = lists << 32 | numbers("last_documents")
+        # Each block answers for the documents from the end of the one before it in its list.
+        self._ends = row["last_documents"].values.to_numpy() + 1
+        self._starts = np.roll(self._ends, 1)
+        self._starts[self._list_bounds[:-1]] = 0
+        self._skips = lists << 32 | (self._ends - 1)
         # The block number -1 stands for none, and is worth nothing.
         self.block_maxima = np.append(numbers("block_maxima"), 0)
         self.list_maxima = np.maximum.reduceat(self.block_maxima, self._list_bounds[:-1])
 
+        self._posting_bounds = bounds_of(self._sizes)
+        self._documents, self._impacts = np.empty((2, self._posting_bounds[-1]), np.int32)
+        self._is_decompressed = np.zeros(len(self._sizes), bool)
+
     def blocks_at(self, lists: np.ndarray, documents: np.ndarray) -> np.ndarray:
         """Per list and document, the only block that can hold it, or -1."""
         blocks = np.searchsorted(self._skips, lists[:, None] << 32 | documents)
@@ -121,11 +135,39 @@ class Shard:
         counts = np.minimum(last + 1, self._list_bounds[lists + 1]) - first
         return ranges(first, counts), counts
 
+    def ceilings(self, lists: np.ndarray, weights: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """For each of some ascending documents, the weighted sum of its blocks' maxima."""
+        blocks, n_blocks = self.blocks_within(lists, range(documents[0], documents[-1] + 1))
+        worth = weights.repeat(n_blocks) * self.block_maxima[blocks]
+        changes = np.zeros(len(self.doc_ids) + 1, np.int64)
+        np.add.at(changes, self._starts[blocks], worth)
+        np.subtract.at(changes, self._ends[blocks], worth)
+        return changes.cumsum()[documents]
+
+    def prepare(self, lists: np.ndarray) -> None:
+        """Of the lists that queries will ask for, decompress the short ones in one go."""
+        firsts = self._list_bounds[lists]
+        n_blocks = self._list_bounds[lists + 1] - firsts
+        is_short = n_blocks <= _SHORT_LIST_BLOCKS
+        self._decompress_new(ranges(firsts[is_short], n_blocks[is_short]))
+
     def postings(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Decompress blocks. Per posting: which of them it is from, its document and impact."""
+        """Per posting of some blocks: which of them it is from, its document and its impact."""
+        self._decompress_new(blocks)
+        sizes = self._sizes[blocks]
+        places = ranges(self._posting_bounds[blocks], sizes)
+        return np.arange(len(blocks)).repeat(sizes), self._documents[places], self._impacts[places]
+
+    def _decompress_new(self, blocks: np.ndarray) -> None:
+        blocks = blocks[~self._is_decompressed[blocks]]
+        if not len(blocks):
+            return
         starts, sizes = self._byte_bounds[blocks], self._sizes[blocks]
         codes = self._codes[ranges(starts, self._byte_bounds[blocks + 1] - starts)]
         gaps, counts = decompress(codes).reshape(-1, 2).T
-        origins, running = np.arange(len(blocks)).repeat(sizes), bounds_of(gaps)
-        documents = running[1:] - running[bounds_of(sizes)][origins]
-        return origins, documents, _impacts(counts, self._dampings[documents])
+        running = bounds_of(gaps)
+        documents = running[1:] - running[bounds_of(sizes)[:-1]].repeat(sizes)
+        places = ranges(self._posting_bounds[blocks], sizes)
+        self._documents[places] = documents
+        self._impacts[places] = _impacts(counts, self._dampings[documents])
+        self._is_decompressed[blocks] = True

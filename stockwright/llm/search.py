@@ -130,11 +130,15 @@ def _paired(index: DataFrame, n_shards: int, weighted: DataFrame) -> DataFrame:
 
 def _search_shard(shard: Shard, queries: pa.StructArray, rankings: list[Ranking]) -> None:
     terms, weights = queries.field("terms").flatten().flatten()
-    lists, weights = pc.index_in(terms, shard.terms).fill_null(-1).to_numpy(), weights.to_numpy()
+    # Only the terms that are asked for go into a hash table, not all of the shard's.
+    asked = pc.indices_nonzero(pc.is_in(shard.terms, terms)).cast(pa.int64())
+    lists = asked.take(pc.index_in(terms, shard.terms.take(asked))).fill_null(-1).to_numpy()
+    weights = weights.to_numpy()
+    shard.prepare(asked.to_numpy())
     bounds = bounds_of(queries.field("terms").value_lengths().to_numpy())
     for ranking, (start, end) in zip(rankings, pairwise(bounds)):
         held = start + np.flatnonzero(lists[start:end] >= 0)
-        ranking.search(shard, lists[held].astype(np.int64), weights[held])
+        ranking.search(shard, lists[held], weights[held])
 
 
 def _heaps(paired: DataFrame, size: int) -> DataFrame:

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from stockwright.llm.max_score import Ranking
 from stockwright.llm.postings import BLOCK_POSTINGS, Shard, build_shard, compress, decompress
 from stockwright.llm.queries import BEST_MATCHES_SQL, best_matches
-from stockwright.llm.search import build_index, search
+from stockwright.llm.search import _search_shard, build_index, search
 from tests.llm.samples import documents, prose, run_corpus_sql, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -84,6 +84,51 @@ def test_list_bounds_and_block_maxima_each_spare_blocks_and_change_no_result():
     assert by_blocks.decompressed < 0.95 * by_lists.decompressed < 0.6 * exhaustive.decompressed
 
 
+def shard_of(texts):
+    texts = [text.encode() for text in texts]
+    return Shard(build_shard(pa.array(range(len(texts))), texts, lambda n: n).to_struct_array()[0])
+
+
+@pytest.fixture
+def decompressed(monkeypatch):
+    """The number of bytes of each decompression."""
+    sizes = []
+
+    def record_and_decompress(codes):
+        sizes.append(len(codes))
+        return decompress(codes)
+
+    monkeypatch.setattr("stockwright.llm.postings.decompress", record_and_decompress)
+    return sizes
+
+
+def test_a_block_is_decompressed_once_for_all_queries(decompressed):
+    shard, first, second = shard_of(skewed_texts(3000, 60, 4)), Ranking(5), Ranking(5)
+    lists, weights = np.arange(12), np.arange(12) + 1
+    first.search(shard, lists, weights)
+    calls = len(decompressed)
+    second.search(shard, lists, weights)
+    assert second.best() == first.best() and len(decompressed) == calls > 0
+
+
+def test_short_lists_are_decompressed_together_and_unasked_ones_never(decompressed):
+    shard = shard_of(f"common t{number}" for number in range(100))
+    terms = [*[f"t{number}" for number in range(20)], "unknown"]
+    queries = pa.array([{"terms": [{"term": term, "weight": 1}]} for term in terms])
+    rankings = [Ranking(5) for _ in terms]
+    _search_shard(shard, queries, rankings)
+    found = [[doc_id for doc_id, _ in ranking.best()] for ranking in rankings]
+    assert found == [*[[number] for number in range(20)], []]
+    assert decompressed == [20 * 2]
+
+
+def test_ceilings_add_up_the_maxima_of_each_documents_blocks():
+    shard = shard_of(skewed_texts(3000, 60, 5))
+    lists, weights, some = np.arange(40), np.arange(40) + 1, np.arange(70, 3000, 7)
+    expected = weights @ shard.block_maxima[shard.blocks_at(lists, some)]
+    assert shard.ceilings(lists, weights, some).tolist() == expected.tolist()
+
+
 @pytest.mark.parametrize(
     "shard_bytes, block_bytes, size, k1, b",
     [(10**7, 10**7, 10, 8, 90), (4000, 10**7, 3, 0, 0), (4000, 900, 40, 20, 100)],
